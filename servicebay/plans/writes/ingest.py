@@ -1,0 +1,97 @@
+"""Bring text into the declared types: typed-in values, and CSV and JSON files."""
+
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from servicebay.functions.logic import all_null, or_zero
+from servicebay.functions.parsing import parse_date, parse_int, parse_time
+from servicebay.operators.joins import union_all
+from servicebay.parallel import in_parallel
+from servicebay.plans.writes.journal import QUARANTINE
+from servicebay.sources.requests import PARSERS
+from servicebay.sources.schema import CUSTOMERS, PART_ORDERS, VEHICLES, Table
+from servicebay.sources.scratch import scratch_path
+from servicebay.sources.store import Location, Replace, open_store
+from servicebay.sources.tables import Source, open_tables
+from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
+
+EXCHANGED_TABLES = (CUSTOMERS, VEHICLES, PART_ORDERS)
+
+
+def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
+    """Every typed-in date, time and number of the write requests, converted or marked unreadable."""
+    typed_in = F.array(
+        *(F.struct(F.lit(path).alias("field"), F.col(path).alias("text")) for path in PARSERS)
+    )
+
+    def converted(parser) -> Column:
+        paths = [path for path in PARSERS if PARSERS[path] is parser]
+        return F.when(F.col("field").isin(paths), parser(F.col("text")))
+
+    values = {
+        "date_value": converted(parse_date),
+        "time_value": converted(parse_time),
+        "int_value": converted(parse_int),
+    }
+    return (
+        open_tables(spark, source)["write_requests"]
+        .select("request_id", F.inline(typed_in))
+        .where(F.isnotnull("text"))
+        .distinct()
+        .withColumns(values)
+        .select("request_id", "field", (~all_null(values)).alias("readable"), *values)
+    )
+
+
+def load_text_files(
+    spark: SparkSession, source: Source, store: Location = None, *, folder: str | None = None
+) -> DataFrame:
+    """Export customers, vehicles and orders as CSV and JSON, load them back and profile each column.
+
+    The files go to `<folder>/<table>.<format>`, which must not exist yet. The profile is what a
+    receiver reconciles against. Records that can't be parsed go to the store's quarantine.
+    """
+    db, store = open_tables(spark, source), open_store(spark, store)
+    folder = folder or scratch_path(spark)
+
+    def exchange(item: tuple[Table, str]) -> DataFrame:
+        table, file_format = item
+        name = f"{table.name}.{file_format}"
+        export_table(db[table.name], f"{folder}/{name}", file_format)
+        rows, unparsed = import_table(spark, f"{folder}/{name}", file_format, table)
+        store.commit(Replace(f"{QUARANTINE}/{name}", unparsed))
+        labels = {"table_name": F.lit(table.name), "file_format": F.lit(file_format)}
+        return _cells(rows).withColumns(labels)
+
+    cells = union_all(in_parallel(spark, exchange, product(EXCHANGED_TABLES, FILE_FORMATS)))
+    column, rows, value = ["table_name", "file_format", "column_name"], F.col("rows"), F.col("value")
+    length = F.when(F.col("is_text"), F.length(value))
+    return (
+        cells.groupBy(*column, "is_text", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy(column)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            or_zero(F.sum(F.when(length == 0, rows))).alias("empty_count"),
+            F.count(value).alias("distinct_count"),
+            or_zero(F.sum(length * rows)).alias("total_length"),
+        )
+    )
+
+
+def _cells(table: DataFrame) -> DataFrame:
+    """One row per cell, and a null of no weight per column so that an empty table is listed too."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type == "string").alias("is_text"),
+            F.col(name).cast("string").alias("value"),
+        )
+        for name, data_type in table.dtypes
+    ]
+    placeholder = table.sparkSession.range(1).select(F.lit(0).alias("rows"))
+    weighted = union_all([table.withColumn("rows", F.lit(1)), placeholder])
+    return weighted.select("rows", F.inline(F.array(*cells)))
