@@ -79,6 +79,18 @@ def with_membership(
     return joined.select(*rows.columns, member.alias(flag))
 
 
+def not_in(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose value is certainly not among `values`, a single column named like theirs.
+
+    As with SQL's NOT IN, a null on either side could be any value. Spark's own NOT IN broadcasts
+    the values whatever their size; this is an ordinary anti join behind two one-row guards.
+    """
+    (column,) = values.columns
+    is_comparable = F.isnotnull(column) & ~values.where(F.isnull(column)).exists()
+    candidates = rows.where(is_comparable | ~values.exists())
+    return look_up(candidates, values.distinct(), column, "left_anti")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

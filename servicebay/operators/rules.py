@@ -125,7 +125,7 @@ class Screening:
     """A table split by its rules.
 
     `clear` holds the rows that were never in doubt. `examined` holds each different other row once,
-    with its number of `copies`, its first broken `rule` and a `message`, both null if it passed.
+    with its number of `copies`, all its `broken_rules`, and the first as `rule` with a `message`.
     """
 
     clear: DataFrame
@@ -143,7 +143,7 @@ class Screening:
 
 def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `rule` and `message` to every row; both are null if it breaks none."""
-    return _decide(_flag(rows, rules), rules, rows.columns)
+    return _decide(_flag(rows, rules), rules, rows.columns).drop("broken_rules")
 
 
 def screen(rows: DataFrame, rules: Sequence[Rule]) -> Screening:
@@ -204,7 +204,10 @@ def _decide(flagged: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -
     names = [F.when(F.col(flag), rule.name) for flag, rule in by_flag.items()]
     messages = [F.when(F.col(flag), _message(rule)) for flag, rule in by_flag.items()]
     return flagged.select(
-        *columns, F.coalesce(*names).alias("rule"), F.coalesce(*messages).alias("message")
+        *columns,
+        F.coalesce(*names).alias("rule"),
+        F.coalesce(*messages).alias("message"),
+        F.array_distinct(F.array_compact(F.array(*names))).alias("broken_rules"),
     )
 
 

@@ -9,9 +9,9 @@ from servicebay.functions import patterns
 from servicebay.functions.logic import all_null, any_null, none_null
 from servicebay.operators.joins import broadcast_if_small, look_up, union_all
 from servicebay.plans.quality.references import FOREIGN_KEYS, ForeignKey, Parent
-from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
+from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR, MANAGER, RECEPTIONIST
 from servicebay.sources import schema
-from servicebay.sources.schema import PLATE, Table
+from servicebay.sources.schema import CENTER, PLATE, Table
 from servicebay.sources.tables import Source, Tables, open_tables
 
 # The tables that arrive as events, and so can land with a key twice.
@@ -53,19 +53,15 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_unique_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer who shares an email address, with its number of holders and the first one."""
-    holders = (
-        open_tables(spark, source)["customers"]
-        .where(F.isnotnull("email_address"))
-        .select(F.col("id").alias("customer_id"), "email_address")
-    )
-    repeated = (
-        holders.groupBy("email_address")
-        .agg(F.count("*").alias("holder_count"), F.min("customer_id").alias("first_holder_id"))
-        .where(F.col("holder_count") > 1)
-    )
-    return look_up(holders, broadcast_if_small(repeated), "email_address").select(
-        "customer_id", "email_address", "holder_count", "first_holder_id"
-    )
+    holders = _sharing(open_tables(spark, source)["customers"], ["email_address"])
+    return holders.withColumnRenamed("id", "customer_id")
+
+
+def check_single_role(spark: SparkSession, source: Source) -> DataFrame:
+    """Every manager and receptionist whose center has another, with the first of the holders."""
+    employees = open_tables(spark, source)["employees"]
+    holders = _sharing(employees.where(F.col("role").isin(MANAGER, RECEPTIONIST)), [CENTER, "role"])
+    return holders.withColumnRenamed("id", "employee_id")
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -194,6 +190,18 @@ def check_ranges(
     return _profile(open_tables(spark, source), ranges, measures)
 
 
+def _sharing(people: DataFrame, columns: list[str]) -> DataFrame:
+    """The people who share their non-null values in `columns` with somebody."""
+    people = people.where(none_null(columns))
+    repeated = (
+        people.groupBy(columns)
+        .agg(F.count("*").alias("holder_count"), F.min("id").alias("first_holder_id"))
+        .where(F.col("holder_count") > 1)
+    )
+    holders = look_up(people, broadcast_if_small(repeated), columns)
+    return holders.select("id", *columns, "holder_count", "first_holder_id")
+
+
 def _profile(db: Tables, limits: Mapping[str, Mapping[str, object]], measures) -> DataFrame:
     """One row per column with its `measures(column, limit)`, from one aggregation per table."""
 

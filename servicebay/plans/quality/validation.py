@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.joins import union_all
 from servicebay.operators.rules import Rule, judge, screen
+from servicebay.parallel import in_parallel
 from servicebay.plans.quality.references import TASK
 from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook
-from servicebay.sources.schema import PLATE, WARRANTY_HISTORY
+from servicebay.sources.schema import BUSINESS_TABLES, PLATE, WARRANTY_HISTORY, Table
 from servicebay.sources.tables import Source, open_tables
 
 # Stands for a type's repair plan where maintenance plans are told apart by their position.
@@ -114,6 +115,33 @@ def validate_part_orders(spark: SparkSession, source: Source, *, strict: bool =
     return _faults(book.db["part_orders"], book.part_orders(), *shown)
 
 
+def rule_violations(
+    spark: SparkSession,
+    source: Source,
+    *,
+    strict: bool = False,
+    staff_domain: str = STAFF_DOMAIN,
+    latest_year: int = LATEST_YEAR,
+) -> DataFrame:
+    """Check all tables: per rule, the different rows that break it, and that break it first."""
+    book = Rulebook(open_tables(spark, source), strict, staff_domain, latest_year)
+
+    def violations(table: Table) -> DataFrame:
+        rows = book.db[table.name].drop("password")
+        return screen(rows, book.for_table(table.name)).rejected.select(
+            F.lit(table.name).alias("table_name"),
+            F.col("rule").alias("first_rule"),
+            F.explode("broken_rules").alias("rule"),
+        )
+
+    is_first = F.col("rule") == F.col("first_rule")
+    return (
+        union_all(in_parallel(spark, violations, BUSINESS_TABLES))
+        .groupBy("table_name", "rule")
+        .agg(F.count("*").alias("broken_rows"), F.count_if(is_first).alias("first_fault_rows"))
+    )
+
+
 def faulty_plans(book: Rulebook) -> DataFrame:
     """The repair and maintenance plans that break a rule, by `derived_type` and `position`."""
     types = book.db["service_types"]

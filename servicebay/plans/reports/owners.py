@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up, not_in
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -20,9 +20,7 @@ def customers_missing_service(
     """
     db = open_tables(spark, source)
     served = db["service_history"].where(F.col("service_type") == service_type).select(PLATE)
-    vehicles = db["vehicles"].where(~served.where(F.isnull(PLATE)).exists())
-    missing = vehicles.join(served.distinct(), PLATE, "left_anti")
-    return _with_owner_name(db, missing).select("customer_id", "name")
+    return _with_owner_name(db, not_in(db["vehicles"], served)).select("customer_id", "name")
 
 
 def customers_unserviced(spark: SparkSession, source: Source) -> DataFrame:

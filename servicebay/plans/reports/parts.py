@@ -33,9 +33,8 @@ def most_used_parts(
 ) -> DataFrame:
     """The part that is on the most service lines at each center, or at one, with ties."""
     db = open_tables(spark, source)
-    visits = db["service_history"]
-    if center_id is not None:
-        visits = visits.where(F.col(CENTER) == center_id)
+    wanted = F.isnotnull(CENTER) if center_id is None else F.col(CENTER) == center_id
+    visits = db["service_history"].where(wanted)
     usage = (
         apply_recipes(visits, vehicle_models(db), with_parts(db, recipes(db)))
         .groupBy(CENTER, "part_name", F.col("part_maker").alias("maker"))

@@ -74,9 +74,7 @@ def mark_delayed_orders(
     is_open = (F.col("order_status") == PENDING) & F.isnull("actual_delivery_date")
     overdue = orders.where(is_open & (F.col("expected_delivery_date") < today))
     changes = overdue.select("id", F.lit(DELAYED).alias("order_status")).distinct()
-    return update_rows(db, store, "part_orders", changes).select(
-        "id", "expected_delivery_date", "outcome"
-    )
+    return update_rows(db, store, "part_orders", changes).select("id", "outcome")
 
 
 def receipt_rules(orders: DataFrame) -> list[Rule]:
