@@ -36,6 +36,11 @@ def medium(data_dir) -> Path:
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large(data_dir) -> Path:
+    return data_dir / "sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd(small, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("odd"), **roughened(read_tables(small)))

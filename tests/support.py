@@ -6,15 +6,18 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from servicebay.jobs import Job
 from servicebay.sources.schema import BUSINESS_TABLES, TABLES, WRITE_REQUESTS
+from servicebay.sources.store import Store
 
 LANDED_TABLES = [table.name for table in (*BUSINESS_TABLES, WRITE_REQUESTS)]
 
@@ -98,3 +101,31 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(table: str, *, commit: int = 1, published: bool = False) -> Iterator[None]:
+    """Kill the job inside at its nth commit to a table, when the files are already written.
+
+    With `published` the commit still takes effect, but the job doesn't live to see it.
+    """
+    publish, seen = Store._publish, []
+
+    def publish_or_stop(store: Store, entries: dict) -> None:
+        is_change = entries.get(table) != store._entries.get(table)
+        seen.extend([table] * is_change)
+        is_fatal = is_change and len(seen) == commit
+        if published or not is_fatal:
+            publish(store, entries)
+        if is_fatal:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Store, "_publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def contents(store: Store, *tables: str) -> dict[str, Counter]:
+    """The rows of some or all tables of a store, as they are on disk now."""
+    store = Store(store.spark, store.folder.path)
+    return {name: bag(store.read(name)) for name in tables or store.names()}
