@@ -15,8 +15,8 @@ def assign(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame
     """
     assigned = [name for name in changes.columns if name in rows.columns and name not in key]
     changes = broadcast_if_small(changes.select(*key, F.struct(*assigned).alias("_change")))
-    change = F.col("_change")
-    values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in assigned}
+    change, is_kept = F.col("_change"), F.isnull("_change")
+    values = {name: F.when(is_kept, F.col(name)).otherwise(change[name]) for name in assigned}
     return look_up(rows, changes, key, "left").withColumns(values).select(rows.columns)
 
 
@@ -27,7 +27,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def increased(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of just the keys in `additions`. All other columns are sums that skip nulls."""
+    """The new totals of just the keys in `additions`. The other columns are summed."""
     additions = shared(additions)
     touched = totals.join(broadcast_if_small(additions.select(*key)), list(key), "left_semi")
     sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]

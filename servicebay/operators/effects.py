@@ -42,9 +42,8 @@ def with_score(
     unseen categories stay near the base. A row's own target is left out of its effects.
     """
     rows = rows.withColumn("score", F.lit(base))
-    error, weight = (
-        F.when(F.isnull(target), 0.0).otherwise(term) for term in loss(F.col(target), F.col("score"))
-    )
+    terms = loss(F.col(target), F.col("score"))
+    error, weight = (F.when(F.isnull(target), 0.0).otherwise(term) for term in terms)
     for factor, prior in priors.items():
         evidence = materialize(
             rows.where(F.isnotnull(target))

@@ -1,4 +1,4 @@
-"""Joins that check sizes before broadcasting and leave hot keys splittable."""
+"""Joins that check sizes before broadcasting, and that split hot keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from servicebay.functions.logic import none_null
 from servicebay.sources.scratch import materialize
 
+# At most this many keys are salted. Any other has under a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+
 
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether everything that `rows` reads, times `growth`, is within the broadcast threshold.
@@ -50,33 +53,68 @@ def look_up(
     return _rekeyed(rows.join(_rekeyed(side, on), on, how), on)
 
 
+def look_up_salted(
+    rows: DataFrame,
+    side: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """`look_up` for fact tables: find the hot keys first, and spread each over all partitions.
+
+    Adaptive execution goes by compressed bytes, so it can miss a flood of equal rows. Finding hot
+    keys takes one pass over the key columns of `keys`, by default of `rows`, and is skipped if the
+    rows are few or the side will be broadcast.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    keys = rows if keys is None else keys
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [] if is_small(keys) or _will_be_broadcast(side) else _hot_hashes(keys, on, salts)
+    if not hot:
+        return look_up(rows, side, on, how)
+    is_hot = F.xxhash64(*on).isin(hot)
+    # The input partition is a salt that tells copies apart, yet is the same when a task is retried.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    rows, side = rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(all_salts))
+    return look_up(rows, side, [*on, "_salt"], how).drop("_salt")
+
+
 def with_membership(
     rows: DataFrame,
     members: DataFrame,
     flag: str,
     *,
     usually: bool = True,
-    asked: DataFrame | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add `flag`: whether the row's values for the columns of `members` occur there.
 
-    A key with a null is no member, and rows are never multiplied. If `members` is large, only the
-    keys travel: they are compared in a narrow join, and the exceptions to what is `usually` so are
-    joined back to the rows. `asked` is a cheaper DataFrame with the same keys as `rows`, if any.
+    A key with a null is no member, and rows are never multiplied. If both sides are large, only the
+    keys are compared, and the exceptions to what is `usually` so are joined back to the rows.
+    `keys` is a DataFrame with the same keys as `rows` that is cheaper to compute, if there is one.
     """
-    on = members.columns
-    listed, verdict = members.distinct(), True
-    if not is_small(members):
-        keys = (rows if asked is None else asked).select(on).where(none_null(on)).distinct()
-        if is_small(keys):
-            listed = members.join(F.broadcast(keys), on, "left_semi").distinct()
-        elif usually:
-            listed, verdict = keys.join(listed, on, "left_anti"), False
-        else:
-            listed = keys.join(listed, on, "left_semi")
-    joined = look_up(rows, broadcast_if_small(listed).withColumn(flag, F.lit(True)), on, "left")
-    member = F.isnotnull(flag) if verdict else F.isnull(flag) & none_null(on)
-    return joined.select(*rows.columns, member.alias(flag))
+    on, keys = members.columns, rows if keys is None else keys
+    asked = keys.select(on).where(none_null(on)).distinct()
+
+    def listed(frame: DataFrame) -> DataFrame:
+        return frame.distinct().withColumn(flag, F.lit(True))
+
+    is_member = F.isnotnull(flag)
+    if is_small(members):
+        joined = rows.join(F.broadcast(listed(members)), on, "left")
+    elif is_small(asked):
+        found = members.join(F.broadcast(asked), on, "left_semi")
+        joined = rows.join(F.broadcast(materialize(listed(found))), on, "left")
+    else:
+        # An outer join: Spark would push a semi or anti join below the `distinct` of the keys.
+        compared = asked.join(listed(members), on, "left")
+        exceptions = compared.where(is_member != usually).withColumn(flag, F.lit(True))
+        joined = look_up_salted(rows, broadcast_if_small(exceptions), on, "left", keys=keys)
+        if usually:
+            is_member = F.isnull(flag) & none_null(on)
+    return joined.select(*rows.columns, is_member.alias(flag))
 
 
 def not_in(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -101,5 +139,17 @@ def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
+def _hot_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
+    """The hashes of the keys that would fill more than a partition each, from a one-row sketch."""
+    frequent = F.expr(f"approx_top_k(key, {min(partitions, MAX_HOT_KEYS)}, {4 * MAX_HOT_KEYS})")
+    counts, total = rows.select(F.xxhash64(*on).alias("key")).agg(frequent, F.count("*")).first()
+    return [key for key, count in counts if count * partitions > total]
+
+
+def _will_be_broadcast(side: DataFrame) -> bool:
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_threshold(side)
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

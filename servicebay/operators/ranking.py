@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import broadcast_if_small, look_up_salted
 
 
 def highest(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
@@ -20,12 +20,12 @@ def lowest(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _at_extreme(rows: DataFrame, measure: str, by: Sequence[str], extreme) -> DataFrame:
-    """Aggregates and joins back: a window would hand a whole group, or all its ties, to one task."""
+    """Aggregates and joins back: a window would hand a group, or all its ties, to one task."""
     rows = rows.where(F.isnotnull(measure))
     if not by:
         return rows.where(F.col(measure) == rows.agg(extreme(measure)).scalar())
     place = F.struct(*by, measure).alias("_place")
-    best = rows.groupBy(*by).agg(extreme(measure).alias(measure)).select(place)
+    best = broadcast_if_small(rows.groupBy(*by).agg(extreme(measure).alias(measure)).select(place))
     return rows.select("*", place).join(best, "_place", "left_semi").drop("_place")
 
 
@@ -52,4 +52,4 @@ def latest_as_of(rows: DataFrame, key: str, date: str, cutoff: object) -> DataFr
     """All rows of each non-null key on its latest date up to and including `cutoff`."""
     rows = rows.where(F.isnotnull(key) & (F.col(date) <= F.lit(cutoff)))
     latest = rows.groupBy(key).agg(F.max(date).alias(date))
-    return look_up(rows, latest, [key, date], "left_semi")
+    return look_up_salted(rows, latest, [key, date], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import any_of, is_true, none_null
-from servicebay.operators.joins import broadcast_if_small, look_up, shared, with_membership
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, shared, with_membership
 from servicebay.sources.scratch import materialize
 
 
@@ -111,7 +111,7 @@ class Unique:
             loses = F.col("_rival") > sound.cast("int")
         rivals = broadcast_if_small(self.contested(rows, rival.alias("_rival")))
         return (
-            look_up(rows, rivals, self.key, "left")
+            look_up_salted(rows, rivals, self.key, "left")
             .withColumn(flag, F.col(flag) | is_true(self.competes & loses))
             .drop("_rival")
         )
@@ -158,7 +158,7 @@ def screen(rows: DataFrame, rules: Sequence[Rule]) -> Screening:
         if isinstance(rule, Unique):
             doubts.append(f"{flag}_contested")
             contested = shared(rule.contested(rows))
-            flagged = with_membership(flagged, contested, doubts[-1], usually=False, asked=rows)
+            flagged = with_membership(flagged, contested, doubts[-1], usually=False, keys=rows)
     in_doubt = any_of(F.col(doubt) for doubt in doubts)
     suspects = (
         flagged.where(in_doubt).groupBy(*rows.columns, *flags).agg(F.count("*").alias("copies"))
@@ -177,12 +177,12 @@ def _flag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add a flag per rule. Rivalry among the rows themselves is left to `_decide`."""
     references = [rule for rule in rules if isinstance(rule, Reference)]
     derived = {name: value for rule in references for name, value in rule.derived.items()}
-    joined = asked = rows.withColumns(derived)
+    joined = keys = rows.withColumns(derived)
     found = {id(None): F.lit(False)}
     for rule in rules:
         if id(rule.lookup) not in found:
             flag, usually = f"_found_{len(found)}", rule in references
-            joined = with_membership(joined, rule.lookup, flag, usually=usually, asked=asked)
+            joined = with_membership(joined, rule.lookup, flag, usually=usually, keys=keys)
             found[id(rule.lookup)] = F.col(flag)
     flags = [
         is_true(rule.broken(found[id(rule.lookup)])).alias(flag)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from servicebay.functions.logic import is_true, none_null
 
 
-def merge_spans(periods: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
+def merge_spans(
+    periods: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Merge each key's overlapping or touching periods into disjoint ones.
 
     `periods` has the keys and the dates `after` (exclusive) and `until` (inclusive); so has the

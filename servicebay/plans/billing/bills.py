@@ -8,7 +8,7 @@ from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.joins import look_up
 from servicebay.plans.billing.pricing import price_list
 from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
-from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals, vehicle_models
+from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.store import Location, Replace, open_store
 from servicebay.sources.tables import Source, Tables, open_tables
@@ -40,7 +40,7 @@ def bills(db: Tables) -> DataFrame:
     labor, parts = or_zero("labor"), or_zero("list_price") - F.col("waived_cost")
     visits = db["service_history"].distinct()
     return (
-        apply_recipes(visits, vehicles_with_warranties(db), quotes, "left")
+        apply_recipes(db, visits, quotes, "left", vehicles=vehicles_with_warranties(db))
         .withColumn("waived_cost", or_zero(waived))
         .select(
             F.col("id").alias("service_id"),
@@ -87,8 +87,9 @@ def bill_first_time_services(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("derived_type").alias("service_type"), "diagnostic_fee")
     )
     discount, fee = or_zero("first_time_discount"), or_zero("diagnostic_fee")
+    first_visit = [PLATE, "service_type", "service_date"]
     return (
-        look_up(bills(db), _first_time_discounts(db), [PLATE, "service_type", "service_date"], "left")
+        look_up(bills(db), _first_time_discounts(db), first_visit, "left")
         .join(fees, "service_type", "left")
         .select(
             "service_id",
@@ -145,7 +146,7 @@ def _first_time_discounts(db: Tables) -> DataFrame:
     )
     first_time = F.min("service_date").over(Window.partitionBy(PLATE, "task"))
     return (
-        apply_recipes(first_visits, vehicle_models(db), _billable_lines(db))
+        apply_recipes(db, first_visits, _billable_lines(db))
         .repartition(PLATE)
         .withColumn("first_time", first_time)
         .where(F.col("service_date") == F.col("first_time"))

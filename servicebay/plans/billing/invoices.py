@@ -90,7 +90,7 @@ def _pooled_lines(
         visits = visits.select(pool).distinct()
     if not own_warranties:
         return pool, price_lines(db, visits)
-    lines = apply_recipes(visits, vehicles_with_warranties(db), price_list(db))
+    lines = apply_recipes(db, visits, price_list(db), vehicles=vehicles_with_warranties(db))
     return pool, with_line_cost(lines, under_own_warranty(F.col("part_id")))
 
 

@@ -11,7 +11,8 @@ from servicebay.plans.workshop.sql import (
 
 PRICED = f"""{LINES},
 priced AS (
-    SELECT *, labor_rate * required_hours + price::BIGINT * quantity * if(covered, 0, 1) AS line_cost
+    SELECT *,
+           labor_rate * required_hours + price::BIGINT * quantity * if(covered, 0, 1) AS line_cost
     FROM (
         SELECT l.*, p.name AS part_name, p.price, {UNDER_ANY_WARRANTY} AS covered
         FROM lines l JOIN part_catalog p ON p.id = l.part_id

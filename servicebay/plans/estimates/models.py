@@ -10,7 +10,7 @@ from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.effects import huber_loss, logistic, logistic_loss, with_score
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
-from servicebay.plans.workshop.lines import apply_recipes, recipes, vehicle_models, with_parts
+from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.schema import PLATE
 from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import Source, open_tables
@@ -105,7 +105,7 @@ def forecast_part_demand(
     fitted = with_parts(db, recipes(db)).where(F.col("quantity") > 0)
     visits = db["service_history"].where(F.col("service_date") < F.add_months(start, months))
     demand = materialize(
-        apply_recipes(visits.distinct(), vehicle_models(db), fitted)
+        apply_recipes(db, visits.distinct(), fitted)
         .groupBy("part_id", month_of("service_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
         .withColumns({"season": F.month("month"), "age": F.months_between(start, "month")})

@@ -41,7 +41,7 @@ def last_visits(visits: DataFrame) -> DataFrame:
 def refresh_latest_service(
     spark: SparkSession, source: Source, store: Location = None
 ) -> DataFrame:
-    """Move each vehicle's hand-kept latest service forward to its last visit; return the changes."""
+    """Move each vehicle's hand-kept latest service on to its last visit; return the changes."""
     store = open_store(spark, store)
     db = Tables.in_store(store, open_tables(spark, source))
     old_date = F.col("old_service_date")

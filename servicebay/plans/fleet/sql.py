@@ -90,6 +90,7 @@ WITH RECURSIVE contacts AS (
 reached (customer_id, other) AS (
     SELECT id, id FROM customers
     UNION
-    SELECT customer_id, b.id FROM reached JOIN contacts a ON a.id = other JOIN contacts b USING (key))
+    SELECT customer_id, b.id
+    FROM reached JOIN contacts a ON a.id = other JOIN contacts b USING (key))
 SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
 """

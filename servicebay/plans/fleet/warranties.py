@@ -7,7 +7,7 @@ from servicebay.functions.dates import month_of, months_later
 from servicebay.operators.joins import look_up
 from servicebay.operators.spans import merge_spans
 from servicebay.plans.workshop.calendar import trading_months
-from servicebay.plans.workshop.lines import apply_recipes, recipes, vehicle_models, with_parts
+from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.plans.writes.journal import extend
 from servicebay.sources.schema import PLATE, WARRANTY_HISTORY
 from servicebay.sources.scratch import materialize
@@ -23,7 +23,7 @@ def issue_warranties(spark: SparkSession, source: Source, store: Location = None
     warrantied = with_parts(db, recipes(db)).where(F.col("warranty") >= 0)
     dated_visits = db["service_history"].where(F.isnotnull("service_date"))
     expiry = months_later(F.col("service_date"), F.col("warranty"))
-    earned = apply_recipes(dated_visits, vehicle_models(db), warrantied).select(
+    earned = apply_recipes(db, dated_visits, warrantied).select(
         *key, expiry.alias("expiration_date"), F.lit(False).alias("registered")
     )
     registered = db["warranty_history"].select(*key, F.lit(True).alias("registered"))

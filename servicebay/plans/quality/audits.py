@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servicebay.functions.clock import SECONDS_PER_DAY, seconds_of_day, whole_seconds
-from servicebay.functions.logic import is_true, none_null, or_zero
-from servicebay.operators.joins import broadcast_if_small, look_up, with_membership
+from servicebay.functions.clock import seconds_of_day, whole_seconds
+from servicebay.functions.logic import is_true, none_null
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted, with_membership
 from servicebay.plans.quality.references import SERVICE_TYPE
 from servicebay.plans.quality.rulebook import MANAGER, MECHANIC, RECEPTIONIST, ROLES
 from servicebay.plans.workshop.lines import RECIPE_GROWTH, hours_of, recipes, vehicle_models
@@ -45,9 +45,10 @@ def audit_visits_strict(spark: SparkSession, source: Source) -> DataFrame:
     )
     owners = db["vehicles"].select(PLATE, F.col("customer_id").alias("owner_id"), "purchase_date")
 
-    visits = with_membership(db["service_history"], mechanics.select("mechanic_name"), "is_mechanic")
-    visits = look_up(visits, posts, ["mechanic_name", CENTER], "left")
-    visits = look_up(visits, owners, PLATE, "left")
+    history = db["service_history"]
+    visits = with_membership(history, mechanics.select("mechanic_name"), "is_mechanic")
+    visits = look_up_salted(visits, posts, ["mechanic_name", CENTER], "left", keys=history)
+    visits = look_up_salted(visits, owners, PLATE, "left", keys=history)
     findings = {
         "not_a_mechanic": ~F.col("is_mechanic"),
         "other_center": F.col("is_mechanic") & F.isnotnull(CENTER) & F.isnull("works_there"),
@@ -57,7 +58,7 @@ def audit_visits_strict(spark: SparkSession, source: Source) -> DataFrame:
     }
     finding = F.explode(F.array(*(F.when(found, name) for name, found in findings.items())))
     return (
-        visits.select(*db["service_history"].columns, finding.alias("finding"))
+        visits.select(*history.columns, finding.alias("finding"))
         .where(F.isnotnull("finding"))
         .distinct()
         .select("id", PLATE, "service_date", "finding")
@@ -79,8 +80,9 @@ def audit_warranties_strict(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("maker", "model", "part_id")
         .agg(F.collect_set("service_type").alias("types_using_part"))
     )
-    warranties = look_up(db["warranty_history"], visit_days, day, "left")
-    warranties = look_up(warranties, vehicle_models(db), PLATE, "left")
+    registered = db["warranty_history"]
+    warranties = look_up_salted(registered, visit_days, day, "left")
+    warranties = look_up_salted(warranties, vehicle_models(db), PLATE, "left", keys=registered)
     warranties = look_up(
         warranties, broadcast_if_small(uses, RECIPE_GROWTH), ["maker", "model", "part_id"], "left"
     )
@@ -96,34 +98,34 @@ def audit_warranties_strict(spark: SparkSession, source: Source) -> DataFrame:
 def mechanic_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a mechanic's visits overlap, with the clashing pairs and the peak load.
 
-    Pairs are counted, never formed: a sweep over the day's distinct start and end times, at most
-    one per second, tells how many visits are running whenever others start.
+    Pairs are counted, never formed: a sweep over the day's starts and ends tells how many visits
+    are running whenever others start. Visits with equal times are merged first, so the clock and
+    the catalog bound a day's sweep.
     """
     db = open_tables(spark, source)
     shift = [CENTER, "mechanic_name", "service_date"]
-    visits = (
+    start, duration = seconds_of_day(F.col("starting_time")), whole_seconds(F.col("hours"))
+    bookings = (
         hours_of(db, db["service_history"].where(none_null(shift)).distinct())
-        .select(
-            *shift,
-            seconds_of_day(F.col("starting_time")).alias("start"),
-            whole_seconds(F.col("hours")).alias("duration"),
-        )
-        .where(F.isnotnull("start") & (F.col("duration") > 0))
+        .where(duration > 0)
+        .groupBy(*shift, start.alias("start"), duration.alias("duration"))
+        .agg(F.count("*").alias("visits"))
     )
-    end = F.least(F.col("start") + F.col("duration"), F.lit(SECONDS_PER_DAY))
-    starts, running = F.col("starts"), F.col("running")
-    earlier = Window.partitionBy(shift).orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
-    new_pairs = starts * running + F.shiftright(starts * (starts - 1), 1)
+    step, running = F.col("step"), F.col("running")
+    steps = F.create_map("visits", "start", -F.col("visits"), F.col("start") + F.col("duration"))
+    # Ends sort before starts at the same instant, so back-to-back visits don't clash.
+    sweep = Window.partitionBy(shift).orderBy("instant", "step")
+    new_pairs = step * (running - step) + F.shiftright(step * (step - 1), 1)
     return (
-        visits.select(*shift, F.posexplode(F.array("start", end)).alias("is_end", "instant"))
-        .groupBy(*shift, "instant")
-        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
-        .withColumn("running", or_zero(F.sum(starts - F.col("ends")).over(earlier)) - F.col("ends"))
+        bookings.select(*shift, F.explode(steps).alias("step", "instant"))
+        .where(F.isnotnull("instant"))
+        .withColumn("running", F.sum(step).over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(step > 0)
         .groupBy(shift)
         .agg(
-            F.sum(starts).alias("visit_count"),
+            F.sum(step).alias("visit_count"),
             F.sum(new_pairs).alias("clash_pairs"),
-            F.max(running + starts).alias("peak_visits"),
+            F.max(running).alias("peak_visits"),
         )
         .where(F.col("clash_pairs") > 0)
     )

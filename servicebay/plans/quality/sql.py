@@ -199,7 +199,8 @@ FROM (SELECT 'employees' AS table_name, id, password FROM employees WHERE NOT {G
 """
 
 VALIDATE_SERVICE_TYPES = f"""
-WITH types AS (SELECT *, (SELECT list(DISTINCT name) FROM basic_services) AS known FROM service_types)
+WITH types AS (
+    SELECT *, (SELECT list(DISTINCT name) FROM basic_services) AS known FROM service_types)
 FROM (
     SELECT derived_type, 'type' AS item, NULL::TEXT AS maker, NULL::TEXT AS model,
            if(base_type IS NULL, 'empty', NULL) AS rule
@@ -298,7 +299,8 @@ CHECK_PRESENCE = " UNION ALL ".join(
 )
 
 CHECK_FORMATS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS checked_values,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+               count({column}) AS checked_values,
                count(*) FILTER (NOT regexp_matches({column}, '(?s){pattern}')) AS loose_failures,
                count(*) FILTER (NOT regexp_full_match({column}, '(?s){pattern}')) AS strict_failures
         FROM {table}"""
@@ -319,7 +321,8 @@ CHECK_FORMATS = " UNION ALL ".join(
 )
 
 CHECK_RANGES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS checked_values,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+               count({column}) AS checked_values,
                count(*) FILTER ({column} < {low}) AS too_low,
                count(*) FILTER ({column} > {high}) AS too_high,
                min({column})::DOUBLE AS min_value, max({column})::DOUBLE AS max_value
@@ -373,7 +376,8 @@ FROM (
     SELECT DISTINCT w.*, CASE
         WHEN NOT EXISTS (FROM service_history h WHERE h.service_date = w.service_date
                          AND h.license_plate_number = w.license_plate_number) THEN 'no_visit'
-        WHEN NOT EXISTS (FROM lines l WHERE l.service_date = w.service_date AND l.part_id = w.part_id
+        WHEN NOT EXISTS (FROM lines l WHERE l.service_date = w.service_date
+                         AND l.part_id = w.part_id
                          AND l.license_plate_number = w.license_plate_number) THEN 'part_not_used'
         END AS finding
     FROM warranty_history w

@@ -28,7 +28,10 @@ def stock_values(spark: SparkSession, source: Source) -> DataFrame:
     quantity, price = F.col("current_quantity").cast("bigint"), F.col("price")
     surplus = quantity - F.col("minimum_inventory_threshold")
     return center_stock(open_tables(spark, source)).select(
-        CENTER, "part_id", (quantity * price).alias("value"), (surplus * price).alias("surplus_value")
+        CENTER,
+        "part_id",
+        (quantity * price).alias("value"),
+        (surplus * price).alias("surplus_value"),
     )
 
 

@@ -186,7 +186,8 @@ SELECT maker, part_name, sum(quantity)::BIGINT AS units FROM part_orders GROUP B
 """
 
 AVG_ORDER_SIZE = """
-SELECT destination_id, sum(quantity) / count(quantity) AS average_units FROM part_orders GROUP BY ALL
+SELECT destination_id, sum(quantity) / count(quantity) AS average_units
+FROM part_orders GROUP BY ALL
 """
 
 AVG_MONTHLY_ORDERS = """
@@ -223,8 +224,9 @@ WHERE part_id NOT IN (SELECT b.part_id FROM basic_services b WHERE b.part_id IS
 
 ORDER_REMINDERS = """
 SELECT source_id,
-       format('Order {} for {} x {} is due on {}.', coalesce(id, '?'), coalesce(quantity::TEXT, '?'),
-              coalesce(part_name, '?'), coalesce(expected_delivery_date::TEXT, '?')) AS reminder
+       format('Order {} for {} x {} is due on {}.', coalesce(id, '?'),
+              coalesce(quantity::TEXT, '?'), coalesce(part_name, '?'),
+              coalesce(expected_delivery_date::TEXT, '?')) AS reminder
 FROM part_orders WHERE actual_delivery_date IS NULL
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import months_later
-from servicebay.operators.joins import look_up, with_membership
+from servicebay.operators.joins import look_up_salted, with_membership
 from servicebay.operators.ranking import highest, lowest
 from servicebay.operators.spans import collect_spans, covers, merge_spans
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR
@@ -67,11 +67,9 @@ def veteran_vehicles(spark: SparkSession, source: Source) -> DataFrame:
 def vehicle_owners(spark: SparkSession, source: Source) -> DataFrame:
     """Every vehicle with its owner's name and phone, which are null if the owner is unknown."""
     db = open_tables(spark, source)
-    return (
-        db["vehicles"]
-        .join(db["customers"], F.col("customer_id") == F.col("id"), "left")
-        .select(PLATE, "customer_id", "name", "phone_number")
-    )
+    owners = db["customers"].select(F.col("id").alias("customer_id"), "name", "phone_number")
+    owned = look_up_salted(db["vehicles"], owners, "customer_id", "left")
+    return owned.select(PLATE, *owners.columns)
 
 
 def vehicle_warranty_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,7 +87,7 @@ def visits_under_warranty(spark: SparkSession, source: Source) -> DataFrame:
     )
     spans = merge_spans(periods, [PLATE]).groupBy(PLATE).agg(collect_spans().alias("spans"))
     return (
-        look_up(db["service_history"], spans, PLATE)
+        look_up_salted(db["service_history"], spans, PLATE)
         .where(covers(F.col("spans"), F.col("service_date")))
         .select("id", PLATE, "service_date")
     )
@@ -101,7 +99,8 @@ def running_warranties(
     """The warranties of known vehicles that ran in the months before `end_date`, with the owner."""
     db, end = open_tables(spark, source), F.lit(end_date)
     ran = (F.col("service_date") < end) & (F.col("expiration_date") >= F.add_months(end, -months))
-    running = db["warranty_history"].where(ran).join(db["vehicles"], PLATE)
+    owners = db["vehicles"].select(PLATE, "customer_id")
+    running = look_up_salted(db["warranty_history"].where(ran), owners, PLATE)
     return running.select(*WARRANTY_HISTORY.columns, "customer_id")
 
 
@@ -115,7 +114,7 @@ def warranty_terms(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warranty_reminders(spark: SparkSession, source: Source) -> DataFrame:
-    """The day, a calendar month before expiry, on which to remind an owner of a running warranty."""
+    """The day, a calendar month before expiry, on which to remind an owner of a warranty."""
     return (
         open_tables(spark, source)["warranty_history"]
         .withColumn("remind_on", F.add_months("expiration_date", -1))

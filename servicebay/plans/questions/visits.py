@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.clock import add_hours
-from servicebay.functions.dates import month_of, week_of
+from servicebay.functions.dates import week_of
 from servicebay.functions.parsing import parse_date
-from servicebay.operators.joins import shared
+from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import highest, latest_as_of
 from servicebay.plans.billing.invoices import INVOICE_CUTOFF
 from servicebay.plans.workshop.lines import hours_of
@@ -25,11 +25,9 @@ def visit_log(spark: SparkSession, source: Source) -> DataFrame:
 def visits_with_vehicle(spark: SparkSession, source: Source) -> DataFrame:
     """Each visit of a known vehicle, with what was on the lift."""
     db = open_tables(spark, source)
-    return (
-        db["service_history"]
-        .join(db["vehicles"], PLATE)
-        .select("id", "service_date", PLATE, "maker", "model", "manufacture_year")
-    )
+    vehicles = db["vehicles"].select(PLATE, "maker", "model", "manufacture_year")
+    visits = look_up_salted(db["service_history"], vehicles, PLATE)
+    return visits.select("id", "service_date", *vehicles.columns)
 
 
 def visit_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,7 +103,8 @@ def customer_lifetimes(spark: SparkSession, source: Source) -> DataFrame:
 def busiest_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which the chain had the most visits, with ties."""
     dated = open_tables(spark, source)["service_history"].where(F.isnotnull("service_date"))
-    return highest(shared(dated.groupBy("service_date").agg(F.count("*").alias("visits"))), "visits")
+    days = dated.groupBy("service_date").agg(F.count("*").alias("visits"))
+    return highest(shared(days), "visits")
 
 
 def best_customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,7 +127,7 @@ def center_shares(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """How many days ahead bookings are made: negative if backdated, null without a readable date."""
+    """How many days ahead bookings are made: negative if backdated, null if the date is unknown."""
     requests = open_tables(spark, source)["write_requests"]
     ahead = F.datediff(parse_date(F.col("visit.service_date")), F.col("sent_at").cast("date"))
     return (
@@ -148,6 +147,7 @@ def pickup_times(spark: SparkSession, source: Source) -> DataFrame:
     """When the vehicle of each booking with known tasks should be ready."""
     db = open_tables(spark, source)
     ready = add_hours(F.col("starting_time"), F.col("hours"))
-    return hours_of(db, requests_of(db["write_requests"], "book_visit")).select(
+    bookings = shared(requests_of(db["write_requests"], "book_visit"))
+    return hours_of(db.replacing(service_history=bookings), bookings).select(
         "request_id", "starting_time", "hours", ready.alias("pickup_time")
     )

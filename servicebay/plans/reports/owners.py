@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up, not_in
+from servicebay.operators.joins import look_up_salted, not_in
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -45,4 +45,4 @@ def customers_never_serviced(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_owner_name(db: Tables, rows: DataFrame) -> DataFrame:
     names = db["customers"].select(F.col("id").alias("customer_id"), "name")
-    return look_up(rows, names, "customer_id")
+    return look_up_salted(rows, names, "customer_id", keys=db["vehicles"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.joins import look_up, shared
-from servicebay.operators.ranking import highest, lowest
-from servicebay.plans.workshop.lines import apply_recipes, recipes, vehicle_models, with_parts
+from servicebay.operators.ranking import highest
+from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.schema import CENTER
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -20,7 +20,7 @@ def center_stock(db: Tables) -> DataFrame:
 def distributor_offers(db: Tables) -> DataFrame:
     """The shortest `delivery_window` in which each distributor delivers each part."""
     distributors = db["sites"].where(F.col("kind") == "distributor")
-    names = distributors.select(F.col("id").alias("site_id"), F.col("name").alias("distributor_name"))
+    names = distributors.select("id", "name").toDF("site_id", "distributor_name")
     return (
         look_up(db["stock_levels"].where(F.col("delivery_window") >= 0), names, "site_id")
         .groupBy("part_id", F.col("site_id").alias("distributor_id"), "distributor_name")
@@ -36,7 +36,7 @@ def most_used_parts(
     wanted = F.isnotnull(CENTER) if center_id is None else F.col(CENTER) == center_id
     visits = db["service_history"].where(wanted)
     usage = (
-        apply_recipes(visits, vehicle_models(db), with_parts(db, recipes(db)))
+        apply_recipes(db, visits, with_parts(db, recipes(db)))
         .groupBy(CENTER, "part_name", F.col("part_maker").alias("maker"))
         .agg(F.count("part_name").alias("highest_car_count"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
-from servicebay.operators.joins import look_up, shared
+from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import highest
 from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
 from servicebay.plans.workshop.lines import (
@@ -30,7 +30,7 @@ def most_repaired_models(
     """The maker and model with the most visits of a base type, with ties."""
     db = open_tables(spark, source)
     counts = (
-        look_up(visits_of(db, base_type), vehicle_models(db), PLATE)
+        look_up_salted(visits_of(db, base_type), vehicle_models(db), PLATE)
         .groupBy("maker", "model")
         .agg(F.count("model").alias("highest_car_count"))
     )
@@ -57,21 +57,21 @@ def warrantied_repairs(
 ) -> DataFrame:
     """The repairs that issued a part warranty which ran in the months before `end_date`."""
     db = open_tables(spark, source)
-    key = [PLATE, "service_date", "part_id"]
+    day = [PLATE, "service_date"]
     began_before = F.col("service_date") < F.lit(end_date)
     ran = F.col("expiration_date") >= F.add_months(F.lit(end_date), -months)
     warranties = db["warranty_history"].where(began_before & ran)
     # Few warranties qualify, so visits are narrowed down to their days before being expanded.
     issued = (
         warranties.join(db["basic_services"], "part_id", "left_semi")
-        .groupBy(PLATE, "service_date")
+        .groupBy(day)
         .agg(F.collect_set("part_id").alias("warrantied_parts"))
     )
-    repairs = look_up(visits_of(db, base_type).where(began_before), issued, [PLATE, "service_date"])
+    repairs = look_up_salted(visits_of(db, base_type).where(began_before), issued, day)
     return (
-        apply_recipes(repairs, vehicle_models(db), repair_recipes(db))
+        apply_recipes(db, repairs, repair_recipes(db))
         .where(F.array_contains("warrantied_parts", F.col("part_id")))
-        .select(key)
+        .select(*day, "part_id")
         .distinct()
     )
 
@@ -82,7 +82,7 @@ def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame
     repairs = visits_of(db, REPAIR).where(F.isnotnull("service_date")).distinct()
     parts = recipes(db).groupBy(RECIPE_KEY).agg(F.collect_set("part_id").alias("parts"))
     return (
-        apply_recipes(repairs, vehicles_with_warranties(db), parts, "left")
+        apply_recipes(db, repairs, parts, "left", vehicles=vehicles_with_warranties(db))
         .groupBy(CENTER, month_of("service_date").alias("month"))
         .agg(
             F.count("*").alias("repair_visits"),
@@ -94,8 +94,9 @@ def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame
 def _mean_mileage(db: Tables, *by: str) -> DataFrame:
     """Only a vehicle's last reading is kept; it counts once per visit of its latest type."""
     visits = db["service_history"].withColumnRenamed("service_type", "latest_service_type")
+    readings = db["vehicles"].select(PLATE, "latest_service_type", "last_recorded_mileage")
     return (
-        visits.join(db["vehicles"], [PLATE, "latest_service_type"])
+        look_up_salted(visits, readings, [PLATE, "latest_service_type"])
         .groupBy(*by, "latest_service_type")
         .agg(F.avg("last_recorded_mileage").alias("average_recorded_mileage"))
     )

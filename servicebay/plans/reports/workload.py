@@ -14,7 +14,7 @@ TOTAL_HOURS = "total_service_hours"
 
 
 def top_mechanics(spark: SparkSession, source: Source) -> DataFrame:
-    """The mechanics whose task hours equal the highest total of any center, their own or another."""
+    """The mechanics whose task hours equal the highest total of a center, their own or another."""
     totals = _mechanic_hours(open_tables(spark, source))
     records = totals.groupBy(CENTER).agg(F.max(TOTAL_HOURS).alias(TOTAL_HOURS))
     record_holders = look_up(totals, records.drop(CENTER).distinct(), TOTAL_HOURS, "left_semi")

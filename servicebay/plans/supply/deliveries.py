@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import business_days_between, business_days_later
-from servicebay.functions.logic import or_zero
+from servicebay.functions.logic import is_true, or_zero
 from servicebay.operators.joins import look_up
 from servicebay.operators.ordered import total, with_earlier
 from servicebay.plans.workshop.lines import with_parts
@@ -20,15 +20,16 @@ def delivery_date_audit(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     windows = (
         with_parts(db, db["stock_levels"].where(F.col("delivery_window") >= 0))
-        .groupBy(F.col("site_id").alias("source_id"), F.col("part_maker").alias("maker"), "part_name")
+        .groupBy(F.col("site_id").alias("source_id"), "part_maker", "part_name")
         .agg(F.min("delivery_window").alias("delivery_window"))
+        .withColumnRenamed("part_maker", "maker")
     )
     orders = db["part_orders"].where(F.isnotnull("order_placement_date"))
     due = business_days_later(F.col("order_placement_date"), F.col("delivery_window"))
     return (
         look_up(orders, windows, ["source_id", "maker", "part_name"])
         .withColumn("due_date", due)
-        .where(F.isnull("due_date") | ~F.col("expected_delivery_date").eqNullSafe(F.col("due_date")))
+        .where(~is_true(F.col("expected_delivery_date") == F.col("due_date")))
         .distinct()
         .select(
             "id",

@@ -8,7 +8,7 @@ from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.joins import broadcast_if_small, look_up
 from servicebay.plans.quality.rulebook import DELAYED, PENDING
 from servicebay.plans.reports.parts import center_stock, distributor_offers
-from servicebay.plans.workshop.lines import apply_recipes, recipes, vehicle_models, with_parts
+from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.schema import CENTER
 from servicebay.sources.tables import Source, open_tables
 
@@ -78,7 +78,7 @@ def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     fitted = with_parts(db, recipes(db)).where(quantity > 0)
-    uses = apply_recipes(db["service_history"].distinct(), vehicle_models(db), fitted).select(
+    uses = apply_recipes(db, db["service_history"].distinct(), fitted).select(
         F.lit("used").alias("movement"),
         CENTER,
         F.col("part_maker").alias("maker"),

@@ -25,8 +25,8 @@ def with_part_spans(db: Tables, rows: DataFrame) -> DataFrame:
 def vehicles_with_warranties(db: Tables) -> DataFrame:
     """Each vehicle's model and `own_spans`, a map from part to when its own warranties cover it.
 
-    Visits pick up both in a single join. A map is bounded by the task catalog and the calendar,
-    whatever the number of warranties.
+    Visits pick up both in a single join. However many warranties a vehicle has, its map is bounded
+    by the calendar and by the parts that its model's tasks use. Models without tasks are left out.
     """
     own = (
         merge_spans(_periods(db), [PLATE, "part_id"], cluster_by=[PLATE])
@@ -35,7 +35,15 @@ def vehicles_with_warranties(db: Tables) -> DataFrame:
         .groupBy(PLATE)
         .agg(F.map_from_entries(F.collect_list(F.struct("part_id", "spans"))).alias("own_spans"))
     )
-    return vehicle_models(db).join(own, PLATE, "left")
+    tasks = db["basic_services"]
+    fitted = tasks.groupBy("maker", "model").agg(F.collect_set("part_id").alias("fits"))
+    fitting = F.map_filter("own_spans", lambda part_id, _: F.array_contains("fits", part_id))
+    return (
+        vehicle_models(db)
+        .join(own, PLATE, "left")
+        .transform(look_up, broadcast_if_small(fitted), ["maker", "model"])
+        .select(PLATE, "maker", "model", fitting.alias("own_spans"))
+    )
 
 
 def under_own_warranty(part_id: Column) -> Column:
@@ -46,7 +54,8 @@ def under_own_warranty(part_id: Column) -> Column:
 def warranty_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every service line, flagged if its part is under any vehicle's warranty, or under its own."""
     db = open_tables(spark, source)
-    lines = apply_recipes(db["service_history"], vehicles_with_warranties(db), recipes(db))
+    visits, vehicles = db["service_history"], vehicles_with_warranties(db)
+    lines = apply_recipes(db, visits, recipes(db), vehicles=vehicles)
     return with_part_spans(db, lines).select(
         F.col("id").alias("service_id"),
         PLATE,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import broadcast_if_small, look_up
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -58,21 +58,30 @@ def vehicle_models(db: Tables) -> DataFrame:
 
 
 def apply_recipes(
-    visits: DataFrame, vehicles: DataFrame, per_recipe: DataFrame, how: str = "inner"
+    db: Tables,
+    visits: DataFrame,
+    per_recipe: DataFrame,
+    how: str = "inner",
+    *,
+    vehicles: DataFrame | None = None,
 ) -> DataFrame:
-    """Join visits to their vehicle, and to the rows for its model and their service type."""
-    with_model = look_up(visits, vehicles, PLATE, how)
+    """Join visits of `db` to their vehicle, and to the rows for its model and their service type.
+
+    `vehicles` takes the place of `vehicle_models` if the visits need more from their vehicle.
+    """
+    vehicles = vehicle_models(db) if vehicles is None else vehicles
+    with_model = look_up_salted(visits, vehicles, PLATE, how, keys=db["service_history"])
     return look_up(with_model, broadcast_if_small(per_recipe, RECIPE_GROWTH), RECIPE_KEY, how)
 
 
 def lines_of(db: Tables, visits: DataFrame) -> DataFrame:
-    """The lines of some visits. A visit without a known vehicle, type or task has none."""
-    return apply_recipes(visits, vehicle_models(db), recipes(db))
+    """The lines of some visits of `db`. A visit without a known vehicle, type or task has none."""
+    return apply_recipes(db, visits, recipes(db))
 
 
 def hours_of(db: Tables, visits: DataFrame) -> DataFrame:
-    """The visits that have lines, each with its `line_count` and `hours`."""
-    return apply_recipes(visits, vehicle_models(db), recipe_totals(recipes(db)))
+    """Those of some visits of `db` that have lines, each with its `line_count` and `hours`."""
+    return apply_recipes(db, visits, recipe_totals(recipes(db)))
 
 
 def types_of(db: Tables, base_type: str) -> DataFrame:

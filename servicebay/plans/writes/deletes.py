@@ -84,7 +84,8 @@ def after_deletes(db: Tables, deletes: DataFrame) -> dict[str, DataFrame]:
 
     tables = {}
     for table, kind, column in _removals():
-        tables[table] = look_up(tables.get(table, db[table]), ids(kind, column), column, "left_anti")
+        rows = tables.get(table, db[table])
+        tables[table] = look_up(rows, ids(kind, column), column, "left_anti")
     tables["service_types"] = _without_tasks(tables["service_types"], ids("delete_task", "task"))
     return tables
 
@@ -103,7 +104,7 @@ def _existing_targets(db: Tables, requests: DataFrame) -> DataFrame:
     rows = union_all(
         parent.values(db, "row_id").withColumns({"kind": F.lit(kind), "parent": F.lit(parent.name)})
         for kind, target in DELETES.items()
-        for parent in dict.fromkeys([target, *(key.parent for key in references_to(kind, RESTRICT))])
+        for parent in {target, *(key.parent for key in references_to(kind, RESTRICT))}
     )
     requested = broadcast_if_small(requests.select(TARGET).distinct())
     return look_up(rows, requested, TARGET).distinct()
@@ -149,7 +150,7 @@ def _judge_deletes(db: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _without_tasks(service_types: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Strike task names from all plans. They are names from the catalog, which bounds their number."""
+    """Strike task names from all plans. They come from the catalog, which bounds their number."""
 
     def kept(listed: Column) -> Column:
         return F.filter(listed, lambda task: ~is_true(F.array_contains("_struck", task)))

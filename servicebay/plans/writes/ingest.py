@@ -21,7 +21,7 @@ EXCHANGED_TABLES = (CUSTOMERS, VEHICLES, PART_ORDERS)
 
 
 def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
-    """Every typed-in date, time and number of the write requests, converted or marked unreadable."""
+    """Every typed-in date, time and number of the requests, converted or marked unreadable."""
     typed_in = F.array(
         *(F.struct(F.lit(path).alias("field"), F.col(path).alias("text")) for path in PARSERS)
     )
@@ -48,7 +48,7 @@ def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
 def load_text_files(
     spark: SparkSession, source: Source, store: Location = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Export customers, vehicles and orders as CSV and JSON, load them back and profile each column.
+    """Export customers, vehicles and orders as CSV and JSON, load them and profile each column.
 
     The files go to `<folder>/<table>.<format>`, which must not exist yet. The profile is what a
     receiver reconciles against. Records that can't be parsed go to the store's quarantine.
@@ -66,7 +66,8 @@ def load_text_files(
         return _cells(rows).withColumns(labels)
 
     cells = union_all(in_parallel(spark, exchange, product(EXCHANGED_TABLES, FILE_FORMATS)))
-    column, rows, value = ["table_name", "file_format", "column_name"], F.col("rows"), F.col("value")
+    column = ["table_name", "file_format", "column_name"]
+    rows, value = F.col("rows"), F.col("value")
     length = F.when(F.col("is_text"), F.length(value))
     return (
         cells.groupBy(*column, "is_text", "value")

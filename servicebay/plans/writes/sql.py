@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what this package's jobs return on a new store. The tests compare the two."""
+"""DuckDB SQL that states what this package's jobs return on a new store, for the tests."""
 
 from servicebay.functions.sql import PARSED_DATE, PARSED_INT, PARSED_TIME
 from servicebay.plans.billing.sql import BILLED
@@ -22,7 +22,7 @@ def _requests(kind: str, struct: str, *typed: str) -> str:
     """The requests of a kind, with the `typed` fields converted and `bad_value` if one can't be."""
     values = {name: _TYPED_FIELDS[f"{struct}.{name}"].format(text=f"t.{name}") for name in typed}
     replaced = "".join(f", {value} AS {name}" for name, value in values.items())
-    failed = "".join(f" OR t.{name} IS NOT NULL AND {value} IS NULL" for name, value in values.items())
+    failed = "".join(f" OR t.{name} IS NOT NULL AND {values[name]} IS NULL" for name in values)
     return f"""(
         SELECT * REPLACE (id AS id{replaced}), if(false{failed}, 'bad_value', NULL) AS bad_value
         FROM (SELECT DISTINCT request_id, statement_id, row_id AS id, {struct}.*
@@ -59,7 +59,9 @@ JUDGED_PLACEMENTS = _admitted(
     "(SELECT id FROM part_orders)",
 )
 
-BOOK_SERVICES = f"SELECT request_id, id, service_date, starting_time, outcome FROM {JUDGED_BOOKINGS}"
+BOOK_SERVICES = f"""
+SELECT request_id, id, service_date, starting_time, outcome FROM {JUDGED_BOOKINGS}
+"""
 
 PLACE_PART_ORDERS = f"""
 SELECT request_id, id, order_placement_date, expected_delivery_date, quantity, outcome
@@ -81,7 +83,8 @@ SELECT statement_id, count(*) AS row_count, count(*) FILTER (j.outcome <> 'accep
        min(request_id) FILTER (j.outcome <> 'accepted') AS first_bad_request,
        CASE WHEN bad_rows > 0 THEN 'bad_row'
             WHEN statement_id IN (SELECT a.statement_id FROM sound a JOIN sound b
-                                  ON a.id = b.id AND b.statement_id < a.statement_id) THEN 'conflict'
+                                  ON a.id = b.id AND b.statement_id < a.statement_id)
+                THEN 'conflict'
             ELSE 'accepted' END AS outcome
 FROM judged j GROUP BY statement_id
 """
@@ -99,7 +102,8 @@ keyed AS (
     FROM checked r),
 judged AS (
     SELECT *, coalesce(fault, if(role IN ('Manager', 'Receptionist') AND (
-        EXISTS (FROM employees o WHERE o.role = r.role AND o.service_center_id = r.service_center_id)
+        EXISTS (FROM employees o WHERE o.role = r.role
+                AND o.service_center_id = r.service_center_id)
         OR EXISTS (FROM keyed o WHERE o.role = r.role AND o.service_center_id = r.service_center_id
                    AND o.fault IS NULL AND o.request_id < r.request_id)),
         'second_' || lower(role), 'accepted')) AS outcome
@@ -171,9 +175,10 @@ MARK_DELAYED_ORDERS = f"""
 WITH stored AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS versions
     FROM (SELECT DISTINCT * FROM part_orders)
-    WHERE id IN (SELECT id FROM part_orders
-                 WHERE order_status = 'Pending' AND actual_delivery_date IS NULL
-                   AND expected_delivery_date < (SELECT max(order_placement_date) FROM part_orders)))
+    WHERE id IN (
+        SELECT id FROM part_orders
+        WHERE order_status = 'Pending' AND actual_delivery_date IS NULL
+          AND expected_delivery_date < (SELECT max(order_placement_date) FROM part_orders)))
 SELECT DISTINCT id, if(versions > 1, 'duplicate_key', coalesce(
     {rules.ORDER_EARLY_FAULT}, {rules.ORDER_LATE_FAULT}, 'accepted')) AS outcome
 FROM stored r
@@ -197,8 +202,8 @@ referring (kind, row_id, blocking_table) AS (
     UNION ALL SELECT 'delete_spare', part_id, 'basic_services' FROM basic_services
     UNION ALL SELECT 'delete_service_type', service_type, 'service_history' FROM service_history
     UNION ALL SELECT 'delete_service_type', latest_service_type, 'vehicles' FROM vehicles
-    UNION ALL SELECT 'delete_site', unnest(list_distinct([source_id, destination_id])), 'part_orders'
-              FROM part_orders
+    UNION ALL SELECT 'delete_site', unnest(list_distinct([source_id, destination_id])),
+                     'part_orders' FROM part_orders
     UNION ALL SELECT 'delete_site', * FROM (
         SELECT service_center_id, 'employees' FROM employees
         UNION ALL SELECT service_center_id, 'customers' FROM customers
@@ -322,8 +327,8 @@ FROM ({_TYPED_VALUES})
 
 LOAD_TEXT_FILES = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, unnest(['csv', 'json']) AS file_format, '{column}' AS column_name,
-           count(*) AS row_count, count(*) - count(v) AS null_count,
+    SELECT '{table}' AS table_name, unnest(['csv', 'json']) AS file_format,
+           '{column}' AS column_name, count(*) AS row_count, count(*) - count(v) AS null_count,
            count(*) FILTER (v::TEXT = '') AS empty_count, count(DISTINCT v) AS distinct_count,
            coalesce(sum(length(v::TEXT)) FILTER (typeof(v) = 'VARCHAR'), 0)::BIGINT AS total_length
     FROM (SELECT if('{column}' = 'password', NULL, {column}) AS v FROM {table})"""

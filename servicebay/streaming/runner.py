@@ -12,6 +12,8 @@ from servicebay.sources.schema import TABLES
 from servicebay.sources.store import Store, Upsert
 from servicebay.sources.tables import Tables
 
+Sink = Callable[[DataFrame, int], None]
+
 STREAMS = "_streams"
 BACKFILL_BATCHES = 3
 
@@ -28,9 +30,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, **options: objec
     return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def start(
-    rows: DataFrame, store: Store, job: str, sink: Callable[[DataFrame, int], None], **trigger: object
-) -> StreamingQuery:
+def start(rows: DataFrame, store: Store, job: str, sink: Sink, **trigger: object) -> StreamingQuery:
     """Pass each batch of new or updated rows to `sink`, resuming from the job's checkpoint.
 
     `trigger` takes the arguments of `DataStreamWriter.trigger`. Spark may repeat the last batch

@@ -125,7 +125,7 @@ def _reserve(db: Tables, stock: DataFrame, bookings: DataFrame) -> tuple[DataFra
     """
     remaining, threshold, last = F.col("remaining"), F.col("threshold"), F.col("last_request_id")
     wanted = (
-        lines_of(db, bookings.distinct())
+        lines_of(db.replacing(service_history=bookings), bookings.distinct())
         .where(F.col("quantity") > 0)
         .groupBy(*STOCK_KEY, "request_id")
         .agg(F.sum("quantity").alias("units"))

@@ -53,15 +53,17 @@ def start_weekly_hours(
     key = [CENTER, "mechanic_name", "week_start"]
 
     def sum_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, store.spark)
         sums = (
-            hours_of(db, materialize(batch, store.spark))
+            hours_of(db.replacing(service_history=batch), batch)
             .groupBy(key)
             .agg(F.sum("line_count").alias("line_count"), F.sum("hours").alias("hours"))
         )
         add_to_totals(store, WEEKLY_HOURS, key, sums, batch_id)
 
     worked = visits.withColumn("week_start", week_of("service_date")).where(none_null(key))
-    return start(worked.select(*key, PLATE, "service_type"), store, WEEKLY_HOURS, sum_batch, **trigger)
+    worked = worked.select(*key, PLATE, "service_type")
+    return start(worked, store, WEEKLY_HOURS, sum_batch, **trigger)
 
 
 def start_latest_service(visits: DataFrame, store: Store, **trigger: object) -> StreamingQuery:

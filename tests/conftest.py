@@ -53,7 +53,7 @@ def empty(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
-    """A session in which nothing counts as small, so that jobs take their paths for large tables."""
+    """A session in which nothing counts as small, so jobs take their paths for large tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

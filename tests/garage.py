@@ -46,7 +46,9 @@ def customer(id: str, **values) -> dict:
     } | values
 
 
-def part(id: str, name: str | None, price: int | None, warranty: int | None = None, **values) -> dict:
+def part(
+    id: str, name: str | None, price: int | None, warranty: int | None = None, **values
+) -> dict:
     return {"id": id, "name": name, "maker": "Maker", "price": price, "warranty": warranty} | values
 
 

@@ -12,7 +12,7 @@ from servicebay.sources.schema import PLATE, TABLES
 EVENT_TABLES = ("service_history", "warranty_history", "stock_levels", "part_orders")
 MAX_INT = 2**31 - 1
 
-ODD_TEXT = ["", " ", "null", '"', '""', "a,b", "\\", 'a\\"b', "two\nlines", "cr\rlf\r\n", " é😀 ", "#"]
+ODD_TEXT = ["", " ", "null", '"', '""', "a,b", "\\", 'a\\"b', "a\nb", "a\rb\r\n", " é😀 ", "#"]
 ODD_DATES = ["29-Feb-2018", "29-feb-2016", " 7-SEPT-2017", "Sept 7, 2017", "0000-01-01", "2018-3-4"]
 ODD_NUMBERS = ["+007", "-0", "2147483648", "1.0", "١٢", "5\n"]
 

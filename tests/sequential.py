@@ -142,7 +142,8 @@ class Chain:
         pending = {"actual_delivery_date": None, "order_status": "Pending"}
         row = self.new_row("part_orders", id, (request["part_order"] or {}) | pending)
         require(fits(id, r"O\d{4}"), "id_format")
-        require(self.find("part_catalog", maker=row["maker"], name=row["part_name"]), "unknown_part")
+        parts = self.find("part_catalog", maker=row["maker"], name=row["part_name"])
+        require(parts, "unknown_part")
         require(row["quantity"] is None or row["quantity"] >= 1, "quantity_range")
         require(id is not None, "null_key")
         require(not self.find("part_orders", id=id), "duplicate_key")
@@ -196,7 +197,8 @@ class Chain:
         self.delete("part_catalog", id, "basic_services.part_id", dependents)
 
     def delete_service_type(self, id, request):
-        self.delete("service_types", id, "vehicles.latest_service_type service_history.service_type")
+        blockers = "vehicles.latest_service_type service_history.service_type"
+        self.delete("service_types", id, blockers)
 
     def delete_task(self, id, request):
         self.delete("basic_services", id)

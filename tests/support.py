@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from servicebay.jobs import Job
 from servicebay.sources.schema import BUSINESS_TABLES, TABLES, WRITE_REQUESTS
@@ -76,14 +76,18 @@ def assert_same_rows(actual, expected) -> None:
     assert (list(unexpected.items())[:5], list(missing.items())[:5]) == ([], [])
 
 
+def columns_of(table: pa.Table) -> str:
+    """Names and types, without the nullability that SQL results don't declare."""
+    return from_arrow_schema(table.schema).simpleString()
+
+
 def assert_matches_sql(result: DataFrame, folder: Path, query: str) -> int:
     """Compare columns, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, query)
     for name in FREE_TEXT & set(actual.column_names):
         assert actual[name].null_count == 0
         actual = actual.drop_columns(name)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     return actual.num_rows
 

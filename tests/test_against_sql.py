@@ -27,9 +27,9 @@ def comparisons(request):
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(5)
     started: dict[tuple[str, str], Future] = {}
-    for params in selected:
-        spark, folder = map(request.getfixturevalue, CASES[params["case"]])
-        started[params["case"], params["name"]] = pool.submit(compare, spark, folder, params["name"])
+    for case, name in ((params["case"], params["name"]) for params in selected):
+        spark, folder = map(request.getfixturevalue, CASES[case])
+        started[case, name] = pool.submit(compare, spark, folder, name)
     yield started
     pool.shutdown(cancel_futures=True)
 

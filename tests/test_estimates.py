@@ -63,7 +63,7 @@ def test_cost_quantiles_are_close_in_rank(spark, any_tables):
 
 
 def test_all_heavy_customers_are_found_and_no_light_ones(spark, any_tables):
-    billed = run_sql(any_tables, "SELECT customer_id FROM service_history WHERE customer_id NOTNULL")
+    billed = run_sql(any_tables, "FROM service_history WHERE customer_id IS NOT NULL")
     visits = Counter(billed["customer_id"].to_pylist())
     total = visits.total()
     found = {row[0]: row[1:] for row in bag(sketches.approx_heavy_customers(spark, any_tables))}
@@ -76,7 +76,7 @@ def test_all_heavy_customers_are_found_and_no_light_ones(spark, any_tables):
 def test_lateness_is_predicted_better_than_by_the_overall_share(spark, sample):
     learned = """SELECT avg((actual_delivery_date > expected_delivery_date)::INTEGER)
                  FROM (SELECT DISTINCT * FROM part_orders)
-                 WHERE order_placement_date < '2017-01-01' AND actual_delivery_date < '2017-01-01'"""
+                 WHERE year(order_placement_date) < 2017 AND year(actual_delivery_date) < 2017"""
     share = run_sql(sample, learned)[0][0].as_py()
     orders = records(models.predict_late_delivery(spark, sample).where("was_late IS NOT NULL"))
     error = mean((order["late_probability"] - order["was_late"]) ** 2 for order in orders)

@@ -109,7 +109,8 @@ def test_business_days_agree_with_walking_the_calendar(spark):
 
 def test_a_format_is_found_at_the_end_of_a_very_long_text(spark):
     def both(text):
-        return F.array(*(fit(text, patterns.EMAIL) for fit in (patterns.contains, patterns.matches)))
+        fits = (patterns.contains, patterns.matches)
+        return F.array(*(fit(text, patterns.EMAIL) for fit in fits))
 
     cases = {
         "x" * 1_000_000: [False, False],

@@ -72,7 +72,9 @@ def test_merged_spans_are_disjoint_and_cover_the_same_days(table, chance):
         ]
 
     starts = [date(2016, 1, 1) + timedelta(chance.randrange(200)) for _ in range(150)]
-    periods = [(chance.randrange(4), day, day + timedelta(chance.randrange(-2, 9))) for day in starts]
+    periods = [
+        (chance.randrange(4), day, day + timedelta(chance.randrange(-2, 9))) for day in starts
+    ]
     with_nulls = [*periods, (0, None, starts[0]), (0, starts[0], None), (None, date.min, date.max)]
     merged = spans.merge_spans(table(with_nulls, "key int, after date, until date"), ["key"])
     assert sorted(days_of(row.values() for row in records(merged))) == sorted({*days_of(periods)})
@@ -93,7 +95,8 @@ def test_running_aggregates_carry_over_the_slices_of_a_hot_group(table, chance,
     )
 
     def expected(key, turn, x) -> tuple:
-        earlier = [row[2] for row in rows[:turn] if row[2] is not None and (not by or row[0] == key)]
+        group = [row for row in rows[:turn] if not by or row[0] == key]
+        earlier = [row[2] for row in group if row[2] is not None]
         return key, turn, x, sum(earlier), max(earlier, default=None)
 
     assert_same_rows(found, [expected(*row) for row in rows])
@@ -115,7 +118,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(table, chance):
 
 
 def test_shortest_paths_with_cycles_ties_and_free_edges(table, chance):
-    edges = [(chance.randrange(40), chance.randrange(3, 40), chance.randrange(3)) for _ in range(90)]
+    number = chance.randrange
+    edges = [(number(40), number(3, 40), number(3)) for _ in range(90)]
     best = {origin: (0, 0, origin) for origin in range(3)}
     for node, next_node, length in edges * 40:
         if node in best:

@@ -68,7 +68,7 @@ def test_many_requests_that_fight_over_a_few_rows(spark, tmp_path):
                 ("add_employee", hire),
                 ("update_employee", hire),
                 ("delete_employee", pick(staff)),
-                ("update_customer", g.customer(f"10{pick(range(12)):02}") | {"id": pick(customers)}),
+                ("update_customer", g.customer(f"100{pick(range(10))}") | {"id": pick(customers)}),
                 ("book_visit", g.visit(f"H{pick(range(30)):04}", plate=pick(plates), **booked)),
                 pick(
                     [

@@ -29,8 +29,8 @@ def test_a_visit_without_a_plate_could_be_any_vehicles(spark, tmp_path, visits,
 
 
 def test_only_empty_text_marks_a_vehicle_as_never_serviced(spark, tmp_path):
-    marks = {"1": ("1001", ""), "2": ("1002", ""), "3": ("1001", None), "4": ("1001", " ")}
-    more = [vehicle(plate, owner, latest_service_type=mark) for plate, (owner, mark) in marks.items()]
+    marks = [("1", "1001", ""), ("2", "1002", ""), ("3", "1001", None), ("4", "1001", " ")]
+    more = [vehicle(plate, owner, latest_service_type=mark) for plate, owner, mark in marks]
     source = garage(tmp_path, vehicles=more)
     assert_same_rows(owners.customers_unserviced(spark, source), [OWNER, ("1002", "Customer 1002")])
     assert_same_rows(owners.customers_never_serviced(spark, source), [("1002", "Customer 1002", 1)])

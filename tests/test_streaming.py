@@ -25,7 +25,7 @@ BACKFILLS = [
 
 
 @pytest.mark.parametrize(("job", "table"), BACKFILLS)
-def test_a_stop_before_or_after_a_commit_loses_and_doubles_nothing(spark, odd, tmp_path, job, table):
+def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd, tmp_path, job, table):
     with stopping_at(table, commit=2):
         job(spark, odd, tmp_path, batches=4)
     with stopping_at(table, published=True):
