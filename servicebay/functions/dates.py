@@ -25,6 +25,11 @@ def months_later(date: Column, months: Column) -> Column:
     return F.add_months(date, F.when(months.between(-MAX_MONTHS, MAX_MONTHS), months))
 
 
+def calendar_months_between(start: Column | str, end: Column | str) -> Column:
+    """How many calendar months after the month of `start` that of `end` is."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
 def business_days_between(start: Column, end: Column) -> Column:
     """The Mondays to Fridays after `start`, up to and including `end`."""
     return (_business_day_number(end) - _business_day_number(start)).try_cast("int")

@@ -13,14 +13,18 @@ from servicebay.sources.scratch import materialize
 MAX_HOT_KEYS = 1_000
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` reads, without running a job. Unknown counts as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether everything that `rows` reads, times `growth`, is within the broadcast threshold.
 
-    This uses file sizes and runs no job. `growth` allows for plans that multiply their input.
+    `growth` allows for plans that multiply their input.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return not rows.isStreaming and sum(sizes) * growth <= _broadcast_threshold(rows)
+    return input_bytes(rows) * growth <= _broadcast_threshold(rows)
 
 
 def broadcast_if_small(side: DataFrame, growth: int = 1) -> DataFrame:
@@ -105,7 +109,9 @@ def with_membership(
     if is_small(members):
         joined = rows.join(F.broadcast(listed(members)), on, "left")
     elif is_small(asked):
-        found = members.join(F.broadcast(asked), on, "left_semi")
+        # The range lets a scan skip most files of a history whose keys ascend.
+        in_range = F.col(on[0]).between(*asked.agg(F.min(on[0]), F.max(on[0])).first())
+        found = members.where(in_range).join(F.broadcast(asked), on, "left_semi")
         joined = rows.join(F.broadcast(materialize(listed(found))), on, "left")
     else:
         # An outer join: Spark would push a semi or anti join below the `distinct` of the keys.

@@ -143,6 +143,8 @@ class Screening:
 
 def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `rule` and `message` to every row; both are null if it breaks none."""
+    if any(rule.lookup is not None for rule in rules):
+        rows = shared(rows)
     return _decide(_flag(rows, rules), rules, rows.columns).drop("broken_rules")
 
 

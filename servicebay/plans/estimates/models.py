@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.functions.dates import month_of
+from servicebay.functions.dates import calendar_months_between, month_of
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.effects import huber_loss, logistic, logistic_loss, with_score
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
@@ -108,7 +108,7 @@ def forecast_part_demand(
         apply_recipes(db, visits.distinct(), fitted)
         .groupBy("part_id", month_of("service_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
-        .withColumns({"season": F.month("month"), "age": F.months_between(start, "month")})
+        .withColumns({"season": F.month("month"), "age": calendar_months_between("month", start)})
     )
     history = demand.where(F.col("age").between(1, DEMAND_HISTORY_MONTHS))
     recency = F.pow(0.5, F.col("age") / DEMAND_HALF_LIFE_MONTHS)

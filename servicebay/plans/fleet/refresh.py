@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.changes import assign, increased
+from servicebay.operators.joins import union_all
 from servicebay.operators.rules import judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.inserts import insert_rules, new_rows
@@ -12,7 +13,7 @@ from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Replace, Upsert, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.tables import Source, open_for_writing, open_tables
 
 DAILY_VISITS = "daily_visits"
 DAY = [CENTER, "service_date"]
@@ -42,8 +43,7 @@ def refresh_latest_service(
     spark: SparkSession, source: Source, store: Location = None
 ) -> DataFrame:
     """Move each vehicle's hand-kept latest service on to its last visit; return the changes."""
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     old_date = F.col("old_service_date")
     changes = materialize(
         db["vehicles"]
@@ -72,6 +72,8 @@ def refresh_daily_visits(spark: SparkSession, source: Source, store: Location =
     before, journal = store.read(DAILY_VISITS), Journal(store, DAILY_VISITS)
     bookings = journal.unseen(new_rows(db["write_requests"], "book_visit"))
     if bookings is not None:
+        if journal.exists:
+            db = db.replacing(service_history=union_all([db["service_history"], journal.accepted]))
         judged = judge(bookings, insert_rules(Rulebook(db, arrival="request_id"), "book_visit"))
         counts = increased(before, _visits_per_day(passed(judged)), DAY)
         store.commit(Upsert(DAILY_VISITS, counts, DAY), *journal.record(judged))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servicebay.functions.dates import month_of, months_later
+from servicebay.functions.dates import calendar_months_between, month_of, months_later
 from servicebay.operators.joins import look_up
 from servicebay.operators.spans import merge_spans
 from servicebay.plans.workshop.calendar import trading_months
@@ -11,14 +11,13 @@ from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.plans.writes.journal import extend
 from servicebay.sources.schema import PLATE, WARRANTY_HISTORY
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.store import Location
+from servicebay.sources.tables import Source, open_for_writing, open_tables
 
 
 def issue_warranties(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Append the warranties that past visits earned but nobody registered, and return them."""
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     key = list(WARRANTY_HISTORY.key)
     warrantied = with_parts(db, recipes(db)).where(F.col("warranty") >= 0)
     dated_visits = db["service_history"].where(F.isnotnull("service_date"))
@@ -58,7 +57,7 @@ def warranty_exposure_monthly(spark: SparkSession, source: Source) -> DataFrame:
     )
     steps = F.create_map(F.lit(1), F.col("after"), F.lit(-1), F.col("until"))
     in_order = Window.partitionBy("part_id").orderBy("after")
-    months = F.sequence(F.add_months("after", 1), F.col("until"), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(F.lit(1), calendar_months_between("after", "until"))
     counts = (
         merge_spans(periods, [PLATE, "part_id"])
         .select("part_id", F.explode(steps).alias("step", "after"))
@@ -68,7 +67,8 @@ def warranty_exposure_monthly(spark: SparkSession, source: Source) -> DataFrame:
             {"vehicle_count": F.sum("step").over(in_order), "until": F.lead("after").over(in_order)}
         )
         .where(F.col("vehicle_count") > 0)
-        .select(F.explode(months).alias("month"), "part_id", "vehicle_count")
+        .withColumn("months_on", F.explode(months))
+        .withColumn("month", F.add_months("after", "months_on"))
         .join(trading_months(db), "month", "left_semi")
     )
     prices = db["part_catalog"].select(F.col("id").alias("part_id"), "price")

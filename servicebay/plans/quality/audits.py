@@ -7,9 +7,16 @@ from servicebay.functions.clock import seconds_of_day, whole_seconds
 from servicebay.functions.logic import is_true, none_null
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted, with_membership
 from servicebay.plans.quality.references import SERVICE_TYPE
-from servicebay.plans.quality.rulebook import MANAGER, MECHANIC, RECEPTIONIST, ROLES
 from servicebay.plans.workshop.lines import RECIPE_GROWTH, hours_of, recipes, vehicle_models
-from servicebay.sources.schema import CENTER, PLATE, WARRANTY_HISTORY
+from servicebay.sources.schema import (
+    CENTER,
+    MANAGER,
+    MECHANIC,
+    PLATE,
+    RECEPTIONIST,
+    ROLES,
+    WARRANTY_HISTORY,
+)
 from servicebay.sources.tables import Source, open_tables
 
 

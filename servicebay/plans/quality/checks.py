@@ -9,9 +9,9 @@ from servicebay.functions import patterns
 from servicebay.functions.logic import all_null, any_null, none_null
 from servicebay.operators.joins import broadcast_if_small, look_up, union_all
 from servicebay.plans.quality.references import FOREIGN_KEYS, ForeignKey, Parent
-from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR, MANAGER, RECEPTIONIST
+from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
 from servicebay.sources import schema
-from servicebay.sources.schema import CENTER, PLATE, Table
+from servicebay.sources.schema import CENTER, MANAGER, PLATE, RECEPTIONIST, Table
 from servicebay.sources.tables import Source, Tables, open_tables
 
 # The tables that arrive as events, and so can land with a key twice.

@@ -7,17 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions import patterns
+from servicebay.functions.dates import calendar_months_between
 from servicebay.functions.logic import all_null, any_null, is_true
 from servicebay.operators.rules import Check, Reference, Rule, Unique
 from servicebay.plans.quality import references as to
 from servicebay.plans.workshop.lines import MAINTENANCE, REPAIR
 from servicebay.sources import schema
-from servicebay.sources.schema import CENTER, PLATE
+from servicebay.sources.schema import (
+    CENTER,
+    MANAGER,
+    MECHANIC,
+    ORDER_STATUSES,
+    PAYROLL_FREQUENCIES,
+    PLATE,
+    RECEPTIONIST,
+    ROLES,
+)
 from servicebay.sources.tables import Tables
 
-MANAGER, RECEPTIONIST, MECHANIC = ROLES = ("Manager", "Receptionist", "Mechanics")
-PAYROLL_FREQUENCIES = ("monthly", "hourly")
-COMPLETE, PENDING, DELAYED = ORDER_STATUSES = ("Complete", "Pending", "Delayed")
 EARLIEST_YEAR, LATEST_YEAR = 1886, 2022
 
 STOCK_NUMBERS = (
@@ -213,7 +220,7 @@ class Rulebook:
 
     def warranty_history(self) -> list[Rule]:
         start, expiry = F.col("service_date"), F.col("expiration_date")
-        months = (F.year(expiry) - F.year(start)) * 12 + F.month(expiry) - F.month(start)
+        months = calendar_months_between(start, expiry)
         visit = [PLATE, "service_date"] if self.strict else ["service_date"]
         visits = self.db["service_history"].select(visit)
         return [

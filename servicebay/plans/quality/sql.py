@@ -1,7 +1,4 @@
-"""DuckDB SQL that states what this package's jobs return. The tests compare the two.
-
-The wording of messages is free, so the fault reports are stated without that column.
-"""
+"""DuckDB SQL that states what this package's jobs return. The tests compare the two."""
 
 from servicebay.functions.sql import SECONDS_OF_DAY
 from servicebay.plans.workshop.sql import CENTER_IDS, LINES, LINES_WITHOUT_REPEATS
@@ -122,10 +119,13 @@ ORDER_LATE_FAULT = f"""CASE
     WHEN {absent("destination_id", "sites")} THEN 'unknown_destination'
     WHEN order_status NOT IN ('Complete', 'Pending', 'Delayed') THEN 'unknown_status' END"""
 
+_WRONG_TERM = """NOT EXISTS (
+    FROM part_catalog p
+    WHERE p.id = r.part_id AND r.service_date + to_months(p.warranty) = r.expiration_date)"""
+
 WARRANTY_FAULT = f"""CASE
-    WHEN NOT EXISTS (FROM part_catalog p WHERE p.id = r.part_id
-                     AND r.service_date + to_months(p.warranty) = r.expiration_date)
-      OR {absent("service_date", "service_history", "service_date")} THEN 'invalid_warranty'
+    WHEN {_WRONG_TERM} OR {absent("service_date", "service_history", "service_date")}
+        THEN 'invalid_warranty'
     WHEN license_plate_number IS NULL THEN 'null_key'
     WHEN {UNKNOWN_VEHICLE} THEN 'unknown_vehicle' END"""
 
@@ -176,53 +176,200 @@ JUDGED = {
 }
 
 
-def _faults(table: str, shown: str) -> str:
-    return f"SELECT {shown}, rule FROM ({JUDGED[table]}) WHERE rule IS NOT NULL"
+def _text(message: str) -> str:
+    """The message 'a b: problem', with the values of the columns a and b filled in."""
+    columns, problem = message.split(": ")
+    quoted = (f"'{name} (' || coalesce({name}::TEXT, 'null') || ')'" for name in columns.split())
+    return f"concat_ws(', ', {', '.join(quoted)}) || ': {problem}'"
+
+
+def _message(**by_rule: str) -> str:
+    cases = (f"WHEN '{rule}' THEN {_text(message)}" for rule, message in by_rule.items())
+    return f"CASE rule {' '.join(cases)} END"
 
 
-VALIDATE_SITES = _faults("sites", "id")
-VALIDATE_EMPLOYEES = _faults("employees", "id")
-VALIDATE_CUSTOMERS = _faults("customers", "id")
-VALIDATE_VEHICLES = _faults("vehicles", "license_plate_number")
-VALIDATE_PART_CATALOG = _faults("part_catalog", "id")
-VALIDATE_BASIC_SERVICES = _faults("basic_services", "name, maker, model")
-VALIDATE_STOCK_LEVELS = _faults("stock_levels", "site_id, part_id, maker")
-VALIDATE_SERVICE_HISTORY = _faults("service_history", "id, license_plate_number, service_date")
-VALIDATE_WARRANTY_HISTORY = _faults("warranty_history", "* EXCLUDE (rule)")
-VALIDATE_PART_ORDERS = _faults("part_orders", "id, order_placement_date, part_name")
+def _faults(table: str, shown: str, **messages: str) -> str:
+    return f"""SELECT {shown}, rule, {_message(**messages)} AS message
+               FROM ({JUDGED[table]}) WHERE rule IS NOT NULL"""
+
+
+_PERSON_MESSAGES = {
+    "id_format": "id: malformed",
+    "email_format": "email_address: malformed",
+    "phone_format": "phone_number: malformed",
+    "unknown_center": "service_center_id: no such center",
+}
+
+VALIDATE_SITES = f"""
+SELECT id, rule, CASE
+    WHEN rule = 'id_format' THEN {_text("id: malformed")}
+    WHEN rule = 'phone_format' THEN {_text("telephone_number: malformed")}
+    WHEN kind = 'center' THEN {_text("name address telephone_number: missing")}
+    ELSE {_text("name: missing")} END AS message
+FROM ({JUDGED["sites"]}) WHERE rule IS NOT NULL
+"""
+
+VALIDATE_EMPLOYEES = _faults(
+    "employees",
+    "id",
+    **_PERSON_MESSAGES,
+    second_manager="service_center_id role: post already filled",
+    second_receptionist="service_center_id role: post already filled",
+    negative_pay="compensation: below 0",
+    empty="name address email_address phone_number starting_date compensation: missing",
+    unknown_role="role: not one of Manager, Receptionist, Mechanics",
+    unknown_frequency="payroll_frequency: not one of monthly, hourly",
+)
+
+VALIDATE_CUSTOMERS = _faults(
+    "customers",
+    "id",
+    **_PERSON_MESSAGES,
+    empty="name address email_address phone_number: missing",
+    duplicate_email="email_address: already in use",
+)
+
+VALIDATE_VEHICLES = _faults(
+    "vehicles",
+    "license_plate_number",
+    plate_format="license_plate_number: malformed",
+    year_range="manufacture_year: not from 1886 to 2022",
+    negative_mileage="last_recorded_mileage: below 0",
+    empty="manufacture_year purchase_date: missing",
+    unknown_model="maker model: no such model",
+    unknown_customer="customer_id: no such customer",
+    unknown_type="latest_service_type: no such service type",
+)
+
+VALIDATE_PART_CATALOG = _faults(
+    "part_catalog",
+    "id",
+    id_format="id: malformed",
+    negative_price="price: below 0",
+    negative_warranty="warranty: below 0",
+    empty="name price: missing",
+    unknown_maker="maker: no such maker",
+)
+
+VALIDATE_BASIC_SERVICES = _faults(
+    "basic_services",
+    "name, maker, model",
+    labor_type_format="labor_charge_type: malformed",
+    negative_rate="labor_rate: below 0",
+    missing_rate="labor_charge_type: has no rate",
+    negative_hours="required_hours: below 0",
+    negative_quantity="quantity: below 0",
+    empty="required_hours quantity: missing",
+    unknown_part="part_id: no such part",
+)
+
+VALIDATE_STOCK_LEVELS = _faults(
+    "stock_levels",
+    "site_id, part_id, maker",
+    negative_quantity="current_quantity: below 0",
+    negative_threshold="minimum_inventory_threshold: below 0",
+    minimum_order_range="minimum_order_quantity: below 1",
+    negative_window="delivery_window: below 0",
+    null_key="site_id part_id maker: incomplete key",
+    empty="""delivery_window current_quantity minimum_inventory_threshold
+             minimum_order_quantity: missing""",
+    duplicate_key="site_id part_id maker: already in use",
+    unknown_maker="maker: no such maker",
+    unknown_part="part_id: no such part",
+    unknown_site="site_id: no such center or distributor",
+)
+
+VALIDATE_SERVICE_HISTORY = _faults(
+    "service_history",
+    "id, license_plate_number, service_date",
+    id_format="id: malformed",
+    unknown_mechanic="mechanic_name: no such employee name",
+    null_key="id: incomplete key",
+    duplicate_key="id: already in use",
+    unknown_vehicle="license_plate_number: no such vehicle",
+    unknown_type="service_type: no such service type",
+    unknown_customer="customer_id: no such customer",
+    unknown_center="service_center_id: no such center",
+)
+
+VALIDATE_WARRANTY_HISTORY = f"""
+SELECT *, CASE
+    WHEN rule = 'null_key' THEN {_text("license_plate_number part_id service_date: incomplete key")}
+    WHEN rule = 'unknown_vehicle' THEN {_text("license_plate_number: no such vehicle")}
+    WHEN {_WRONG_TERM} THEN {_text("part_id service_date expiration_date: no such warranty term")}
+    ELSE {_text("service_date: no such visit")} END AS message
+FROM ({JUDGED["warranty_history"]}) r WHERE rule IS NOT NULL
+"""
+
+VALIDATE_PART_ORDERS = _faults(
+    "part_orders",
+    "id, order_placement_date, part_name",
+    id_format="id: malformed",
+    unknown_part="maker part_name: no such part name",
+    quantity_range="quantity: below 1",
+    null_key="id: incomplete key",
+    duplicate_key="id: already in use",
+    unknown_maker="maker: no such maker",
+    unknown_source="source_id: no such site",
+    unknown_destination="destination_id: no such site",
+    unknown_status="order_status: not one of Complete, Pending, Delayed",
+)
 
 VALIDATE_PASSWORDS = f"""
-SELECT table_name, id, if(password IS NULL, 'empty', 'password_format') AS rule
+SELECT table_name, id, if(password IS NULL, 'empty', 'password_format') AS rule,
+       if(password IS NULL, 'password: missing', 'password: malformed') AS message
 FROM (SELECT 'employees' AS table_name, id, password FROM employees WHERE NOT {GOOD_STAFF_PASSWORD}
       UNION ALL
       SELECT 'customers', id, password FROM customers WHERE NOT {GOOD_CUSTOMER_PASSWORD})
 """
 
+_UNKNOWN_TASKS = """'[' || array_to_string(list_sort(list_distinct(
+    [coalesce(t, 'null') FOR t IN tasks IF list_contains(known, t) IS NOT TRUE])), ', ') || ']'"""
+
+_REPAIR_PLAN_MESSAGE = _message(
+    wrong_base_type="base_type: not a kind of Repair",
+    negative_fee="diagnostic_fee: below 0",
+    empty="cause diagnostic_fee: missing",
+    unknown_task="unknown_tasks: not on record",
+)
+
+_MAINTENANCE_PLAN_MESSAGE = _message(
+    wrong_base_type="base_type: not a kind of Maintenance",
+    negative_threshold="mileage_threshold: below 0",
+    null_key="maker model: incomplete key",
+    empty="mileage_threshold: missing",
+    unknown_model="maker model: no such model",
+    unknown_task="unknown_tasks: not on record",
+)
+
 VALIDATE_SERVICE_TYPES = f"""
 WITH types AS (
-    SELECT *, (SELECT list(DISTINCT name) FROM basic_services) AS known FROM service_types)
+    SELECT *, (SELECT list(DISTINCT name) FROM basic_services) AS known FROM service_types),
+repair AS (SELECT *, repair_tasks AS tasks FROM types WHERE repair_tasks IS NOT NULL),
+maintenance AS (
+    SELECT derived_type, base_type, known, unnest(plan)
+    FROM types, unnest(maintenance_plans) m(plan) WHERE plan IS NOT NULL)
 FROM (
     SELECT derived_type, 'type' AS item, NULL::TEXT AS maker, NULL::TEXT AS model,
-           if(base_type IS NULL, 'empty', NULL) AS rule
+           if(base_type IS NULL, 'empty', NULL) AS rule, {_text("base_type: missing")} AS message
     FROM types
     UNION ALL
     SELECT derived_type, 'repair_plan', NULL, NULL, CASE
         WHEN base_type NOT LIKE '%Repair%' THEN 'wrong_base_type'
         WHEN diagnostic_fee < 0 THEN 'negative_fee'
         WHEN cause IS NULL AND diagnostic_fee IS NULL THEN 'empty'
-        WHEN len([t FOR t IN repair_tasks IF list_contains(known, t)]) < len(repair_tasks)
-            THEN 'unknown_task' END
-    FROM types WHERE repair_tasks IS NOT NULL
+        WHEN unknown_tasks <> '[]' THEN 'unknown_task' END AS rule, {_REPAIR_PLAN_MESSAGE}
+    FROM (SELECT *, {_UNKNOWN_TASKS} AS unknown_tasks FROM repair)
     UNION ALL
     SELECT derived_type, 'maintenance_plan', maker, model, CASE
         WHEN base_type NOT LIKE '%Maintenance%' THEN 'wrong_base_type'
         WHEN mileage_threshold < 0 THEN 'negative_threshold'
         WHEN maker IS NULL OR model IS NULL THEN 'null_key'
         WHEN mileage_threshold IS NULL THEN 'empty'
-        WHEN {UNKNOWN_MODEL} THEN 'unknown_model'
-        WHEN len([t FOR t IN tasks IF list_contains(known, t)]) < len(tasks) THEN 'unknown_task' END
-    FROM (SELECT derived_type, base_type, known, unnest(plan)
-          FROM types, unnest(maintenance_plans) m(plan) WHERE plan IS NOT NULL) r
+        WHEN is_unknown_model THEN 'unknown_model'
+        WHEN unknown_tasks <> '[]' THEN 'unknown_task' END AS rule, {_MAINTENANCE_PLAN_MESSAGE}
+    FROM (SELECT *, {_UNKNOWN_TASKS} AS unknown_tasks, {UNKNOWN_MODEL} AS is_unknown_model
+          FROM maintenance r)
 ) WHERE rule IS NOT NULL
 """
 

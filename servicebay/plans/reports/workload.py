@@ -50,8 +50,9 @@ def avg_weekly_hours(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _mechanic_hours(db: Tables) -> DataFrame:
+    """Totals are rounded far below a second, so that ties don't depend on the order of summing."""
     return shared(
         hours_of(db, db["service_history"])
         .groupBy(CENTER, F.col("mechanic_name").alias("name"))
-        .agg(F.sum("hours").alias(TOTAL_HOURS))
+        .agg(F.round(F.sum("hours"), 9).alias(TOTAL_HOURS))
     )

@@ -11,8 +11,8 @@ from servicebay.plans.workshop.lines import with_parts
 from servicebay.plans.writes.journal import extend
 from servicebay.sources.schema import CENTER, NOTIFICATIONS
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.store import Location
+from servicebay.sources.tables import Source, open_for_writing, open_tables
 
 
 def delivery_date_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,8 +47,7 @@ def late_delivery_notices(spark: SparkSession, source: Source, store: Location =
 
     All are returned; those that `notifications` doesn't hold yet are appended under the next ids.
     """
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     delay = business_days_between(F.col("expected_delivery_date"), F.col("actual_delivery_date"))
     message = F.concat_ws(
         " ",

@@ -20,12 +20,14 @@ SELECT id, source_id, order_placement_date, expected_delivery_date, delivery_win
 FROM windowed WHERE expected_delivery_date IS DISTINCT FROM due_date
 """
 
-# Without the message, whose wording is free.
 LATE_DELIVERY_NOTICES = f"""
 SELECT id AS order_id, destination_id AS service_center_id, actual_delivery_date AS starting_date,
        source_id,
        len([n FOR n IN range(actual_delivery_date - expected_delivery_date)
-              IF isodow(actual_delivery_date - n::INTEGER) <= 5])::INTEGER AS business_days_late
+              IF isodow(actual_delivery_date - n::INTEGER) <= 5])::INTEGER AS business_days_late,
+       concat('Order ', id || ' ', 'for ', quantity || ' x ',
+              coalesce(part_name, 'an unnamed part'), ' from ' || source_id,
+              ' arrived ', business_days_late, ' business day(s) late.') AS order_message
 FROM {ORDERS} WHERE destination_id IN {CENTER_IDS} AND business_days_late >= 1
 """
 

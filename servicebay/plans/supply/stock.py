@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.joins import broadcast_if_small, look_up
-from servicebay.plans.quality.rulebook import DELAYED, PENDING
 from servicebay.plans.reports.parts import center_stock, distributor_offers
 from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
-from servicebay.sources.schema import CENTER
+from servicebay.sources.schema import CENTER, DELAYED, PENDING
 from servicebay.sources.tables import Source, open_tables
 
 # Orders name a part by maker and name instead of by id.

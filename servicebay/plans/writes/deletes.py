@@ -9,8 +9,8 @@ from servicebay.plans.quality import references as to
 from servicebay.plans.quality.references import CASCADE, FOREIGN_KEYS, RESTRICT, ForeignKey
 from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.store import Location
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 DELETES = {
     "delete_vehicle": to.VEHICLE,
@@ -40,8 +40,8 @@ def delete_cascade(spark: SparkSession, source: Source, store: Location = None)
     All tables change in one commit, which also records the refused requests. 'plan_tasks' counts
     the entries of the task lists of all repair and maintenance plans.
     """
-    store = open_store(spark, store)
-    db, journal = Tables.in_store(store, open_tables(spark, source)), Journal(store, "deletes")
+    db, store = open_for_writing(spark, source, store)
+    journal = Journal(store, "deletes")
     before = _sizes(db, "rows_before")
     requests = journal.unseen(delete_requests(db["write_requests"]))
     if requests is not None:

@@ -1,15 +1,16 @@
-"""Bring text into the declared types: typed-in values, and CSV and JSON files."""
+"""Exchange data with other systems: typed-in values, text files and relational tables."""
 
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.functions.logic import all_null, or_zero
+from servicebay.functions.logic import all_null, none_null, or_zero
 from servicebay.functions.parsing import parse_date, parse_int, parse_time
 from servicebay.operators.joins import union_all
 from servicebay.parallel import in_parallel
 from servicebay.plans.writes.journal import QUARANTINE
+from servicebay.sources.normalized import KEYS, normalize
 from servicebay.sources.requests import PARSERS
 from servicebay.sources.schema import CUSTOMERS, PART_ORDERS, VEHICLES, Table
 from servicebay.sources.scratch import scratch_path
@@ -83,6 +84,32 @@ def load_text_files(
     )
 
 
+def export_normalized(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
+    """Publish the tables in third normal form, as `normalized/<table>`, for a relational database.
+
+    Returns each table's rows, and how many of them its primary key there would refuse.
+    """
+    db, store = open_tables(spark, source), open_store(spark, store)
+    flat = normalize(db)
+    store.commit(*(Replace(f"normalized/{name}", flat[name], KEYS[name]) for name in flat))
+    keys = union_all(
+        store.read(f"normalized/{name}").select(
+            F.lit(name).alias("table_name"),
+            F.when(none_null(key), F.array(*(F.col(c).cast("string") for c in key))).alias("key"),
+        )
+        for name, key in KEYS.items()
+    )
+    return (
+        keys.groupBy("table_name", "key")
+        .count()
+        .groupBy("table_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            (F.sum("count") - F.count("key")).alias("refused_rows"),
+        )
+    )
+
+
 def _cells(table: DataFrame) -> DataFrame:
     """One row per cell, and a null of no weight per column so that an empty table is listed too."""
     cells = [

@@ -11,13 +11,13 @@ from servicebay.functions.logic import any_of, is_true
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.joins import look_up, with_membership
 from servicebay.operators.rules import Check, Rule, judge
-from servicebay.plans.quality.rulebook import PENDING, Rulebook
+from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.journal import Journal, extend, passed
 from servicebay.sources.requests import requests_of
-from servicebay.sources.schema import CENTER
+from servicebay.sources.schema import CENTER, PENDING
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Store, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 TARGETS = {
     "add_employee": "employees",
@@ -66,8 +66,7 @@ def atomic_append(spark: SparkSession, source: Source, store: Location = None) -
     It is 'bad_row' if one of its requests, judged within the statement alone, breaks a rule, and
     'conflict' if it shares an id with an earlier statement that has no such request.
     """
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     journal = Journal(store, "booking_statements")
     requests = journal.unseen(requests_of(db["write_requests"], "book_visit"))
     if requests is not None:

@@ -106,7 +106,7 @@ def bulk_load(
     policy = (strict, staff_domain, latest_year)
     loaded = db.fingerprint(BUSINESS_TABLE_NAMES, *policy)
     waiting = f"waiting for {loaded}"
-    db = Tables.of(**{name: db[name] for name in BUSINESS_TABLE_NAMES})
+    db = Tables.of(spark, **{name: db[name] for name in BUSINESS_TABLE_NAMES})
 
     def belongs_to_this_load(name: str) -> bool:
         return store.is_stamped(name, loaded) or store.is_stamped(name, waiting)

@@ -9,15 +9,15 @@ from servicebay.operators.changes import assign
 from servicebay.operators.joins import broadcast_if_small, look_up, with_membership
 from servicebay.operators.rules import Check, Reference, Rule, judge
 from servicebay.plans.quality.references import ORDER
-from servicebay.plans.quality.rulebook import COMPLETE, DELAYED, PENDING, Rulebook
+from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.edits import update_rows
 from servicebay.plans.writes.inserts import insert_rules, new_rows, readable
 from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.requests import requests_of
-from servicebay.sources.schema import PART_ORDERS
+from servicebay.sources.schema import COMPLETE, DELAYED, PART_ORDERS, PENDING
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.store import Location
+from servicebay.sources.tables import Source, open_for_writing
 
 
 def merge_part_orders(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
@@ -26,8 +26,7 @@ def merge_part_orders(spark: SparkSession, source: Source, store: Location = Non
     An order's last receipt wins, even if it was sent before the order itself. `is_new` marks the
     orders that came in as requests.
     """
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     placed, received = Journal(store, "place_order"), Journal(store, "receive_order")
     orders, records = db["part_orders"].distinct(), []
 
@@ -67,8 +66,7 @@ def mark_delayed_orders(
 
     `as_of` defaults to the last day on which an order was placed.
     """
-    store = open_store(spark, store)
-    db = Tables.in_store(store, open_tables(spark, source))
+    db, store = open_for_writing(spark, source, store)
     orders = db["part_orders"]
     today = orders.agg(F.max("order_placement_date")).scalar() if as_of is None else F.lit(as_of)
     is_open = (F.col("order_status") == PENDING) & F.isnull("actual_delivery_date")

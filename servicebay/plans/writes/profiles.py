@@ -16,7 +16,7 @@ from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.requests import PROFILE, requests_of
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Replace, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 PROFILE_HISTORY = "customer_profile_history"
 
@@ -93,8 +93,8 @@ def _update(
     table: str,
     judge_requests: Callable[[Tables, DataFrame], DataFrame],
 ) -> DataFrame:
-    store = open_store(spark, store)
-    db, journal = Tables.in_store(store, open_tables(spark, source)), Journal(store, kind)
+    db, store = open_for_writing(spark, source, store)
+    journal = Journal(store, kind)
     requests = journal.unseen(requests_of(db["write_requests"], kind))
     if requests is not None:
         judged = judge_requests(db, requests)

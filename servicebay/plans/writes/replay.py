@@ -30,8 +30,8 @@ from servicebay.plans.writes.orders import receipt_rules, with_receipts
 from servicebay.sources.requests import PAYLOADS, PROFILE
 from servicebay.sources.schema import TABLES
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, open_store
-from servicebay.sources.tables import Source, Tables, open_tables
+from servicebay.sources.store import Location
+from servicebay.sources.tables import Source, open_for_writing
 
 UPDATES = {"update_employee": "employees", "update_customer": "customers"}
 PARENTS = (*DELETES.values(), to.SERVICE_CENTER, to.EMPLOYEE_NAME, to.PART_NAME, to.MAKER, to.ORDER)
@@ -50,8 +50,8 @@ def replay_write_requests(
     is free once its holder has changed it, and a new visit blocks the delete of its vehicle. Each
     request stands alone, whatever its statement. All tables change in one commit.
     """
-    store = open_store(spark, store)
-    db, journal = Tables.in_store(store, open_tables(spark, source)), Journal(store, "replay")
+    db, store = open_for_writing(spark, source, store)
+    journal = Journal(store, "replay")
     requests = journal.unseen(db["write_requests"])
     if requests is not None:
         decoded = [delete_requests(requests), *(new_rows(requests, kind) for kind in PAYLOADS)]

@@ -341,3 +341,47 @@ LOAD_TEXT_FILES = " UNION ALL ".join(
     }.items()
     for column in columns.split()
 )
+
+_PLANS = "service_types, unnest(maintenance_plans) m(plan)"
+_IS_DISTRIBUTORS = "EXISTS (FROM sites WHERE id = site_id AND kind = 'distributor')"
+
+EXPORT_NORMALIZED = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+               count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({keys})
+                                                 WHERE COLUMNS(*) IS NOT NULL)) AS refused_rows
+        FROM ({keys}) HAVING row_count > 0"""
+    for table, keys in {
+        "inventories": "SELECT id FROM sites",
+        "distributors": "SELECT id FROM sites WHERE kind = 'distributor'",
+        "service_centers": CENTER_IDS,
+        "roles": "FROM range(3)",
+        "payroll_frequencies": "FROM range(2)",
+        "employees": "SELECT id FROM employees",
+        "employee_passwords": "SELECT id FROM employees WHERE password IS NOT NULL",
+        "customers": "SELECT id FROM customers",
+        "customer_passwords": "SELECT id FROM customers WHERE password IS NOT NULL",
+        "makers": "SELECT DISTINCT maker FROM basic_services",
+        "models": "SELECT DISTINCT maker, model FROM basic_services",
+        "service_types": "SELECT derived_type FROM service_types",
+        "cars": "SELECT license_plate_number FROM vehicles",
+        "parts": "SELECT id FROM part_catalog",
+        "base_basic_services": "SELECT DISTINCT name FROM basic_services",
+        "labor_charges": """SELECT labor_charge_type FROM basic_services
+            WHERE labor_charge_type IS NOT NULL GROUP BY labor_charge_type, labor_rate""",
+        "basic_services": "SELECT name, maker, model FROM basic_services",
+        "base_maintenance_services": f"""SELECT plan.maker, plan.model, derived_type
+            FROM {_PLANS} WHERE plan IS NOT NULL""",
+        "maintenance_services": f"""SELECT plan.maker, plan.model, derived_type, unnest(plan.tasks)
+            FROM {_PLANS}""",
+        "base_repair_services": "SELECT derived_type FROM service_types WHERE repair_tasks NOTNULL",
+        "repair_services": "SELECT derived_type, unnest(repair_tasks) FROM service_types",
+        "distributor_inventory": f"""SELECT maker, part_id, site_id FROM stock_levels
+            WHERE {_IS_DISTRIBUTORS}""",
+        "service_center_inventory": f"""SELECT maker, part_id, site_id FROM stock_levels
+            WHERE NOT {_IS_DISTRIBUTORS}""",
+        "service_history": "SELECT id FROM service_history",
+        "warranty_history": "SELECT * EXCLUDE (expiration_date) FROM warranty_history",
+        "order_status": "FROM range(3)",
+        "orders": "SELECT id FROM part_orders",
+    }.items()
+)

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,16 +12,40 @@ SETTINGS = {
     # Joins on plates, customers and centers count on hot keys being split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
+    # Lookups need no sort where each partition of the smaller side is known to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load or a micro-batch has more stages than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("servicebay").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("servicebay")
+    builder = builder.config(map=SETTINGS | dict(overrides or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block, one thread at a time."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in values}
+        try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

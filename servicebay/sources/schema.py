@@ -22,6 +22,11 @@ DATE = DateType()
 PLATE = "license_plate_number"
 CENTER = "service_center_id"
 
+# The values that the enumerated columns may take.
+MANAGER, RECEPTIONIST, MECHANIC = ROLES = ("Manager", "Receptionist", "Mechanics")
+PAYROLL_FREQUENCIES = ("monthly", "hourly")
+COMPLETE, PENDING, DELAYED = ORDER_STATUSES = ("Complete", "Pending", "Delayed")
+
 
 def fields(**types: DataType) -> StructType:
     """A struct of nullable fields; faulty rows must be readable to be judged."""

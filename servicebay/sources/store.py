@@ -110,6 +110,11 @@ class Store:
                 entries[write.table] = replace(entry, stamp=stamp)
             self._publish(entries)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends or upserts have scattered over many folders."""
+        rows = self.read(table).hint("rebalance")
+        self.commit(Replace(table, rows, self.key(table)), stamp=self._entries[table].stamp)
+
     def _scan(self, entry: Entry, *folders: str) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in folders))

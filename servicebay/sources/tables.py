@@ -10,55 +10,66 @@ from pyspark.sql import functions as F
 
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import NOTIFICATIONS, TABLES, Table
-from servicebay.sources.store import MANIFESTS, Store
+from servicebay.sources.store import MANIFESTS, Location, Store, open_store
 
 
 class Tables:
-    """DataFrames by table name. A table's files are listed when it is first asked for."""
-
-    def __init__(self, read: Callable[[str], DataFrame], version: Callable[[str], object]):
+    """DataFrames by table name. A table's files are listed when it is first asked for.
+
+    `notifications` is optional in every source, and empty where it is missing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame | None],
+        version: Callable[[str], object],
+    ):
+        self.spark = spark
         self._read = read
         self._version = version
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, **frames: DataFrame) -> "Tables":
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Tables that the caller has read or built, from a catalog or another format."""
         token = uuid.uuid4().hex
-        return cls(frames.__getitem__, lambda name: token)
+        return cls(spark, frames.get, lambda name: token)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: Folder) -> "Tables":
         """Tables that landed as `<name>.parquet`, read under their declared schemas."""
 
-        def read(name: str) -> DataFrame:
+        def read(name: str) -> DataFrame | None:
             if name == NOTIFICATIONS.name and not folder.has(f"{name}.parquet"):
-                return empty_table(spark, NOTIFICATIONS)
+                return None
             return spark.read.schema(TABLES[name].schema).parquet(folder / f"{name}.parquet")
 
-        return cls(read, lambda name: (folder.path, folder.signature(f"{name}.parquet")))
+        return cls(spark, read, lambda name: (folder.path, folder.signature(f"{name}.parquet")))
 
     @classmethod
     def in_store(cls, store: Store, fallback: "Tables | None" = None) -> "Tables":
         """The tables of a store. Those it doesn't hold yet come from `fallback`."""
-
-        def stored(name: str) -> bool:
-            return fallback is None or name in store
-
+        fallback = fallback or cls.of(store.spark)
         return cls(
-            lambda name: store.read(name) if stored(name) else fallback[name],
-            lambda name: store.paths(name) if stored(name) else fallback._version(name),
+            store.spark,
+            lambda name: store.read(name) if name in store else fallback[name],
+            lambda name: store.paths(name) if name in store else fallback._version(name),
         )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._read(name)
+            rows = self._read(name)
+            if rows is None and name != NOTIFICATIONS.name:
+                raise KeyError(f"the source has no table {name!r}")
+            self._frames[name] = empty_table(self.spark, NOTIFICATIONS) if rows is None else rows
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""
         token = uuid.uuid4().hex
         return Tables(
+            self.spark,
             lambda name: frames[name] if name in frames else self[name],
             lambda name: token if name in frames else self._version(name),
         )
@@ -88,6 +99,17 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Tables.in_folder(spark, folder)
 
 
+def open_for_writing(
+    spark: SparkSession, source: Source, store: Location
+) -> tuple[Tables, Store]:
+    """The tables that a write job works on, and its store.
+
+    A table is read from the store once that holds it, and from the source until then.
+    """
+    store = open_store(spark, store)
+    return Tables.in_store(store, open_tables(spark, source)), store
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
     return spark.range(0).select(nulls).limit(0)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from servicebay.operators.changes import increased
+from servicebay.operators.joins import input_bytes
+from servicebay.session import settings
 from servicebay.sources.schema import TABLES
 from servicebay.sources.store import Store, Upsert
 from servicebay.sources.tables import Tables
@@ -20,8 +22,17 @@ BACKFILL_BATCHES = 3
 # What a backfill orders each table by.
 ARRIVAL = {"write_requests": "request_id", "service_history": "unix_date(service_date)"}
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keys are never forgotten, so state must not be limited by the heap. The session's own choice wins.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_BYTES_PER_STATE_PARTITION = 8 << 20
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
@@ -43,15 +54,10 @@ def start(rows: DataFrame, store: Store, job: str, sink: Sink, **trigger: object
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    settings = rows.sparkSession.conf
-    if settings.get(STATE_PROVIDER, None):
-        return writer.start()
-    # Keys are never forgotten, so state must not be limited by the heap.
-    settings.set(STATE_PROVIDER, ROCKSDB)
-    try:
+    spark = rows.sparkSession
+    state = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    with settings(spark, state):
         return writer.start()
-    finally:
-        settings.unset(STATE_PROVIDER)
 
 
 def add_to_totals(
@@ -80,9 +86,11 @@ def backfill(
     waiting, inbox = f"{STREAMS}/{job}/waiting", f"{STREAMS}/{job}/inbox"
     if not store.folder.has(waiting):
         draft = f"{STREAMS}/{job}/{uuid.uuid4().hex}"
-        _write_batches(db[table], ARRIVAL[table], batches, store.folder / draft)
+        # No backfill reads personal data, and passwords have no place in an inbox.
+        _write_batches(db[table].drop("person"), ARRIVAL[table], batches, store.folder / draft)
         store.folder.rename(draft, waiting)
-    query = start_job(read_arrivals(store.spark, store.folder.make(inbox), table))
+    with settings(db.spark, {SHUFFLE_PARTITIONS: _state_partitions(db[table])}):
+        query = start_job(read_arrivals(db.spark, store.folder.make(inbox), table))
     try:
         query.processAllAvailable()
         for name in store.folder.names(waiting):
@@ -93,6 +101,14 @@ def backfill(
         query.stop()
 
 
+def _state_partitions(history: DataFrame) -> int:
+    """State partitions are never coalesced and each commits every batch; don't use idle ones."""
+    spark = history.sparkSession
+    useful = input_bytes(history) // MIN_BYTES_PER_STATE_PARTITION
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, max(useful, spark.sparkContext.defaultParallelism))
+
+
 def _write_batches(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
     """Write the rows to `batch=<n>` folders of about equal size, without a shuffle."""
     position = F.expr(arrival).cast("double")

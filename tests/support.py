@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from servicebay.jobs import Job
@@ -21,9 +21,6 @@ from servicebay.sources.store import Store
 
 LANDED_TABLES = [table.name for table in (*BUSINESS_TABLES, WRITE_REQUESTS)]
 
-# Columns whose wording is free; the SQL leaves them out.
-FREE_TEXT = {"message", "order_message"}
-
 
 def write_tables(folder: Path, **rows: list[dict]) -> Path:
     """Land all tables in a folder. Those that aren't given are empty."""
@@ -76,6 +73,10 @@ def assert_same_rows(actual, expected) -> None:
     assert (list(unexpected.items())[:5], list(missing.items())[:5]) == ([], [])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def columns_of(table: pa.Table) -> str:
     """Names and types, without the nullability that SQL results don't declare."""
     return from_arrow_schema(table.schema).simpleString()
@@ -84,29 +85,11 @@ def columns_of(table: pa.Table) -> str:
 def assert_matches_sql(result: DataFrame, folder: Path, query: str) -> int:
     """Compare columns, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, query)
-    for name in FREE_TEXT & set(actual.column_names):
-        assert actual[name].null_count == 0
-        actual = actual.drop_columns(name)
     assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     return actual.num_rows
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at(table: str, *, commit: int = 1, published: bool = False) -> Iterator[None]:
     """Kill the job inside at its nth commit to a table, when the files are already written.

@@ -1,11 +1,17 @@
-"""Every job whose result can be stated in SQL must return exactly that."""
+"""Every job whose result can be stated in SQL must return exactly that.
 
+On the way it may neither pair all rows with each other nor hand rows to Python.
+"""
+
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from servicebay.jobs import all_jobs
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, plan_of, sql_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
@@ -17,12 +23,30 @@ CASES = {
 }
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not re.findall("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(rows))
+    return rows
+
+
 def compare(spark, folder, name: str) -> int:
-    return assert_matches_sql(JOBS[name](spark, folder), folder, sql_of(JOBS[name]))
+    return assert_matches_sql(scalable(JOBS[name](spark, folder)), folder, sql_of(JOBS[name]))
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Also checks the plan of every table and intermediate result that a job writes."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        scalable(writer._df)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request):
+def comparisons(request, checked_writes):
     """Runs the selected comparisons side by side; one small job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(5)

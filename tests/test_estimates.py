@@ -62,15 +62,16 @@ def test_cost_quantiles_are_close_in_rank(spark, any_tables):
             assert bisect_right(costs, estimate) / len(costs) >= share - 0.005
 
 
-def test_all_heavy_customers_are_found_and_no_light_ones(spark, any_tables):
+@pytest.mark.parametrize("share", [0.002, 0.02])
+def test_all_heavy_customers_are_found_and_no_light_ones(spark, any_tables, share):
     billed = run_sql(any_tables, "FROM service_history WHERE customer_id IS NOT NULL")
     visits = Counter(billed["customer_id"].to_pylist())
-    total = visits.total()
-    found = {row[0]: row[1:] for row in bag(sketches.approx_heavy_customers(spark, any_tables))}
-    assert {customer for customer in visits if visits[customer] > 0.002 * total} <= found.keys()
-    for customer, (estimate, total_visits) in found.items():
-        assert visits[customer] >= 0.001 * total and total_visits == total
-        assert abs(estimate - visits[customer]) <= 0.001 * total
+    heavy = share * visits.total()
+    found = bag(sketches.approx_heavy_customers(spark, any_tables, share=share))
+    assert {name for name in visits if visits[name] > heavy} <= {row[0] for row in found}
+    for customer, estimate, total_visits in found:
+        assert visits[customer] >= heavy / 2 and total_visits == visits.total()
+        assert abs(estimate - visits[customer]) <= heavy / 2
 
 
 def test_lateness_is_predicted_better_than_by_the_overall_share(spark, sample):

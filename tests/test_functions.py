@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicebay.functions import clock, dates, parsing, patterns
-from tests.support import settings
+from servicebay.session import settings
 
 
 def evaluate(spark, function, schema: str, arguments: list[tuple]) -> list:

@@ -3,6 +3,7 @@
 import pytest
 
 from servicebay import Store, open_tables
+from servicebay.plans.billing.invoices import invoice_itemized
 from servicebay.plans.quality import validation
 from servicebay.plans.writes.inserts import book_services
 from servicebay.plans.writes.loading import (
@@ -11,6 +12,7 @@ from servicebay.plans.writes.loading import (
     load_and_bill,
     reset_tables,
 )
+from servicebay.sources.normalized import ALIASES, denormalize, normalize
 from servicebay.sources.store import Append
 from tests import garage as g
 from tests.support import assert_same_rows, bag, contents, read_tables, stopping_at
@@ -38,6 +40,20 @@ def test_every_input_row_is_accounted_for_and_no_password_is_quarantined(odd, bi
         assert "password" not in billed.read(f"quarantine/{name}").columns
 
 
+def test_a_loaded_store_survives_the_round_trip_through_flat_tables(spark, small, tmp_path):
+    bulk_load(spark, small, tmp_path)
+    db = open_tables(spark, tmp_path)
+    misspelled = {right: wrong for wrong, right in ALIASES.items()}
+    flat = {name: rows.withColumnsRenamed(misspelled) for name, rows in normalize(db).items()}
+    assert len(flat) == 28
+    back = denormalize(flat)
+    for name in set(BUSINESS_TABLE_NAMES) - {"service_types"}:
+        assert_same_rows(back[name], db[name])
+    for name, rows in normalize(back).items():
+        assert_same_rows(rows, flat[name])
+    assert_same_rows(invoice_itemized(spark, back), invoice_itemized(spark, db))
+
+
 def test_the_chain_resumes_after_a_stop_in_any_stage(spark, odd, billed, tmp_path):
     finished: dict[str, list[str]] = {}
     stops = [

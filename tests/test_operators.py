@@ -8,8 +8,9 @@ from fractions import Fraction
 import pytest
 
 from servicebay.operators import graph, joins, ordered, ranking, spans
+from servicebay.session import settings
 from servicebay.sources.scratch import materialize
-from tests.support import assert_same_rows, records, settings
+from tests.support import assert_same_rows, records
 
 
 @pytest.fixture(params=["spark", "spark_at_scale"])

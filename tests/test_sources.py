@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicebay import Store
+from servicebay.session import settings
 from servicebay.sources.schema import CUSTOMERS, NOTIFICATIONS
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import MAX_PENDING_UPSERTS, Append, Replace, Upsert
 from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
-from tests.support import assert_same_rows, bag, settings
+from tests.support import assert_same_rows, bag
 
 
 def test_a_commit_changes_all_its_tables_or_none(spark, tmp_path):
@@ -59,6 +60,15 @@ def test_the_last_upsert_of_a_key_wins_also_across_a_compaction(spark, tmp_path)
     assert_same_rows(store.read("latest"), expected.items())
 
 
+def test_compacting_keeps_rows_and_stamp(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for batch in range(3):
+        store.commit(Append("numbers", spark.range(2)), stamp=f"batch {batch}")
+    store.compact("numbers")
+    assert len(store.read("numbers").inputFiles()) == 1 and store.is_stamped("numbers", "batch 2")
+    assert bag(store.read("numbers")) == {(0,): 3, (1,): 3}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     lenient = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, lenient), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
