@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import broadcast_if_small, look_up, shared
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, shared
 
 
 def assign(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def assign(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame
     changes = broadcast_if_small(changes.select(*key, F.struct(*assigned).alias("_change")))
     change, is_kept = F.col("_change"), F.isnull("_change")
     values = {name: F.when(is_kept, F.col(name)).otherwise(change[name]) for name in assigned}
-    return look_up(rows, changes, key, "left").withColumns(values).select(rows.columns)
+    return look_up_salted(rows, changes, key, "left").withColumns(values).select(rows.columns)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import or_zero
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up_salted
 from servicebay.sources.scratch import materialize
 
 # From a row's target and current score: how far off the score is, and how much the row can tell.
@@ -41,16 +41,19 @@ def with_score(
     Its prior is the weight of evidence at which half of an effect is believed, so that rare and
     unseen categories stay near the base. A row's own target is left out of its effects.
     """
-    rows = rows.withColumn("score", F.lit(base))
+    scored = rows.withColumn("score", F.lit(base))
     terms = loss(F.col(target), F.col("score"))
     error, weight = (F.when(F.isnull(target), 0.0).otherwise(term) for term in terms)
     for factor, prior in priors.items():
         evidence = materialize(
-            rows.where(F.isnotnull(target))
+            scored.where(F.isnotnull(target))
             .groupBy(factor)
             .agg(F.sum(error).alias("_error"), F.sum(weight).alias("_weight"))
         )
         effect = (F.col("_error") - error) / (F.col("_weight") - weight + prior)
-        rows = look_up(rows, evidence, factor, "left")
-        rows = rows.withColumn("score", F.col("score") + or_zero(effect)).drop("_error", "_weight")
-    return rows
+        scored = (
+            look_up_salted(scored, evidence, factor, "left", keys=rows)
+            .withColumn("score", F.col("score") + or_zero(effect))
+            .drop("_error", "_weight")
+        )
+    return scored

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up, look_up_salted
 from servicebay.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def _smallest_neighbors(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the larger neighbors of every node to its smallest neighbor."""
     smallest = _smallest_neighbors(edges).withColumnRenamed("node", "root")
-    return look_up(edges, smallest, "root", "left").select(
+    return look_up_salted(edges, smallest, "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -75,7 +75,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     best = origins.select("node", path(F.lit(0), F.lit(0), F.col("node"), True))
     best = best.select("node", "path.*")
     while not (improved := best.where("is_new")).isEmpty():
-        extended = look_up(edges, improved, "node").select(
+        extended = look_up_salted(edges, improved, "node").select(
             F.col("next_node").alias("node"),
             path(distance + F.col("length"), hops + 1, origin, True),
         )

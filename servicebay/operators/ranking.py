@@ -26,7 +26,7 @@ def _at_extreme(rows: DataFrame, measure: str, by: Sequence[str], extreme) -> Da
         return rows.where(F.col(measure) == rows.agg(extreme(measure)).scalar())
     place = F.struct(*by, measure).alias("_place")
     best = broadcast_if_small(rows.groupBy(*by).agg(extreme(measure).alias(measure)).select(place))
-    return rows.select("*", place).join(best, "_place", "left_semi").drop("_place")
+    return look_up_salted(rows.select("*", place), best, "_place", "left_semi").drop("_place")
 
 
 def exact_quantile(

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import or_zero
-from servicebay.operators.joins import broadcast_if_small, is_small, look_up, union_all
+from servicebay.operators.joins import (
+    broadcast_if_small,
+    is_small,
+    look_up,
+    look_up_salted,
+    union_all,
+)
 from servicebay.operators.ordered import greatest, total, with_earlier
 from servicebay.sources.scratch import materialize
 
@@ -31,7 +37,7 @@ def first_faults(conditions: DataFrame, effects: DataFrame, state: DataFrame) ->
     """
     conditions = materialize(conditions)
     effects = materialize(_with_initial_contents(materialize(effects), state))
-    terms = materialize(_with_doubts(_with_counts(conditions, state), effects))
+    terms = materialize(_terms(conditions, effects, state))
 
     # Most conditions are about facts that no earlier request touches. They are decided once.
     certain = materialize(_failed(terms.where(~F.col("in_doubt")), F.col("count")))
@@ -69,20 +75,24 @@ def _with_initial_contents(effects: DataFrame, state: DataFrame) -> DataFrame:
 def _with_counts(conditions: DataFrame, state: DataFrame) -> DataFrame:
     facts = state.select(F.explode("facts").alias("fact"))
     if is_small(conditions):
-        facts = facts.join(F.broadcast(conditions.select("fact")), "fact", "left_semi")
-    counted = look_up(conditions, facts.groupBy("fact").count(), "fact", "left")
+        facts = facts.join(F.broadcast(conditions.select("fact").distinct()), "fact", "left_semi")
+    counted = look_up_salted(conditions, facts.groupBy("fact").count(), "fact", "left")
     return counted.withColumn("count", or_zero("count"))
 
 
-def _with_doubts(terms: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add `in_doubt`: whether an earlier request could change any fact of the term's condition."""
+def _terms(conditions: DataFrame, effects: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows of the conditions, with their fact's initial `count` and the flag `in_doubt`.
+
+    A condition is in doubt if an earlier request could change the count of any of its facts.
+    """
+    terms = _with_counts(conditions, state)
     touched = (
         effects.select(F.explode("facts").alias("fact"), "since")
         .groupBy("fact")
         .agg(F.min("since").alias("since"))
     )
     return (
-        look_up(terms, touched, "fact", "left")
+        look_up_salted(terms, touched, "fact", "left", keys=conditions)
         .groupBy(*CONDITION, "rule", "wanted")
         .agg(
             (F.count_if(F.col("since") < F.col("request_id")) > 0).alias("in_doubt"),

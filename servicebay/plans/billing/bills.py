@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up_salted
 from servicebay.plans.billing.pricing import price_list
 from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
 from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals
@@ -87,9 +87,9 @@ def bill_first_time_services(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("derived_type").alias("service_type"), "diagnostic_fee")
     )
     discount, fee = or_zero("first_time_discount"), or_zero("diagnostic_fee")
-    first_visit = [PLATE, "service_type", "service_date"]
+    first_visit, discounts = [PLATE, "service_type", "service_date"], _first_time_discounts(db)
     return (
-        look_up(bills(db), _first_time_discounts(db), first_visit, "left")
+        look_up_salted(bills(db), discounts, first_visit, "left", keys=db["service_history"])
         .join(fees, "service_type", "left")
         .select(
             "service_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.clock import add_hours
-from servicebay.operators.joins import look_up, shared
+from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import latest_as_of
 from servicebay.plans.billing.pricing import price_lines, price_list, with_line_cost
 from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
@@ -107,7 +107,7 @@ def _headers(
 ) -> DataFrame:
     types = db["service_types"].select(F.col("derived_type").alias("service_type"), "base_type")
     return (
-        look_up(visits, totals, pool, "left")
+        look_up_salted(visits, totals, pool, "left")
         .join(types, "service_type", "left")
         .select(
             "customer_id",

@@ -1,4 +1,4 @@
-"""Predictions of late deliveries, part demand and mileage."""
+"""Predictions of late deliveries and of mileage."""
 
 import math
 from datetime import date
@@ -6,11 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.functions.dates import calendar_months_between, month_of
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.effects import huber_loss, logistic, logistic_loss, with_score
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
-from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.schema import PLATE
 from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import Source, open_tables
@@ -21,11 +19,6 @@ LATENESS_PRIORS = {"source_id": 2.5, "season": 12.0, "part_name": 12.0, "order_s
 # A reading weighs 1.
 MILEAGE_PRIORS = {"make": 3.0, "whole_years": 20.0, "customer_id": 25.0}
 
-DEMAND_HISTORY_MONTHS = 36
-DEMAND_HALF_LIFE_MONTHS = 12
-# The units at which a part's own seasonality counts as much as that of the chain.
-SEASONALITY_PRIOR = 150.0
-
 
 def predict_late_delivery(
     spark: SparkSession, source: Source, *, cutoff: date = date(2017, 1, 1)
@@ -90,61 +83,3 @@ def estimate_mileage(spark: SparkSession, source: Source) -> DataFrame:
     return with_score(vehicles, "lesson", base, MILEAGE_PRIORS, huber_loss).select(
         PLATE, "held_out", "recorded_mileage", estimate.alias("estimated_mileage")
     )
-
-
-def forecast_part_demand(
-    spark: SparkSession, source: Source, *, start: date = date(2017, 10, 1), months: int = 3
-) -> DataFrame:
-    """The units of each part that the chain will use per month from the month of `start` on.
-
-    A forecast is the chain's usual volume in that calendar month, times the part's recent share of
-    it, times a correction for parts with a season of their own. Only visits before the first month
-    are learned from; `actual_units` shows what the later ones really used.
-    """
-    db, start = open_tables(spark, source), F.lit(start.replace(day=1))
-    fitted = with_parts(db, recipes(db)).where(F.col("quantity") > 0)
-    visits = db["service_history"].where(F.col("service_date") < F.add_months(start, months))
-    demand = materialize(
-        apply_recipes(db, visits.distinct(), fitted)
-        .groupBy("part_id", month_of("service_date").alias("month"))
-        .agg(F.sum("quantity").alias("units"))
-        .withColumns({"season": F.month("month"), "age": calendar_months_between("month", start)})
-    )
-    history = demand.where(F.col("age").between(1, DEMAND_HISTORY_MONTHS))
-    recency = F.pow(0.5, F.col("age") / DEMAND_HALF_LIFE_MONTHS)
-    seasons = materialize(
-        history.groupBy("season", "age")
-        .agg(F.sum("units").alias("units"))
-        .groupBy("season")
-        .agg(
-            F.median("units").alias("usual"),
-            F.sum("units").alias("chain_units"),
-            F.sum(recency).alias("recency"),
-        )
-    )
-    usual_volume = seasons.agg(F.sum(F.col("usual") * F.col("recency"))).scalar()
-    shares = history.groupBy("part_id").agg(F.sum(F.col("units") * recency).alias("recent_units"))
-    in_season = history.groupBy("part_id", "season").agg(F.sum("units").alias("season_units"))
-
-    share = F.col("recent_units") / usual_volume
-    volume = F.coalesce("usual", seasons.agg(F.avg("usual")).scalar())
-    own_season = (or_zero("season_units") + SEASONALITY_PRIOR) / (
-        share * or_zero("chain_units") + SEASONALITY_PRIOR
-    )
-    horizon = F.array(*(F.add_months(start, ahead) for ahead in range(months)))
-    return (
-        demand.where(F.col("age") > 0)
-        .select("part_id", F.explode(horizon).alias("month"))
-        .distinct()
-        .withColumn("season", F.month("month"))
-        .join(demand.select("part_id", "month", "units"), ["part_id", "month"], "left")
-        .join(shares, "part_id", "left")
-        .join(in_season, ["part_id", "season"], "left")
-        .join(seasons, "season", "left")
-        .select(
-            "part_id",
-            "month",
-            or_zero("units").alias("actual_units"),
-            or_zero(volume * share * own_season).alias("forecast_units"),
-        )
-    )

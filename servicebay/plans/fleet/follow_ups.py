@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.functions.patterns import contains
 from servicebay.operators.graph import connected_components
-from servicebay.operators.joins import broadcast_if_small, look_up
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.plans.workshop.lines import (
     MAINTENANCE,
     RECIPE_KEY,
@@ -71,11 +71,13 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    linked = connected_components(look_up(contacts, broadcast_if_small(first_holders), "contact"))
-    others = linked.groupBy(F.col("root").alias("group_id")).count()
+    links = look_up_salted(contacts, broadcast_if_small(first_holders), "contact")
+    linked = connected_components(links)
+    roots = linked.select(F.col("root").alias("group_id"))
+    others = roots.groupBy("group_id").count()
     members = customers.join(linked, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("customer_id"), F.coalesce("root", "id").alias("group_id")
     )
-    return look_up(members, others, "group_id", "left").select(
+    return look_up_salted(members, others, "group_id", "left", keys=roots).select(
         "customer_id", "group_id", (or_zero("count") + 1).alias("group_size")
     )

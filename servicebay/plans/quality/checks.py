@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions import patterns
 from servicebay.functions.logic import all_null, any_null, none_null
-from servicebay.operators.joins import broadcast_if_small, look_up, union_all
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
 from servicebay.plans.quality.references import FOREIGN_KEYS, ForeignKey, Parent
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
 from servicebay.sources import schema
@@ -198,7 +198,7 @@ def _sharing(people: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.count("*").alias("holder_count"), F.min("id").alias("first_holder_id"))
         .where(F.col("holder_count") > 1)
     )
-    holders = look_up(people, broadcast_if_small(repeated), columns)
+    holders = look_up_salted(people, broadcast_if_small(repeated), columns)
     return holders.select("id", *columns, "holder_count", "first_holder_id")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
-from servicebay.operators.joins import look_up, not_in
+from servicebay.operators.joins import look_up_salted, not_in
 from servicebay.plans.reports.parts import center_stock
 from servicebay.sources.schema import CENTER
 from servicebay.sources.tables import Source, open_tables
@@ -100,8 +100,9 @@ def center_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that one center fills for another, with the names of both."""
     db = open_tables(spark, source)
     centers = db["sites"].where(F.col("kind") == "center").select("id", "name")
-    sent = look_up(db["part_orders"], centers.toDF("source_id", "sender"), "source_id")
-    transfers = look_up(sent, centers.toDF("destination_id", "receiver"), "destination_id")
+    sent = look_up_salted(db["part_orders"], centers.toDF("source_id", "sender"), "source_id")
+    receivers = centers.toDF("destination_id", "receiver")
+    transfers = look_up_salted(sent, receivers, "destination_id", keys=db["part_orders"])
     return transfers.select("id", "sender", "receiver", "part_name", "quantity")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up, shared
+from servicebay.operators.joins import look_up, look_up_salted, shared
 from servicebay.operators.ranking import highest
 from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.schema import CENTER
@@ -13,7 +13,7 @@ from servicebay.sources.tables import Source, Tables, open_tables
 def center_stock(db: Tables) -> DataFrame:
     """The stock rows of centers for catalog parts, under the catalog's `maker` and `part_name`."""
     stock = db["stock_levels"].drop("maker").withColumnRenamed("site_id", CENTER)
-    stock = look_up(stock, db.site_ids("center", alias=CENTER), CENTER, "left_semi")
+    stock = look_up_salted(stock, db.site_ids("center", alias=CENTER), CENTER, "left_semi")
     return with_parts(db, stock).withColumnRenamed("part_maker", "maker")
 
 
@@ -22,7 +22,7 @@ def distributor_offers(db: Tables) -> DataFrame:
     distributors = db["sites"].where(F.col("kind") == "distributor")
     names = distributors.select("id", "name").toDF("site_id", "distributor_name")
     return (
-        look_up(db["stock_levels"].where(F.col("delivery_window") >= 0), names, "site_id")
+        look_up_salted(db["stock_levels"].where(F.col("delivery_window") >= 0), names, "site_id")
         .groupBy("part_id", F.col("site_id").alias("distributor_id"), "distributor_name")
         .agg(F.min("delivery_window").alias("delivery_window"))
     )

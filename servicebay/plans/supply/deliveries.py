@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.dates import business_days_between, business_days_later
 from servicebay.functions.logic import is_true, or_zero
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up_salted
 from servicebay.operators.ordered import total, with_earlier
 from servicebay.plans.workshop.lines import with_parts
 from servicebay.plans.writes.journal import extend
@@ -27,7 +27,7 @@ def delivery_date_audit(spark: SparkSession, source: Source) -> DataFrame:
     orders = db["part_orders"].where(F.isnotnull("order_placement_date"))
     due = business_days_later(F.col("order_placement_date"), F.col("delivery_window"))
     return (
-        look_up(orders, windows, ["source_id", "maker", "part_name"])
+        look_up_salted(orders, windows, ["source_id", "maker", "part_name"])
         .withColumn("due_date", due)
         .where(~is_true(F.col("expected_delivery_date") == F.col("due_date")))
         .distinct()
@@ -61,7 +61,7 @@ def late_delivery_notices(spark: SparkSession, source: Source, store: Location =
     )
     centers = db.site_ids("center", alias="destination_id")
     notices = materialize(
-        look_up(db["part_orders"].where(delay >= 1), centers, "destination_id", "left_semi")
+        look_up_salted(db["part_orders"].where(delay >= 1), centers, "destination_id", "left_semi")
         .distinct()
         .select(
             F.col("id").alias("order_id"),

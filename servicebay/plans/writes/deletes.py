@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import is_true, or_zero
-from servicebay.operators.joins import broadcast_if_small, look_up, union_all
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted, union_all
 from servicebay.plans.quality import references as to
 from servicebay.plans.quality.references import CASCADE, FOREIGN_KEYS, RESTRICT, ForeignKey
 from servicebay.plans.writes.journal import Journal, passed, rewrite
@@ -37,8 +37,8 @@ def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
 def delete_cascade(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Carry out the deletes that nothing blocks, and return how many rows each table loses.
 
-    All tables change in one commit, which also records the refused requests. 'plan_tasks' counts
-    the entries of the task lists of all repair and maintenance plans.
+    The affected tables change in one commit, which also records the refused requests. 'plan_tasks'
+    counts the entries of the task lists of all repair and maintenance plans.
     """
     db, store = open_for_writing(spark, source, store)
     journal = Journal(store, "deletes")
@@ -46,8 +46,9 @@ def delete_cascade(spark: SparkSession, source: Source, store: Location = None)
     requests = journal.unseen(delete_requests(db["write_requests"]))
     if requests is not None:
         judged = materialize(_judge_deletes(db, requests))
-        survivors = after_deletes(db, passed(judged))
-        store.commit(*map(rewrite, survivors, survivors.values()), *journal.record(judged))
+        tables = {table: db[table] for table, _, _ in _removals() if table not in store}
+        tables |= after_deletes(db, passed(judged))
+        store.commit(*map(rewrite, tables, tables.values()), *journal.record(judged))
     after = _sizes(Tables.in_store(store), "rows_after")
     return (
         union_all([before, after])
@@ -76,17 +77,21 @@ def references_to(kind: str, on_delete: str) -> list[ForeignKey]:
 
 
 def after_deletes(db: Tables, deletes: DataFrame) -> dict[str, DataFrame]:
-    """Every table that deletes can reach, without the rows that `deletes` takes out of it."""
-    doomed = broadcast_if_small(deletes.select(TARGET).distinct())
+    """The tables that `deletes` affect, without the rows that they take out."""
+    doomed = materialize(deletes.select(TARGET).distinct())
+    (kinds,) = doomed.agg(F.collect_set("kind")).first()
 
     def ids(kind: str, column: str) -> DataFrame:
         return doomed.where(F.col("kind") == kind).select(F.col("row_id").alias(column))
 
     tables = {}
     for table, kind, column in _removals():
-        rows = tables.get(table, db[table])
-        tables[table] = look_up(rows, ids(kind, column), column, "left_anti")
-    tables["service_types"] = _without_tasks(tables["service_types"], ids("delete_task", "task"))
+        if kind in kinds:
+            rows, gone = tables.get(table, db[table]), ids(kind, column)
+            tables[table] = look_up_salted(rows, gone, column, "left_anti", keys=db[table])
+    if "delete_task" in kinds:
+        types = tables.get("service_types", db["service_types"])
+        tables["service_types"] = _without_tasks(types, ids("delete_task", "task"))
     return tables
 
 
@@ -125,7 +130,7 @@ def _blockers(db: Tables, targets: DataFrame) -> DataFrame:
         for table, outgoing in by_table.items()
     )
     return (
-        look_up(references, broadcast_if_small(targets), ["parent", "row_id"])
+        look_up_salted(references, broadcast_if_small(targets), ["parent", "row_id"])
         .groupBy(*TARGET, "blocking_table")
         .agg(F.count("*").alias("blocking_rows"))
     )
@@ -140,7 +145,7 @@ def _judge_deletes(db: Tables, requests: DataFrame) -> DataFrame:
         .agg(F.array_join(F.sort_array(F.collect_list("blocker")), ", ").alias("blockers"))
     )
     unknown, blocked = F.isnull("blockers"), F.col("blockers") != ""
-    return look_up(requests, findings, TARGET, "left").select(
+    return look_up_salted(requests, findings, TARGET, "left").select(
         *requests.columns,
         F.when(unknown, "unknown_id").when(blocked, "still_referenced").alias("rule"),
         F.when(unknown, "no such row")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.changes import assign
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up_salted
 from servicebay.operators.rules import Check, Rule, Unique, judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.inserts import readable
@@ -66,8 +66,8 @@ def update_rows(
 
     asked = conform(changes, declared).select(*changes.columns, "unreadable")
     asked = materialize(_one_per_key(asked, key, "_new"))
-    stored = _one_per_key(look_up(db[table], asked.select(key), key, "left_semi"), key, "_old")
-    changed = asked.join(stored, key).select(
+    stored = look_up_salted(db[table], asked.select(key), key, "left_semi")
+    changed = asked.join(_one_per_key(stored, key, "_old"), key).select(
         "_new.*",
         *(f"_old.{name}" for name in declared.columns if name not in changes.columns),
         "_old",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import any_of, is_true
 from servicebay.functions.patterns import STAFF_DOMAIN
-from servicebay.operators.joins import look_up, with_membership
+from servicebay.operators.joins import look_up_salted, with_membership
 from servicebay.operators.rules import Check, Rule, judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.journal import Journal, extend, passed
@@ -140,7 +140,8 @@ def _all_or_nothing(judged: DataFrame) -> DataFrame:
 
     claims = judged.where(~F.col("_spoiled")).select("id", "statement_id")
     first_claims = claims.groupBy("id").agg(F.min("statement_id").alias("first"))
-    too_late = look_up(claims, first_claims, "id").where(F.col("statement_id") > F.col("first"))
+    is_late = F.col("statement_id") > F.col("first")
+    too_late = look_up_salted(claims, first_claims, "id").where(is_late)
     judged = with_membership(judged, too_late.select("statement_id"), "_too_late", usually=False)
 
     verdict = F.when(F.col("_spoiled"), "bad_row").when(F.col("_too_late"), "conflict")

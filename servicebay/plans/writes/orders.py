@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.changes import assign
-from servicebay.operators.joins import broadcast_if_small, look_up, with_membership
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, with_membership
 from servicebay.operators.rules import Check, Reference, Rule, judge
 from servicebay.plans.quality.references import ORDER
 from servicebay.plans.quality.rulebook import Rulebook
@@ -48,7 +48,7 @@ def merge_part_orders(spark: SparkSession, source: Source, store: Location = Non
     new_ids = placed.accepted.select("id")
     winners = received.accepted.groupBy("id").agg(F.max("request_id").alias("receipt_request_id"))
     merged = with_membership(store.read("part_orders"), new_ids, "is_new", usually=False)
-    return look_up(merged, broadcast_if_small(winners), "id", "left").select(
+    return look_up_salted(merged, broadcast_if_small(winners), "id", "left").select(
         "id",
         "order_placement_date",
         "actual_delivery_date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.logic import is_true
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.changes import assign, last_per_key
-from servicebay.operators.joins import look_up, shared, union_all
+from servicebay.operators.joins import look_up_salted, shared, union_all
 from servicebay.operators.ordered import greatest, total, with_earlier
 from servicebay.operators.rules import Check, Rule, judge
 from servicebay.plans.quality.rulebook import Rulebook
@@ -59,8 +59,8 @@ def customer_profile_history(
 
     profile = F.struct(*PROFILE)
     last_update = greatest(F.struct("request_id", profile.alias("profile")))
+    updates = look_up_salted(updates, originals.select("id", profile.alias("original")), "id")
     updates = with_earlier(updates, ["id"], ["request_id"], previous=last_update)
-    updates = look_up(updates, originals.select("id", profile.alias("original")), "id")
     changes = updates.where(profile != F.coalesce("previous.profile", "original"))
     changes = materialize(changes.drop("previous", "original"))
     changes = with_earlier(changes, ["id"], ["request_id"], earlier=total(F.lit(1)))
@@ -116,7 +116,7 @@ def _update(
 def _judge_changed_rows(requests: DataFrame, people: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge each request by the row that it would leave behind."""
     kept = people.drop(*PROFILE).withColumnRenamed("password", "old_password")
-    changed = look_up(requests, kept.withColumn("exists", F.lit(True)), "id", "left")
+    changed = look_up_salted(requests, kept.withColumn("exists", F.lit(True)), "id", "left")
     known = Check("unknown_id", ["id"], F.isnull("exists"), "no such person")
     password_changed = ~F.col("password").eqNullSafe(F.col("old_password"))
     return materialize(
@@ -135,14 +135,14 @@ def _judge_customer_requests(db: Tables, requests: DataFrame) -> DataFrame:
     # open to its first claimant only, and only until somebody else claims it too.
     claim = F.struct("request_id", "id")
     asked = passed(judged).where(F.isnotnull("email_address"))
-    held = look_up(
+    held = look_up_salted(
         db["customers"], asked.select("email_address").distinct(), "email_address", "left_semi"
     )
     claims = shared(union_all([asked, held]).select("email_address", claim.alias("claim")))
     first = claims.groupBy("email_address").agg(F.min("claim").alias("first"))
     by_another = F.when(F.col("claim.id") != F.col("first.id"), F.col("claim"))
     contests = (
-        look_up(claims, first, "email_address")
+        look_up_salted(claims, first, "email_address")
         .groupBy("email_address", F.col("first.id").alias("first_id"))
         .agg(F.min(by_another).alias("first_rival"))
         .where(F.isnotnull("first_rival"))
@@ -153,5 +153,5 @@ def _judge_customer_requests(db: Tables, requests: DataFrame) -> DataFrame:
         "rule": F.coalesce("rule", F.when(is_late, "duplicate_email")),
         "message": F.coalesce("message", F.when(is_late, refused)),
     }
-    contested = look_up(judged, materialize(contests), "email_address", "left")
+    contested = look_up_salted(judged, materialize(contests), "email_address", "left")
     return contested.withColumns(verdict).select(judged.columns)

@@ -25,12 +25,12 @@ from servicebay.plans.writes.inserts import (
     new_rows,
     without_faulty_passwords,
 )
-from servicebay.plans.writes.journal import Journal, rewrite
+from servicebay.plans.writes.journal import Journal, extend, rewrite
 from servicebay.plans.writes.orders import receipt_rules, with_receipts
 from servicebay.sources.requests import PAYLOADS, PROFILE
 from servicebay.sources.schema import TABLES
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location
+from servicebay.sources.store import Location, Store, Write
 from servicebay.sources.tables import Source, open_for_writing
 
 UPDATES = {"update_employee": "employees", "update_customer": "customers"}
@@ -59,7 +59,7 @@ def replay_write_requests(
         writes = dict(zip(PAYLOADS, rows))
         book = Rulebook(db, staff_domain=staff_domain, arrival="request_id")
         faults = _faults(book, writes, deletes)
-        tables = _tables_after(book, writes, deletes, faults)
+        changes = _changes(book, store, writes, deletes, faults)
 
         unknown_kind = F.when(~F.col("kind").isin(*PAYLOADS, *DELETES), "unknown_kind")
         judged = (
@@ -68,7 +68,7 @@ def replay_write_requests(
             .join(faults, "request_id", "left")
             .withColumn("rule", F.coalesce("rule", unknown_kind))
         )
-        store.commit(*map(rewrite, tables, tables.values()), *journal.record(judged))
+        store.commit(*changes, *journal.record(judged))
     return journal.outcomes.select("request_id", "kind", "row_id", "outcome")
 
 
@@ -225,9 +225,14 @@ def _spelled_out(requests: DataFrame, conditions: list[list[Column]]) -> DataFra
     )
 
 
-def _tables_after(
-    book: Rulebook, writes: dict[str, DataFrame], deletes: DataFrame, faults: DataFrame
-) -> dict[str, DataFrame]:
+def _changes(
+    book: Rulebook,
+    store: Store,
+    writes: dict[str, DataFrame],
+    deletes: DataFrame,
+    faults: DataFrame,
+) -> list[Write]:
+    """The net effect of the requests that passed. Visits and notices are only appended to."""
     passed = {kind: rows.join(faults, "request_id", "left_anti") for kind, rows in writes.items()}
     deletes = deletes.join(faults, "request_id", "left_anti")
 
@@ -245,13 +250,17 @@ def _tables_after(
         last(passed[kind]).join(dismissals, "id", "left").where(in_force)
         for kind in ("add_employee", "update_employee")
     )
-    passed["add_employee"] = without_faulty_passwords(hires, book.passwords("employees"))
-
-    tables = after_deletes(book.db, deletes)
-    for kind, table in TARGETS.items():
-        added = passed[kind].select(TABLES[table].columns)
-        tables[table] = tables.get(table, book.db[table]).unionByName(added)
-    tables["employees"] = assign(tables["employees"], staff_updates, ["id"])
-    tables["customers"] = assign(tables["customers"], last(passed["update_customer"]), ["id"])
-    tables["part_orders"] = with_receipts(tables["part_orders"], last(passed["receive_order"]))
-    return tables
+    hires = without_faulty_passwords(hires, book.passwords("employees"))
+
+    db, tables = book.db, after_deletes(book.db, deletes)
+    remaining = db.replacing(**tables)
+    staff = union_all([remaining["employees"], hires.select(TABLES["employees"].columns)])
+    orders = union_all([db["part_orders"], passed["place_order"]])
+    tables["employees"] = assign(staff, staff_updates, ["id"])
+    tables["customers"] = assign(remaining["customers"], last(passed["update_customer"]), ["id"])
+    tables["part_orders"] = with_receipts(orders, last(passed["receive_order"]))
+    return [
+        *map(rewrite, tables, tables.values()),
+        *extend(db, store, "service_history", passed["book_visit"]),
+        *extend(db, store, "notifications", passed["add_notice"]),
+    ]

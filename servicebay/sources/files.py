@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,11 +57,21 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"cannot rename {self / name} to {self / new_name}")
 
-    def make(self, name: str, *, temporary: bool = False) -> str:
-        """Make a subfolder. A temporary one must be new, and goes when the application ends."""
-        if temporary and self.has(name):
-            raise FileExistsError(self / name)
+    def make(self, name: str) -> str:
+        """Make a subfolder if it is missing, and return its path."""
         self._fs.mkdirs(self._at(name))
-        if temporary:
-            self._fs.deleteOnExit(self._at(name))
         return self / name
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name. It goes when discarded, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/servicebay-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.sources.files import Folder
+from servicebay.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,8 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts until the run ends."""
-    return f"{_run_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts until the scope or else the run ends."""
+    return (_scope.get() or _run_folder(shared_folder(spark))) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block at its end, as a stream must for each batch."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -39,6 +56,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @cache
-def _run_folder(shared: str) -> str:
-    folder = Folder(SparkSession.active(), shared)
-    return folder.make(f"servicebay-{uuid.uuid4().hex}", temporary=True)
+def _run_folder(shared: str) -> TemporaryFolder:
+    return TemporaryFolder(SparkSession.active(), shared)

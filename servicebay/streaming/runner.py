@@ -11,6 +11,7 @@ from servicebay.operators.changes import increased
 from servicebay.operators.joins import input_bytes
 from servicebay.session import settings
 from servicebay.sources.schema import TABLES
+from servicebay.sources.scratch import scratch_scope
 from servicebay.sources.store import Store, Upsert
 from servicebay.sources.tables import Tables
 
@@ -47,14 +48,19 @@ def start(rows: DataFrame, store: Store, job: str, sink: Sink, **trigger: object
     `trigger` takes the arguments of `DataStreamWriter.trigger`. Spark may repeat the last batch
     after a stop, so the sink must be idempotent.
     """
+    spark = rows.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            sink(batch, batch_id)
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", store.folder / f"{STREAMS}/{job}/checkpoint")
-        .foreachBatch(sink)
+        .foreachBatch(process)
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    spark = rows.sparkSession
     state = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
     with settings(spark, state):
         return writer.start()

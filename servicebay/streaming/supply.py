@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from servicebay.functions.logic import none_null
 from servicebay.functions.parsing import parse_date
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up, look_up_salted
 from servicebay.operators.ordered import total, with_earlier
 from servicebay.plans.workshop.lines import lines_of
 from servicebay.sources.schema import CENTER, PLATE
@@ -139,7 +139,7 @@ def _reserve(db: Tables, stock: DataFrame, bookings: DataFrame) -> tuple[DataFra
     )
     not_yet_alerted = drawn.where(last.isNull() | (remaining >= threshold))
     now_low = changed.where(remaining < threshold).select(STOCK_KEY)
-    crossing = look_up(not_yet_alerted, now_low, STOCK_KEY)
+    crossing = look_up_salted(not_yet_alerted, now_low, STOCK_KEY)
     alerts = (
         with_earlier(crossing, STOCK_KEY, ["request_id"], reserved=total("units"))
         .withColumn("remaining", remaining - F.col("reserved") - F.col("units"))

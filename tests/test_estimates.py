@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from servicebay import open_tables
 from servicebay.plans.billing.sql import BILLED
 from servicebay.plans.estimates import models, sketches
+from servicebay.plans.estimates.demand import forecast_part_demand
 from servicebay.plans.workshop.sql import LINES_WITHOUT_REPEATS
 from tests import garage as g
 from tests.support import assert_same_rows, bag, records, run_sql
 
 PREDICTIONS = {
     models.predict_late_delivery: ("late_probability", 1),
-    models.forecast_part_demand: ("forecast_units", math.inf),
+    forecast_part_demand: ("forecast_units", math.inf),
     models.estimate_mileage: ("estimated_mileage", math.inf),
 }
 
@@ -90,7 +91,7 @@ def test_demand_is_forecast_better_than_by_repeating_last_year(spark, sample):
                   FROM lines WHERE quantity > 0 GROUP BY ALL"""
     demand = Counter({row[:2]: row[2] for row in bag(run_sql(sample, monthly))})
     error = last_years_error = 0
-    for part_id, month, actual, forecast in bag(models.forecast_part_demand(spark, sample)):
+    for part_id, month, actual, forecast in bag(forecast_part_demand(spark, sample)):
         assert actual == demand[part_id, month]
         error += abs(forecast - actual)
         last_years_error += abs(demand[part_id, month.replace(year=2016)] - actual)
@@ -115,7 +116,7 @@ def test_mileage_is_estimated_better_than_by_the_median(spark, sample):
             "order_placement_date >= '2017-01-01'",
         ),
         (
-            models.forecast_part_demand,
+            forecast_part_demand,
             "service_history",
             "service_date",
             "service_date >= '2017-10-01'",
@@ -153,6 +154,6 @@ def test_predictions_exist_with_nothing_to_learn_from(spark, tmp_path):
     )
     assert models.predict_late_delivery(spark, source).first().late_probability == 0.5
     assert_same_rows(
-        models.forecast_part_demand(spark, source),
+        forecast_part_demand(spark, source),
         [("P0003", date(2017, month, 1), 0, 0.0) for month in (10, 11, 12)],
     )

@@ -2,7 +2,7 @@
 
 import random
 
-from servicebay import Store
+from servicebay import Store, Tables, open_tables
 from servicebay.plans.writes.replay import replay_write_requests
 from tests import garage as g
 from tests.sequential import Chain
@@ -12,8 +12,9 @@ from tests.support import assert_same_rows, read_tables
 def assert_replays_like_a_loop(spark, source, store_folder) -> list[str]:
     expected, store = Chain(read_tables(source)), Store(spark, store_folder)
     assert_same_rows(replay_write_requests(spark, source, store), expected.outcomes)
+    after = Tables.in_store(store, open_tables(spark, source))
     for table, rows in expected.tables.items():
-        assert_same_rows(store.read(table), rows)
+        assert_same_rows(after[table], rows)
     return [outcome for *_, outcome in expected.outcomes]
 
 

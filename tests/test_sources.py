@@ -2,6 +2,9 @@
 
 import itertools
 from datetime import date
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from servicebay import Store
 from servicebay.session import settings
 from servicebay.sources.schema import CUSTOMERS, NOTIFICATIONS
-from servicebay.sources.scratch import materialize
+from servicebay.sources.scratch import materialize, scratch_scope, shared_folder
 from servicebay.sources.store import MAX_PENDING_UPSERTS, Append, Replace, Upsert
 from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
 from tests.support import assert_same_rows, bag
@@ -76,6 +79,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert rows.count() == 10 and all(str(tmp_path) in path for path in rows.inputFiles())
 
 
+def test_a_scope_discards_only_its_own_intermediate_results(spark):
+    def is_on_disk(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        scoped = materialize(spark.range(1))
+        assert is_on_disk(scoped)
+    later = materialize(spark.range(1))
+    assert [is_on_disk(rows) for rows in (earlier, scoped, later)] == [True, False, True]
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_any_text_survives_the_round_trip(spark, tmp_path, file_format):
     # Deliberately awkward text, made up for this test.
