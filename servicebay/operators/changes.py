@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import broadcast_if_small, look_up_salted, shared
+from servicebay.operators.joins import (
+    broadcast_if_small,
+    is_small,
+    look_up_salted,
+    shared,
+    union_all,
+)
 
 
 def assign(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,6 +35,13 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def increased(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of just the keys in `additions`. The other columns are summed."""
     additions = shared(additions)
-    touched = totals.join(broadcast_if_small(additions.select(*key)), list(key), "left_semi")
+    if is_small(additions):
+        totals = totals.join(F.broadcast(additions), list(key), "left_semi")
     sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]
-    return touched.unionByName(additions).groupBy(*key).agg(*sums)
+    return (
+        union_all([totals, additions.withColumn("_added", F.lit(True))])
+        .groupBy(*key)
+        .agg(*sums, F.bool_or("_added").alias("_added"))
+        .where("_added")
+        .drop("_added")
+    )

@@ -43,7 +43,7 @@ def with_earlier(
         window = Window.partitionBy(*partition).orderBy(*ordering)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    if by and is_small(rows):
+    if is_small(rows):
         window = earlier(by, order)
         return rows.withColumns(
             {

@@ -120,27 +120,6 @@ class Unique:
 Rule = Check | Reference | Unique
 
 
-@dataclass(frozen=True)
-class Screening:
-    """A table split by its rules.
-
-    `clear` holds the rows that were never in doubt. `examined` holds each different other row once,
-    with its number of `copies`, all its `broken_rules`, and the first as `rule` with a `message`.
-    """
-
-    clear: DataFrame
-    examined: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        passed = self.examined.where(F.isnull("rule"))
-        return self.clear.unionByName(passed.select(self.clear.columns))
-
-    @property
-    def rejected(self) -> DataFrame:
-        return self.examined.where(F.isnotnull("rule"))
-
-
 def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `rule` and `message` to every row; both are null if it breaks none."""
     if any(rule.lookup is not None for rule in rules):
@@ -148,11 +127,12 @@ def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _decide(_flag(rows, rules), rules, rows.columns).drop("broken_rules")
 
 
-def screen(rows: DataFrame, rules: Sequence[Rule]) -> Screening:
-    """Judge a large table of mostly good rows, each different row once.
+def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Judge a large table of mostly good rows, and return only those that were in doubt.
 
-    Only rows that break a rule or share a unique key are shuffled. That includes all copies of a
-    repeated row, provided that the rules demand a unique, non-null key.
+    These are the rows that break a rule or share a unique key; all others pass. Each different one
+    comes once, with its number of `copies`, all its `broken_rules`, and the first of them as `rule`
+    and `message`, which are null if it passed after all.
     """
     flagged, flags = _flag(rows, rules), _flag_names(rules)
     doubts = list(flags)
@@ -165,10 +145,7 @@ def screen(rows: DataFrame, rules: Sequence[Rule]) -> Screening:
     suspects = (
         flagged.where(in_doubt).groupBy(*rows.columns, *flags).agg(F.count("*").alias("copies"))
     )
-    return Screening(
-        clear=flagged.where(~in_doubt).select(rows.columns),
-        examined=_decide(suspects, rules, [*rows.columns, "copies"]),
-    )
+    return _decide(suspects, rules, [*rows.columns, "copies"])
 
 
 def _flag_names(rules: Sequence[Rule]) -> list[str]:

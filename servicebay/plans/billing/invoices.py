@@ -73,6 +73,19 @@ def invoice_itemized(
     return _headers(db, visits, totals, pool, *lists)
 
 
+def invoice_per_visit(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = INVOICE_CUTOFF,
+    customer_id: str | None = None,
+) -> DataFrame:
+    """The itemized invoice with each visit priced alone, under its own vehicle's warranties."""
+    return invoice_itemized(
+        spark, source, as_of=as_of, customer_id=customer_id, own_warranties=True, per_visit=True
+    )
+
+
 def _latest_visits(db: Tables, as_of: date, customer_id: str | None) -> DataFrame:
     visits = db["service_history"].drop("service_center_id")
     if customer_id is not None:

@@ -9,15 +9,18 @@ from servicebay.plans.workshop.sql import (
     UNDER_OWN_WARRANTY,
 )
 
-PRICED = f"""{LINES},
-priced AS (
-    SELECT *,
-           labor_rate * required_hours + price::BIGINT * quantity * if(covered, 0, 1) AS line_cost
-    FROM (
-        SELECT l.*, p.name AS part_name, p.price, {UNDER_ANY_WARRANTY} AS covered
-        FROM lines l JOIN part_catalog p ON p.id = l.part_id
-        WHERE labor_charge_type IS NOT NULL)
-)"""
+
+def _priced(covered: str) -> str:
+    return f"""{LINES},
+    priced AS (
+        SELECT *, labor_rate * required_hours + price::BIGINT * quantity * if(covered, 0, 1)
+                  AS line_cost
+        FROM (SELECT l.*, p.name AS part_name, p.price, {covered} AS covered
+              FROM lines l JOIN part_catalog p ON p.id = l.part_id
+              WHERE labor_charge_type IS NOT NULL))"""
+
+
+PRICED = _priced(UNDER_ANY_WARRANTY)
 
 BILLED = f"""{LINES_WITHOUT_REPEATS},
 billed AS (
@@ -55,26 +58,31 @@ SELECT id AS service_id, license_plate_number, service_date, starting_time,
 FROM visits LEFT JOIN totals USING (visit)
 """
 
-INVOICE_ITEMIZED = f"""
-WITH {PRICED},
-latest AS (
-    FROM visits WHERE customer_id IS NOT NULL AND service_date <= DATE '2016-11-05'
-    QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY service_date DESC) = 1),
-pooled AS (
-    SELECT customer_id, sum(required_hours) AS task_hours, sum(line_cost) AS total_service_cost,
-           list(part_name ORDER BY part_name, price, quantity) AS used_part_names,
-           list(price ORDER BY part_name, price, quantity) AS used_part_costs,
-           list(quantity ORDER BY part_name, price, quantity) AS used_part_units
-    FROM priced SEMI JOIN latest USING (visit) GROUP BY customer_id)
-SELECT customer_id, id AS service_id, service_date, starting_time,
-       {END_TIME.format(time="starting_time", hours="task_hours")} AS end_time,
-       license_plate_number,
-       coalesce(base_type, '') || ' ' || coalesce(latest.service_type, '') AS service_type,
-       mechanic_name, used_part_names, used_part_costs, used_part_units, total_service_cost
-FROM latest
-LEFT JOIN pooled USING (customer_id)
-LEFT JOIN service_types ON derived_type = latest.service_type
-"""
+
+def _itemized(covered: str, pool: str) -> str:
+    return f"""
+    WITH {_priced(covered)},
+    latest AS (
+        FROM visits WHERE customer_id IS NOT NULL AND service_date <= DATE '2016-11-05'
+        QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY service_date DESC) = 1),
+    pooled AS (
+        SELECT {pool}, sum(required_hours) AS task_hours, sum(line_cost) AS total_service_cost,
+               list(part_name ORDER BY part_name, price, quantity) AS used_part_names,
+               list(price ORDER BY part_name, price, quantity) AS used_part_costs,
+               list(quantity ORDER BY part_name, price, quantity) AS used_part_units
+        FROM priced SEMI JOIN latest USING (visit) GROUP BY {pool})
+    SELECT customer_id, id AS service_id, service_date, starting_time,
+           {END_TIME.format(time="starting_time", hours="task_hours")} AS end_time,
+           license_plate_number,
+           coalesce(base_type, '') || ' ' || coalesce(latest.service_type, '') AS service_type,
+           mechanic_name, used_part_names, used_part_costs, used_part_units, total_service_cost
+    FROM latest
+    LEFT JOIN pooled USING ({pool})
+    LEFT JOIN service_types ON derived_type = latest.service_type"""
+
+
+INVOICE_ITEMIZED = _itemized(UNDER_ANY_WARRANTY, "customer_id")
+INVOICE_PER_VISIT = _itemized(UNDER_OWN_WARRANTY, "visit")
 
 INVOICE = f"""
 SELECT * EXCLUDE (used_part_names, used_part_costs, used_part_units) FROM ({INVOICE_ITEMIZED})

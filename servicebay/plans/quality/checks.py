@@ -1,4 +1,4 @@
-"""Profiles of one kind of constraint across all tables. Each reads a table once."""
+"""Profiles of one kind of constraint across all tables."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from servicebay.functions import patterns
 from servicebay.functions.logic import all_null, any_null, none_null
 from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
+from servicebay.parallel import in_parallel
 from servicebay.plans.quality.references import FOREIGN_KEYS, ForeignKey, Parent
 from servicebay.plans.quality.rulebook import EARLIEST_YEAR, LATEST_YEAR
 from servicebay.sources import schema
@@ -25,30 +26,34 @@ MAX_KEY_COLUMNS = 3
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The keys that are incomplete or on several rows; `version_count` 1 means plain copies."""
+    """The keys that are incomplete or on several rows; `version_count` 1 means plain copies.
+
+    Keys are counted on their own first. Only the rows of bad keys are compared as a whole.
+    """
     db = open_tables(spark, source)
 
     def bad_keys(table: Table) -> DataFrame:
         parts = [F.col(column) for column in table.key]
         parts += [F.lit(None)] * (MAX_KEY_COLUMNS - len(parts))
-        rule = F.when(any_null(table.key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
+        rows, complete = db[table.name], none_null(table.key)
+        repeated = rows.where(complete).groupBy(*table.key).count().where(F.col("count") > 1)
         return (
-            db[table.name]
+            look_up_salted(rows, broadcast_if_small(repeated), table.key, "left")
+            .where(~complete | F.isnotnull("count"))
             .groupBy(table.columns)
-            .count()
+            .agg(F.count("*").alias("copies"))
             .groupBy(*table.key)
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
             .select(
                 F.lit(table.name).alias("table_name"),
                 *(part.cast("string").alias(f"key_{n}") for n, part in enumerate(parts, 1)),
-                rule.alias("rule"),
+                F.when(complete, "duplicate_key").otherwise("null_key").alias("rule"),
                 "row_count",
                 "version_count",
             )
-            .where(F.isnotnull("rule"))
         )
 
-    return union_all(map(bad_keys, EVENT_TABLES))
+    return union_all(in_parallel(spark, bad_keys, EVENT_TABLES))
 
 
 def check_unique_emails(spark: SparkSession, source: Source) -> DataFrame:

@@ -128,7 +128,7 @@ def rule_violations(
 
     def violations(table: Table) -> DataFrame:
         rows = book.db[table.name].drop("password")
-        return screen(rows, book.for_table(table.name)).rejected.select(
+        return screen(rows, book.for_table(table.name)).select(
             F.lit(table.name).alias("table_name"),
             F.col("rule").alias("first_rule"),
             F.explode("broken_rules").alias("rule"),
@@ -175,4 +175,4 @@ def faulty_plans(book: Rulebook) -> DataFrame:
 
 
 def _faults(rows: DataFrame, rules: list[Rule], *shown: str) -> DataFrame:
-    return screen(rows, rules).rejected.select(*shown, "rule", "message")
+    return screen(rows, rules).where(F.isnotnull("rule")).select(*shown, "rule", "message")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.dates import business_days_between, business_days_later
 from servicebay.functions.logic import is_true, or_zero
-from servicebay.operators.joins import look_up_salted
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.operators.ordered import total, with_earlier
 from servicebay.plans.workshop.lines import with_parts
 from servicebay.plans.writes.journal import extend
@@ -45,7 +45,7 @@ def delivery_date_audit(spark: SparkSession, source: Source) -> DataFrame:
 def late_delivery_notices(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """A notice to the receiving center for every order that arrived business days late.
 
-    All are returned; those that `notifications` doesn't hold yet are appended under the next ids.
+    All are returned; those that `notifications` doesn't hold yet are appended under new ids.
     """
     db, store = open_for_writing(spark, source, store)
     delay = business_days_between(F.col("expected_delivery_date"), F.col("actual_delivery_date"))
@@ -79,12 +79,10 @@ def late_delivery_notices(spark: SparkSession, source: Source, store: Location =
 
 
 def _numbered(notices: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add consecutive ids, N and at least four digits, that follow the highest stored one."""
-    stored_number = F.regexp_extract("id", r"\AN(\d+)\z", 1).try_cast("decimal(30, 0)")
-    number = stored.agg(or_zero(F.max(stored_number))).scalar() + F.col("earlier") + 1
-    padded = F.lpad("digits", F.greatest(F.length("digits"), F.lit(4)), "0")
-    return (
-        with_earlier(notices, [], notices.columns, earlier=total(F.lit(1)))
-        .withColumn("digits", number.cast("string"))
-        .withColumn("id", F.concat(F.lit("N"), padded))
-    )
+    """Add ids such as N201603070001: the day, and a count that goes on from its stored notices."""
+    day, count = (F.regexp_extract("id", r"\AN(\d{8})(\d+)\z", group) for group in (1, 2))
+    used = stored.groupBy(day.alias("day")).agg(F.max(count.try_cast("bigint")).alias("used"))
+    dated = notices.withColumn("day", F.date_format("starting_date", "yyyyMMdd").substr(-8, 8))
+    in_turn = with_earlier(dated, ["day"], notices.columns, earlier=total(F.lit(1)))
+    number = F.format_string("N%s%04d", "day", or_zero("used") + F.col("earlier") + 1)
+    return look_up(in_turn, broadcast_if_small(used), "day", "left").withColumn("id", number)

@@ -45,7 +45,7 @@ def delete_cascade(spark: SparkSession, source: Source, store: Location = None)
     before = _sizes(db, "rows_before")
     requests = journal.unseen(delete_requests(db["write_requests"]))
     if requests is not None:
-        judged = materialize(_judge_deletes(db, requests))
+        judged = judge_deletes(db, requests)
         tables = {table: db[table] for table, _, _ in _removals() if table not in store}
         tables |= after_deletes(db, passed(judged))
         store.commit(*map(rewrite, tables, tables.values()), *journal.record(judged))
@@ -76,6 +76,25 @@ def references_to(kind: str, on_delete: str) -> list[ForeignKey]:
     ]
 
 
+def judge_deletes(db: Tables, requests: DataFrame) -> DataFrame:
+    """Add `rule` and `message`, which are null if the row exists and nothing blocks its delete."""
+    targets = materialize(_existing_targets(db, requests))
+    blocker = F.format_string("%d in %s", "blocking_rows", "blocking_table")
+    findings = (
+        union_all([targets, _blockers(db, targets).withColumn("blocker", blocker)])
+        .groupBy(TARGET)
+        .agg(F.array_join(F.sort_array(F.collect_list("blocker")), ", ").alias("blockers"))
+    )
+    unknown, blocked = F.isnull("blockers"), F.col("blockers") != ""
+    referring_rows = F.concat(F.lit("referring rows: "), "blockers")
+    verdict = {
+        "rule": F.when(unknown, "unknown_id").when(blocked, "still_referenced"),
+        "message": F.when(unknown, "no such row").when(blocked, referring_rows),
+    }
+    judged = look_up_salted(requests, findings, TARGET, "left").withColumns(verdict)
+    return materialize(judged.select(*requests.columns, *verdict))
+
+
 def after_deletes(db: Tables, deletes: DataFrame) -> dict[str, DataFrame]:
     """The tables that `deletes` affect, without the rows that they take out."""
     doomed = materialize(deletes.select(TARGET).distinct())
@@ -136,24 +155,6 @@ def _blockers(db: Tables, targets: DataFrame) -> DataFrame:
     )
 
 
-def _judge_deletes(db: Tables, requests: DataFrame) -> DataFrame:
-    targets = materialize(_existing_targets(db, requests))
-    blocker = F.format_string("%d in %s", "blocking_rows", "blocking_table")
-    findings = (
-        union_all([targets, _blockers(db, targets).withColumn("blocker", blocker)])
-        .groupBy(TARGET)
-        .agg(F.array_join(F.sort_array(F.collect_list("blocker")), ", ").alias("blockers"))
-    )
-    unknown, blocked = F.isnull("blockers"), F.col("blockers") != ""
-    return look_up_salted(requests, findings, TARGET, "left").select(
-        *requests.columns,
-        F.when(unknown, "unknown_id").when(blocked, "still_referenced").alias("rule"),
-        F.when(unknown, "no such row")
-        .when(blocked, F.concat(F.lit("referring rows: "), "blockers"))
-        .alias("message"),
-    )
-
-
 def _without_tasks(service_types: DataFrame, tasks: DataFrame) -> DataFrame:
     """Strike task names from all plans. They come from the catalog, which bounds their number."""
 

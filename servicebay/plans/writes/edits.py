@@ -1,4 +1,4 @@
-"""Insert into or update any declared table from a DataFrame, under that table's rules."""
+"""Insert, update and delete from a DataFrame instead of from requests, under the same rules."""
 
 from dataclasses import replace
 
@@ -9,6 +9,7 @@ from servicebay.operators.changes import assign
 from servicebay.operators.joins import look_up_salted
 from servicebay.operators.rules import Check, Rule, Unique, judge
 from servicebay.plans.quality.rulebook import Rulebook
+from servicebay.plans.writes.deletes import DELETES, after_deletes, judge_deletes
 from servicebay.plans.writes.inserts import readable
 from servicebay.plans.writes.journal import QUARANTINE, extend, passed, rewrite, with_outcome
 from servicebay.sources.requests import conform
@@ -85,6 +86,25 @@ def update_rows(
     return with_outcome(judged).drop("password")
 
 
+def delete_rows(
+    db: Tables, store: Store, table: str, ids: DataFrame, *, all_or_nothing: bool = False
+) -> DataFrame:
+    """Delete from a master table by a column of ids, and return each `row_id` with its `outcome`.
+
+    Dependent rows go too, and a row that others still need stays. Tasks are deleted by name.
+    """
+    kinds = {target.table: kind for kind, target in DELETES.items()}
+    if table not in kinds:
+        raise ValueError(f"rows can be deleted from {', '.join(kinds)}, not from {table}")
+    db = Tables.in_store(store, db)
+    requests = ids.toDF("row_id").distinct().withColumn("kind", F.lit(kinds[table]))
+    judged = judge_deletes(db, requests)
+    rejections = _rejections(f"delete_{table}", judged, all_or_nothing)
+    tables = after_deletes(db, passed(judged))
+    store.commit(*map(rewrite, tables, tables.values()), *rejections)
+    return with_outcome(judged).drop("kind")
+
+
 def _one_per_key(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """Each key's first row as the struct `name`, and whether `<name>_differs` from its others."""
     row = F.struct(*rows.columns)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
-from servicebay.functions.logic import is_true
+from servicebay.functions.logic import is_true, none_null
 from servicebay.functions.patterns import STAFF_DOMAIN
-from servicebay.operators.joins import union_all
-from servicebay.operators.rules import Screening, screen
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
+from servicebay.operators.rules import screen
 from servicebay.parallel import in_parallel
 from servicebay.plans.billing.bills import BILLS, bill_all_visits
 from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook
 from servicebay.plans.quality.validation import REPAIR_PLAN_POSITION, faulty_plans
 from servicebay.plans.writes.inserts import admit, without_faulty_passwords
-from servicebay.plans.writes.journal import ACCEPTED, QUARANTINE, rewrite
+from servicebay.plans.writes.journal import ACCEPTED, QUARANTINE, passed, rewrite
 from servicebay.sources.schema import BUSINESS_TABLES, CENTER, NOTIFICATIONS, TABLES
 from servicebay.sources.store import Location, Replace, Store, open_store
 from servicebay.sources.tables import Source, Tables, empty_table, open_tables
@@ -155,26 +155,31 @@ def load_and_bill(
 
 
 def _load_table(book: Rulebook, store: Store, name: str, stamp: str) -> None:
-    screening = screen(book.db[name], book.for_table(name))
-    accepted = screening.accepted
+    rows, key = book.db[name], TABLES[name].key
+    examined = screen(rows, book.for_table(name))
+    # Rows that share a key are examined together, so the key tells which rows were not.
+    examined_keys = broadcast_if_small(examined.select(*key).distinct())
+    clear = look_up_salted(rows.where(none_null(key)), examined_keys, key, "left_anti")
+    accepted = clear.unionByName(passed(examined).select(rows.columns))
     if "password" in TABLES[name].columns:
         accepted = without_faulty_passwords(accepted, book.passwords(name))
     if name == "service_types":
         accepted = _without_plans(accepted, faulty_plans(book))
-    quarantine = Replace(f"{QUARANTINE}/{name}", _turned_away(screening))
+    quarantine = Replace(f"{QUARANTINE}/{name}", _turned_away(examined))
     store.commit(rewrite(name, accepted), quarantine, stamp=stamp)
 
 
-def _turned_away(screening: Screening) -> DataFrame:
+def _turned_away(examined: DataFrame) -> DataFrame:
     """The rejected rows, and the surplus copies of repeated ones; `copies` counts input rows."""
-    repeats = screening.examined.where(F.col("copies") > 1).withColumns(
+    repeats = examined.where(F.col("copies") > 1).withColumns(
         {
             "copies": F.col("copies") - 1,
             "rule": F.lit("repeat"),
             "message": F.lit("equal to another row"),
         }
     )
-    return screening.rejected.withColumn("copies", F.lit(1)).unionByName(repeats).drop("password")
+    rejected = examined.where(F.isnotnull("rule")).withColumn("copies", F.lit(1))
+    return rejected.unionByName(repeats).drop("password")
 
 
 def _without_plans(service_types: DataFrame, plans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from servicebay.plans.fleet.warranties import issue_warranties
 from servicebay.plans.quality.checks import check_foreign_keys
 from servicebay.plans.supply.deliveries import late_delivery_notices
 from servicebay.plans.writes import deletes, inserts, orders, profiles
-from servicebay.plans.writes.edits import RuleViolation, append_rows, update_rows
+from servicebay.plans.writes.edits import RuleViolation, append_rows, delete_rows, update_rows
 from servicebay.plans.writes.journal import rewrite
 from servicebay.sources.tables import Tables
 from tests import garage as g
@@ -156,7 +156,7 @@ def test_notices_are_numbered_on_from_the_stored_ones(spark, tmp_path, store):
     message = "Order O000{} for 5 x Oil from D0001 arrived 2 business day(s) late."
     assert_same_rows(
         store.read("notifications"),
-        [(f"N000{n + 1}", date(2016, 3, 7), "S0001", message.format(n)) for n in range(3)],
+        [(f"N20160307000{n + 1}", date(2016, 3, 7), "S0001", message.format(n)) for n in range(3)],
     )
 
 
@@ -201,3 +201,18 @@ def test_an_update_assigns_nulls_and_checks_the_changed_row(spark, tmp_path, sto
     )
     updated = [g.customer("1001", email_address=None), g.customer("1002")]
     assert_same_rows(store.read("customers"), updated + more)
+
+
+def test_a_delete_rewrites_only_the_tables_that_it_reaches(spark, tmp_path, store):
+    covered = [g.warranty(date(2016, 3, 1), date(2016, 4, 1), plate) for plate in (g.CAR, g.VAN)]
+    source = g.garage(tmp_path, service_history=[g.visit("H0001")], warranty_history=covered)
+    db, plates = open_tables(spark, source), spark.createDataFrame([g.CAR, g.VAN], "string")
+    with pytest.raises(RuleViolation, match="1 in service_history"):
+        delete_rows(db, store, "vehicles", plates, all_or_nothing=True)
+
+    outcomes = delete_rows(db, store, "vehicles", plates).select("row_id", "outcome")
+    assert_same_rows(outcomes, [(g.CAR, "still_referenced"), (g.VAN, "accepted")])
+    assert contents(store) == {
+        "vehicles": bag([g.vehicle(g.CAR)]),
+        "warranty_history": bag(covered[:1]),
+    }
