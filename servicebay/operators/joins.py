@@ -73,10 +73,13 @@ def look_up_salted(
     """
     on = [on] if isinstance(on, str) else list(on)
     keys = rows if keys is None else keys
+    if is_small(keys) or _will_be_broadcast(side):
+        return rows.join(side, on, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if is_small(keys) or _will_be_broadcast(side) else _hot_hashes(keys, on, salts)
+    hot = _hot_hashes(keys, on, salts)
     if not hot:
-        return look_up(rows, side, on, how)
+        # With very many partitions, a key that is too rare for the sketch can still overfill one.
+        return look_up(rows, side, on, how) if salts > MAX_HOT_KEYS else rows.join(side, on, how)
     is_hot = F.xxhash64(*on).isin(hot)
     # The input partition is a salt that tells copies apart, yet is the same when a task is retried.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -132,7 +135,7 @@ def not_in(rows: DataFrame, values: DataFrame) -> DataFrame:
     (column,) = values.columns
     is_comparable = F.isnotnull(column) & ~values.where(F.isnull(column)).exists()
     candidates = rows.where(is_comparable | ~values.exists())
-    return look_up(candidates, values.distinct(), column, "left_anti")
+    return look_up_salted(candidates, values.distinct(), column, "left_anti", keys=rows)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -212,7 +212,8 @@ def test_a_delete_rewrites_only_the_tables_that_it_reaches(spark, tmp_path, stor
 
     outcomes = delete_rows(db, store, "vehicles", plates).select("row_id", "outcome")
     assert_same_rows(outcomes, [(g.CAR, "still_referenced"), (g.VAN, "accepted")])
-    assert contents(store) == {
+    assert store.names() == ["quarantine/delete_vehicles", "vehicles", "warranty_history"]
+    assert contents(store, "vehicles", "warranty_history") == {
         "vehicles": bag([g.vehicle(g.CAR)]),
         "warranty_history": bag(covered[:1]),
     }
