@@ -1,44 +1,26 @@
-"""Apply write requests of all kinds strictly in order.
+"""Apply write requests of all kinds strictly in order, yet without a sequential loop."""
 
-The table rules are restated as conditions on counts of facts, and each request's row as the facts
-it brings or takes away. `operators.serial` then finds the verdicts without a sequential loop.
-"""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.functions.logic import all_null, none_null
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.changes import assign, last_per_key
-from servicebay.operators.joins import union_all, with_membership
-from servicebay.operators.rules import Check, Reference, Rule, Unique
+from servicebay.operators.joins import union_all
 from servicebay.operators.serial import first_faults
 from servicebay.parallel import in_parallel
-from servicebay.plans.quality import references as to
 from servicebay.plans.quality.rulebook import Rulebook
-from servicebay.plans.writes.deletes import DELETES, after_deletes, delete_requests, references_to
-from servicebay.plans.writes.inserts import (
-    TARGETS,
-    insert_rules,
-    new_rows,
-    without_faulty_passwords,
-)
+from servicebay.plans.writes.deletes import DELETES, after_deletes, delete_requests
+from servicebay.plans.writes.facts import Facts
+from servicebay.plans.writes.inserts import new_rows, without_faulty_passwords
 from servicebay.plans.writes.journal import Journal, extend, rewrite
-from servicebay.plans.writes.orders import receipt_rules, with_receipts
-from servicebay.sources.requests import PAYLOADS, PROFILE
+from servicebay.plans.writes.orders import with_receipts
+from servicebay.sources.requests import PAYLOADS
 from servicebay.sources.schema import TABLES
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Store, Write
 from servicebay.sources.tables import Source, open_for_writing
 
-UPDATES = {"update_employee": "employees", "update_customer": "customers"}
-PARENTS = (*DELETES.values(), to.SERVICE_CENTER, to.EMPLOYEE_NAME, to.PART_NAME, to.MAKER, to.ORDER)
-
-# The facts that a row of each table holds, with the columns that each is made from.
-Holdings = dict[str, list[tuple[Sequence[str], Column]]]
-
 
 def replay_write_requests(
     spark: SparkSession, source: Source, store: Location = None, *, staff_domain: str = STAFF_DOMAIN
@@ -58,7 +40,8 @@ def replay_write_requests(
         deletes, *rows = in_parallel(spark, materialize, decoded)
         writes = dict(zip(PAYLOADS, rows))
         book = Rulebook(db, staff_domain=staff_domain, arrival="request_id")
-        faults = _faults(book, writes, deletes)
+        facts = Facts(book, writes, deletes)
+        faults = first_faults(facts.conditions(), facts.effects(), facts.state())
         changes = _changes(book, store, writes, deletes, faults)
 
         unknown_kind = F.when(~F.col("kind").isin(*PAYLOADS, *DELETES), "unknown_kind")
@@ -72,159 +55,6 @@ def replay_write_requests(
     return journal.outcomes.select("request_id", "kind", "row_id", "outcome")
 
 
-def _faults(book: Rulebook, writes: dict[str, DataFrame], deletes: DataFrame) -> DataFrame:
-    db = book.db
-    rules = {TARGETS[kind]: insert_rules(book, kind) for kind in TARGETS}
-    holdings = _holdings(rules)
-
-    asked = {kind: _restated(rules[table], table) for kind, table in TARGETS.items()}
-    asked |= _update_conditions(book)
-    asked["receive_order"] = _restated(receipt_rules(db["part_orders"]))
-    conditions = [_spelled_out(writes[kind], asked[kind]) for kind in writes]
-    effects = [_slots(writes[kind], table, holdings) for kind, table in TARGETS.items()]
-    effects += [_slots(writes[kind], table, holdings, [True]) for kind, table in UPDATES.items()]
-
-    deletes = with_membership(deletes, to.SERVICE_CENTER.values(db, "row_id"), "is_center")
-    for kind, target in DELETES.items():
-        of_kind = deletes.where(F.col("kind") == kind)
-        conditions.append(_spelled_out(of_kind, _delete_conditions(kind)))
-        emptied = F.array(*(_slot(target.table, "row_id", profile) for profile in (True, False)))
-        effects.append(of_kind.select("request_id", F.explode(emptied).alias("slot")))
-
-    replaceable = {target.table for target in DELETES.values()}
-    state = union_all(
-        _slots(db[table], table, holdings).drop(*([] if table in replaceable else ["slot"]))
-        for table in holdings
-    )
-    return first_faults(union_all(conditions), union_all(effects), state)
-
-
-def _fact(name: str, *columns: str) -> Column:
-    """A fact about the columns' values, as text that no other has; null if a value is."""
-    values = [F.concat(F.length(column).cast("string"), F.lit(":"), column) for column in columns]
-    return F.concat(F.lit(f"{name}|"), *values)
-
-
-def _holdings(rules: dict[str, list[Rule]]) -> Holdings:
-    holdings: Holdings = {}
-
-    def hold(table: str, name: str, columns: Sequence[str], when: Column | bool = True) -> None:
-        holdings.setdefault(table, []).append((columns, F.when(F.lit(when), _fact(name, *columns))))
-
-    for parent in PARENTS:
-        hold(parent.table, parent.name, parent.columns, parent.applies)
-    for kind in DELETES:
-        for key in references_to(kind, to.RESTRICT):
-            hold(key.table, f"reference to {key.parent.name}", key.columns)
-    for table in rules:
-        for rule in rules[table]:
-            if isinstance(rule, Unique):
-                hold(table, _unique_name(table, rule), rule.columns, rule.competes)
-    hold("customers", "email", ["email_address"])
-    hold("customers", "own email", ["id", "email_address"])
-    hold("employees", "employment", ["id"], ~all_null(["starting_date", "compensation"]))
-    return holdings
-
-
-def _unique_name(table: str, rule: Unique) -> str:
-    return " ".join([table, *rule.columns])
-
-
-def _slot(table: str, key: str, is_profile: bool) -> Column:
-    return _fact(f"{table} profile" if is_profile else table, key)
-
-
-def _slots(
-    rows: DataFrame, table: str, holdings: Holdings, parts: Sequence[bool] = (True, False)
-) -> DataFrame:
-    """The facts of each row in two slots: those that a profile update replaces, and the others."""
-    slots = []
-    for is_profile in parts:
-        facts = [
-            fact
-            for columns, fact in holdings[table]
-            if (table in UPDATES.values() and columns[-1] in PROFILE) == is_profile
-        ]
-        if facts:
-            slot = _slot(table, TABLES[table].key[0], is_profile)
-            slots.append(F.struct(slot.alias("slot"), F.array(*facts).alias("facts")))
-    return rows.select(*{"request_id"} & set(rows.columns), F.inline(F.array(*slots)))
-
-
-def _condition(
-    rule: str | Column,
-    facts: Sequence[Column],
-    wanted: bool,
-    when: Column | bool = True,
-    not_counting: Sequence[Column] = (),
-) -> list[Column]:
-    """The terms of a condition that some, or none, of the facts are held."""
-    weighted = [(fact, 1) for fact in facts] + [(fact, -1) for fact in not_counting]
-    about = F.lit(rule).alias("rule"), F.lit(wanted).alias("wanted")
-    return [
-        F.when(F.lit(when), F.struct(*about, fact.alias("fact"), F.lit(weight).alias("weight")))
-        for fact, weight in weighted
-    ]
-
-
-def _restated(rules: Sequence[Rule], table: str = "") -> list[list[Column]]:
-    def restate(rule: Rule) -> list[Column]:
-        if isinstance(rule, Check):
-            return _condition(rule.name, [F.lit(None).cast("string")], True, rule.condition)
-        if isinstance(rule, Reference):
-            applies = rule.required or none_null(rule.columns)
-            return _condition(rule.name, [_fact(rule.target, *rule.columns)], True, applies)
-        taken = _fact(_unique_name(table, rule), *rule.columns)
-        return _condition(rule.name, [taken], False, rule.competes)
-
-    return [restate(rule) for rule in rules]
-
-
-def _update_conditions(book: Rulebook) -> dict[str, list[list[Column]]]:
-    email, own_email = _fact("email", "email_address"), _fact("own email", "id", "email_address")
-    return {
-        "update_employee": [
-            _condition("unknown_id", [_fact(to.EMPLOYEE.name, "id")], True),
-            *_restated(book.staff_contact()),
-            _condition("empty", [_fact("employment", "id")], True, all_null(PROFILE)),
-            *_restated(book.passwords("employees")),
-        ],
-        "update_customer": [
-            _condition("unknown_id", [_fact(to.CUSTOMER.name, "id")], True),
-            *_restated([*book.customer_profile(), *book.passwords("customers")]),
-            _condition("duplicate_email", [email], False, not_counting=[own_email]),
-        ],
-    }
-
-
-def _delete_conditions(kind: str) -> list[list[Column]]:
-    references = [
-        F.when(
-            F.col("is_center") | (parent != to.SERVICE_CENTER),
-            _fact(f"reference to {parent.name}", "row_id"),
-        )
-        for parent in dict.fromkeys(key.parent for key in references_to(kind, to.RESTRICT))
-    ]
-    return [
-        _condition("unknown_id", [_fact(DELETES[kind].name, "row_id")], True),
-        _condition("still_referenced", references, False),
-    ]
-
-
-def _spelled_out(requests: DataFrame, conditions: list[list[Column]]) -> DataFrame:
-    """One row per request and term of a condition that applies to it."""
-    terms = [
-        F.struct(F.lit(rank).alias("rank"), term.alias("term"))
-        for rank, condition in enumerate(conditions)
-        for term in condition
-    ]
-    return (
-        requests.select("request_id", F.inline(F.array(*terms)))
-        .where(F.isnotnull("term"))
-        .select("request_id", "rank", "term.*")
-    )
-
-
 def _changes(
     book: Rulebook,
     store: Store,

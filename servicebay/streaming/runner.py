@@ -87,10 +87,14 @@ def backfill(
     """Feed a landed table through a job in its order of arrival, and wait until it is through.
 
     The table is cut into batches once. They are moved to the job's inbox one at a time, so a
-    stopped backfill goes on where it was and a finished one does nothing.
+    stopped backfill goes on where it was and a finished one does nothing. Later rows belong in that
+    inbox: feeding a grown table again could count its old rows twice, and is refused.
     """
-    waiting, inbox = f"{STREAMS}/{job}/waiting", f"{STREAMS}/{job}/inbox"
+    backlog, inbox = f"{STREAMS}/{job}/backlog", f"{STREAMS}/{job}/inbox"
+    waiting = f"{backlog}/{db.fingerprint([table])}"
     if not store.folder.has(waiting):
+        if store.folder.names(backlog):
+            raise ValueError(f"{job} was fed another {table}; add rows to {store.folder / inbox}")
         draft = f"{STREAMS}/{job}/{uuid.uuid4().hex}"
         # No backfill reads personal data, and passwords have no place in an inbox.
         _write_batches(db[table].drop("person"), ARRIVAL[table], batches, store.folder / draft)
@@ -117,9 +121,8 @@ def _state_partitions(history: DataFrame) -> int:
 
 def _write_batches(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
     """Write the rows to `batch=<n>` folders of about equal size, without a shuffle."""
-    position = F.expr(arrival).cast("double")
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    position, shares = F.expr(arrival), [number / batches for number in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
     if not cuts:
         rows.write.parquet(f"{folder}/batch=0")
         return

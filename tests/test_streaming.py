@@ -33,6 +33,14 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd, tmp_path,
     assert_matches_sql(job(spark, odd, tmp_path), odd, sql_of(job))
 
 
+def test_a_finished_backfill_does_nothing_and_refuses_another_table(spark, small, odd, tmp_path):
+    for _ in range(2):
+        hours = visits.stream_weekly_hours(spark, small, tmp_path, batches=1)
+    with pytest.raises(ValueError, match="another service_history"):
+        visits.stream_weekly_hours(spark, odd, tmp_path)
+    assert_matches_sql(hours, small, sql.STREAM_WEEKLY_HOURS)
+
+
 def deliver(spark, folder, table: str, batches: list[list[dict]], start_job) -> None:
     """Land one file at a time, and start the job anew for each, as a scheduler would."""
     (folder / "inbox").mkdir()
