@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import look_up, look_up_salted
+from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.sources.scratch import materialize
 
 
@@ -75,7 +75,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     best = origins.select("node", path(F.lit(0), F.lit(0), F.col("node"), True))
     best = best.select("node", "path.*")
     while not (improved := best.where("is_new")).isEmpty():
-        extended = look_up_salted(edges, improved, "node").select(
+        extended = look_up_salted(edges, broadcast_if_small(improved), "node").select(
             F.col("next_node").alias("node"),
             path(distance + F.col("length"), hops + 1, origin, True),
         )

@@ -18,6 +18,7 @@ from servicebay.operators.joins import (
     is_small,
     look_up,
     look_up_salted,
+    shared,
     union_all,
 )
 from servicebay.operators.ordered import greatest, total, with_earlier
@@ -41,7 +42,7 @@ def first_faults(conditions: DataFrame, effects: DataFrame, state: DataFrame) ->
 
     # Most conditions are about facts that no earlier request touches. They are decided once.
     certain = materialize(_failed(terms.where(~F.col("in_doubt")), F.col("count")))
-    terms = terms.where("in_doubt")
+    terms = shared(terms.where("in_doubt"))
     effects = materialize(_bearing_on(terms, effects.join(certain, "request_id", "left_anti")))
 
     failures = certain
@@ -105,8 +106,9 @@ def _terms(conditions: DataFrame, effects: DataFrame, state: DataFrame) -> DataF
 def _bearing_on(terms: DataFrame, effects: DataFrame) -> DataFrame:
     """The effects on slots that at some time hold a fact of the terms."""
     held = effects.select("slot", F.explode("facts").alias("fact"))
-    slots = look_up(held, terms.select("fact").distinct(), "fact").select("slot").distinct()
-    return look_up(effects, slots, "slot")
+    asked_about = broadcast_if_small(terms.select("fact").distinct())
+    slots = look_up_salted(held, asked_about, "fact").select("slot").distinct()
+    return look_up_salted(effects, slots, "slot")
 
 
 def _with_changes(terms: DataFrame, effects: DataFrame) -> DataFrame:

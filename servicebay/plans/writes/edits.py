@@ -9,6 +9,7 @@ from servicebay.operators.changes import assign
 from servicebay.operators.joins import look_up_salted
 from servicebay.operators.rules import Check, Rule, Unique, judge
 from servicebay.plans.quality.rulebook import Rulebook
+from servicebay.plans.quality.validation import faulty_plans
 from servicebay.plans.writes.deletes import DELETES, after_deletes, judge_deletes
 from servicebay.plans.writes.inserts import readable
 from servicebay.plans.writes.journal import QUARANTINE, extend, passed, rewrite, with_outcome
@@ -41,9 +42,9 @@ def append_rows(
     db, columns = Tables.in_store(store, db), TABLES[table].columns
     book = Rulebook(db, arrival="_row", **policy)
     rows = conform(rows, TABLES[table]).distinct().withColumn("_row", F.struct(*columns))
-    rules = [readable(), *book.for_table(table), *_password_format(book, table)]
+    rules = [readable(), *_table_rules(book, table, rows), *_password_format(book, table)]
     judged = judge(rows, rules).drop("_row", "unreadable")
-    rejections = _rejections(f"append_{table}", judged, all_or_nothing)
+    rejections = _rejections(store, f"append_{table}", judged, all_or_nothing)
     store.commit(*extend(db, store, table, passed(judged)), *rejections)
     return with_outcome(judged).drop("password")
 
@@ -77,11 +78,11 @@ def update_rows(
     rules = [
         readable(),
         Check("duplicate_key", key, F.col("_ambiguous"), "several different rows or changes"),
-        *map(_if_changed, book.for_table(table)),
+        *map(_if_changed, _table_rules(book, table, changed)),
         *(book.passwords(table) if "password" in changes.columns else []),
     ]
     judged = judge(changed, rules).select(*declared.columns, "rule", "message")
-    rejections = _rejections(f"update_{table}", judged, all_or_nothing)
+    rejections = _rejections(store, f"update_{table}", judged, all_or_nothing)
     store.commit(rewrite(table, assign(db[table], passed(judged), key)), *rejections)
     return with_outcome(judged).drop("password")
 
@@ -99,7 +100,7 @@ def delete_rows(
     db = Tables.in_store(store, db)
     requests = ids.toDF("row_id").distinct().withColumn("kind", F.lit(kinds[table]))
     judged = judge_deletes(db, requests)
-    rejections = _rejections(f"delete_{table}", judged, all_or_nothing)
+    rejections = _rejections(store, f"delete_{table}", judged, all_or_nothing)
     tables = after_deletes(db, passed(judged))
     store.commit(*map(rewrite, tables, tables.values()), *rejections)
     return with_outcome(judged).drop("kind")
@@ -113,6 +114,16 @@ def _one_per_key(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     )
 
 
+def _table_rules(book: Rulebook, table: str, rows: DataFrame) -> list[Rule]:
+    """Unlike a load, which drops a faulty plan, an edit refuses the service type that has it."""
+    if table != "service_types":
+        return book.for_table(table)
+    faulty = faulty_plans(replace(book, db=book.db.replacing(service_types=rows)))
+    sound = rows.join(faulty, "derived_type", "left_anti").select("derived_type")
+    plans = Check("faulty_plan", sound.columns, F.lit(True), "has a faulty plan", exempt=sound)
+    return [*book.for_table(table), plans]
+
+
 def _if_changed(rule: Rule) -> Rule:
     """A row doesn't compete for a unique value that it already holds."""
     if not isinstance(rule, Unique):
@@ -128,10 +139,10 @@ def _password_format(book: Rulebook, table: str) -> list[Check]:
     return [rule for rule in book.passwords(table) if rule.name != "empty"]
 
 
-def _rejections(name: str, judged: DataFrame, all_or_nothing: bool) -> list[Write]:
-    rejected = judged.where(F.isnotnull("rule")).drop("password")
+def _rejections(store: Store, name: str, judged: DataFrame, all_or_nothing: bool) -> list[Write]:
+    rejected, table = judged.where(F.isnotnull("rule")).drop("password"), f"{QUARANTINE}/{name}"
     if not all_or_nothing:
-        return [Append(f"{QUARANTINE}/{name}", rejected)]
+        return [Append(table, rejected.subtract(store.read(table)) if table in store else rejected)]
     if fault := rejected.select("rule", "message").first():
         raise RuleViolation(f"{fault.rule}: {fault.message}")
     return []

@@ -66,25 +66,27 @@ def reset_tables(spark: SparkSession, source: Source, store: Location = None) ->
     return describe_tables(store, BUSINESS_TABLE_NAMES)
 
 
-def describe_tables(store: Store, names: Iterable[str]) -> DataFrame:
+def describe_tables(store: Store, tables: Iterable[str]) -> DataFrame:
     """One row per column of some stored tables, as read back, with the table's row count."""
 
-    def describe(name: str) -> DataFrame:
-        rows = store.read(name)
-        columns = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(data_type.partition("<")[0]).alias("data_type"),
-                F.lit(column in store.key(name)).alias("is_key"),
+    def describe(table: str) -> DataFrame:
+        rows = store.read(table)
+        names, types = rows.columns, [kind.partition("<")[0] for _, kind in rows.dtypes]
+        position, column = F.col("pos") + 1, F.col("col")
+        return (
+            rows.agg(F.count("*").alias("row_count"))
+            .select("row_count", F.posexplode(F.lit(names)))
+            .select(
+                F.lit(table).alias("table_name"),
+                column.alias("column_name"),
+                position.alias("position"),
+                F.element_at(F.lit(types), position).alias("data_type"),
+                column.isin(store.key(table)).alias("is_key"),
+                "row_count",
             )
-            for position, (column, data_type) in enumerate(rows.dtypes, 1)
-        ]
-        size = rows.agg(F.count("*").alias("row_count"))
-        return size.select(F.inline(F.array(*columns)), "row_count")
+        )
 
-    return union_all(map(describe, names))
+    return union_all(map(describe, tables))
 
 
 def bulk_load(

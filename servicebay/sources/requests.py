@@ -42,24 +42,21 @@ PAYLOADS = {
 }
 
 
-def decode(requests: DataFrame, kind: str) -> DataFrame:
-    """The requests of a kind, batch or stream, with `row_id` as `id` and their fields typed.
+def requests_of(requests: DataFrame, kind: str) -> DataFrame:
+    """The requests of a kind, each once, with `row_id` as `id` and their fields typed.
 
     A value that can't be read becomes null, and its text is kept in `unreadable`.
     """
     texts = {name: (F.col(path), PARSERS.get(path)) for name, path in PAYLOADS[kind].items()}
-    return requests.where(F.col("kind") == kind).select(
-        "request_id", "statement_id", F.col("row_id").alias("id"), *_converted(texts)
+    return (
+        requests.where(F.col("kind") == kind)
+        .select("request_id", "statement_id", F.col("row_id").alias("id"), *_converted(texts))
+        .distinct()
     )
 
 
-def requests_of(requests: DataFrame, kind: str) -> DataFrame:
-    """The decoded requests of a kind, each once however often it was delivered."""
-    return decode(requests, kind).distinct()
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Give loosely typed rows the table's columns and types, and `unreadable` as in `decode`.
+    """Give loosely typed rows the table's columns and types, and `unreadable` as in `requests_of`.
 
     An omitted column is null. A column that the table doesn't have is an error.
     """

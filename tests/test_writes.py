@@ -25,6 +25,7 @@ CHANGES = [
     (profiles.update_employee_profiles, "employees"),
     (profiles.update_customer_profiles, "customers"),
     (orders.merge_part_orders, "part_orders"),
+    (orders.mark_delayed_orders, "part_orders"),
     (deletes.delete_cascade, "vehicles"),
     (issue_warranties, "warranty_history"),
     (refresh_latest_service, "vehicles"),
@@ -176,6 +177,18 @@ def test_any_table_takes_loosely_typed_rows(spark, tmp_path, store):
     assert_same_rows(store.read("vehicles"), [*g.TABLES["vehicles"], added])
 
 
+def test_a_service_type_with_a_faulty_plan_is_refused(spark, tmp_path, store):
+    db = open_tables(spark, g.garage(tmp_path))
+    types = [("Leak", "Repair", "Rust", ["Change oil"]), ("Dent", "Repair", "Hail", ["Juggle"])]
+    schema = "derived_type string, base_type string, cause string, repair_tasks array<string>"
+    added = append_rows(db, store, "service_types", spark.createDataFrame(types, schema))
+    assert_same_rows(
+        added.select("derived_type", "outcome"), [("Leak", "accepted"), ("Dent", "faulty_plan")]
+    )
+    change = spark.createDataFrame([("A", "Repair")], "derived_type string, base_type string")
+    assert update_rows(db, store, "service_types", change).first().outcome == "faulty_plan"
+
+
 def test_an_update_assigns_nulls_and_checks_the_changed_row(spark, tmp_path, store):
     more = [g.customer(id) for id in ("1003", "1004", "1005")]
     db = open_tables(spark, g.garage(tmp_path, customers=more))
