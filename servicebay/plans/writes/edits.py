@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.changes import assign
 from servicebay.operators.joins import look_up_salted
-from servicebay.operators.rules import Check, Rule, Unique, judge
+from servicebay.operators.rules import Check, Reference, Rule, Unique, judge
+from servicebay.plans.quality.references import MODEL
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.quality.validation import faulty_plans
 from servicebay.plans.writes.deletes import DELETES, after_deletes, judge_deletes
@@ -88,22 +89,52 @@ def update_rows(
 
 
 def delete_rows(
-    db: Tables, store: Store, table: str, ids: DataFrame, *, all_or_nothing: bool = False
+    db: Tables, store: Store, table: str, keys: DataFrame, *, all_or_nothing: bool = False
 ) -> DataFrame:
-    """Delete from a master table by a column of ids, and return each `row_id` with its `outcome`.
+    """Delete by a table's key columns, and return each key with its `outcome`.
 
-    Dependent rows go too, and a row that others still need stays. Tasks are deleted by name.
+    Dependent rows go too, and a row that others still need stays. Tasks go by name alone.
     """
-    kinds = {target.table: kind for kind, target in DELETES.items()}
-    if table not in kinds:
-        raise ValueError(f"rows can be deleted from {', '.join(kinds)}, not from {table}")
     db = Tables.in_store(store, db)
-    requests = ids.toDF("row_id").distinct().withColumn("kind", F.lit(kinds[table]))
-    judged = judge_deletes(db, requests)
+    kind = {target.table: kind for kind, target in DELETES.items()}.get(table)
+    if kind:
+        (key,) = DELETES[kind].columns
+        requests = keys.select(F.lit(kind).alias("kind"), F.col(key).alias("row_id")).distinct()
+        judged = judge_deletes(db, requests)
+        tables = after_deletes(db, passed(judged))
+        judged = judged.drop("kind").withColumnRenamed("row_id", key)
+    else:
+        key = list(TABLES[table].key)
+        exists = Reference("unknown_id", key, db[table].select(key), "row", required=True)
+        judged = materialize(judge(keys.select(key).distinct(), [exists]))
+        tables = {table: look_up_salted(db[table], passed(judged), key, "left_anti")}
     rejections = _rejections(store, f"delete_{table}", judged, all_or_nothing)
-    tables = after_deletes(db, passed(judged))
     store.commit(*map(rewrite, tables, tables.values()), *rejections)
-    return with_outcome(judged).drop("kind")
+    return with_outcome(judged)
+
+
+def delete_models(
+    db: Tables, store: Store, models: DataFrame, *, all_or_nothing: bool = False
+) -> DataFrame:
+    """Drop the tasks and maintenance plans of each `maker` and `model` that no vehicle is of."""
+    db, key = Tables.in_store(store, db), list(MODEL.columns)
+    rules = [
+        Reference("unknown_id", key, MODEL.values(db, *key), MODEL.name, required=True),
+        Unique("still_referenced", key, taken=db["vehicles"], problem="vehicles refer to it"),
+    ]
+    judged = materialize(judge(models.select(key).distinct(), rules))
+    rejections = _rejections(store, "delete_models", judged, all_or_nothing)
+
+    def is_kept(plan: Column) -> Column:
+        return ~F.array_contains("_gone", F.array(plan["maker"], plan["model"]))
+
+    # Only models of the catalog pass, which bounds their number.
+    gone = passed(judged).agg(F.collect_set(F.array(*key))).scalar()
+    types = db["service_types"].withColumn("_gone", gone)
+    types = types.withColumn("maintenance_plans", F.filter("maintenance_plans", is_kept))
+    tasks = db["basic_services"].join(passed(judged), key, "left_anti")
+    store.commit(rewrite("service_types", types), rewrite("basic_services", tasks), *rejections)
+    return with_outcome(judged)
 
 
 def _one_per_key(rows: DataFrame, key: list[str], name: str) -> DataFrame:

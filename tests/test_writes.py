@@ -10,7 +10,13 @@ from servicebay.plans.fleet.warranties import issue_warranties
 from servicebay.plans.quality.checks import check_foreign_keys
 from servicebay.plans.supply.deliveries import late_delivery_notices
 from servicebay.plans.writes import deletes, inserts, orders, profiles
-from servicebay.plans.writes.edits import RuleViolation, append_rows, delete_rows, update_rows
+from servicebay.plans.writes.edits import (
+    RuleViolation,
+    append_rows,
+    delete_models,
+    delete_rows,
+    update_rows,
+)
 from servicebay.plans.writes.journal import rewrite
 from servicebay.sources.tables import Tables
 from tests import garage as g
@@ -219,14 +225,42 @@ def test_an_update_assigns_nulls_and_checks_the_changed_row(spark, tmp_path, sto
 def test_a_delete_rewrites_only_the_tables_that_it_reaches(spark, tmp_path, store):
     covered = [g.warranty(date(2016, 3, 1), date(2016, 4, 1), plate) for plate in (g.CAR, g.VAN)]
     source = g.garage(tmp_path, service_history=[g.visit("H0001")], warranty_history=covered)
-    db, plates = open_tables(spark, source), spark.createDataFrame([g.CAR, g.VAN], "string")
+    db = open_tables(spark, source)
+    plates = db["vehicles"].select("license_plate_number")
     with pytest.raises(RuleViolation, match="1 in service_history"):
         delete_rows(db, store, "vehicles", plates, all_or_nothing=True)
 
-    outcomes = delete_rows(db, store, "vehicles", plates).select("row_id", "outcome")
+    outcomes = delete_rows(db, store, "vehicles", plates).drop("rule", "message")
     assert_same_rows(outcomes, [(g.CAR, "still_referenced"), (g.VAN, "accepted")])
     assert store.names() == ["quarantine/delete_vehicles", "vehicles", "warranty_history"]
     assert contents(store, "vehicles", "warranty_history") == {
         "vehicles": bag([g.vehicle(g.CAR)]),
         "warranty_history": bag(covered[:1]),
     }
+
+
+def test_deleting_its_last_visit_frees_a_vehicle(spark, tmp_path, store):
+    db = open_tables(spark, g.garage(tmp_path, service_history=[g.visit("H0001")] * 2))
+    ids = spark.createDataFrame([("H0001",), ("H0002",), (None,)], "id string")
+    assert_same_rows(
+        delete_rows(db, store, "service_history", ids).select("id", "outcome"),
+        [("H0001", "accepted"), ("H0002", "unknown_id"), (None, "unknown_id")],
+    )
+    delete_rows(db, store, "vehicles", db["vehicles"], all_or_nothing=True)
+    assert store.read("vehicles").isEmpty()
+
+
+def test_a_model_without_vehicles_goes_with_its_tasks_and_plans(spark, tmp_path, store):
+    plans = [g.plan(["Change oil"], model="Retired"), None, g.plan(["Change oil"])]
+    source = g.garage(
+        tmp_path,
+        basic_services=[g.task("Change oil", 60, 1.0, "P0001", 4, model="Retired")],
+        service_types=[{"derived_type": "B", "maintenance_plans": plans}],
+    )
+    outcomes = [("Retired", "accepted"), ("Model", "still_referenced"), ("Other", "unknown_id")]
+    models = spark.createDataFrame([("Maker", model) for model, _ in outcomes], ["maker", "model"])
+    deleted = delete_models(open_tables(spark, source), store, models)
+    assert_same_rows(deleted.select("model", "outcome"), outcomes)
+    assert_same_rows(store.read("basic_services"), g.TABLES["basic_services"])
+    kept = store.read("service_types").where("derived_type = 'B'").select("maintenance_plans")
+    assert_same_rows(kept, [(plans[1:],)])
