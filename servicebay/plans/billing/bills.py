@@ -38,7 +38,7 @@ def bills(db: Tables) -> DataFrame:
 
     waived = F.when(F.isnotnull("own_spans"), F.aggregate("parts", F.lit(0).cast("bigint"), waive))
     labor, parts = or_zero("labor"), or_zero("list_price") - F.col("waived_cost")
-    visits = db["service_history"].distinct()
+    visits = db.without_repeats("service_history")
     return (
         apply_recipes(db, visits, quotes, "left", vehicles=vehicles_with_warranties(db))
         .withColumn("waived_cost", or_zero(waived))

@@ -19,7 +19,7 @@ def monthly_payroll(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     worked = (
-        hours_of(db, db["service_history"].distinct())
+        hours_of(db, db.without_repeats("service_history"))
         .groupBy(
             F.col("mechanic_name").alias("name"), CENTER, month_of("service_date").alias("month")
         )

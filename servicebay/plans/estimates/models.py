@@ -31,9 +31,9 @@ def predict_late_delivery(
     placed, delivered = F.col("order_placement_date"), F.col("actual_delivery_date")
     was_late = delivered > F.col("expected_delivery_date")
     orders = materialize(
-        open_tables(spark, source)["part_orders"]
+        open_tables(spark, source)
+        .without_repeats("part_orders")
         .where(none_null(["order_placement_date", "expected_delivery_date"]))
-        .distinct()
         .select(
             "id",
             placed,

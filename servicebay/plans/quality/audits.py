@@ -113,7 +113,7 @@ def mechanic_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     shift = [CENTER, "mechanic_name", "service_date"]
     start, duration = seconds_of_day(F.col("starting_time")), whole_seconds(F.col("hours"))
     bookings = (
-        hours_of(db, db["service_history"].where(none_null(shift)).distinct())
+        hours_of(db, db.without_repeats("service_history").where(none_null(shift)))
         .where(duration > 0)
         .groupBy(*shift, start.alias("start"), duration.alias("duration"))
         .agg(F.count("*").alias("visits"))

@@ -15,6 +15,7 @@ from servicebay.plans.workshop.lines import (
     apply_recipes,
     recipes,
     repair_recipes,
+    types_of,
     vehicle_models,
     visits_of,
 )
@@ -79,7 +80,8 @@ def warrantied_repairs(
 def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Repair visits per center and month, and how many used a part under the vehicle's warranty."""
     db = open_tables(spark, source)
-    repairs = visits_of(db, REPAIR).where(F.isnotnull("service_date")).distinct()
+    dated = db.without_repeats("service_history").where(F.isnotnull("service_date"))
+    repairs = dated.join(types_of(db, REPAIR), "service_type", "left_semi")
     parts = recipes(db).groupBy(RECIPE_KEY).agg(F.collect_set("part_id").alias("parts"))
     return (
         apply_recipes(db, repairs, parts, "left", vehicles=vehicles_with_warranties(db))

@@ -33,9 +33,8 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     )
     is_open = F.col("order_status").isin(PENDING, DELAYED) & F.isnull("actual_delivery_date")
     on_order = (
-        db["part_orders"]
+        db.without_repeats("part_orders")
         .where(is_open & (F.col("quantity") > 0))
-        .distinct()
         .withColumnRenamed("destination_id", CENTER)
         .groupBy(ITEM)
         .agg(F.sum("quantity").alias("on_order"))
@@ -65,9 +64,8 @@ def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
     quantity = F.col("quantity")
     ends = F.create_map(F.lit("received"), "destination_id", F.lit("shipped"), "source_id")
     transfers = (
-        db["part_orders"]
+        db.without_repeats("part_orders")
         .where(quantity > 0)
-        .distinct()
         .select(
             F.explode(ends).alias("movement", CENTER),
             "maker",
@@ -77,7 +75,7 @@ def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     fitted = with_parts(db, recipes(db)).where(quantity > 0)
-    uses = apply_recipes(db, db["service_history"].distinct(), fitted).select(
+    uses = apply_recipes(db, db.without_repeats("service_history"), fitted).select(
         F.lit("used").alias("movement"),
         CENTER,
         F.col("part_maker").alias("maker"),

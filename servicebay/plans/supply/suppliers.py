@@ -74,4 +74,4 @@ def supply_routes(spark: SparkSession, source: Source) -> DataFrame:
 def _orders_with_lead_days(db: Tables) -> DataFrame:
     """Each different order, with the days from placement to delivery unless they are negative."""
     days = F.datediff("actual_delivery_date", "order_placement_date")
-    return db["part_orders"].distinct().withColumn("lead_days", F.when(days >= 0, days))
+    return db.without_repeats("part_orders").withColumn("lead_days", F.when(days >= 0, days))

@@ -75,12 +75,12 @@ def with_outcome(judged: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("rule", F.lit(ACCEPTED)))
 
 
-def rewrite(table: str, rows: DataFrame) -> Replace:
+def rewrite(table: str, rows: DataFrame, *, is_checked: bool = False) -> Replace:
     """The write that makes `rows` the content of a declared table."""
-    return Replace(table, rows.select(TABLES[table].columns), TABLES[table].key)
+    return Replace(table, rows.select(TABLES[table].columns), TABLES[table].key, is_checked)
 
 
 def extend(db: Tables, store: Store, table: str, rows: DataFrame) -> list[Write]:
-    """The writes that append to a declared table. A store that lacks it first gets a copy."""
+    """The writes that add rows with new keys to a declared table, copying it first if need be."""
     copy = [] if table in store else [rewrite(table, db[table])]
-    return [*copy, Append(table, rows.select(TABLES[table].columns))]
+    return [*copy, Append(table, rows.select(TABLES[table].columns), is_checked=True)]

@@ -108,7 +108,6 @@ def bulk_load(
     policy = (strict, staff_domain, latest_year)
     loaded = db.fingerprint(BUSINESS_TABLE_NAMES, *policy)
     waiting = f"waiting for {loaded}"
-    db = Tables.of(spark, **{name: db[name] for name in BUSINESS_TABLE_NAMES})
 
     def belongs_to_this_load(name: str) -> bool:
         return store.is_stamped(name, loaded) or store.is_stamped(name, waiting)
@@ -168,7 +167,7 @@ def _load_table(book: Rulebook, store: Store, name: str, stamp: str) -> None:
     if name == "service_types":
         accepted = _without_plans(accepted, faulty_plans(book))
     quarantine = Replace(f"{QUARANTINE}/{name}", _turned_away(examined))
-    store.commit(rewrite(name, accepted), quarantine, stamp=stamp)
+    store.commit(rewrite(name, accepted, is_checked=True), quarantine, stamp=stamp)
 
 
 def _turned_away(examined: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def merge_part_orders(spark: SparkSession, source: Source, store: Location = Non
     """
     db, store = open_for_writing(spark, source, store)
     placed, received = Journal(store, "place_order"), Journal(store, "receive_order")
-    orders, records = db["part_orders"].distinct(), []
+    orders, records = db.without_repeats("part_orders"), []
 
     placements = placed.unseen(new_rows(db["write_requests"], "place_order"))
     if placements is not None:

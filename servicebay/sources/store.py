@@ -30,11 +30,16 @@ MAX_PENDING_UPSERTS = 8
 
 @dataclass(frozen=True)
 class Write:
-    """Rows bound for a table. `key` names the columns that identify a row, if any do."""
+    """Rows bound for a table.
+
+    `key` names the columns that are meant to identify a row. `is_checked` vouches that they do: no
+    two of the rows share a key, and none has that of a row that stays in the table.
+    """
 
     table: str
     rows: DataFrame
     key: Sequence[str] = ()
+    is_checked: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,7 @@ class Entry:
     folders: list[str]
     upserts: list[str] = field(default_factory=list)
     stamp: str | None = None
+    is_checked: bool = False
 
 
 class Store:
@@ -89,6 +95,10 @@ class Store:
         entry = self._entries[table]
         return [self.folder / name for name in entry.folders + entry.upserts]
 
+    def is_checked(self, table: str) -> bool:
+        """Whether every write to the table vouched for its keys, so that it has no repeats."""
+        return table in self and self._entries[table].is_checked
+
     def is_stamped(self, table: str, stamp: str) -> bool:
         """Whether the table's last write carried this stamp, so that a rerun can skip it."""
         return table in self and self._entries[table].stamp == stamp
@@ -112,8 +122,8 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends or upserts have scattered over many folders."""
-        rows = self.read(table).hint("rebalance")
-        self.commit(Replace(table, rows, self.key(table)), stamp=self._entries[table].stamp)
+        rows, entry = self.read(table).hint("rebalance"), self._entries[table]
+        self.commit(Replace(table, rows, entry.key, entry.is_checked), stamp=entry.stamp)
 
     def _scan(self, entry: Entry, *folders: str) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
@@ -170,10 +180,11 @@ def _manifest_name(version: int) -> str:
 def _entry_after(entry: Entry | None, write: Write, folder: str) -> Entry:
     schema = write.rows.schema.toNullable()
     if entry is None or isinstance(write, Replace):
-        return Entry(schema.jsonValue(), list(write.key), [folder])
+        return Entry(schema.jsonValue(), list(write.key), [folder], is_checked=write.is_checked)
     stored = StructType.fromJson(entry.schema).simpleString()
     if stored != schema.simpleString():
         raise ValueError(f"{write.table} holds {stored}, not {schema.simpleString()}")
+    entry = replace(entry, is_checked=entry.is_checked and write.is_checked)
     if isinstance(write, Append):
         return replace(entry, folders=[*entry.folders, folder])
     if entry.key != list(write.key):

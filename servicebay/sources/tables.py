@@ -4,6 +4,8 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,70 +15,77 @@ from servicebay.sources.schema import NOTIFICATIONS, TABLES, Table
 from servicebay.sources.store import MANIFESTS, Location, Store, open_store
 
 
+@dataclass(frozen=True)
+class Origin:
+    """A table as it was opened. `version` is asked for only when a job needs a fingerprint."""
+
+    rows: DataFrame
+    version: Callable[[], object]
+    is_checked: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Origin":
+        """Nothing is known about a caller's DataFrame, so it counts as a version of its own."""
+        token = uuid.uuid4().hex
+        return cls(rows, lambda: token)
+
+
 class Tables:
-    """DataFrames by table name. A table's files are listed when it is first asked for.
+    """DataFrames by table name. A table is opened when it is first asked for, and then stays put.
 
     `notifications` is optional in every source, and empty where it is missing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        read: Callable[[str], DataFrame | None],
-        version: Callable[[str], object],
-    ):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], Origin]):
         self.spark = spark
-        self._read = read
-        self._version = version
-        self._frames: dict[str, DataFrame] = {}
+        self._origin = cache(open_table)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Tables that the caller has read or built, from a catalog or another format."""
-        token = uuid.uuid4().hex
-        return cls(spark, frames.get, lambda name: token)
+        return cls(spark, partial(_missing, spark)).replacing(**frames)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: Folder) -> "Tables":
         """Tables that landed as `<name>.parquet`, read under their declared schemas."""
 
-        def read(name: str) -> DataFrame | None:
-            if name == NOTIFICATIONS.name and not folder.has(f"{name}.parquet"):
-                return None
-            return spark.read.schema(TABLES[name].schema).parquet(folder / f"{name}.parquet")
+        def open_table(name: str) -> Origin:
+            entry = f"{name}.parquet"
+            if name == NOTIFICATIONS.name and not folder.has(entry):
+                return _missing(spark, name)
+            rows = spark.read.schema(TABLES[name].schema).parquet(folder / entry)
+            return Origin(rows, lambda: (folder.path, folder.signature(entry)))
 
-        return cls(spark, read, lambda name: (folder.path, folder.signature(f"{name}.parquet")))
+        return cls(spark, open_table)
 
     @classmethod
     def in_store(cls, store: Store, fallback: "Tables | None" = None) -> "Tables":
         """The tables of a store. Those it doesn't hold yet come from `fallback`."""
         fallback = fallback or cls.of(store.spark)
-        return cls(
-            store.spark,
-            lambda name: store.read(name) if name in store else fallback[name],
-            lambda name: store.paths(name) if name in store else fallback._version(name),
-        )
+
+        def open_table(name: str) -> Origin:
+            if name not in store:
+                return fallback._origin(name)
+            paths = store.paths(name)
+            return Origin(store.read(name), lambda: paths, store.is_checked(name))
+
+        return cls(store.spark, open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            rows = self._read(name)
-            if rows is None and name != NOTIFICATIONS.name:
-                raise KeyError(f"the source has no table {name!r}")
-            self._frames[name] = empty_table(self.spark, NOTIFICATIONS) if rows is None else rows
-        return self._frames[name]
+        return self._origin(name).rows
+
+    def without_repeats(self, name: str) -> DataFrame:
+        """Each different row of a table once. A loaded table has no repeats and is not shuffled."""
+        return self[name] if self._origin(name).is_checked else self[name].distinct()
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""
-        token = uuid.uuid4().hex
-        return Tables(
-            self.spark,
-            lambda name: frames[name] if name in frames else self[name],
-            lambda name: token if name in frames else self._version(name),
-        )
+        given = {name: Origin.of(rows) for name, rows in frames.items()}
+        return Tables(self.spark, lambda name: given.get(name) or self._origin(name))
 
     def fingerprint(self, names: Iterable[str], *parameters: object) -> str:
         """A stamp that changes when one of the named tables or of the parameters does."""
-        versions = [(name, self._version(name)) for name in names]
+        versions = [(name, self._origin(name).version()) for name in names]
         return hashlib.sha256(repr((versions, parameters)).encode()).hexdigest()
 
     def site_ids(self, *kinds: str, alias: str) -> DataFrame:
@@ -113,3 +122,9 @@ def open_for_writing(
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
     return spark.range(0).select(nulls).limit(0)
+
+
+def _missing(spark: SparkSession, name: str) -> Origin:
+    if name != NOTIFICATIONS.name:
+        raise KeyError(f"the source has no table {name!r}")
+    return Origin(empty_table(spark, NOTIFICATIONS), lambda: None)

@@ -6,16 +6,18 @@ from servicebay import Store, open_tables
 from servicebay.plans.billing.invoices import invoice_itemized
 from servicebay.plans.quality import validation
 from servicebay.plans.writes.inserts import book_services
+from servicebay.plans.writes.journal import rewrite
 from servicebay.plans.writes.loading import (
     BUSINESS_TABLE_NAMES,
     bulk_load,
+    copy_tables,
     load_and_bill,
     reset_tables,
 )
 from servicebay.sources.normalized import ALIASES, denormalize, normalize
 from servicebay.sources.store import Append
 from tests import garage as g
-from tests.support import assert_same_rows, bag, contents, read_tables, stopping_at
+from tests.support import assert_same_rows, bag, contents, plan_of, read_tables, stopping_at
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +85,29 @@ def test_a_load_starts_afresh_if_the_store_has_changed_since(spark, tmp_path):
         assert_same_rows(store.read("service_history"), [g.visit("H0001")])
 
 
+def test_a_store_can_be_loaded_from_itself_under_stricter_rules(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    copy_tables(spark, g.garage(tmp_path, sites=[g.site("S0003", name=None)]), store)
+    bulk_load(spark, store, store, strict=True)
+    assert_same_rows(store.read("sites"), g.TABLES["sites"])
+
+
+def test_only_a_loaded_table_is_trusted_to_have_no_repeats(spark, odd, billed, tmp_path):
+    def is_shuffled(store: Store) -> bool:
+        return "Exchange" in plan_of(open_tables(spark, store).without_repeats("service_history"))
+
+    assert not is_shuffled(billed)
+
+    store = Store(spark, tmp_path)
+    book_services(spark, odd, store)
+    assert is_shuffled(store)
+
+    visits = billed.read("service_history")
+    store.commit(rewrite("service_history", visits, is_checked=True))
+    store.commit(Append("service_history", visits))
+    assert is_shuffled(store)
+
+
 def test_a_reset_leaves_empty_tables_that_take_rows(spark, tmp_path):
     source, store = g.garage(tmp_path), Store(spark, tmp_path / "store")
     on_an_empty_folder = bag(reset_tables(spark, source, store))
