@@ -1,6 +1,6 @@
 """Iterative graph algorithms. Every pass is aggregations and joins, and ends in a written table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
@@ -62,7 +62,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
 
-    def path(distance, hops, origin, is_new: bool):
+    def path(distance: Column, hops: Column, origin: Column, is_new: bool) -> Column:
         # A known path sorts before an equal new one, so that cycles come to rest.
         return F.struct(
             distance.cast("bigint").alias("distance"),

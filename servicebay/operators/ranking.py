@@ -1,9 +1,9 @@
 """Extremes with all their ties, and exact quantiles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.operators.joins import broadcast_if_small, look_up_salted
@@ -19,7 +19,9 @@ def lowest(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
     return _at_extreme(rows, measure, by, F.min)
 
 
-def _at_extreme(rows: DataFrame, measure: str, by: Sequence[str], extreme) -> DataFrame:
+def _at_extreme(
+    rows: DataFrame, measure: str, by: Sequence[str], extreme: Callable[[str], Column]
+) -> DataFrame:
     """Aggregates and joins back: a window would hand a group, or all its ties, to one task."""
     rows = rows.where(F.isnotnull(measure))
     if not by:

@@ -1,6 +1,6 @@
 """Profiles of one kind of constraint across all tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,7 +207,9 @@ def _sharing(people: DataFrame, columns: list[str]) -> DataFrame:
     return holders.select("id", *columns, "holder_count", "first_holder_id")
 
 
-def _profile(db: Tables, limits: Mapping[str, Mapping[str, object]], measures) -> DataFrame:
+def _profile(
+    db: Tables, limits: Mapping[str, Mapping[str, object]], measures: Callable[..., list[Column]]
+) -> DataFrame:
     """One row per column with its `measures(column, limit)`, from one aggregation per table."""
 
     def profile(table: str) -> DataFrame:

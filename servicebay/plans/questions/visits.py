@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.clock import add_hours
@@ -76,7 +76,7 @@ def month_on_month_visits(
 ) -> DataFrame:
     """Per center, the visits in the month up to `end_date`, in the month before it, and ever."""
 
-    def in_month(back: int):
+    def in_month(back: int) -> Column:
         start, end = (F.add_months(F.lit(end_date), -months) for months in (back + 1, back))
         return F.count_if((F.col("service_date") > start) & (F.col("service_date") <= end))
 

@@ -1,5 +1,6 @@
 """Publish the fourteen standard retrievals and reports."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def publish_reports(
     }
     inputs = db.fingerprint(REPORT_INPUTS)
 
-    def publish(report) -> DataFrame:
+    def publish(report: Callable[..., DataFrame]) -> DataFrame:
         name, parameters = report.__name__, reports[report]
         stamp = f"{inputs} {parameters}"
         if not store.is_stamped(name, stamp):

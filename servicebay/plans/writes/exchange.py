@@ -11,7 +11,7 @@ from servicebay.operators.joins import union_all
 from servicebay.parallel import in_parallel
 from servicebay.plans.writes.journal import QUARANTINE
 from servicebay.sources.normalized import KEYS, normalize
-from servicebay.sources.requests import PARSERS
+from servicebay.sources.requests import PARSERS, Parser
 from servicebay.sources.schema import CUSTOMERS, PART_ORDERS, VEHICLES, Table
 from servicebay.sources.scratch import scratch_path
 from servicebay.sources.store import Location, Replace, open_store
@@ -27,7 +27,7 @@ def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
         *(F.struct(F.lit(path).alias("field"), F.col(path).alias("text")) for path in PARSERS)
     )
 
-    def converted(parser) -> Column:
+    def converted(parser: Parser) -> Column:
         paths = [path for path in PARSERS if PARSERS[path] is parser]
         return F.when(F.col("field").isin(paths), parser(F.col("text")))
 

@@ -1,8 +1,9 @@
 """Set up a store and fill it from raw tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
@@ -105,8 +106,8 @@ def bulk_load(
     rejecting its row. A stopped load of the same input resumes at the first unfinished table.
     """
     db, store = open_tables(spark, source), open_store(spark, store)
-    policy = (strict, staff_domain, latest_year)
-    loaded = db.fingerprint(BUSINESS_TABLE_NAMES, *policy)
+    policy = {"strict": strict, "staff_domain": staff_domain, "latest_year": latest_year}
+    loaded = _load_stamp(db, policy)
     waiting = f"waiting for {loaded}"
 
     def belongs_to_this_load(name: str) -> bool:
@@ -115,9 +116,9 @@ def bulk_load(
     if not all(map(belongs_to_this_load, BUSINESS_TABLE_NAMES)):
         reset_store(store, waiting)
     for wave in LOAD_WAVES:
-        book = Rulebook(db, *policy)
+        book = Rulebook(db, **policy)
         unfinished = [name for name in wave if not store.is_stamped(name, loaded)]
-        in_parallel(spark, lambda name: _load_table(book, store, name, loaded), unfinished)
+        in_parallel(spark, partial(_load_table, book, store, loaded), unfinished)
         db = db.replacing(**{name: store.read(name) for name in wave})
     if not store.is_stamped(LOAD_REPORT, loaded):
         store.commit(Replace(LOAD_REPORT, _load_report(store)), stamp=loaded)
@@ -140,7 +141,7 @@ def load_and_bill(
     """
     db, store = open_tables(spark, source), open_store(spark, store)
     policy = {"strict": strict, "staff_domain": staff_domain, "latest_year": latest_year}
-    if not store.is_stamped(LOAD_REPORT, db.fingerprint(BUSINESS_TABLE_NAMES, *policy.values())):
+    if not store.is_stamped(LOAD_REPORT, _load_stamp(db, policy)):
         bulk_load(spark, db, store, **policy)
     admit(db, store, "book_visit", db["write_requests"], **policy)
     bills = bill_all_visits(spark, store, store)
@@ -155,7 +156,11 @@ def load_and_bill(
     return store.read(MONTHLY_REVENUE)
 
 
-def _load_table(book: Rulebook, store: Store, name: str, stamp: str) -> None:
+def _load_stamp(db: Tables, policy: dict[str, object]) -> str:
+    return db.fingerprint(BUSINESS_TABLE_NAMES, sorted(policy.items()))
+
+
+def _load_table(book: Rulebook, store: Store, stamp: str, name: str) -> None:
     rows, key = book.db[name], TABLES[name].key
     examined = screen(rows, book.for_table(name))
     # Rows that share a key are examined together, so the key tells which rows were not.
@@ -186,7 +191,7 @@ def _turned_away(examined: DataFrame) -> DataFrame:
 def _without_plans(service_types: DataFrame, plans: DataFrame) -> DataFrame:
     faulty = plans.groupBy("derived_type").agg(F.collect_list("position").alias("faulty"))
 
-    def is_sound(position):
+    def is_sound(position: Column | int) -> Column:
         return ~is_true(F.array_contains("faulty", position))
 
     sound = {

@@ -12,8 +12,6 @@ SETTINGS = {
     # Joins on plates, customers and centers count on hot keys being split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lookups need no sort where each partition of the smaller side is known to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load or a micro-batch has more stages than the default of 100 compiled classes covers.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column slows down the building of plans.

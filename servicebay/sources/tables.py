@@ -103,9 +103,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Store):
         return Tables.in_store(source)
     folder = Folder(spark, os.fspath(source))
-    if folder.has(MANIFESTS):
-        return Tables.in_store(Store(spark, source))
-    return Tables.in_folder(spark, folder)
+    landed = Tables.in_folder(spark, folder)
+    return Tables.in_store(Store(spark, source), landed) if folder.has(MANIFESTS) else landed
 
 
 def open_for_writing(
