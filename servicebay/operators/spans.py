@@ -35,11 +35,15 @@ def merge_spans(
     )
 
 
-def collect_spans() -> Column:
-    """Aggregates a key's merged periods, at most one per two calendar days, into an array."""
-    return F.collect_list(F.struct("after", "until"))
+def collect_spans(*labels: str) -> Column:
+    """Aggregates merged periods, at most one per two calendar days and key, into an array."""
+    return F.collect_list(F.struct(*labels, "after", "until"))
+
+
+def is_within(span: Column, day: Column) -> Column:
+    return (span["after"] < day) & (day <= span["until"])
 
 
 def covers(spans: Column, day: Column) -> Column:
     """Whether the day lies in one of the spans; false if either is null."""
-    return is_true(F.exists(spans, lambda span: (span["after"] < day) & (day <= span["until"])))
+    return is_true(F.exists(spans, lambda span: is_within(span, day)))

@@ -7,8 +7,8 @@ from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.joins import look_up_salted
 from servicebay.plans.billing.pricing import price_list
-from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
-from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals
+from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
+from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals, with_recipe
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.store import Location, Replace, open_store
 from servicebay.sources.tables import Source, Tables, open_tables
@@ -36,11 +36,12 @@ def bills(db: Tables) -> DataFrame:
     def waive(waived: Column, part: Column) -> Column:
         return waived + F.when(under_own_warranty(part["part_id"]), part["list_price"]).otherwise(0)
 
-    waived = F.when(F.isnotnull("own_spans"), F.aggregate("parts", F.lit(0).cast("bigint"), waive))
+    has_cover = F.array_size("covered_parts") > 0
+    waived = F.when(has_cover, F.aggregate("parts", F.lit(0).cast("bigint"), waive))
     labor, parts = or_zero("labor"), or_zero("list_price") - F.col("waived_cost")
-    visits = db.without_repeats("service_history")
+    visits = with_covered_parts(db, db.without_repeats("service_history"), "left")
     return (
-        apply_recipes(db, visits, quotes, "left", vehicles=vehicles_with_warranties(db))
+        with_recipe(visits, quotes, "left")
         .withColumn("waived_cost", or_zero(waived))
         .select(
             F.col("id").alias("service_id"),

@@ -9,8 +9,8 @@ from servicebay.functions.clock import add_hours
 from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import latest_as_of
 from servicebay.plans.billing.pricing import price_lines, price_list, with_line_cost
-from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
-from servicebay.plans.workshop.lines import apply_recipes
+from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
+from servicebay.plans.workshop.lines import with_recipe
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -103,7 +103,7 @@ def _pooled_lines(
         visits = visits.select(pool).distinct()
     if not own_warranties:
         return pool, price_lines(db, visits)
-    lines = apply_recipes(db, visits, price_list(db), vehicles=vehicles_with_warranties(db))
+    lines = with_recipe(with_covered_parts(db, visits), price_list(db))
     return pool, with_line_cost(lines, under_own_warranty(F.col("part_id")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.dates import month_of
 from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import highest
-from servicebay.plans.workshop.coverage import under_own_warranty, vehicles_with_warranties
+from servicebay.plans.workshop.coverage import with_covered_parts
 from servicebay.plans.workshop.lines import (
     RECIPE_KEY,
     REPAIR,
@@ -18,6 +18,7 @@ from servicebay.plans.workshop.lines import (
     types_of,
     vehicle_models,
     visits_of,
+    with_recipe,
 )
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
@@ -84,11 +85,11 @@ def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame
     repairs = dated.join(types_of(db, REPAIR), "service_type", "left_semi")
     parts = recipes(db).groupBy(RECIPE_KEY).agg(F.collect_set("part_id").alias("parts"))
     return (
-        apply_recipes(db, repairs, parts, "left", vehicles=vehicles_with_warranties(db))
+        with_recipe(with_covered_parts(db, repairs, "left"), parts, "left")
         .groupBy(CENTER, month_of("service_date").alias("month"))
         .agg(
             F.count("*").alias("repair_visits"),
-            F.count_if(F.exists("parts", under_own_warranty)).alias("warrantied_visits"),
+            F.count_if(F.arrays_overlap("parts", "covered_parts")).alias("warrantied_visits"),
         )
     )
 

@@ -8,9 +8,10 @@ tested against its part's few spans instead of being joined to every warranty of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.functions.logic import is_true
 from servicebay.operators.joins import broadcast_if_small, look_up
-from servicebay.operators.spans import collect_spans, covers, merge_spans
-from servicebay.plans.workshop.lines import apply_recipes, recipes, vehicle_models
+from servicebay.operators.spans import collect_spans, covers, is_within, merge_spans
+from servicebay.plans.workshop.lines import recipes, vehicle_models, with_recipe, with_vehicle
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -22,40 +23,43 @@ def with_part_spans(db: Tables, rows: DataFrame) -> DataFrame:
     return look_up(rows, broadcast_if_small(per_part), "part_id", "left")
 
 
-def vehicles_with_warranties(db: Tables) -> DataFrame:
-    """Each vehicle's model and `own_spans`, a map from part to when its own warranties cover it.
+def with_covered_parts(db: Tables, visits: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the vehicle's model, and the `covered_parts` that its own warranties cover that day.
 
-    Visits pick up both in a single join. However many warranties a vehicle has, its map is bounded
-    by the calendar and by the parts that its model's tasks use. Models without tasks are left out.
+    A vehicle brings its spans along, so visits pick up both in a single join. However many
+    warranties it has, they are bounded by the calendar and by the parts that its model's tasks use.
     """
     own = (
         merge_spans(_periods(db), [PLATE, "part_id"], cluster_by=[PLATE])
-        .groupBy(PLATE, "part_id")
-        .agg(collect_spans().alias("spans"))
         .groupBy(PLATE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("part_id", "spans"))).alias("own_spans"))
+        .agg(collect_spans("part_id").alias("spans"))
     )
     tasks = db["basic_services"]
     fitted = tasks.groupBy("maker", "model").agg(F.collect_set("part_id").alias("fits"))
-    fitting = F.map_filter("own_spans", lambda part_id, _: F.array_contains("fits", part_id))
-    return (
+    fitting = F.filter("spans", lambda span: F.array_contains("fits", span["part_id"]))
+    vehicles = (
         vehicle_models(db)
         .join(own, PLATE, "left")
-        .transform(look_up, broadcast_if_small(fitted), ["maker", "model"])
-        .select(PLATE, "maker", "model", fitting.alias("own_spans"))
+        .transform(look_up, broadcast_if_small(fitted), ["maker", "model"], "left")
+        .select(PLATE, "maker", "model", fitting.alias("spans"))
+    )
+    running = F.filter("spans", lambda span: is_within(span, F.col("service_date")))
+    return (
+        with_vehicle(db, visits, vehicles, how)
+        .withColumn("covered_parts", running["part_id"])
+        .drop("spans")
     )
 
 
 def under_own_warranty(part_id: Column) -> Column:
-    """For a visit joined to `vehicles_with_warranties`: whether the part is covered that day."""
-    return covers(F.try_element_at("own_spans", part_id), F.col("service_date"))
+    """Whether a part is among a visit's `covered_parts`."""
+    return is_true(F.array_contains("covered_parts", part_id))
 
 
 def warranty_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every service line, flagged if its part is under any vehicle's warranty, or under its own."""
     db = open_tables(spark, source)
-    visits, vehicles = db["service_history"], vehicles_with_warranties(db)
-    lines = apply_recipes(db, visits, recipes(db), vehicles=vehicles)
+    lines = with_recipe(with_covered_parts(db, db["service_history"]), recipes(db))
     return with_part_spans(db, lines).select(
         F.col("id").alias("service_id"),
         PLATE,

@@ -57,21 +57,21 @@ def vehicle_models(db: Tables) -> DataFrame:
     return db["vehicles"].select(PLATE, "maker", "model")
 
 
+def with_vehicle(db: Tables, visits: DataFrame, vehicles: DataFrame, how: str) -> DataFrame:
+    """Join some visits of `db` to one row per plate. This is the one large join of most jobs."""
+    return look_up_salted(visits, vehicles, PLATE, how, keys=db["service_history"])
+
+
+def with_recipe(visits: DataFrame, per_recipe: DataFrame, how: str = "inner") -> DataFrame:
+    """Join visits that have their vehicle's model to the rows for it and their service type."""
+    return look_up(visits, broadcast_if_small(per_recipe, RECIPE_GROWTH), RECIPE_KEY, how)
+
+
 def apply_recipes(
-    db: Tables,
-    visits: DataFrame,
-    per_recipe: DataFrame,
-    how: str = "inner",
-    *,
-    vehicles: DataFrame | None = None,
+    db: Tables, visits: DataFrame, per_recipe: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join visits of `db` to their vehicle, and to the rows for its model and their service type.
-
-    `vehicles` takes the place of `vehicle_models` if the visits need more from their vehicle.
-    """
-    vehicles = vehicle_models(db) if vehicles is None else vehicles
-    with_model = look_up_salted(visits, vehicles, PLATE, how, keys=db["service_history"])
-    return look_up(with_model, broadcast_if_small(per_recipe, RECIPE_GROWTH), RECIPE_KEY, how)
+    """Join some visits of `db` to the rows for their vehicle's model and their service type."""
+    return with_recipe(with_vehicle(db, visits, vehicle_models(db), how), per_recipe, how)
 
 
 def lines_of(db: Tables, visits: DataFrame) -> DataFrame:
