@@ -64,7 +64,7 @@ def with_vehicle(db: Tables, visits: DataFrame, vehicles: DataFrame, how: str) -
 
 def with_recipe(visits: DataFrame, per_recipe: DataFrame, how: str = "inner") -> DataFrame:
     """Join visits that have their vehicle's model to the rows for it and their service type."""
-    return look_up(visits, broadcast_if_small(per_recipe, RECIPE_GROWTH), RECIPE_KEY, how)
+    return look_up_salted(visits, broadcast_if_small(per_recipe, RECIPE_GROWTH), RECIPE_KEY, how)
 
 
 def apply_recipes(
