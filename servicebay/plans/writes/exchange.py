@@ -87,7 +87,8 @@ def load_text_files(
 def export_normalized(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Publish the tables in third normal form, as `normalized/<table>`, for a relational database.
 
-    Returns each table's rows, and how many of them its primary key there would refuse.
+    Two of the tables hold the passwords. Returns the row count of each table that isn't empty, and
+    how many of its rows the database's primary key would refuse.
     """
     db, store = open_tables(spark, source), open_store(spark, store)
     flat = normalize(db)
