@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicebay.session import settings
 from servicebay.sources.files import TemporaryFolder
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,7 +53,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the Parquet copy can be read again by column and with filters pushed down.
     """
     spark = spark or rows.sparkSession
+    return _written(spark, rows, scratch_path(spark))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the tables and shuffle files that led to it.
+
+    A job of several such steps needs the disk of its largest step, not of all together.
+    """
     path = scratch_path(spark)
+    with scratch_scope(spark), settings(spark, {_FREE_SHUFFLE_FILES: True}):
+        return _written(spark, build(), path)
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
