@@ -81,8 +81,10 @@ def look_up_salted(
         # With very many partitions, a key that is too rare for the sketch can still overfill one.
         return look_up(rows, side, on, how) if salts > MAX_HOT_KEYS else rows.join(side, on, how)
     is_hot = F.xxhash64(*on).isin(hot)
-    # The input partition is a salt that tells copies apart, yet is the same when a task is retried.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # The content spreads the rows of one input partition, and the partition spreads copies of one
+    # row. Both are the same when a task is retried.
+    content = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *content), salts)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     rows, side = rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(all_salts))
     return look_up(rows, side, [*on, "_salt"], how).drop("_salt")
