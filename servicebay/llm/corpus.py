@@ -4,8 +4,12 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from servicebay.llm.tasks import utf8
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+ROW_KEY = ("key_id", "key_hash")
 
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
@@ -19,3 +23,18 @@ def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     if not folder:
         raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")
     return Path(folder, name)
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and a `ROW_KEY` to join on even if ids are null or reused."""
+    return docs.select(
+        F.zeroifnull("doc_id").cast("long").alias("key_id"),
+        F.xxhash64(F.isnull("doc_id"), "text").alias("key_hash"),
+        "doc_id",
+        "text",
+    )
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`with_row_key`, with the text as the bytes `data`."""
+    return with_row_key(docs).withColumn("data", utf8("text")).drop("text")

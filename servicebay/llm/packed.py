@@ -148,3 +148,8 @@ def look_up_characters(table: np.ndarray, data: np.ndarray) -> np.ndarray:
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Whether each byte of UTF-8 continues a character."""
     return data & 0xC0 == 0x80
+
+
+def leftmost_keys(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash over its position, so that a minimum tells where it lies."""
+    return hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)

@@ -7,12 +7,17 @@ so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.byte_dedup import remove_repeated_bytes
 from servicebay.llm.corpus import read_table, tokenizer_file
 from servicebay.llm.mixing import Mix, plan_mix
+from servicebay.llm.near_dedup import group_near_duplicates
+from servicebay.llm.near_links import Nearness
+from servicebay.llm.permutation_index import Search, nearest_neighbors
 from servicebay.llm.piece_model import PieceModel
 from servicebay.llm.secret_scan import SHAPES, find_secrets
 from servicebay.llm.sentence_pieces import round_trip
 from servicebay.llm.token_counts import TokenCounter, count_tokens
+from servicebay.llm.word_dedup import remove_repeated_words
 
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -72,5 +77,34 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str, window: int = 200) -> DataFrame:
+    """Per document: the bytes and spans that repeat in the corpus, and the digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"), window).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, folder: str, window: int = 35) -> DataFrame:
+    """Per document: the words that lie in repeated sequences, and the digest of the rest."""
+    return remove_repeated_words(read_table(spark, folder, "documents"), window).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one that stays."""
+    return group_near_duplicates(read_table(spark, folder, "documents"), Nearness(threshold))
+
+
+def embedding_neighbors(spark: SparkSession, folder: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The `k` nearest of all embeddings, for each whose id is divisible by `every`."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbors(vectors.where(F.col("vec_id") % every == 0), vectors, Search(k))
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
