@@ -9,7 +9,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.session import settings
 from servicebay.sources.files import TemporaryFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,20 +17,22 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, in which each run makes and removes its own.
+
+    Only a session that runs in a single process may leave it unset.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="servicebay-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which lasts until the scope or else the run ends."""
-    return (_scope.get() or _run_folder(shared_folder(spark))) / uuid.uuid4().hex
+    return _current_folder(spark) / uuid.uuid4().hex
 
 
 @contextmanager
@@ -61,11 +62,50 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 
     A job of several such steps needs the disk of its largest step, not of all together.
     """
-    path = scratch_path(spark)
-    with scratch_scope(spark), settings(spark, {_FREE_SHUFFLE_FILES: True}):
+    return _built(spark, build, scratch_path(spark))
+
+
+class Relay:
+    """A chain of written results in which each replaces the one before it, also on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = _current_folder(spark).path
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """`materialize_only` the next result. From then on the previous one can't be read."""
+        previous, self._folder = self._folder, TemporaryFolder(self._spark, self._parent)
+        result = _built(self._spark, build, self._folder / "rows")
+        if previous:
+            previous.discard()
+        return result
+
+
+def _built(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    with scratch_scope(spark), _freeing_shuffle_files(spark):
         return _written(spark, build(), path)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Delete shuffle files as their query ends. Spark's default is the next garbage collection.
+
+    The setting changes no result, so jobs that share the session aren't made to wait for it.
+    """
+    was_on = spark.conf.get(_FREE_SHUFFLE_FILES) == "true"
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_FREE_SHUFFLE_FILES, False)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _run_folder(shared_folder(spark))
+
+
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
