@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from servicebay.llm.packed import Packed, changes, leftmost_keys
+from servicebay.llm.packed import Packed, changes, leftmost_keys, overlapping_words
 from servicebay.llm.repeats import STRETCHES_PER_SHARD, Units, removal, with_repeats
-from servicebay.llm.suffix_array import overlapping_words, permuted_common_prefixes, suffix_array
+from servicebay.llm.suffix_array import permuted_common_prefixes, suffix_array
 from servicebay.llm.tasks import Columns, map_rows
 
 # Minimizers are found for so many windows at a time, whose hashes stay in the processor's cache.

@@ -17,6 +17,8 @@ from servicebay.llm.piece_model import PieceModel
 from servicebay.llm.secret_scan import SHAPES, find_secrets
 from servicebay.llm.sentence_pieces import round_trip
 from servicebay.llm.token_counts import TokenCounter, count_tokens
+from servicebay.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
+from servicebay.llm.toxicity_model import ToxicityModel
 from servicebay.llm.word_dedup import remove_repeated_words
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -77,6 +79,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the labels of a corpus teach, apart from those held out to test it."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out("doc_id"))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, and whether its label was kept from the model."""
+    scores = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
 def repeated_bytes(spark: SparkSession, folder: str, window: int = 200) -> DataFrame:
     """Per document: the bytes and spans that repeat in the corpus, and the digest of the rest."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), window).select(

@@ -7,7 +7,7 @@ if it sorts before the next one, and large otherwise; a leftmost-small one follo
 
 import numpy as np
 
-from servicebay.llm.packed import changes, ranges, running_total
+from servicebay.llm.packed import changes, overlapping_words, ranges, running_total
 
 _EMPTY = -1
 _LONGEST_WAVE = 1 << 16
@@ -44,12 +44,6 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends) - np.arange(size)
 
 
-def overlapping_words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position, and from the end, as a little-endian number."""
-    padded = np.append(data, np.zeros(8, np.uint8))
-    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-
-
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text that ends in its only 0."""
     counts = np.bincount(text)

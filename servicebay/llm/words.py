@@ -23,9 +23,13 @@ class Words:
     @classmethod
     def of(cls, texts: Packed) -> "Words":
         data = texts.values
-        is_in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        return cls.where(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+    @classmethod
+    def where(cls, texts: Packed, is_in_word: np.ndarray) -> "Words":
+        """Words by another rule: the maximal runs of the flagged bytes."""
         starts, ends = true_runs(Packed(is_in_word, texts.offsets))
-        spellings = Packed(data[is_in_word], running_total(ends - starts))
+        spellings = Packed(texts.values[is_in_word], running_total(ends - starts))
         return cls(spellings, starts, ends, np.searchsorted(starts, texts.offsets))
 
     def hashes(self) -> Packed:
