@@ -1,9 +1,9 @@
 """Joins that check sizes before broadcasting, and that split hot keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import none_null
@@ -19,6 +19,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether everything that `rows` reads, times `growth`, is within the broadcast threshold.
 
@@ -75,7 +79,7 @@ def look_up_salted(
     keys = rows if keys is None else keys
     if is_small(keys) or _will_be_broadcast(side):
         return rows.join(side, on, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     hot = _hot_hashes(keys, on, salts)
     if not hot:
         # With very many partitions, a key that is too rare for the sketch can still overfill one.
@@ -115,7 +119,8 @@ def with_membership(
         joined = rows.join(F.broadcast(listed(members)), on, "left")
     elif is_small(asked):
         # The range lets a scan skip most files of a history whose keys ascend.
-        in_range = F.col(on[0]).between(*asked.agg(F.min(on[0]), F.max(on[0])).first())
+        bounds = (keys.agg(extreme(on[0])).scalar() for extreme in (F.min, F.max))
+        in_range = F.col(on[0]).between(*bounds)
         found = members.where(in_range).join(F.broadcast(asked), on, "left_semi")
         joined = rows.join(F.broadcast(materialize(listed(found))), on, "left")
     else:
@@ -128,6 +133,38 @@ def with_membership(
     return joined.select(*rows.columns, is_member.alias(flag))
 
 
+def with_memberships(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """`with_membership` for several flags, each with a lookup that holds most of the rows' keys.
+
+    If the rows are many, one pass and one shuffle find the keys that any large lookup lacks.
+    """
+    large = {flag: members for flag, members in lookups.items() if not is_small(members)}
+    large = large if len(large) > 1 and not is_small(rows) else {}
+
+    def key(flag: str) -> Column:
+        """Each value is led by its length, so different keys never read alike. Null if any is."""
+        values = [F.col(name).cast("string") for name in large[flag].columns]
+        parts = [part for value in values for part in (F.length(value), F.lit(":"), value)]
+        return F.concat(F.lit(f"{list(large).index(flag)}:"), *parts).alias("_key")
+
+    flagged = rows
+    if large:
+        asked = rows.select(F.explode(F.array(*map(key, large))).alias("_key"))
+        held = [large[flag].select(key(flag), F.lit(True).alias("_held")) for flag in large]
+        keys = union_all([asked, *held]).groupBy("_key").agg(F.max("_held").isNull().alias("_lacks"))
+        missing = broadcast_if_small(keys.where("_lacks"))
+        for flag in large:
+            joined = look_up_salted(
+                flagged.select("*", key(flag)), missing, "_key", "left", keys=rows.select(key(flag))
+            )
+            is_member = F.isnotnull("_key") & F.isnull("_lacks")
+            flagged = joined.select(*flagged.columns, is_member.alias(flag))
+    for flag, members in lookups.items():
+        if flag not in large:
+            flagged = with_membership(flagged, members, flag, keys=rows)
+    return flagged
+
+
 def not_in(rows: DataFrame, values: DataFrame) -> DataFrame:
     """The rows whose value is certainly not among `values`, a single column named like theirs.
 

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import any_of, is_true, none_null
-from servicebay.operators.joins import broadcast_if_small, look_up_salted, shared, with_membership
+from servicebay.operators.joins import (
+    broadcast_if_small,
+    look_up_salted,
+    shared,
+    with_membership,
+    with_memberships,
+)
 from servicebay.sources.scratch import materialize
 
 
@@ -122,9 +128,14 @@ Rule = Check | Reference | Unique
 
 def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `rule` and `message` to every row; both are null if it breaks none."""
+    return audit(rows, rules).drop("broken_rules")
+
+
+def audit(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`judge`, and also list all of each row's `broken_rules`."""
     if any(rule.lookup is not None for rule in rules):
         rows = shared(rows)
-    return _decide(_flag(rows, rules), rules, rows.columns).drop("broken_rules")
+    return _decide(_flag(rows, rules), rules, rows.columns)
 
 
 def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -156,12 +167,14 @@ def _flag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add a flag per rule. Rivalry among the rows themselves is left to `_decide`."""
     references = [rule for rule in rules if isinstance(rule, Reference)]
     derived = {name: value for rule in references for name, value in rule.derived.items()}
-    joined = keys = rows.withColumns(derived)
-    found = {id(None): F.lit(False)}
+    keys = rows.withColumns(derived)
+    parents = {f"_parent_{number}": rule.lookup for number, rule in enumerate(references)}
+    joined = with_memberships(keys, parents)
+    found = {id(None): F.lit(False)} | {id(lookup): F.col(flag) for flag, lookup in parents.items()}
     for rule in rules:
         if id(rule.lookup) not in found:
-            flag, usually = f"_found_{len(found)}", rule in references
-            joined = with_membership(joined, rule.lookup, flag, usually=usually, keys=keys)
+            flag = f"_found_{len(found)}"
+            joined = with_membership(joined, rule.lookup, flag, usually=False, keys=keys)
             found[id(rule.lookup)] = F.col(flag)
     flags = [
         is_true(rule.broken(found[id(rule.lookup)])).alias(flag)
