@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A million years: longer terms can only be typing errors, and soon overflow a date.
-MAX_MONTHS = 12_000_000
+# Year, month and day of the first and the last date, which is a 32-bit count of days.
+DATE_RANGE = ((-5_877_641, 6, 23), (5_881_580, 7, 11))
 
 # The first Monday of the Unix epoch, in days.
 FIRST_MONDAY = 4
@@ -22,7 +22,9 @@ def week_of(date: Column | str) -> Column:
 
 def months_later(date: Column, months: Column) -> Column:
     """The same day some calendar months on, cut to the last day of a shorter month."""
-    return F.add_months(date, F.when(months.between(-MAX_MONTHS, MAX_MONTHS), months))
+    wanted = _ordinal(F.year(date), F.month(date) + months.cast("bigint"), F.dayofmonth(date))
+    fits = wanted.between(*(_ordinal(*bound) for bound in DATE_RANGE))
+    return F.add_months(date, F.when(fits, months))
 
 
 def calendar_months_between(start: Column | str, end: Column | str) -> Column:
@@ -46,3 +48,8 @@ def _business_day_number(date: Column) -> Column:
     """Numbers business days consecutively; a weekend shares the number of its Friday."""
     day = F.unix_date(date).cast("bigint") - FIRST_MONDAY
     return F.floor(day / 7) * 5 + F.least(F.pmod(day, 7), F.lit(4))
+
+
+def _ordinal(year: Column | int, month: Column | int, day: Column | int) -> Column | int:
+    """A number that sorts like the date. Months beyond the twelfth carry into later years."""
+    return (year * 12 + month) * 32 + day

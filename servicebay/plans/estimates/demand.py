@@ -15,7 +15,6 @@ from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
 from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import Source, open_tables
 
-HISTORY_MONTHS = 36
 HALF_LIFE_MONTHS = 12
 
 # The units at which a part's own seasonality counts as much as that of the chain.
@@ -28,8 +27,8 @@ def forecast_part_demand(
     """The units of each part that the chain will use per month, from the month of `start` on.
 
     A forecast is the chain's usual volume for that month, times the part's recent share of it,
-    times a correction for parts with a season of their own. Only visits before the first month are
-    learned from; `actual_units` shows what the later ones really used.
+    times a correction for parts with a season of their own. All visits before the first month are
+    learned from, however old; `actual_units` shows what the later ones really used.
     """
     db, first = open_tables(spark, source), F.lit(start.replace(day=1))
     end = F.add_months(first, months)
@@ -40,18 +39,20 @@ def forecast_part_demand(
         .agg(F.sum("quantity").alias("units"))
     ).withColumns(_calendar_columns(first))
 
-    is_history, units = F.col("age").between(1, HISTORY_MONTHS), F.col("units")
-    chain = materialize(_chain_volumes(demand.where(is_history), first, end))
-    recency = F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS)
+    is_history, units = F.col("age") > 0, F.col("units")
+    targets = F.array(*(F.add_months(first, ahead) for ahead in range(months)))
+    chain = materialize(_chain_volumes(demand.where(is_history), first, targets))
+    # Counted from the last month with demand, so that the weights can't all underflow.
+    (least_age,) = demand.where(is_history).agg(or_zero(F.min("age"))).first()
+    recency = F.pow(0.5, (F.col("age") - least_age) / HALF_LIFE_MONTHS)
     recent_volume = chain.where(F.isnotnull("units")).agg(F.sum(F.col("volume") * recency))
 
     in_season = is_history & (F.col("season") == F.month("target"))
-    targets = F.array(*(F.add_months(first, ahead) for ahead in range(months)))
     parts = (
         demand.withColumn("target", F.explode(targets))
         .groupBy("part_id", "target")
         .agg(
-            F.bool_or(F.col("age") > 0).alias("was_used"),
+            F.bool_or(is_history).alias("was_used"),
             or_zero(F.sum(F.when(F.col("month") == F.col("target"), units))).alias("actual_units"),
             F.sum(F.when(is_history, units * recency)).alias("recent_units"),
             F.sum(F.when(in_season, units)).alias("season_units"),
@@ -77,13 +78,14 @@ def _calendar_columns(first: Column) -> dict[str, Column]:
     }
 
 
-def _chain_volumes(history: DataFrame, first: Column, end: Column) -> DataFrame:
+def _chain_volumes(history: DataFrame, first: Column, targets: Column) -> DataFrame:
     """The usual `volume` of all parts together for each past and coming month.
 
     Months differ in their mix of weekdays, so each is weighed by how busy its days tend to be.
     """
-    days = F.sequence(F.add_months(first, -HISTORY_MONTHS), F.date_sub(end, 1))
-    calendar = history.sparkSession.range(1).select(F.explode(days).alias("day"))
+    coming = history.sparkSession.range(1).select(F.explode(targets))
+    days = F.explode(F.sequence("month", F.last_day("month"))).alias("day")
+    calendar = history.select("month").union(coming).distinct().select(days)
     weekdays = history.groupBy("weekday").agg(F.sum("units").alias("weight"))
     months = (
         calendar.withColumns(_calendar_columns(first))

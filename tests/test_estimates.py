@@ -157,3 +157,10 @@ def test_predictions_exist_with_nothing_to_learn_from(spark, tmp_path):
         forecast_part_demand(spark, source),
         [("P0003", date(2017, month, 1), 0, 0.0) for month in (10, 11, 12)],
     )
+
+
+@pytest.mark.parametrize("year", [2012, 1])
+def test_visits_of_any_age_move_a_forecast(spark, tmp_path, year):
+    source = g.garage(tmp_path, service_history=[g.visit("H0001", date(year, 10, 1))])
+    forecasts = records(forecast_part_demand(spark, source))
+    assert len(forecasts) == 6 and all(row["forecast_units"] > 0 for row in forecasts)

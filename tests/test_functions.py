@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions import clock, dates, parsing, patterns
 from servicebay.session import settings
+from tests.support import assert_same_rows
 
 
 def evaluate(spark, function, schema: str, arguments: list[tuple]) -> list:
@@ -92,6 +93,20 @@ def test_adding_months_keeps_the_day_where_it_exists(spark):
     assert expiries == list(cases.values())
 
 
+def test_every_term_whose_end_a_date_can_hold_is_added(spark):
+    to_last, to_first = (5_881_580 - 2016) * 12, (-5_877_641 - 2016) * 12
+    cases = [
+        (date(2016, 7, 11), to_last, 2**31 - 1),
+        (date(2016, 7, 12), to_last, None),
+        (date(2016, 6, 23), to_first, -(2**31)),
+        (date(2016, 6, 22), to_first, None),
+        (date(2016, 1, 1), 2**31 - 1, None),
+    ]
+    rows = spark.createDataFrame(cases, "day date, months int, expected int")
+    later = F.unix_date(dates.months_later(F.col("day"), F.col("months")))
+    assert_same_rows(rows.select("day", "months", later), cases)
+
+
 def test_business_days_agree_with_walking_the_calendar(spark):
     calendar = [date(1969, 12, 20) + timedelta(days) for days in range(50)]
 
