@@ -3,16 +3,19 @@
 `rulebook` holds the rules and explains `strict`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.joins import union_all
-from servicebay.operators.rules import Rule, judge, screen
+from servicebay.operators.rules import Rule, audit, judge, screen
 from servicebay.parallel import in_parallel
 from servicebay.plans.quality.references import TASK
 from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook
-from servicebay.sources.schema import BUSINESS_TABLES, PLATE, WARRANTY_HISTORY, Table
+from servicebay.sources.schema import BUSINESS_TABLES, PLATE, WARRANTY_HISTORY
 from servicebay.sources.tables import Source, open_tables
 
 # Stands for a type's repair plan where maintenance plans are told apart by their position.
@@ -123,20 +126,34 @@ def rule_violations(
     staff_domain: str = STAFF_DOMAIN,
     latest_year: int = LATEST_YEAR,
 ) -> DataFrame:
-    """Check all tables: per rule, the different rows that break it, and that break it first."""
+    """Check all tables: per rule, the different rows that break it, and that break it first.
+
+    The first faults are those that the `validate_*` jobs list, and the shared keys that a load
+    refuses besides. Passwords and plans count as tables of their own: `employee_passwords`,
+    `customer_passwords`, `repair_plans` and `maintenance_plans`.
+    """
     book = Rulebook(open_tables(spark, source), strict, staff_domain, latest_year)
 
-    def violations(table: Table) -> DataFrame:
-        rows = book.db[table.name].drop("password")
-        return screen(rows, book.for_table(table.name)).select(
-            F.lit(table.name).alias("table_name"),
-            F.col("rule").alias("first_rule"),
-            F.explode("broken_rules").alias("rule"),
-        )
+    def of_table(name: str) -> DataFrame:
+        judged = screen(book.db[name].drop("password"), book.for_table(name))
+        return judged.withColumn("table_name", F.lit(name))
+
+    def of_passwords(person: str) -> DataFrame:
+        judged = audit(book.db[f"{person}s"], book.passwords(f"{person}s"))
+        return judged.withColumn("table_name", F.lit(f"{person}_passwords"))
+
+    def of_plans() -> DataFrame:
+        return faulty_plans(book).withColumn("table_name", F.concat("item", F.lit("s")))
+
+    def verdicts(check: Callable[[], DataFrame]) -> DataFrame:
+        return check().select("table_name", F.col("rule").alias("first_rule"), "broken_rules")
 
+    checks = [of_plans, *(partial(of_table, table.name) for table in reversed(BUSINESS_TABLES))]
+    checks += [partial(of_passwords, person) for person in ("employee", "customer")]
     is_first = F.col("rule") == F.col("first_rule")
     return (
-        union_all(in_parallel(spark, violations, BUSINESS_TABLES))
+        union_all(in_parallel(spark, verdicts, checks))
+        .withColumn("rule", F.explode("broken_rules"))
         .groupBy("table_name", "rule")
         .agg(F.count("*").alias("broken_rows"), F.count_if(is_first).alias("first_fault_rows"))
     )
@@ -163,7 +180,7 @@ def faulty_plans(book: Rulebook) -> DataFrame:
             .groupBy(plan)
             .agg(F.sort_array(F.collect_set("task")).alias("unknown_tasks"))
         )
-        judged = judge(plans.join(unknown, plan, "left"), rules)
+        judged = audit(plans.join(unknown, plan, "left"), rules)
         return judged.where(F.isnotnull("rule")).withColumn("item", F.lit(item))
 
     return union_all(

@@ -6,12 +6,15 @@ The faulty values, passwords among them, are made up for these tests.
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from servicebay import open_tables
+from servicebay.operators.joins import input_bytes
 from servicebay.operators.rules import judge
 from servicebay.plans.quality import validation
 from servicebay.plans.quality.rulebook import Rulebook
-from servicebay.plans.quality.sql import JUDGED
+from servicebay.plans.quality.sql import JUDGED, VALIDATE_PASSWORDS, VALIDATE_SERVICE_TYPES
+from servicebay.session import settings
 from servicebay.sources.schema import TABLES
 from tests import garage as g
 from tests.support import assert_same_rows, records, run_sql
@@ -161,6 +164,27 @@ def test_each_row_breaks_the_expected_rule(spark, tmp_path, table, strict):
     assert_same_rows(judge(book.db[table], book.for_table(table)).drop("message"), expected)
 
 
+@pytest.mark.parametrize("table", [name for name in CASES if hasattr(validation, f"validate_{name}")])
+def test_each_fault_report_names_the_expected_rules(spark, tmp_path, table):
+    rows = {"service_history": [g.visit("H0001", JANUARY_31)], table: [c[0] for c in CASES[table]]}
+    faults = getattr(validation, f"validate_{table}")(spark, g.garage(tmp_path, **rows))
+    shown = faults.columns[:-2]
+    expected = [(*map(row.get, shown), rule) for row, rule, *_ in CASES[table] if rule]
+    assert_same_rows(faults.drop("message"), expected)
+
+
+@pytest.mark.parametrize("history_is_large", [False, True])
+def test_a_date_beyond_pythons_calendar_is_reported(spark, small, tmp_path, history_is_large):
+    few = open_tables(spark, g.garage(tmp_path, warranty_history=[g.warranty(JANUARY_31, LEAP_DAY)]))
+    warranties = few["warranty_history"].withColumn("service_date", F.expr("DATE '20160-01-31'"))
+    history = open_tables(spark, small)["service_history"]
+    db = few.replacing(warranty_history=warranties, service_history=history)
+    threshold = input_bytes(history) - history_is_large
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        faults = validation.validate_warranty_history(spark, db)
+        assert_same_rows(faults.select("rule"), [("invalid_warranty",)])
+
+
 def test_plans_are_judged_apart_from_their_type(spark, tmp_path):
     repair = {"base_type": "Body Repair", "cause": "Dent", "repair_tasks": ["Fit battery"]}
     plans = [
@@ -233,11 +257,36 @@ def test_the_full_check_counts_every_fault_of_a_row(spark, tmp_path):
     )
 
 
+def test_the_full_check_covers_passwords_and_plans(spark, tmp_path):
+    plans = {"repair_tasks": ["Juggle"], "maintenance_plans": [g.plan([], mileage_threshold=-1)]}
+    source = g.garage(
+        tmp_path,
+        employees=[g.employee("200000001", password="short")],
+        customers=[g.customer("2001", password=None)],
+        service_types=[{"derived_type": "B", "base_type": "Repair", "cause": "Wear"} | plans],
+    )
+    assert_same_rows(
+        validation.rule_violations(spark, source),
+        [
+            ("employee_passwords", "password_format", 1, 1),
+            ("customer_passwords", "empty", 1, 1),
+            ("repair_plans", "unknown_task", 1, 1),
+            ("maintenance_plans", "wrong_base_type", 1, 1),
+            ("maintenance_plans", "negative_threshold", 1, 0),
+        ],
+    )
+
+
 def test_the_full_check_agrees_with_the_fault_reports(spark, odd):
     first_faults = " UNION ALL ".join(
         f"SELECT '{table}', rule, count(*) FROM ({judged}) WHERE rule IS NOT NULL GROUP BY rule"
         for table, judged in JUDGED.items()
     )
+    first_faults += f"""
+        UNION ALL SELECT rtrim(table_name, 's') || '_passwords', rule, count(*)
+        FROM ({VALIDATE_PASSWORDS}) GROUP BY ALL
+        UNION ALL SELECT item || 's', rule, count(*)
+        FROM ({VALIDATE_SERVICE_TYPES}) WHERE item <> 'type' GROUP BY ALL"""
     violations = validation.rule_violations(spark, odd)
     assert all(row["broken_rows"] >= row["first_fault_rows"] for row in records(violations))
     counted = violations.where("first_fault_rows > 0").drop("broken_rows")
