@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
-from servicebay.operators.joins import look_up_salted
+from servicebay.operators.joins import look_up_salted, union_all
 from servicebay.plans.billing.pricing import price_list
 from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
 from servicebay.plans.workshop.lines import REPAIR, apply_recipes, recipe_totals, with_recipe
@@ -27,7 +27,7 @@ BILLING_INPUTS = (
 def bills(db: Tables) -> DataFrame:
     """One bill per different visit row, over the lines whose labor and parts have a price."""
     quotes = recipe_totals(
-        _billable_lines(db),
+        billable_lines(db),
         F.sum("labor").alias("labor"),
         F.sum("list_price").alias("list_price"),
         F.collect_list(F.struct("part_id", "list_price")).alias("parts"),
@@ -105,35 +105,53 @@ def bill_first_time_services(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Visits, customers, revenue and warranty cost by center and month, with all subtotals."""
-    amounts = ["labor_cost", "parts_cost", "waived_cost", "revenue"]
-    # Weighs nothing, but gives the grand total a row even if there are no bills.
-    placeholder = spark.range(1).select(F.lit(0).alias("visits"))
-    billed = (
-        bills(open_tables(spark, source))
-        .withColumnRenamed("total_cost", "revenue")
-        .select(CENTER, month_of("service_date").alias("month"), "customer_id", *amounts)
-        .withColumn("visits", F.lit(1))
-        .unionByName(placeholder, allowMissingColumns=True)
+    """Visits, customers, revenue and warranty cost by center and month, with all subtotals.
+
+    Amounts are summed to center and month before they are rolled up. Customers don't add up, and
+    are counted from the visits alone.
+    """
+    db = open_tables(spark, source)
+    amounts = ["visit_count", "labor_cost", "parts_cost", "waived_cost", "revenue"]
+    sums = [or_zero(F.sum(name)).alias(name) for name in amounts]
+    level = F.get(F.lit(["center_month", "center", "month", "all"]), F.grouping_id().cast("int"))
+    rolled_up = (
+        bills(db)
+        .withColumns({"visit_count": F.lit(1), "revenue": F.col("total_cost")})
+        .groupBy(CENTER, month_of("service_date").alias("month"))
+        .agg(*sums)
+        .cube(CENTER, "month")
+        .agg(level.alias("level"), *sums)
     )
-    levels = F.lit(["center_month", "center", "month", "all"])
+    # Weighs nothing, but gives the grand total a row even if there are no bills.
+    placeholder = spark.range(1).select(F.lit("all").alias("level"))
     return (
-        billed.cube(CENTER, "month")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            F.sum("visits").alias("visit_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            *(or_zero(F.sum(amount)).alias(amount) for amount in amounts),
-        )
-        .where((F.col("visit_count") > 0) | (F.col("level") == "all"))
-        .select("level", CENTER, "month", "visit_count", "customer_count", *amounts)
+        union_all([rolled_up, _customers_by_level(db["service_history"]), placeholder])
+        .groupBy("level", CENTER, "month")
+        .agg(sums[0], F.count("customer_id").alias("customer_count"), *sums[1:])
     )
 
 
-def _billable_lines(db: Tables) -> DataFrame:
+def billable_lines(db: Tables) -> DataFrame:
+    """The recipe lines whose labor and parts both have a price."""
     return price_list(db).where(none_null(["labor", "list_price"]))
 
 
+def _customers_by_level(visits: DataFrame) -> DataFrame:
+    """Each customer once per group of every level. Months are shuffled as calendar-bounded sets."""
+    months = F.collect_set(F.struct("month")).alias("months")
+    dated = visits.withColumn("month", month_of("service_date"))
+    at_center = dated.groupBy("customer_id", CENTER).agg(months)
+    overall = at_center.select("customer_id", F.inline_outer("months"))
+    overall = overall.groupBy("customer_id").agg(months)
+
+    def spread(rows: DataFrame, whole: str, monthly: str) -> DataFrame:
+        level = F.when(F.isnull("entry"), whole).otherwise(monthly).alias("level")
+        entries = rows.withColumn("entry", F.explode_outer(F.array_append("months", F.lit(None))))
+        return entries.select("*", level, "entry.month").drop("months", "entry")
+
+    return union_all([spread(at_center, "center", "center_month"), spread(overall, "all", "month")])
+
+
 def _first_time_discounts(db: Tables) -> DataFrame:
     """The labor that is free per plate, service type and date.
 
@@ -147,7 +165,7 @@ def _first_time_discounts(db: Tables) -> DataFrame:
     )
     first_time = F.min("service_date").over(Window.partitionBy(PLATE, "task"))
     return (
-        apply_recipes(db, first_visits, _billable_lines(db))
+        apply_recipes(db, first_visits, billable_lines(db))
         .repartition(PLATE)
         .withColumn("first_time", first_time)
         .where(F.col("service_date") == F.col("first_time"))

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.clock import add_hours
-from servicebay.operators.joins import look_up_salted, shared
+from servicebay.operators.joins import (
+    broadcast_if_small,
+    look_up_salted,
+    shared,
+    shuffle_partitions,
+)
 from servicebay.operators.ranking import latest_as_of
 from servicebay.plans.billing.pricing import price_lines, price_list, with_line_cost
 from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
-from servicebay.plans.workshop.lines import with_recipe
+from servicebay.plans.workshop.lines import lines_of, with_recipe
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -38,10 +43,9 @@ def invoice(
     cost and duration, and any vehicle's warranty waives a part. `per_visit` prices each visit
     alone; `own_warranties` honors only the warranties of the serviced vehicle.
     """
-    db = open_tables(spark, source)
-    visits = _latest_visits(db, as_of, customer_id)
-    pool, lines = _pooled_lines(db, visits, own_warranties, per_visit)
-    return _headers(db, visits, lines.groupBy(pool).agg(*_sums()), pool)
+    db = _invoiced_part(open_tables(spark, source), as_of, customer_id, own_warranties)
+    pool, lines = _pooled_lines(db, own_warranties, per_visit)
+    return _printed(_with_totals(db, lines.groupBy(pool).agg(*_sums()), pool))
 
 
 def invoice_itemized(
@@ -59,9 +63,8 @@ def invoice_itemized(
     Equal entries travel as one with a count, so what is collected for a fleet is bounded by the
     catalog; they are spelled out only in the output rows.
     """
-    db = open_tables(spark, source)
-    visits = _latest_visits(db, as_of, customer_id)
-    pool, lines = _pooled_lines(db, visits, own_warranties, per_visit)
+    db = _invoiced_part(open_tables(spark, source), as_of, customer_id, own_warranties)
+    pool, lines = _pooled_lines(db, own_warranties, per_visit)
     nulls_last = [key for name in ITEM_LISTS for key in (F.isnull(name), F.col(name))]
     totals = (
         lines.groupBy(*pool, *ITEM_LISTS)
@@ -70,7 +73,11 @@ def invoice_itemized(
         .agg(*_sums(), F.sort_array(F.collect_list(F.struct(*nulls_last, "times"))).alias("items"))
     )
     lists = [_spelled_out(field).alias(name) for field, name in ITEM_LISTS.items()]
-    return _headers(db, visits, totals, pool, *lists)
+    invoices = _with_totals(db, totals, pool)
+    if not per_visit:
+        # A fleet's rows may be too few to count as hot, but each spells out the lists of them all.
+        invoices = invoices.repartition(shuffle_partitions(invoices))
+    return _printed(invoices, *lists)
 
 
 def invoice_per_visit(
@@ -86,18 +93,26 @@ def invoice_per_visit(
     )
 
 
-def _latest_visits(db: Tables, as_of: date, customer_id: str | None) -> DataFrame:
+def _invoiced_part(
+    db: Tables, as_of: date, customer_id: str | None, own_warranties: bool
+) -> Tables:
+    """The tables with only the visits to invoice, and the warranties that could bear on those."""
     visits = db["service_history"].drop("service_center_id")
     if customer_id is not None:
-        visits = visits.where(F.col("customer_id") == customer_id)
-    return shared(latest_as_of(visits, "customer_id", "service_date", as_of))
+        visits = shared(visits.where(F.col("customer_id") == customer_id))
+    visits = shared(latest_as_of(visits, "customer_id", "service_date", as_of))
+    db = db.replacing(service_history=visits)
+    warranties = db["warranty_history"].where(F.col("service_date") < as_of)
+    if customer_id is not None:
+        in_play = visits.select(PLATE) if own_warranties else lines_of(db, visits).select("part_id")
+        in_play = broadcast_if_small(in_play.distinct())
+        warranties = warranties.join(in_play, in_play.columns, "left_semi")
+    return db.replacing(warranty_history=warranties)
 
 
-def _pooled_lines(
-    db: Tables, visits: DataFrame, own_warranties: bool, per_visit: bool
-) -> tuple[list[str], DataFrame]:
+def _pooled_lines(db: Tables, own_warranties: bool, per_visit: bool) -> tuple[list[str], DataFrame]:
     """The columns by which lines are pooled into one total, and the priced lines."""
-    pool = ["customer_id"]
+    pool, visits = ["customer_id"], db["service_history"]
     if per_visit:
         pool = [PLATE, "service_type", "service_date"]
         visits = visits.select(pool).distinct()
@@ -115,23 +130,22 @@ def _spelled_out(field: str) -> Column:
     return F.flatten(F.transform("items", lambda item: F.array_repeat(item[field], item["times"])))
 
 
-def _headers(
-    db: Tables, visits: DataFrame, totals: DataFrame, pool: list[str], *item_lists: Column
-) -> DataFrame:
+def _with_totals(db: Tables, totals: DataFrame, pool: list[str]) -> DataFrame:
     types = db["service_types"].select(F.col("derived_type").alias("service_type"), "base_type")
-    return (
-        look_up_salted(visits, totals, pool, "left")
-        .join(types, "service_type", "left")
-        .select(
-            "customer_id",
-            F.col("id").alias("service_id"),
-            "service_date",
-            "starting_time",
-            add_hours(F.col("starting_time"), F.col("required_hours")).alias("end_time"),
-            PLATE,
-            F.concat_ws("", "base_type", F.lit(" "), "service_type").alias("service_type"),
-            "mechanic_name",
-            *item_lists,
-            F.col("line_cost").alias("total_service_cost"),
-        )
+    visits = look_up_salted(db["service_history"], totals, pool, "left")
+    return visits.join(types, "service_type", "left")
+
+
+def _printed(invoices: DataFrame, *item_lists: Column) -> DataFrame:
+    return invoices.select(
+        "customer_id",
+        F.col("id").alias("service_id"),
+        "service_date",
+        "starting_time",
+        add_hours(F.col("starting_time"), F.col("required_hours")).alias("end_time"),
+        PLATE,
+        F.concat_ws("", "base_type", F.lit(" "), "service_type").alias("service_type"),
+        "mechanic_name",
+        *item_lists,
+        F.col("line_cost").alias("total_service_cost"),
     )

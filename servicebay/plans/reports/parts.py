@@ -36,7 +36,7 @@ def most_used_parts(
     wanted = F.isnotnull(CENTER) if center_id is None else F.col(CENTER) == center_id
     visits = db["service_history"].where(wanted)
     usage = (
-        apply_recipes(db, visits, with_parts(db, recipes(db)))
+        apply_recipes(db.replacing(service_history=visits), visits, with_parts(db, recipes(db)))
         .groupBy(CENTER, "part_name", F.col("part_maker").alias("maker"))
         .agg(F.count("part_name").alias("highest_car_count"))
     )

@@ -1,18 +1,21 @@
 """Properties of the physical plans that the jobs need on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
-from servicebay.plans.billing.invoices import invoice
+from servicebay.plans.billing.invoices import invoice, invoice_itemized, invoice_per_visit
 from servicebay.plans.billing.pricing import visit_totals
 from servicebay.plans.reports import parts, workload
 from servicebay.plans.workshop.lines import service_lines
 from servicebay.session import settings
+from servicebay.sources import scratch
 from servicebay.sources.scratch import materialize
+from tests import garage as g
 from tests.support import assert_same_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -39,6 +42,43 @@ def test_parameters_reach_the_scan(spark, small, job, parameter, table, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("job", "parameter", "pushed"),
+    [
+        (invoice_itemized, "customer_id", "EqualTo(customer_id,1500)"),
+        (invoice_per_visit, "customer_id", "EqualTo(customer_id,1500)"),
+        (parts.most_used_parts, "center_id", "EqualTo(service_center_id,1500)"),
+    ],
+)
+def test_every_pass_of_a_limited_report_is_pruned(spark_at_scale, small, job, parameter, pushed):
+    """That includes the passes which look for hot keys, or write intermediate tables."""
+    frame = type(spark_at_scale.range(0))
+    with (
+        settings(spark_at_scale, FULL_PLANS),
+        mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as reads,
+        mock.patch.object(scratch, "_written", wraps=scratch._written) as writes,
+    ):
+        passes = [job(spark_at_scale, small, **{parameter: "1500"})]
+        passes += [call.args[0] for call in reads.call_args_list]
+        passes += [call.args[1] for call in writes.call_args_list]
+        visits, warranties = (
+            [scan for each in passes for scan in scans_of(each, table)]
+            for table in ("service_history", "warranty_history")
+        )
+    assert visits and all(pushed in scan for scan in visits)
+    assert all("LessThan(service_date,2016-11-05)" in scan for scan in warranties)
+
+
+def test_a_fleets_item_lists_are_built_in_many_tasks(spark, tmp_path):
+    fleet = [g.visit(f"H{number:04d}") for number in range(1_000)]
+    others = [g.visit("H0000", customer_id=str(number)) for number in range(2_000, 22_000)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        invoices = invoice_itemized(spark, g.garage(tmp_path, service_history=fleet + others))
+        entries = invoices.groupBy(F.spark_partition_id()).agg(F.sum(F.size("used_part_names")))
+        built = [count for _, count in entries.collect()]
+    assert sum(built) == 1_000 * 2_000 + 20_000 * 2 and max(built) < sum(built) / 4
+
+
 def test_only_the_needed_columns_are_read_also_under_a_salted_join(spark, odd):
     with settings(spark, FULL_PLANS | NO_BROADCAST | {"spark.sql.shuffle.partitions": 16}):
         report = workload.avg_weekly_hours(spark, odd)
