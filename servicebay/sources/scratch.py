@@ -82,6 +82,18 @@ class Relay:
         return result
 
 
+class Pile:
+    """A table that a loop adds to, so that finished rows are written once and not in every pass."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = scratch_path(spark)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write some more rows, and return all so far."""
+        rows.hint("rebalance").write.mode("append").parquet(self._path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+
+
 def _built(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
     with scratch_scope(spark), _freeing_shuffle_files(spark):
         return _written(spark, build(), path)

@@ -10,6 +10,7 @@ import json
 import os
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -24,8 +25,8 @@ from servicebay.sources.scratch import scratch_path
 
 MANIFESTS = "_manifests"
 
-# Readers merge a table's upserts on the fly. Beyond this many, the next one rewrites the table.
-MAX_PENDING_UPSERTS = 8
+# From so many folders on, a write to a table takes the small ones among them in.
+MERGE_AT_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class Entry:
     upserts: list[str] = field(default_factory=list)
     stamp: str | None = None
     is_checked: bool = False
+    partition_by: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -110,48 +112,74 @@ class Store:
 
     def commit(self, *writes: Write, drop: Iterable[str] = (), stamp: str | None = None) -> None:
         """Drop tables and apply the writes, in that order, as one change."""
-        writes = [self._compacted(write) for write in writes]
-        folders = in_parallel(self.spark, self._write, writes)
+        dropped = set(drop)
+        changed = Counter([*dropped, *(write.table for write in writes)])
+        plans = [self._merging(each) if changed[each.table] == 1 else (each, []) for each in writes]
+        folders = in_parallel(self.spark, self._write, [write for write, _ in plans])
         with self._publishing:
-            dropped = set(drop)
             entries = {name: entry for name, entry in self._entries.items() if name not in dropped}
-            for write, folder in zip(writes, folders):
-                entry = _entry_after(entries.get(write.table), write, folder)
+            for (write, merged), folder in zip(plans, folders):
+                entry = _entry_after(entries.get(write.table), write, folder, merged)
                 entries[write.table] = replace(entry, stamp=stamp)
             self._publish(entries)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends or upserts have scattered over many folders."""
-        rows, entry = self.read(table).hint("rebalance"), self._entries[table]
-        self.commit(Replace(table, rows, entry.key, entry.is_checked), stamp=entry.stamp)
+        """Rewrite a whole table into few files. Writes merge small folders by themselves."""
+        entry = self._entries[table]
+        rows = self.read(table).hint("rebalance", *entry.partition_by)
+        rewritten = Replace(table, rows, entry.key, entry.is_checked, entry.partition_by)
+        self.commit(rewritten, stamp=entry.stamp)
 
     def _scan(self, entry: Entry, *folders: str) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        return self.spark.read.schema(schema).parquet(*(self.folder / name for name in folders))
+        schema, paths = StructType.fromJson(entry.schema), [self.folder / name for name in folders]
+        # Spark discovers partitions below one root at a time.
+        groups = [[path] for path in paths] if entry.partition_by else [paths]
+        scans = (self.spark.read.schema(schema).parquet(*group) for group in groups)
+        return reduce(DataFrame.unionByName, scans).select(schema.names)
 
     def _merged(self, entry: Entry, *unwritten: DataFrame) -> DataFrame:
         rows = self._scan(entry, *entry.folders)
-        upserts = [*(self._scan(entry, folder) for folder in entry.upserts), *unwritten]
-        if not upserts:
+        if not entry.upserts and not unwritten:
             return rows
+        latest = self._latest(entry, entry.upserts, *unwritten)
+        return rows.join(latest, entry.key, "left_anti").select(rows.columns).unionByName(latest)
+
+    def _latest(self, entry: Entry, folders: Sequence[str], *unwritten: DataFrame) -> DataFrame:
+        """The last row of each key in some upserts."""
+        upserts = [*(self._scan(entry, folder) for folder in folders), *unwritten]
         numbered = [upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)]
-        versions = reduce(DataFrame.unionByName, numbered)
-        latest = versions.groupBy(entry.key).agg(
-            F.max_by(F.struct(*rows.columns), "_turn").alias("row")
-        )
-        untouched = rows.join(versions, entry.key, "left_anti").select(rows.columns)
-        return untouched.unionByName(latest.select("row.*"))
-
-    def _compacted(self, write: Write) -> Write:
+        last = F.max_by(F.struct(*upserts[0].columns), "_turn").alias("row")
+        return reduce(DataFrame.unionByName, numbered).groupBy(entry.key).agg(last).select("row.*")
+
+    def _merging(self, write: Write) -> tuple[Write, list[str]]:
+        """A write that also holds the rows of some of the table's newest folders, and those folders.
+
+        Merging starts at the oldest folder that the later ones outweigh together. So folders stay
+        few, and a row is rewritten only when what has come after it has doubled.
+        """
         entry = self._entries.get(write.table)
-        if isinstance(write, Upsert) and entry and len(entry.upserts) >= MAX_PENDING_UPSERTS:
-            return Replace(write.table, self._merged(entry, write.rows), write.key)
-        return write
+        folders = entry.folders + entry.upserts if entry else []
+        if isinstance(write, Replace) or len(folders) < MERGE_AT_FOLDERS:
+            return write, []
+        _check_fit(entry, write)
+        folders = entry.folders if isinstance(write, Append) else folders
+        sizes = [self.folder.signature(name)[0] for name in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        merged = folders[next(outweighed, len(folders)) :]
+        if not merged:
+            return write, []
+        if isinstance(write, Append):
+            rows = self._scan(entry, *merged).unionByName(write.rows).hint("rebalance")
+        elif merged[0] in entry.upserts:
+            rows = self._latest(entry, merged, write.rows)
+        else:
+            rows = self._merged(entry, write.rows)
+            return Replace(write.table, rows, write.key, partition_by=entry.partition_by), merged
+        return replace(write, rows=rows), merged
 
     def _write(self, write: Write) -> str:
         folder = f"{write.table}/{uuid.uuid4().hex}"
-        partition_by = list(write.partition_by) if isinstance(write, Replace) else []
-        write.rows.write.partitionBy(partition_by).parquet(self.folder / folder)
+        write.rows.write.partitionBy(_partition_columns(write)).parquet(self.folder / folder)
         return folder
 
     def _publish(self, entries: dict[str, Entry]) -> None:
@@ -177,16 +205,24 @@ def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"
 
 
-def _entry_after(entry: Entry | None, write: Write, folder: str) -> Entry:
-    schema = write.rows.schema.toNullable()
+def _partition_columns(write: Write) -> list[str]:
+    return list(write.partition_by) if isinstance(write, Replace) else []
+
+
+def _check_fit(entry: Entry, write: Write) -> None:
+    stored, given = StructType.fromJson(entry.schema).simpleString(), write.rows.schema.simpleString()
+    if stored != given:
+        raise ValueError(f"{write.table} holds {stored}, not {given}")
+    if isinstance(write, Upsert) and entry.key != list(write.key):
+        raise ValueError(f"{write.table} is keyed by {entry.key}, not {list(write.key)}")
+
+
+def _entry_after(entry: Entry | None, write: Write, folder: str, merged: list[str]) -> Entry:
     if entry is None or isinstance(write, Replace):
-        return Entry(schema.jsonValue(), list(write.key), [folder], is_checked=write.is_checked)
-    stored = StructType.fromJson(entry.schema).simpleString()
-    if stored != schema.simpleString():
-        raise ValueError(f"{write.table} holds {stored}, not {schema.simpleString()}")
+        entry = Entry(write.rows.schema.toNullable().jsonValue(), list(write.key), [folder])
+        return replace(entry, is_checked=write.is_checked, partition_by=_partition_columns(write))
+    _check_fit(entry, write)
     entry = replace(entry, is_checked=entry.is_checked and write.is_checked)
     if isinstance(write, Append):
-        return replace(entry, folders=[*entry.folders, folder])
-    if entry.key != list(write.key):
-        raise ValueError(f"{write.table} is keyed by {entry.key}, not {list(write.key)}")
-    return replace(entry, upserts=[*entry.upserts, folder])
+        return replace(entry, folders=[*(old for old in entry.folders if old not in merged), folder])
+    return replace(entry, upserts=[*(old for old in entry.upserts if old not in merged), folder])

@@ -31,19 +31,26 @@ def start_daily_visits(
         new = with_membership(materialize(batch, store.spark), types_of(db, REPAIR), "is_repair")
         counts = new.groupBy(DAY).agg(
             F.count_if("is_visit").alias("visit_count"),
-            F.count_if("is_repair").alias("repair_count"),
-            F.count_if(~F.col("is_visit") & F.isnotnull(PLATE)).alias("vehicle_count"),
+            F.count_if(F.col("is_visit") & F.col("is_repair")).alias("repair_count"),
+            F.count_if(~F.col("is_visit")).alias("vehicle_count"),
         )
         add_to_totals(store, DAILY_ACTIVITY, DAY, counts, batch_id)
 
-    # Each row is a sighting of a visit and, stripped of the details, of a vehicle on that day.
-    details = [name for name in visits.columns if name not in (*DAY, PLATE)]
-    sightings = (
+    # Each row is a sighting of a visit, and of a vehicle on that day. The state holds no more than a
+    # 16-byte digest of each different sighting, and forgets none, since rows may come however late.
+    is_visit = F.col("is_visit")
+    as_visit, as_vehicle = (F.struct(is_visit, *seen) for seen in (visits.columns, [*DAY, PLATE]))
+    seen = F.when(is_visit, F.to_json(as_visit)).otherwise(F.to_json(as_vehicle))
+    first_sightings = (
         visits.where(none_null(DAY))
         .withColumn("is_visit", F.explode(F.lit([True, False])))
-        .withColumns({name: F.when(F.col("is_visit"), F.col(name)) for name in details})
+        .where(is_visit | F.isnotnull(PLATE))
+        .withColumn("digest", F.unhex(F.sha2(seen, 256).substr(1, 32)))
+        .select(*DAY, "service_type", is_visit, "digest")
+        .dropDuplicates(["digest"])
+        .drop("digest")
     )
-    return start(_first_sightings(sightings), store, DAILY_ACTIVITY, count_batch, **trigger)
+    return start(first_sightings, store, DAILY_ACTIVITY, count_batch, **trigger)
 
 
 def start_weekly_hours(
@@ -103,19 +110,3 @@ def stream_latest_service(
     start_job = partial(start_latest_service, store=store)
     backfill(db, store, LATEST_SERVICE, "service_history", start_job, batches)
     return store.read(LATEST_SERVICE)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each different row of a stream, in the batch in which it first arrives.
-
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of equal
-    rows doesn't land on one task. The timestamp is the batch's, and the same if it is repeated.
-    """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg(is_new.alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

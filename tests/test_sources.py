@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from servicebay import Store
 from servicebay.session import settings
 from servicebay.sources.schema import CUSTOMERS, NOTIFICATIONS
-from servicebay.sources.scratch import materialize, scratch_scope, shared_folder
-from servicebay.sources.store import MAX_PENDING_UPSERTS, Append, Replace, Upsert
+from servicebay.sources.scratch import (
+    Relay,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+)
+from servicebay.sources.store import MERGE_AT_FOLDERS, Append, Replace, Upsert
 from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
 from tests.support import assert_same_rows, bag
 
@@ -54,12 +60,12 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
 
 def test_the_last_upsert_of_a_key_wins_also_across_a_compaction(spark, tmp_path):
     store, expected = Store(spark, tmp_path), {}
-    for turn in range(MAX_PENDING_UPSERTS + 4):
+    for turn in range(MERGE_AT_FOLDERS + 4):
         keys = range(turn % 5, turn % 5 + 3)
         rows = spark.range(keys.start, keys.stop, numPartitions=1).withColumn("turn", F.lit(turn))
         store.commit(Upsert("latest", rows, ["id"]))
         expected |= dict.fromkeys(keys, turn)
-    assert len(store.paths("latest")) == 3
+    assert len(store.paths("latest")) == 4
     assert_same_rows(store.read("latest"), expected.items())
 
 
@@ -72,6 +78,35 @@ def test_compacting_keeps_rows_and_stamp(spark, tmp_path):
     assert bag(store.read("numbers")) == {(0,): 3, (1,): 3}
 
 
+@pytest.mark.parametrize("write", [Append, Upsert])
+def test_many_small_writes_leave_few_folders_and_a_large_base_alone(spark, tmp_path, write):
+    store = Store(spark, tmp_path)
+    store.commit(Replace("numbers", spark.range(100_000), ["id"]))
+    (base,) = store.paths("numbers")
+    for number in range(-3 * MERGE_AT_FOLDERS, 0):
+        store.commit(write("numbers", spark.range(number, number + 1, numPartitions=1), ["id"]))
+        assert store.paths("numbers")[0] == base and len(store.paths("numbers")) <= MERGE_AT_FOLDERS
+    assert_same_rows(store.read("numbers"), spark.range(-3 * MERGE_AT_FOLDERS, 100_000))
+
+
+def test_compacting_keeps_partitions(spark, tmp_path):
+    store, rows = Store(spark, tmp_path), spark.range(6).withColumn("month", F.col("id") % 3)
+    store.commit(Replace("bills", rows, partition_by=["month"]), Append("bills", rows))
+    store.compact("bills")
+    (folder,) = store.paths("bills")
+    assert len(list(Path(folder).glob("month=*"))) == 3
+    assert_same_rows(store.read("bills"), rows.union(rows))
+
+
+def test_a_relay_keeps_only_its_last_result_on_disk(spark):
+    with scratch_scope(spark):
+        relay, rows = Relay(spark), spark.range(1)
+        for _ in range(3):
+            rows = relay.advance(lambda: materialize(rows).union(rows))
+        tables = list(Path(urlparse(scratch_path(spark)).path).parent.rglob("_SUCCESS"))
+        assert rows.count() == 8 and len(tables) == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     lenient = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, lenient), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -7,6 +7,7 @@ import pytest
 
 from servicebay import Store, open_tables
 from servicebay.plans.writes.inserts import outcomes_of
+from servicebay.session import settings
 from servicebay.streaming import admission, sql, supply, visits
 from servicebay.streaming.runner import read_arrivals
 from tests.support import assert_matches_sql, read_tables, sql_of, stopping_at, write_tables
@@ -41,6 +42,13 @@ def test_a_finished_backfill_does_nothing_and_refuses_another_table(spark, small
     assert_matches_sql(hours, small, sql.STREAM_WEEKLY_HOURS)
 
 
+def test_a_stream_that_starts_small_keeps_the_configured_partitions(spark, small, tmp_path):
+    many = spark.sparkContext.defaultParallelism + 2
+    with settings(spark, {"spark.sql.shuffle.partitions": many}):
+        visits.stream_latest_service(spark, small, tmp_path, batches=1)
+    assert len(list(tmp_path.glob("_streams/*/checkpoint/state/0/[0-9]*"))) == many
+
+
 def deliver(spark, folder, table: str, batches: list[list[dict]], start_job) -> None:
     """Land one file at a time, and start the job anew for each, as a scheduler would."""
     (folder / "inbox").mkdir()
