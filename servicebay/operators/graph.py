@@ -1,10 +1,18 @@
 """Iterative graph algorithms. Every pass is aggregations and joins, and ends in a written table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
-from servicebay.sources.scratch import materialize
+from servicebay.operators.joins import (
+    broadcast_if_small,
+    look_up,
+    look_up_salted,
+    shared,
+    with_membership,
+)
+from servicebay.sources.scratch import Pile, Relay, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,13 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the links never
     grow in number, and even long chains collapse in a few passes.
     """
-    edges = materialize(
-        links.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
-    )
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    passes = Relay(links.sparkSession)
+    edges = passes.advance(links.where(F.col("a") != F.col("b")).select(*ends).distinct)
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(lambda: _small_star(_large_star(edges)))
     return edges
 
 
@@ -58,28 +64,37 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     `origins` has the column `node`; `edges` has `node`, `next_node` and a `length` of 0 or more.
     Best is the least `distance`, then the fewest `hops`, then the smallest `origin`. Each pass
-    extends only the paths that the pass before improved (Bellman-Ford).
+    extends only the paths that the pass before improved (Bellman-Ford). Those that no extension can
+    beat any more are set aside, so a pass rewrites only the paths that are still open.
     """
     edges = materialize(edges)
-
-    def path(distance: Column, hops: Column, origin: Column, is_new: bool) -> Column:
-        # A known path sorts before an equal new one, so that cycles come to rest.
-        return F.struct(
-            distance.cast("bigint").alias("distance"),
-            hops.alias("hops"),
-            origin.alias("origin"),
-            F.lit(is_new).alias("is_new"),
-        ).alias("path")
-
+    settled, passes = Pile(edges.sparkSession), Relay(edges.sparkSession)
+    paths = origins.select("node", _path(F.lit(0), F.lit(0), F.col("node"), True))
+    paths, length = paths.select("node", "path.*"), F.struct("distance", "hops")
+    while shortest := paths.where("is_new").agg(F.min(length)).first()[0]:
+        is_settled = F.array("distance", "hops") <= F.lit(list(shortest)).cast("array<bigint>")
+        done = settled.add(paths.where(is_settled))
+        paths = passes.advance(partial(_extended, paths, is_settled, edges, done))
+    return settled.add(paths).drop("is_new")
+
+
+def _extended(paths: DataFrame, is_settled: Column, edges: DataFrame, done: DataFrame) -> DataFrame:
+    """The best path to each node that isn't `done`, after one more edge."""
     distance, hops, origin = F.col("distance"), F.col("hops"), F.col("origin")
-    best = origins.select("node", path(F.lit(0), F.lit(0), F.col("node"), True))
-    best = best.select("node", "path.*")
-    while not (improved := best.where("is_new")).isEmpty():
-        extended = look_up_salted(edges, broadcast_if_small(improved), "node").select(
-            F.col("next_node").alias("node"),
-            path(distance + F.col("length"), hops + 1, origin, True),
-        )
-        candidates = best.select("node", path(distance, hops, origin, False)).unionByName(extended)
-        best = candidates.groupBy("node").agg(F.min("path").alias("path"))
-        best = materialize(best.select("node", "path.*"))
-    return best.drop("is_new")
+    longer = look_up_salted(edges, broadcast_if_small(paths.where("is_new")), "node").select(
+        F.col("next_node").alias("node"), _path(distance + F.col("length"), hops + 1, origin, True)
+    )
+    still_open = paths.where(~is_settled).select("node", _path(distance, hops, origin, False))
+    best = shared(still_open.union(longer).groupBy("node").agg(F.min("path").alias("path")))
+    best = with_membership(best, done.select("node"), "is_done", usually=False)
+    return best.where(~F.col("is_done")).select("node", "path.*")
+
+
+def _path(distance: Column, hops: Column, origin: Column, is_new: bool) -> Column:
+    """A known path sorts before an equal new one, so that cycles come to rest."""
+    return F.struct(
+        distance.cast("bigint").alias("distance"),
+        hops.alias("hops"),
+        origin.alias("origin"),
+        F.lit(is_new).alias("is_new"),
+    ).alias("path")

@@ -6,9 +6,12 @@ A request passes if its conditions hold for the counts that the earlier passed r
 Each pass assumes a set of verdicts, rebuilds the history of every fact from them and judges all
 requests against that history. A verdict depends on earlier ones only, so the verdicts that
 reproduce themselves are exactly the sequential ones. The number of passes is set by the longest
-chain of verdicts that overturn each other, not by the number of requests.
+chain of verdicts that overturn each other, not by the number of requests. After the first, a pass
+judges only the requests that the last overturned verdicts can reach, and writes only what changes.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from servicebay.operators.joins import (
     union_all,
 )
 from servicebay.operators.ordered import greatest, total, with_earlier
-from servicebay.sources.scratch import materialize
+from servicebay.sources.scratch import Pile, materialize, scratch_scope
 
 CONDITION = ["request_id", "rank"]
 
@@ -45,20 +48,62 @@ def first_faults(conditions: DataFrame, effects: DataFrame, state: DataFrame) ->
     terms = shared(terms.where("in_doubt"))
     effects = materialize(_bearing_on(terms, effects.join(certain, "request_id", "left_anti")))
 
-    failures = certain
-    while True:
-        passed = effects.join(failures, "request_id", "left_anti")
-        found = _failed(_with_changes(terms, passed), F.col("count") + F.col("change"))
-        verdicts = materialize(
-            union_all([certain, found, failures.select("request_id", F.lit(1).alias("assumed"))])
+    spark, failures, overturned = terms.sparkSession, certain, None
+    revisions = Pile(spark)
+    for turn in itertools.count():
+        with scratch_scope(spark):
+            reopened = _reopened(terms, effects, overturned) if turn else (terms, effects)
+            revised = _revised(*reopened, certain, failures).withColumn("turn", F.lit(turn))
+            history = revisions.add(revised)
+        failures = (
+            union_all([certain.withColumn("turn", F.lit(-1)), history])
             .groupBy("request_id")
-            .agg(F.min("fault").alias("fault"), F.min("assumed").alias("assumed"))
+            .agg(F.max_by("fault", "turn").alias("fault"))
+            .where(F.isnotnull("fault"))
         )
-        failures = verdicts.where(F.isnotnull("fault"))
-        if verdicts.where(F.isnull("fault") | F.isnull("assumed")).isEmpty():
+        is_overturned = (F.col("turn") == turn) & (F.isnull("fault") | F.isnull("assumed"))
+        overturned = history.where(is_overturned).select("request_id")
+        if overturned.isEmpty():
             return failures.select("request_id", "fault.rule")
 
 
+def _revised(
+    terms: DataFrame, effects: DataFrame, certain: DataFrame, failures: DataFrame
+) -> DataFrame:
+    """The requests of the terms whose `fault` isn't the `assumed` one, if just the `failures` fail."""
+    passed = effects.join(failures, "request_id", "left_anti")
+    found = _failed(_with_changes(terms, passed), F.col("count") + F.col("change"))
+    judged = terms.select("request_id", F.lit(True).alias("is_judged"))
+    return (
+        union_all([judged, certain, found, failures.withColumnRenamed("fault", "assumed")])
+        .groupBy("request_id")
+        .agg(*(F.min(name).alias(name) for name in ("is_judged", "fault", "assumed")))
+        .where(F.col("is_judged") & ~F.col("fault").eqNullSafe(F.col("assumed")))
+        .drop("is_judged")
+    )
+
+
+def _reopened(
+    terms: DataFrame, effects: DataFrame, overturned: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The terms of the requests that an overturned one may affect, and the effects on their facts.
+
+    Those are the later requests that ask about a fact which one of its slots holds at some time.
+    """
+    written = effects.join(overturned, "request_id").select("slot", "request_id")
+    slots = written.groupBy("slot").agg(F.min("request_id").alias("overturned"))
+    facts = (
+        look_up_salted(effects, broadcast_if_small(slots), "slot")
+        .select(F.explode("facts").alias("fact"), "overturned")
+        .groupBy("fact")
+        .agg(F.min("overturned").alias("overturned"))
+    )
+    asking = look_up_salted(terms, broadcast_if_small(facts), "fact")
+    later = asking.where(F.col("request_id") > F.col("overturned"))
+    terms = materialize(terms.join(later, "request_id", "left_semi"))
+    return terms, _bearing_on(terms, effects)
+
+
 def _with_initial_contents(effects: DataFrame, state: DataFrame) -> DataFrame:
     """Add a row without a request for what each written slot starts with.
 
