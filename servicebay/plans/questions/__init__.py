@@ -1 +1,4 @@
-"""Everyday questions of the front desk and back office, each a few lines over the tables."""
+"""Everyday questions of the front desk and back office, each a few lines over the tables.
+
+They take the rows as they landed: each copy of a repeated row counts, unless a job says otherwise.
+"""

@@ -31,7 +31,7 @@ def stock_values(spark: SparkSession, source: Source) -> DataFrame:
         CENTER,
         "part_id",
         (quantity * price).alias("value"),
-        (surplus * price).alias("surplus_value"),
+        (F.when(surplus < 0, 0).otherwise(surplus) * price).alias("surplus_value"),
     )
 
 
@@ -47,8 +47,8 @@ def order_book(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """One row for all orders: how many, how many units, and the last day of placement."""
-    return open_tables(spark, source)["part_orders"].agg(
+    """One row for all orders, repeats once: how many, how many units, and the last day placed."""
+    return open_tables(spark, source).without_repeats("part_orders").agg(
         F.count("*").alias("orders"),
         F.sum("quantity").alias("units"),
         F.max("order_placement_date").alias("last_placed"),
@@ -56,8 +56,8 @@ def order_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def units_ordered(spark: SparkSession, source: Source) -> DataFrame:
-    """The units ever ordered of each part."""
-    orders = open_tables(spark, source)["part_orders"]
+    """The units ever ordered of each part. A repeated order counts once."""
+    orders = open_tables(spark, source).without_repeats("part_orders")
     return orders.groupBy("maker", "part_name").agg(F.sum("quantity").alias("units"))
 
 

@@ -19,11 +19,17 @@ def contact_directory(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_channels(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each customer's email and phone look usable; null where there is none."""
+    """Whether each customer's email and phone look usable, and the email bears their own name.
+
+    A name is any three or more ASCII letters in a row. What can't be told is null.
+    """
+    names = F.array_join(F.regexp_extract_all("name", F.lit("[A-Za-z]{3,}"), 0), "|")
+    any_own_name = F.concat(F.lit("(?i)"), F.nullif(names, F.lit("")))
     return open_tables(spark, source)["customers"].select(
         "id",
         patterns.contains(F.col("email_address"), patterns.EMAIL).alias("by_email"),
         patterns.contains(F.col("phone_number"), patterns.PHONE).alias("by_phone"),
+        F.regexp_like("email_address", any_own_name).alias("email_is_personal"),
     )
 
 
@@ -54,11 +60,14 @@ def pay_bands(spark: SparkSession, source: Source, *, senior_rate: int = 40) ->
 
 
 def timesheets(spark: SparkSession, source: Source) -> DataFrame:
-    """The task time of each mechanic and day, in whole hours and remaining minutes."""
+    """The task time of each mechanic and day, in whole hours and remaining minutes.
+
+    A repeated visit counts once, as it does for the payroll.
+    """
     db = open_tables(spark, source)
     whole_hours = F.sum("hours").cast("bigint")
     return (
-        hours_of(db, db["service_history"])
+        hours_of(db, db.without_repeats("service_history"))
         .groupBy(CENTER, "mechanic_name", "service_date")
         .agg(whole_hours.alias("hours"), ((F.sum("hours") - whole_hours) * 60).alias("minutes"))
     )

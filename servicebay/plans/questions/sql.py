@@ -2,7 +2,7 @@
 
 from servicebay.functions.sql import END_TIME, PARSED_DATE, PARSED_TIME
 from servicebay.plans.quality.sql import BAD_EMAIL, BAD_PHONE
-from servicebay.plans.workshop.sql import CENTER_IDS, LINES, RECIPES, REPAIR_TYPES
+from servicebay.plans.workshop.sql import CENTER_IDS, LINES_WITHOUT_REPEATS, RECIPES, REPAIR_TYPES
 
 BOOKINGS = f"""(
     SELECT DISTINCT request_id, sent_at, visit.license_plate_number, visit.service_type,
@@ -64,10 +64,10 @@ FROM service_history WHERE customer_id IS NOT NULL
 GROUP BY 1, 2 QUALIFY rank() OVER (PARTITION BY service_center_id ORDER BY visits DESC) = 1
 """
 
-CENTER_SHARES = """
+CENTER_SHARES = f"""
 SELECT service_center_id, count(*) AS visits, visits / sum(visits) OVER () AS share,
        visits / avg(visits) OVER () AS versus_average
-FROM service_history GROUP BY service_center_id
+FROM service_history WHERE service_center_id IN {CENTER_IDS} GROUP BY service_center_id
 """
 
 BOOKING_LEAD_TIMES = f"""
@@ -165,7 +165,8 @@ SELECT site_id, part_id, delivery_window FROM stock_levels WHERE delivery_window
 
 STOCK_VALUES = f"""
 SELECT site_id AS service_center_id, part_id, price::BIGINT * current_quantity AS value,
-       value - price::BIGINT * minimum_inventory_threshold AS surplus_value
+       (value - price::BIGINT * minimum_inventory_threshold)
+           * (current_quantity > minimum_inventory_threshold)::INTEGER AS surplus_value
 FROM stock_levels JOIN part_catalog ON id = part_id WHERE site_id IN {CENTER_IDS}
 """
 
@@ -178,11 +179,12 @@ FROM part_orders
 
 ORDER_TOTALS = """
 SELECT count(*) AS orders, sum(quantity)::BIGINT AS units, max(order_placement_date) AS last_placed
-FROM part_orders
+FROM (SELECT DISTINCT * FROM part_orders)
 """
 
 UNITS_ORDERED = """
-SELECT maker, part_name, sum(quantity)::BIGINT AS units FROM part_orders GROUP BY ALL
+SELECT maker, part_name, sum(quantity)::BIGINT AS units
+FROM (SELECT DISTINCT * FROM part_orders) GROUP BY ALL
 """
 
 AVG_ORDER_SIZE = """
@@ -237,7 +239,10 @@ SELECT 'customer', name, email_address, phone_number, service_center_id FROM cus
 """
 
 CUSTOMER_CHANNELS = f"""
-SELECT id, NOT ({BAD_EMAIL}) AS by_email, NOT ({BAD_PHONE}) AS by_phone FROM customers
+SELECT id, NOT ({BAD_EMAIL}) AS by_email, NOT ({BAD_PHONE}) AS by_phone,
+       list_bool_or([contains(lower(email_address), lower(word))
+                     FOR word IN regexp_extract_all(name, '[A-Za-z]{{3,}}')]) AS email_is_personal
+FROM customers
 """
 
 UNREACHABLE_CUSTOMERS = """
@@ -259,7 +264,7 @@ FROM employees
 """
 
 TIMESHEETS = f"""
-WITH {LINES}
+WITH {LINES_WITHOUT_REPEATS}
 SELECT service_center_id, mechanic_name, service_date, trunc(sum(required_hours))::BIGINT AS hours,
        sum(required_hours) * 60 - hours * 60 AS minutes
 FROM lines GROUP BY 1, 2, 3

@@ -56,7 +56,10 @@ def high_mileage_vehicles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def veteran_vehicles(spark: SparkSession, source: Source) -> DataFrame:
-    """Per maker, the oldest vehicles and, among those, the ones with the most miles."""
+    """Per maker, the oldest vehicles and, among those, the ones with the most miles.
+
+    A year before the first automobile, of 1886, is a typing error and doesn't count.
+    """
     vehicles = open_tables(spark, source)["vehicles"]
     plausible = vehicles.where(F.col("manufacture_year") >= EARLIEST_YEAR)
     oldest = lowest(plausible, "manufacture_year", by=["maker"])

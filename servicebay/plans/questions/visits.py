@@ -115,9 +115,13 @@ def best_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def center_shares(spark: SparkSession, source: Source) -> DataFrame:
-    """Each center's visits, as a share of the chain's and against those of the average center."""
-    visits = open_tables(spark, source)["service_history"]
-    centers = shared(visits.groupBy(CENTER).agg(F.count("*").alias("visits")))
+    """Each center's visits, as a share of the chain's and against those of the average center.
+
+    Only sites that are centers and have had a visit take part.
+    """
+    db = open_tables(spark, source)
+    counts = db["service_history"].groupBy(CENTER).agg(F.count("*").alias("visits"))
+    centers = shared(counts.join(db.site_ids("center", alias=CENTER), CENTER))
     return centers.withColumns(
         {
             "share": F.col("visits") / centers.agg(F.sum("visits")).scalar(),
