@@ -44,6 +44,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if parameter.name == "store":
             command.add_argument(flag, help="the store to change; without it, a dry run")
+        elif default is parameter.empty:
+            command.add_argument(flag, type=kind, required=True)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:

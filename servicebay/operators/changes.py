@@ -32,6 +32,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(last.alias("_last")).select(*key, "_last.*")
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Each key's first row as the struct `name`, and whether `<name>_differs` from its others."""
+    row = F.struct(*rows.columns)
+    return rows.groupBy(*key).agg(
+        F.min(row).alias(name), (F.min(row) != F.max(row)).alias(f"{name}_differs")
+    )
+
+
 def increased(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of just the keys in `additions`. The other columns are summed."""
     additions = shared(additions)

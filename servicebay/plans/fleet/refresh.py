@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import none_null, or_zero
 from servicebay.operators.changes import assign, increased
-from servicebay.operators.joins import union_all
+from servicebay.operators.joins import look_up_salted, union_all
 from servicebay.operators.rules import judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.inserts import insert_rules, new_rows
-from servicebay.plans.writes.journal import Journal, passed, rewrite
+from servicebay.plans.writes.journal import Change, Journal, passed, rewrite, verdicts_in
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location, Replace, Upsert, open_store
-from servicebay.sources.tables import Source, open_for_writing, open_tables
+from servicebay.sources.store import Location, Replace, Store, Upsert, open_store
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 DAILY_VISITS = "daily_visits"
 DAY = [CENTER, "service_date"]
@@ -44,6 +44,10 @@ def refresh_latest_service(
 ) -> DataFrame:
     """Move each vehicle's hand-kept latest service on to its last visit; return the changes."""
     db, store = open_for_writing(spark, source, store)
+    return latest_service_change(db, store).commit(store)
+
+
+def latest_service_change(db: Tables, store: Store) -> Change:
     old_date = F.col("old_service_date")
     changes = materialize(
         db["vehicles"]
@@ -56,25 +60,26 @@ def refresh_latest_service(
         .where(old_date.isNull() | (old_date < F.col("latest_service_date")))
         .select(PLATE, "old_service_type", old_date, "latest_service_type", "latest_service_date")
     )
-    store.commit(rewrite("vehicles", assign(db["vehicles"], changes, [PLATE])))
-    return changes
+    return Change(changes, [rewrite("vehicles", assign(db["vehicles"], changes, [PLATE]))])
 
 
 def refresh_daily_visits(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Merge the valid new bookings into the stored count of visits per center and day.
 
     The history is counted only if the store has no summary yet; after that, only the days with new
-    bookings are written. Returns every day, with what this run did to it.
+    bookings are written. If the source is a store that has judged some bookings already, its
+    verdicts stand. Returns every day, with what this run did to it.
     """
     db, store = open_tables(spark, source), open_store(spark, store)
+    verdicts = verdicts_in(db, "book_visit")
     if DAILY_VISITS not in store:
-        store.commit(Replace(DAILY_VISITS, _visits_per_day(db["service_history"]), DAY))
+        history = db["service_history"]
+        if verdicts is not None:
+            history = look_up_salted(history, passed(verdicts).select("id"), "id", "left_anti")
+        store.commit(Replace(DAILY_VISITS, _visits_per_day(history), DAY))
     before, journal = store.read(DAILY_VISITS), Journal(store, DAILY_VISITS)
-    bookings = journal.unseen(new_rows(db["write_requests"], "book_visit"))
-    if bookings is not None:
-        if journal.exists:
-            db = db.replacing(service_history=union_all([db["service_history"], journal.accepted]))
-        judged = judge(bookings, insert_rules(Rulebook(db, arrival="request_id"), "book_visit"))
+    if uncounted := _uncounted_bookings(db, verdicts, journal):
+        judged = union_all(uncounted)
         counts = increased(before, _visits_per_day(passed(judged)), DAY)
         store.commit(Upsert(DAILY_VISITS, counts, DAY), *journal.record(judged))
 
@@ -94,6 +99,19 @@ def refresh_daily_visits(spark: SparkSession, source: Source, store: Location =
     )
 
 
+def _uncounted_bookings(db: Tables, verdicts: DataFrame | None, counted: Journal) -> list[DataFrame]:
+    """The bookings that the summary lacks, with their `verdicts` or else judged now."""
+    requests, decided = new_rows(db["write_requests"], "book_visit"), None
+    if verdicts is not None:
+        requests = requests.join(verdicts, "request_id", "left_anti")
+        decided = counted.unseen(verdicts)
+    if (requests := counted.unseen(requests)) is not None:
+        if counted.exists:
+            db = db.replacing(service_history=union_all([db["service_history"], counted.accepted]))
+        requests = judge(requests, insert_rules(Rulebook(db, arrival="request_id"), "book_visit"))
+    return [rows for rows in (requests, decided) if rows is not None]
+
+
 def _visits_per_day(visits: DataFrame) -> DataFrame:
     counted = visits.where(none_null([*DAY, PLATE]))
     return counted.groupBy(DAY).agg(F.count("*").alias("visit_count"))

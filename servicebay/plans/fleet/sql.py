@@ -94,3 +94,11 @@ reached (customer_id, other) AS (
     FROM reached JOIN contacts a ON a.id = other JOIN contacts b USING (key))
 SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+SELECT group_id AS id, min_by(COLUMNS('name|address|phone_number|service_center_id'), c.id),
+       count(*) AS account_count,
+       sum((SELECT count(*) FROM vehicles WHERE customer_id = c.id))::BIGINT AS vehicle_count,
+       sum((SELECT count(*) FROM service_history WHERE customer_id = c.id))::BIGINT AS visit_count
+FROM customers c JOIN ({DUPLICATE_CUSTOMER_GROUPS}) ON customer_id = c.id GROUP BY group_id
+"""

@@ -8,16 +8,20 @@ from servicebay.operators.joins import look_up
 from servicebay.operators.spans import merge_spans
 from servicebay.plans.workshop.calendar import trading_months
 from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
-from servicebay.plans.writes.journal import extend
+from servicebay.plans.writes.journal import Change, extend
 from servicebay.sources.schema import PLATE, WARRANTY_HISTORY
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location
-from servicebay.sources.tables import Source, open_for_writing, open_tables
+from servicebay.sources.store import Location, Store
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 
 def issue_warranties(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Append the warranties that past visits earned but nobody registered, and return them."""
     db, store = open_for_writing(spark, source, store)
+    return warranty_change(db, store).commit(store)
+
+
+def warranty_change(db: Tables, store: Store) -> Change:
     key = list(WARRANTY_HISTORY.key)
     warrantied = with_parts(db, recipes(db)).where(F.col("warranty") >= 0)
     dated_visits = db["service_history"].where(F.isnotnull("service_date"))
@@ -34,8 +38,7 @@ def issue_warranties(spark: SparkSession, source: Source, store: Location = None
         .where(~F.col("known"))
         .drop("known")
     )
-    store.commit(*extend(db, store, "warranty_history", missing))
-    return missing
+    return Change(missing, extend(db, store, "warranty_history", missing))
 
 
 def warranty_exposure_monthly(spark: SparkSession, source: Source) -> DataFrame:

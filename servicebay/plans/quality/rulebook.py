@@ -113,6 +113,17 @@ class Rulebook:
             self._known("unknown_center", to.SERVICE_CENTER, CENTER),
         ]
 
+    def sign_up(self) -> list[Rule]:
+        """What a new customer must obey, besides having an id and an email of their own."""
+        *contact, not_empty = self.customer_profile()
+        return [
+            self._format("id_format", "id", patterns.CUSTOMER_ID),
+            *contact,
+            self._null_key("customers"),
+            not_empty,
+            self._known("unknown_center", to.SERVICE_CENTER, CENTER),
+        ]
+
     def passwords(self, table: str) -> list[Check]:
         """The password rules of employees or customers. Their messages quote no value."""
         pattern = {"employees": patterns.STAFF_PASSWORD, "customers": patterns.CUSTOMER_PASSWORD}

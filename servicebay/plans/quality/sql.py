@@ -549,3 +549,26 @@ SELECT service_center_id, mechanic_name, service_date, count(*) AS visit_count,
        sum(clashes)::BIGINT AS clash_pairs, max(running) AS peak_visits
 FROM met GROUP BY ALL HAVING clash_pairs > 0
 """
+
+CHECK_CATALOG_KEYS = """
+WITH entries (item, name, maker, model, version, tasks) AS (
+    SELECT 'labor_charge', labor_charge_type, NULL, NULL, labor_rate, []
+    FROM basic_services WHERE labor_charge_type IS NOT NULL
+    UNION ALL
+    SELECT 'maintenance_plan', derived_type, plan.maker, plan.model, plan.mileage_threshold,
+           plan.tasks
+    FROM service_types, unnest(maintenance_plans) m(plan) WHERE plan IS NOT NULL
+    UNION ALL
+    SELECT 'repair_plan', derived_type, NULL, NULL, NULL, repair_tasks
+    FROM service_types WHERE repair_tasks IS NOT NULL),
+keys AS (
+    SELECT item, name, maker, model, count(*) AS entry_count,
+           count(DISTINCT [version]) AS version_count, flatten(list(coalesce(tasks, []))) AS tasks
+    FROM entries GROUP BY ALL)
+SELECT * EXCLUDE (tasks),
+       len([task FOR task IN list_distinct(tasks)
+            IF len([other FOR other IN tasks IF other = task]) > 1]) AS repeated_tasks,
+       version_count = 1 AND repeated_tasks = 0 AND (entry_count = 1 OR item = 'labor_charge')
+           AS is_sound
+FROM keys
+"""

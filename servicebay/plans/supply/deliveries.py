@@ -8,11 +8,11 @@ from servicebay.functions.logic import is_true, or_zero
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.operators.ordered import total, with_earlier
 from servicebay.plans.workshop.lines import with_parts
-from servicebay.plans.writes.journal import extend
+from servicebay.plans.writes.journal import Change, extend
 from servicebay.sources.schema import CENTER, NOTIFICATIONS
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location
-from servicebay.sources.tables import Source, open_for_writing, open_tables
+from servicebay.sources.store import Location, Store
+from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 
 def delivery_date_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,6 +48,10 @@ def late_delivery_notices(spark: SparkSession, source: Source, store: Location =
     All are returned; those that `notifications` doesn't hold yet are appended under new ids.
     """
     db, store = open_for_writing(spark, source, store)
+    return notice_change(db, store).commit(store)
+
+
+def notice_change(db: Tables, store: Store) -> Change:
     delay = business_days_between(F.col("expected_delivery_date"), F.col("actual_delivery_date"))
     message = F.concat_ws(
         " ",
@@ -74,8 +78,8 @@ def late_delivery_notices(spark: SparkSession, source: Source, store: Location =
     )
     content = [column for column in NOTIFICATIONS.columns if column != "id"]
     unsent = notices.select(content).exceptAll(db["notifications"].select(content))
-    store.commit(*extend(db, store, "notifications", _numbered(unsent, db["notifications"])))
-    return notices
+    numbered = _numbered(unsent, db["notifications"])
+    return Change(notices, extend(db, store, "notifications", numbered))
 
 
 def _numbered(notices: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.changes import assign
+from servicebay.functions.logic import any_null
+from servicebay.operators.changes import assign, one_per_key
 from servicebay.operators.joins import look_up_salted
 from servicebay.operators.rules import Check, Reference, Rule, Unique, judge
-from servicebay.plans.quality.references import MODEL
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.quality.validation import faulty_plans
 from servicebay.plans.writes.deletes import DELETES, after_deletes, judge_deletes
 from servicebay.plans.writes.inserts import readable
-from servicebay.plans.writes.journal import QUARANTINE, extend, passed, rewrite, with_outcome
+from servicebay.plans.writes.journal import extend, passed, quarantine, rewrite, with_outcome
 from servicebay.sources.requests import conform
 from servicebay.sources.schema import TABLES
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Append, Store, Write
+from servicebay.sources.store import Store, Write
 from servicebay.sources.tables import Tables
 
 
@@ -62,15 +62,17 @@ def update_rows(
     """Assign the columns of `changes` by key, and return each changed row with its `outcome`.
 
     A changed row is checked again as a whole; a null assigns null. Unknown keys change nothing. A
-    key is refused as 'duplicate_key' if it has different changes or different stored rows.
+    key is refused as 'null_key' if it is incomplete, and as 'duplicate_key' if it has different
+    changes or different stored rows.
     """
     db, declared = Tables.in_store(store, db), TABLES[table]
     key, book = list(declared.key), Rulebook(db, arrival="_old", **policy)
 
     asked = conform(changes, declared).select(*changes.columns, "unreadable")
-    asked = materialize(_one_per_key(asked, key, "_new"))
+    asked = materialize(one_per_key(asked, key, "_new"))
     stored = look_up_salted(db[table], asked.select(key), key, "left_semi")
-    changed = asked.join(_one_per_key(stored, key, "_old"), key).select(
+    matched = asked.join(one_per_key(stored, key, "_old"), key, "left")
+    changed = matched.where(F.isnotnull("_old") | any_null(key)).select(
         "_new.*",
         *(f"_old.{name}" for name in declared.columns if name not in changes.columns),
         "_old",
@@ -78,6 +80,7 @@ def update_rows(
     )
     rules = [
         readable(),
+        Check("null_key", key, any_null(key), "incomplete key"),
         Check("duplicate_key", key, F.col("_ambiguous"), "several different rows or changes"),
         *map(_if_changed, _table_rules(book, table, changed)),
         *(book.passwords(table) if "password" in changes.columns else []),
@@ -113,38 +116,6 @@ def delete_rows(
     return with_outcome(judged)
 
 
-def delete_models(
-    db: Tables, store: Store, models: DataFrame, *, all_or_nothing: bool = False
-) -> DataFrame:
-    """Drop the tasks and maintenance plans of each `maker` and `model` that no vehicle is of."""
-    db, key = Tables.in_store(store, db), list(MODEL.columns)
-    rules = [
-        Reference("unknown_id", key, MODEL.values(db, *key), MODEL.name, required=True),
-        Unique("still_referenced", key, taken=db["vehicles"], problem="vehicles refer to it"),
-    ]
-    judged = materialize(judge(models.select(key).distinct(), rules))
-    rejections = _rejections(store, "delete_models", judged, all_or_nothing)
-
-    def is_kept(plan: Column) -> Column:
-        return ~F.array_contains("_gone", F.array(plan["maker"], plan["model"]))
-
-    # Only models of the catalog pass, which bounds their number.
-    gone = passed(judged).agg(F.collect_set(F.array(*key))).scalar()
-    types = db["service_types"].withColumn("_gone", gone)
-    types = types.withColumn("maintenance_plans", F.filter("maintenance_plans", is_kept))
-    tasks = db["basic_services"].join(passed(judged), key, "left_anti")
-    store.commit(rewrite("service_types", types), rewrite("basic_services", tasks), *rejections)
-    return with_outcome(judged)
-
-
-def _one_per_key(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Each key's first row as the struct `name`, and whether `<name>_differs` from its others."""
-    row = F.struct(*rows.columns)
-    return rows.groupBy(key).agg(
-        F.min(row).alias(name), (F.min(row) != F.max(row)).alias(f"{name}_differs")
-    )
-
-
 def _table_rules(book: Rulebook, table: str, rows: DataFrame) -> list[Rule]:
     """Unlike a load, which drops a faulty plan, an edit refuses the service type that has it."""
     if table != "service_types":
@@ -171,9 +142,8 @@ def _password_format(book: Rulebook, table: str) -> list[Check]:
 
 
 def _rejections(store: Store, name: str, judged: DataFrame, all_or_nothing: bool) -> list[Write]:
-    rejected, table = judged.where(F.isnotnull("rule")).drop("password"), f"{QUARANTINE}/{name}"
     if not all_or_nothing:
-        return [Append(table, rejected.subtract(store.read(table)) if table in store else rejected)]
-    if fault := rejected.select("rule", "message").first():
+        return [quarantine(store, name, judged)]
+    if fault := judged.where(F.isnotnull("rule")).select("rule", "message").first():
         raise RuleViolation(f"{fault.rule}: {fault.message}")
     return []

@@ -1,5 +1,6 @@
 """Exchange data with other systems: typed-in values, text files and relational tables."""
 
+import os
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,24 @@ from servicebay.functions.logic import all_null, none_null, or_zero
 from servicebay.functions.parsing import parse_date, parse_int, parse_time
 from servicebay.operators.joins import union_all
 from servicebay.parallel import in_parallel
-from servicebay.plans.writes.journal import QUARANTINE
-from servicebay.sources.normalized import KEYS, normalize
+from servicebay.plans.writes.journal import QUARANTINE, rewrite
+from servicebay.sources.normalized import KEYS, NORMALIZED, denormalize, normalize, read_flat_tables
 from servicebay.sources.requests import PARSERS, Parser
-from servicebay.sources.schema import CUSTOMERS, PART_ORDERS, VEHICLES, Table
+from servicebay.sources.schema import (
+    BUSINESS_TABLES,
+    CUSTOMERS,
+    NOTICE_HISTORY,
+    PART_ORDERS,
+    VEHICLES,
+    Table,
+)
 from servicebay.sources.scratch import scratch_path
-from servicebay.sources.store import Location, Replace, open_store
-from servicebay.sources.tables import Source, open_tables
+from servicebay.sources.store import Location, Replace, Store, open_store
+from servicebay.sources.tables import Source, Tables, open_tables
 from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
 
 EXCHANGED_TABLES = (CUSTOMERS, VEHICLES, PART_ORDERS)
+IMPORTED_TABLES = (*BUSINESS_TABLES, NOTICE_HISTORY)
 
 
 def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,26 +96,64 @@ def load_text_files(
 def export_normalized(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Publish the tables in third normal form, as `normalized/<table>`, for a relational database.
 
-    Two of the tables hold the passwords. Returns the row count of each table that isn't empty, and
-    how many of its rows the database's primary key would refuse.
+    Two of the tables hold the passwords. Returns the row count of each of the 28 tables, and how
+    many of its rows the database's primary key would refuse.
     """
-    db, store = open_tables(spark, source), open_store(spark, store)
-    flat = normalize(db)
-    store.commit(*(Replace(f"normalized/{name}", flat[name], KEYS[name]) for name in flat))
+    store = open_store(spark, store)
+    publish_flat_tables(open_tables(spark, source), store)
     keys = union_all(
-        store.read(f"normalized/{name}").select(
+        store.read(f"{NORMALIZED}/{name}").select(
             F.lit(name).alias("table_name"),
             F.when(none_null(key), F.array(*(F.col(c).cast("string") for c in key))).alias("key"),
         )
         for name, key in KEYS.items()
     )
+    names = spark.range(1).select(F.explode(F.lit(list(KEYS))).alias("table_name"))
+    rows = or_zero(F.sum("count"))
     return (
-        keys.groupBy("table_name", "key")
-        .count()
+        union_all([keys.groupBy("table_name", "key").count(), names])
         .groupBy("table_name")
+        .agg(rows.alias("row_count"), (rows - F.count("key")).alias("refused_rows"))
+    )
+
+
+def publish_flat_tables(db: Tables, store: Store) -> None:
+    flat = normalize(db)
+    store.commit(*(Replace(f"{NORMALIZED}/{name}", flat[name], KEYS[name]) for name in flat))
+
+
+def import_flat_tables(
+    spark: SparkSession, source: str | os.PathLike, store: Location = None
+) -> DataFrame:
+    """Move in from a relational database: rebuild the tables from its 28 flat ones, unchecked.
+
+    The source is a folder of those, or a store that `export_normalized` wrote. A rerun replaces the
+    tables. Returns what to reconcile against: per stored column its rows, nulls and different
+    values; for a list of plans or tasks, the task entries instead.
+    """
+    db, store = denormalize(read_flat_tables(spark, source)), open_store(spark, store)
+    store.commit(*(rewrite(table.name, db[table.name]) for table in IMPORTED_TABLES))
+    task_lists = {
+        "repair_tasks": F.col("repair_tasks"),
+        "maintenance_plans": F.flatten(F.array_compact("maintenance_plans.tasks")),
+    }
+
+    def cells(table: Table) -> DataFrame:
+        sizes = {name: F.array_size(task_lists[name]) for name in task_lists if name in table.columns}
+        rows = store.read(table.name).withColumns(sizes)
+        return _cells(rows).withColumn("table_name", F.lit(table.name))
+
+    rows, value = F.col("rows"), F.col("value")
+    entries = F.when(F.col("column_name").isin(*task_lists), value.try_cast("bigint") * rows)
+    return (
+        union_all(map(cells, IMPORTED_TABLES))
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.sum(rows).alias("rows"))
+        .groupBy("table_name", "column_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            (F.sum("count") - F.count("key")).alias("refused_rows"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.coalesce(F.sum(entries), F.count(value)).alias("value_count"),
         )
     )
 

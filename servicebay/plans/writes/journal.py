@@ -1,6 +1,8 @@
 """The record of judged requests, which is what makes write jobs safe to run again."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +67,24 @@ class Journal:
         ]
 
 
+class Change(NamedTuple):
+    """What a job would report, and the writes that make it so. A caller may commit more with it."""
+
+    report: DataFrame
+    writes: Sequence[Write] = ()
+
+    def commit(self, store: Store) -> DataFrame:
+        store.commit(*self.writes)
+        return self.report
+
+
+def verdicts_in(db: Tables, name: str) -> DataFrame | None:
+    """The judged requests in a journal of the source, if that is a store and has it."""
+    if (accepted := db.get(f"{ACCEPTED}/{name}")) is None:
+        return None
+    return accepted.unionByName(db[f"{QUARANTINE}/{name}"], allowMissingColumns=True)
+
+
 def passed(judged: DataFrame) -> DataFrame:
     """The judged rows that break no rule."""
     return judged.where(F.isnull("rule")).drop("rule", "message")
@@ -75,6 +95,12 @@ def with_outcome(judged: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("rule", F.lit(ACCEPTED)))
 
 
+def quarantine(store: Store, name: str, judged: DataFrame) -> Append:
+    """The write that sets rejected rows aside, for changes that have no request id to go by."""
+    rejected, table = judged.where(F.isnotnull("rule")).drop("password"), f"{QUARANTINE}/{name}"
+    return Append(table, rejected.subtract(store.read(table)) if table in store else rejected)
+
+
 def rewrite(table: str, rows: DataFrame, *, is_checked: bool = False) -> Replace:
     """The write that makes `rows` the content of a declared table."""
     return Replace(table, rows.select(TABLES[table].columns), TABLES[table].key, is_checked)

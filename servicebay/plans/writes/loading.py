@@ -1,5 +1,6 @@
 """Set up a store and fill it from raw tables."""
 
+import secrets
 from collections.abc import Iterable
 from functools import partial
 
@@ -162,11 +163,12 @@ def _load_stamp(db: Tables, policy: dict[str, object]) -> str:
 
 def _load_table(book: Rulebook, store: Store, stamp: str, name: str) -> None:
     rows, key = book.db[name], TABLES[name].key
-    examined = screen(rows, book.for_table(name))
+    seal, unseal = _password_cipher(rows)
+    examined = screen(rows.withColumns(seal), book.for_table(name))
     # Rows that share a key are examined together, so the key tells which rows were not.
     examined_keys = broadcast_if_small(examined.select(*key).distinct())
     clear = look_up_salted(rows.where(none_null(key)), examined_keys, key, "left_anti")
-    accepted = clear.unionByName(passed(examined).select(rows.columns))
+    accepted = clear.unionByName(passed(examined).withColumns(unseal).select(rows.columns))
     if "password" in TABLES[name].columns:
         accepted = without_faulty_passwords(accepted, book.passwords(name))
     if name == "service_types":
@@ -175,6 +177,18 @@ def _load_table(book: Rulebook, store: Store, stamp: str, name: str) -> None:
     store.commit(rewrite(name, accepted, is_checked=True), quarantine, stamp=stamp)
 
 
+def _password_cipher(rows: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Columns that encrypt and decrypt passwords, for rows that pass through the shared folder.
+
+    The key is made for this one load and not stored. Equal passwords stay equal, as repeats must.
+    """
+    if "password" not in rows.columns:
+        return {}, {}
+    key, vector, mode = F.lit(secrets.token_bytes(32)), F.lit(secrets.token_bytes(16)), F.lit("CBC")
+    sealed = F.aes_encrypt("password", key, mode, iv=vector)
+    return {"password": sealed}, {"password": F.aes_decrypt("password", key, mode).cast("string")}
+
+
 def _turned_away(examined: DataFrame) -> DataFrame:
     """The rejected rows, and the surplus copies of repeated ones; `copies` counts input rows."""
     repeats = examined.where(F.col("copies") > 1).withColumns(

@@ -16,8 +16,11 @@ from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.requests import requests_of
 from servicebay.sources.schema import COMPLETE, DELAYED, PART_ORDERS, PENDING
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location
-from servicebay.sources.tables import Source, open_for_writing
+from servicebay.sources.store import Append, Location, Store
+from servicebay.sources.tables import Source, Tables, open_for_writing
+
+DELIVERIES = "deliveries"
+DELIVERY = ("request_id", "id", "maker", "part_name", "quantity", "source_id", "destination_id")
 
 
 def merge_part_orders(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
@@ -27,6 +30,20 @@ def merge_part_orders(spark: SparkSession, source: Source, store: Location = Non
     orders that came in as requests.
     """
     db, store = open_for_writing(spark, source, store)
+    merge_requests(db, store)
+    return merged_orders(store).select(
+        "id",
+        "order_placement_date",
+        "actual_delivery_date",
+        "quantity",
+        "order_status",
+        "is_new",
+        "receipt_request_id",
+    )
+
+
+def merge_requests(db: Tables, store: Store) -> None:
+    """Commit the new orders and receipts, and list the open orders that arrived in `deliveries`."""
     placed, received = Journal(store, "place_order"), Journal(store, "receive_order")
     orders, records = db.without_repeats("part_orders"), []
 
@@ -39,24 +56,24 @@ def merge_part_orders(spark: SparkSession, source: Source, store: Location = Non
     receipts = received.unseen(requests_of(db["write_requests"], "receive_order"))
     if receipts is not None:
         judged = materialize(judge(receipts, receipt_rules(orders)))
-        orders = with_receipts(orders, received.newest(judged))
-        records += received.record(judged)
+        winners = received.newest(judged)
+        awaited = orders.where(F.isnull("actual_delivery_date") & (F.col("quantity") > 0))
+        receipt_ids = broadcast_if_small(winners.select("id", "request_id"))
+        arrived = look_up_salted(awaited, receipt_ids, "id")
+        orders = with_receipts(orders, winners)
+        records += [*received.record(judged), Append(DELIVERIES, arrived.select(*DELIVERY))]
 
     if records:
         store.commit(rewrite("part_orders", orders), *records)
 
-    new_ids = placed.accepted.select("id")
-    winners = received.accepted.groupBy("id").agg(F.max("request_id").alias("receipt_request_id"))
+
+def merged_orders(store: Store) -> DataFrame:
+    """The stored orders, with `is_new` and the `receipt_request_id` that completed them, if any."""
+    new_ids = Journal(store, "place_order").accepted.select("id")
+    receipts = Journal(store, "receive_order").accepted
+    winners = receipts.groupBy("id").agg(F.max("request_id").alias("receipt_request_id"))
     merged = with_membership(store.read("part_orders"), new_ids, "is_new", usually=False)
-    return look_up_salted(merged, broadcast_if_small(winners), "id", "left").select(
-        "id",
-        "order_placement_date",
-        "actual_delivery_date",
-        "quantity",
-        "order_status",
-        "is_new",
-        "receipt_request_id",
-    )
+    return look_up_salted(merged, broadcast_if_small(winners), "id", "left")
 
 
 def mark_delayed_orders(

@@ -171,17 +171,47 @@ SELECT id, order_placement_date, coalesce(received, actual_delivery_date) AS act
 FROM all_orders LEFT JOIN winners USING (id)
 """
 
+POST_STOCK_RECEIPTS = f"""
+WITH awaited AS (
+    SELECT id, maker, part_name, quantity, source_id, destination_id
+    FROM (SELECT DISTINCT * FROM part_orders) WHERE actual_delivery_date IS NULL
+    UNION ALL
+    SELECT id, maker, part_name, quantity, source_id, destination_id
+    FROM {JUDGED_PLACEMENTS} WHERE outcome = 'accepted'),
+moves AS (
+    SELECT unnest([destination_id, source_id]) AS site_id, unnest([quantity, -quantity]) AS units,
+           maker, (SELECT min(p.id) FROM part_catalog p
+                   WHERE p.maker = o.maker AND p.name = o.part_name) AS part_id
+    FROM awaited o
+    WHERE quantity > 0 AND id IN (SELECT id FROM {RECEIPTS} WHERE actual_delivery_date IS NOT NULL)),
+net AS (
+    SELECT site_id, part_id, maker, sum(units)::BIGINT AS net_units
+    FROM moves WHERE part_id IS NOT NULL AND site_id IN {CENTER_IDS} GROUP BY ALL),
+changed AS (
+    SELECT net.*, count(s.site_id) AS versions, min(COLUMNS('^minimum|window')),
+           coalesce(min(s.current_quantity), 0) + min(net_units) AS current_quantity
+    FROM net LEFT JOIN (SELECT DISTINCT * FROM stock_levels) s USING (site_id, part_id, maker)
+    GROUP BY ALL)
+SELECT site_id, part_id, maker, net_units, if(versions > 1, NULL, current_quantity) AS new_quantity,
+       CASE WHEN versions > 1 THEN 'duplicate_key'
+            WHEN try_cast(current_quantity AS INTEGER) IS NULL THEN 'bad_value'
+            ELSE coalesce({rules.STOCK_EARLY_FAULT}, {rules.STOCK_LATE_FAULT},
+                          if(versions = 0, 'inserted', 'updated')) END AS outcome
+FROM changed r
+"""
+
 MARK_DELAYED_ORDERS = f"""
-WITH stored AS (
+WITH overdue AS (
+    SELECT id FROM part_orders
+    WHERE order_status = 'Pending' AND actual_delivery_date IS NULL
+      AND expected_delivery_date < (SELECT max(order_placement_date) FROM part_orders)),
+stored AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS versions
-    FROM (SELECT DISTINCT * FROM part_orders)
-    WHERE id IN (
-        SELECT id FROM part_orders
-        WHERE order_status = 'Pending' AND actual_delivery_date IS NULL
-          AND expected_delivery_date < (SELECT max(order_placement_date) FROM part_orders)))
+    FROM (SELECT DISTINCT * FROM part_orders) WHERE id IN (FROM overdue))
 SELECT DISTINCT id, if(versions > 1, 'duplicate_key', coalesce(
     {rules.ORDER_EARLY_FAULT}, {rules.ORDER_LATE_FAULT}, 'accepted')) AS outcome
 FROM stored r
+UNION SELECT id, 'null_key' FROM overdue WHERE id IS NULL
 """
 
 _DELETES = f"""
@@ -349,7 +379,7 @@ EXPORT_NORMALIZED = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count,
                count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({keys})
                                                  WHERE COLUMNS(*) IS NOT NULL)) AS refused_rows
-        FROM ({keys}) HAVING row_count > 0"""
+        FROM ({keys})"""
     for table, keys in {
         "inventories": "SELECT id FROM sites",
         "distributors": "SELECT id FROM sites WHERE kind = 'distributor'",
@@ -383,5 +413,6 @@ EXPORT_NORMALIZED = " UNION ALL ".join(
         "warranty_history": "SELECT * EXCLUDE (expiration_date) FROM warranty_history",
         "order_status": "FROM range(3)",
         "orders": "SELECT id FROM part_orders",
+        "notifications": "SELECT id FROM notice_history",
     }.items()
 )

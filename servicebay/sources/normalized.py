@@ -5,14 +5,20 @@ way, for example to keep existing SQL running on Spark. Tables that obey the rul
 trip, apart from the order within lists.
 """
 
+import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from servicebay.sources import schema
 from servicebay.sources.schema import CENTER, PLATE
-from servicebay.sources.tables import Tables
+from servicebay.sources.store import Store
+from servicebay.sources.tables import Tables, empty_table
+
+# What the names of the flat tables start with in a store.
+NORMALIZED = "normalized"
 
 # The flat tables and their primary keys, parents first.
 KEYS = {
@@ -68,7 +74,8 @@ def normalize(db: Tables) -> dict[str, DataFrame]:
         "cars": db["vehicles"],
         "parts": db["part_catalog"],
         "orders": db["part_orders"].withColumnRenamed("part_name", "part"),
-        **{name: db[name] for name in ("service_history", "warranty_history", "notifications")},
+        "notifications": db["notice_history"].unionByName(db["notifications"]),
+        **{name: db[name] for name in ("service_history", "warranty_history")},
         **_split_sites(db),
         **_split_tasks(db["basic_services"]),
         **_split_plans(db["service_types"]),
@@ -81,15 +88,41 @@ def normalize(db: Tables) -> dict[str, DataFrame]:
     return {name: flat[name] for name in KEYS}
 
 
+def read_flat_tables(spark: SparkSession, location: str | os.PathLike) -> dict[str, DataFrame]:
+    """The flat tables that a store has published, or those in a folder of `<table>.parquet` files.
+
+    Files are read under the declared schemas, with either spelling of a column that has an alias.
+    """
+    store = Store(spark, location)
+    empty = {name: empty_table(spark, table) for name, table in schema.TABLES.items()}
+
+    def read(name: str, declared: StructType) -> DataFrame:
+        if f"{NORMALIZED}/{name}" in store:
+            return store.read(f"{NORMALIZED}/{name}")
+        aliases = {column: alias for alias, column in ALIASES.items() if column in declared.names}
+        spare = [StructField(alias, declared[column].dataType) for column, alias in aliases.items()]
+        reader = spark.read.schema(StructType([*declared, *spare]))
+        either = {column: F.coalesce(column, alias) for column, alias in aliases.items()}
+        return reader.parquet(store.folder / f"{name}.parquet").withColumns(either).drop(*ALIASES)
+
+    shapes = normalize(Tables.of(spark, **empty))
+    return {name: read(name, rows.schema) for name, rows in shapes.items()}
+
+
 def denormalize(flat: Mapping[str, DataFrame]) -> Tables:
-    """The declared tables, from flat ones that were read from files, a catalog or over JDBC."""
+    """The declared tables, from flat ones that were read from files, a catalog or over JDBC.
+
+    Nothing is checked and no row is multiplied. A labor type with several rates gets the smallest,
+    and the plans of one maker, model and type become one, with the smallest threshold.
+    """
     flat = {name: rows.withColumnsRenamed(ALIASES) for name, rows in flat.items()}
-    rates = flat["labor_charges"].select("type", "rate").toDF("labor_charge_type", "labor_rate")
+    rates = flat["labor_charges"].groupBy("type").min("rate").toDF("labor_charge_type", "labor_rate")
     tables = {
         "vehicles": flat["cars"],
         "part_catalog": flat["parts"],
         "part_orders": flat["orders"].withColumnRenamed("part", "part_name"),
-        **{name: flat[name] for name in ("service_history", "warranty_history", "notifications")},
+        "notice_history": flat["notifications"],
+        **{name: flat[name] for name in ("service_history", "warranty_history")},
         **_merged_sites(flat),
         "basic_services": flat["basic_services"].join(rates, "labor_charge_type", "left"),
         "service_types": _nested_plans(flat),
@@ -162,19 +195,29 @@ def _split_plans(types: DataFrame) -> dict[str, DataFrame]:
 
 def _nested_plans(flat: Mapping[str, DataFrame]) -> DataFrame:
     """Service types with their plans. The lists are bounded by the catalog of tasks and models."""
-    tasks = F.sort_array(F.collect_list("basic_service"))
+    # In a struct, a null task is collected too. Grouping, unlike a join, keeps plans with null keys.
+    tasks = F.sort_array(F.collect_list("entry"))["basic_service"]
+
+    def with_entries(plans: str, entries: str) -> DataFrame:
+        listed = flat[entries].withColumn("entry", F.struct("basic_service"))
+        planned = flat[plans].withColumn("is_plan", F.lit(True))
+        return planned.unionByName(listed, allowMissingColumns=True)
+
+    def least(*names: str) -> list[Column]:
+        return [F.min(name).alias(name) for name in ("is_plan", *names)]
+
     repairs = (
-        flat["base_repair_services"]
-        .join(flat["repair_services"], "diagnostic", "left")
-        .groupBy(F.col("diagnostic").alias("derived_type"), "cause", "diagnostic_fee")
-        .agg(tasks.alias("repair_tasks"))
+        with_entries("base_repair_services", "repair_services")
+        .groupBy(F.col("diagnostic").alias("derived_type"))
+        .agg(tasks.alias("repair_tasks"), *least("cause", "diagnostic_fee"))
+        .where("is_plan")
     )
     plan = F.struct("maker", "model", "mileage_threshold", "tasks")
     maintenance = (
-        flat["base_maintenance_services"]
-        .join(flat["maintenance_services"], PLAN, "left")
-        .groupBy(*PLAN, "mileage_threshold")
-        .agg(tasks.alias("tasks"))
+        with_entries("base_maintenance_services", "maintenance_services")
+        .groupBy(PLAN)
+        .agg(tasks.alias("tasks"), *least("mileage_threshold"))
+        .where("is_plan")
         .groupBy(F.col("type").alias("derived_type"))
         .agg(F.sort_array(F.collect_list(plan)).alias("maintenance_plans"))
     )

@@ -1,6 +1,6 @@
 """The declared tables: columns, types, keys and the columns that a row may not lack altogether."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -248,6 +248,16 @@ WRITE_REQUESTS = Table(
     key=("request_id",),
 )
 
+MODEL_DELETES = Table(
+    "model_deletes",
+    fields(request_id=LongType(), kind=TEXT, maker=TEXT, model=TEXT),
+    key=("request_id",),
+)
+
+# Archives: notices that were sent before the store was set up, and tasks of discontinued models.
+NOTICE_HISTORY = replace(NOTIFICATIONS, name="notice_history")
+RETIRED_SERVICES = replace(BASIC_SERVICES, name="retired_services")
+
 # In load order: parents come before their children.
 BUSINESS_TABLES = (
     SITES,
@@ -263,4 +273,7 @@ BUSINESS_TABLES = (
     PART_ORDERS,
 )
 
-TABLES = {table.name: table for table in (*BUSINESS_TABLES, NOTIFICATIONS, WRITE_REQUESTS)}
+REQUEST_TABLES = (WRITE_REQUESTS, MODEL_DELETES)
+ARCHIVES = (NOTICE_HISTORY, RETIRED_SERVICES)
+OPTIONAL_TABLES = {table.name: table for table in (NOTIFICATIONS, *ARCHIVES)}
+TABLES = {table.name: table for table in (*BUSINESS_TABLES, *REQUEST_TABLES)} | OPTIONAL_TABLES

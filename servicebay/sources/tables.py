@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.sources.files import Folder
-from servicebay.sources.schema import NOTIFICATIONS, TABLES, Table
+from servicebay.sources.schema import OPTIONAL_TABLES, TABLES, Table
 from servicebay.sources.store import MANIFESTS, Location, Store, open_store
 
 
@@ -33,7 +33,7 @@ class Origin:
 class Tables:
     """DataFrames by table name. A table is opened when it is first asked for, and then stays put.
 
-    `notifications` is optional in every source, and empty where it is missing.
+    The `OPTIONAL_TABLES` are empty where they are missing.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], Origin]):
@@ -51,7 +51,7 @@ class Tables:
 
         def open_table(name: str) -> Origin:
             entry = f"{name}.parquet"
-            if name == NOTIFICATIONS.name and not folder.has(entry):
+            if name in OPTIONAL_TABLES and not folder.has(entry):
                 return _missing(spark, name)
             rows = spark.read.schema(TABLES[name].schema).parquet(folder / entry)
             return Origin(rows, lambda: (folder.path, folder.signature(entry)))
@@ -74,6 +74,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._origin(name).rows
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table that only some stores hold, or None."""
+        try:
+            return self[name]
+        except KeyError:
+            return None
+
     def without_repeats(self, name: str) -> DataFrame:
         """Each different row of a table once. A loaded table has no repeats and is not shuffled."""
         return self[name] if self._origin(name).is_checked else self[name].distinct()
@@ -124,6 +131,6 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def _missing(spark: SparkSession, name: str) -> Origin:
-    if name != NOTIFICATIONS.name:
+    if name not in OPTIONAL_TABLES:
         raise KeyError(f"the source has no table {name!r}")
-    return Origin(empty_table(spark, NOTIFICATIONS), lambda: None)
+    return Origin(empty_table(spark, TABLES[name]), lambda: None)

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from servicebay.jobs import Job
-from servicebay.sources.schema import BUSINESS_TABLES, TABLES, WRITE_REQUESTS
+from servicebay.sources.schema import ARCHIVES, BUSINESS_TABLES, REQUEST_TABLES, TABLES
 from servicebay.sources.store import Store
 
-LANDED_TABLES = [table.name for table in (*BUSINESS_TABLES, WRITE_REQUESTS)]
+LANDED_TABLES = [table.name for table in (*BUSINESS_TABLES, *REQUEST_TABLES, *ARCHIVES)]
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> Path:

@@ -1,5 +1,9 @@
 """Setting up and loading a store."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from servicebay import Store, open_tables
@@ -15,6 +19,7 @@ from servicebay.plans.writes.loading import (
     reset_tables,
 )
 from servicebay.sources.normalized import ALIASES, denormalize, normalize
+from servicebay.sources.scratch import scratch_path, scratch_scope
 from servicebay.sources.store import Append
 from tests import garage as g
 from tests.support import assert_same_rows, bag, contents, plan_of, read_tables, stopping_at
@@ -29,11 +34,24 @@ def billed(spark, odd, tmp_path_factory) -> Store:
 
 
 def test_a_loaded_store_obeys_every_rule(spark, billed):
-    assert validation.rule_violations(spark, billed.folder.path).isEmpty()
+    """An account whose password was faulty is loaded without one, and that is all there is."""
+    violations = validation.rule_violations(spark, billed.folder.path).select("table_name", "rule")
+    assert_same_rows(violations, [("employee_passwords", "empty"), ("customer_passwords", "empty")])
     assert validation.validate_service_types(spark, billed).isEmpty()
     assert set(bag(validation.validate_passwords(spark, billed).select("rule"))) == {("empty",)}
 
 
+def test_no_password_reaches_the_intermediate_tables_of_a_load(spark, tmp_path):
+    people = [g.customer("1001"), g.customer("bad")]
+    store = Store(spark, tmp_path / "store")
+    with scratch_scope(spark):
+        bulk_load(spark, g.garage(tmp_path, customers=people), store)
+        files = Path(urlparse(scratch_path(spark)).path).parent.rglob("*.parquet")
+        written = str([pq.read_table(file).to_pylist() for file in files])
+    assert "Customer 1001" in written and g.PASSWORD not in written
+    assert_same_rows(store.read("customers"), g.TABLES["customers"])
+
+
 def test_every_input_row_is_accounted_for_and_no_password_is_quarantined(odd, billed):
     counted = billed.read("load_report").groupBy("table_name").sum("row_count")
     landed = read_tables(odd)

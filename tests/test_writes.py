@@ -5,18 +5,13 @@ from datetime import date
 import pytest
 
 from servicebay import Store, open_tables
+from servicebay.plans.fleet.accounts import merge_duplicate_customers
 from servicebay.plans.fleet.refresh import refresh_daily_visits, refresh_latest_service
 from servicebay.plans.fleet.warranties import issue_warranties
 from servicebay.plans.quality.checks import check_foreign_keys
 from servicebay.plans.supply.deliveries import late_delivery_notices
-from servicebay.plans.writes import deletes, inserts, orders, profiles
-from servicebay.plans.writes.edits import (
-    RuleViolation,
-    append_rows,
-    delete_models,
-    delete_rows,
-    update_rows,
-)
+from servicebay.plans.writes import accounts, deletes, inserts, models, orders, profiles
+from servicebay.plans.writes.edits import RuleViolation, append_rows, delete_rows, update_rows
 from servicebay.plans.writes.journal import rewrite
 from servicebay.sources.tables import Tables
 from tests import garage as g
@@ -36,6 +31,9 @@ CHANGES = [
     (issue_warranties, "warranty_history"),
     (refresh_latest_service, "vehicles"),
     (late_delivery_notices, "notifications"),
+    (accounts.register_customers, "customers"),
+    (merge_duplicate_customers, "customers"),
+    (models.delete_models, "retired_services"),
 ]
 
 
@@ -248,19 +246,3 @@ def test_deleting_its_last_visit_frees_a_vehicle(spark, tmp_path, store):
     )
     delete_rows(db, store, "vehicles", db["vehicles"], all_or_nothing=True)
     assert store.read("vehicles").isEmpty()
-
-
-def test_a_model_without_vehicles_goes_with_its_tasks_and_plans(spark, tmp_path, store):
-    plans = [g.plan(["Change oil"], model="Retired"), None, g.plan(["Change oil"])]
-    source = g.garage(
-        tmp_path,
-        basic_services=[g.task("Change oil", 60, 1.0, "P0001", 4, model="Retired")],
-        service_types=[{"derived_type": "B", "maintenance_plans": plans}],
-    )
-    outcomes = [("Retired", "accepted"), ("Model", "still_referenced"), ("Other", "unknown_id")]
-    models = spark.createDataFrame([("Maker", model) for model, _ in outcomes], ["maker", "model"])
-    deleted = delete_models(open_tables(spark, source), store, models)
-    assert_same_rows(deleted.select("model", "outcome"), outcomes)
-    assert_same_rows(store.read("basic_services"), g.TABLES["basic_services"])
-    kept = store.read("service_types").where("derived_type = 'B'").select("maintenance_plans")
-    assert_same_rows(kept, [(plans[1:],)])
