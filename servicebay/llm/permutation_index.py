@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from servicebay.llm.packed import Packed, running_total
-from servicebay.llm.tasks import Columns, map_rows, shuffle_partitions
+from servicebay.llm.packed import Packed, changes, running_total
+from servicebay.llm.tasks import Columns, map_rows
+from servicebay.operators.joins import shuffle_partitions
 from servicebay.sources.scratch import materialize
 
 
@@ -27,16 +28,17 @@ from servicebay.sources.scratch import materialize
 class Search:
     """How much a search returns, and how hard it looks.
 
-    The pivots are a sample of at most `n_pivots` vectors, and every vector is posted under its
-    `n_posted` nearest. A shard reranks `rerank_share` of its vectors, and at least `rerank_factor`
-    times `k`. The defaults reach a recall of about 0.97 even on vectors without any cluster.
+    At most `n_pivots` pivots are picked from a sample twice as large, and every vector is posted
+    under its `n_posted` nearest. A shard first reranks `rerank_factor` times `k` vectors. It then
+    goes on to all, however many, whose footrule is at least `reach` times as promising as is usual
+    among the best `k`. The defaults have a recall above 0.95 even on vectors without any cluster.
     """
 
     k: int = 20
     n_pivots: int = 1024
     n_posted: int = 128
-    rerank_share: float = 0.1
-    rerank_factor: int = 12
+    rerank_factor: int = 10
+    reach: float = 0.35
     shard_vectors: int = 16_384
     block_queries: int = 512
 
@@ -105,10 +107,18 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _sample_pivots(vectors: DataFrame, length: int, n_pivots: int) -> np.ndarray:
-    """The directions of the different vectors among those with the least hashes."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots).toArrow()
-    pivots = np.unique(_matrix(sample["embedding"], length).astype(np.float64), axis=0)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots).toArrow()
+    return _spread_half(_matrix(sample["embedding"], length).astype(np.float64))
+
+
+def _spread_half(sample: np.ndarray) -> np.ndarray:
+    """Half the directions, farthest first. Near copies would crowd others out of permutations."""
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    chosen, closeness = [], np.full(len(sample), -np.inf)
+    while 2 * len(chosen) < len(sample):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, np.einsum("vd,d->v", directions, directions[chosen[-1]]))
+    return directions[chosen]
 
 
 def _with_pivots(rows: DataFrame, pivots: np.ndarray, search: Search) -> DataFrame:
@@ -137,34 +147,50 @@ def _dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows), "shard", "block").groupBy("shard", "block")
 
 
-def _answer(block: pa.Table, shard: pa.Table, n_pivots: int, search: Search) -> pa.Table:
-    """The best `k` of one shard for each query of a block."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(block) and len(shard):
-        ids, vectors, permutations = _arrays(shard)
-        query_ids, queries, query_permutations = _arrays(block)
-        files, norms = InvertedFiles(permutations, n_pivots), np.linalg.norm(vectors, axis=1)
-        depth = max(int(search.rerank_share * len(ids)), search.rerank_factor * search.k)
-        for rows in np.split(np.arange(len(query_ids)), np.flatnonzero(np.diff(query_ids)) + 1):
+class Shard:
+    """Some vectors, by id, with their inverted files."""
+
+    def __init__(self, rows: pa.Table, n_pivots: int, search: Search):
+        self._ids, self._vectors, permutations = _arrays(rows)
+        self._files, self._search = InvertedFiles(permutations, n_pivots), search
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+
+    def nearest(
+        self, query_id: int, vectors: np.ndarray, permutations: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ids and their scores for one query, which may have several vectors."""
+        others = np.flatnonzero(self._ids != query_id)
+        depth = self._search.rerank_factor * self._search.k
+        if len(others) > depth:
             # The footrule tells angles apart; a product also grows with the vector's length.
-            agreements = np.max([files.agreements(query_permutations[row]) for row in rows], axis=0)
-            promise = (agreements - files.chance_agreement) * norms
-            others = np.flatnonzero(ids != query_ids[rows[0]])
-            shortlist = others[_largest(promise[others], depth)]
-            scores = np.einsum("vd,qd->vq", vectors[shortlist], queries[rows]).max(axis=1)
-            order = np.argsort(-scores, kind="stable")
-            best = order[np.sort(np.unique(ids[shortlist[order]], return_index=True)[1])[: search.k]]
-            found["query_id"] += [query_ids[rows[0]]] * len(best)
-            found["vec_id"] += ids[shortlist[best]].tolist()
-            found["score"] += scores[best].tolist()
-    return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.float64()])))
-
-
-def _largest(values: np.ndarray, count: int) -> np.ndarray:
-    """The ascending positions of the `count` largest values, and of all that tie with them."""
-    if count >= len(values):
-        return np.arange(len(values))
-    return np.flatnonzero(values >= np.partition(values, -count)[-count])
+            agreements = np.max([self._files.agreements(each) for each in permutations], axis=0)
+            promise = (agreements - self._files.chance_agreement) * self._norms
+            cutoff = np.partition(promise[others], -depth)[-depth]
+            best, _ = self._rerank(others[promise[others] >= cutoff], vectors)
+            usual = np.median(promise[best])
+            cutoff = min(cutoff, usual - (1 - self._search.reach) * abs(usual))
+            others = others[promise[others] >= cutoff]
+        best, scores = self._rerank(others, vectors)
+        return self._ids[best], scores
+
+    def _rerank(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Unlike a BLAS product, this gives equal vectors equal scores wherever they lie.
+        scores = np.einsum("vd,qd->vq", self._vectors[rows], vectors).max(axis=1)
+        order = np.argsort(-scores, kind="stable")
+        _, firsts = np.unique(self._ids[rows[order]], return_index=True)
+        best = order[np.sort(firsts)[: self._search.k]]
+        return rows[best], scores[best]
+
+
+def _answer(block: pa.Table, rows: pa.Table, n_pivots: int, search: Search) -> pa.Table:
+    """The best `k` of one shard for each query of a block."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(block) and len(rows):
+        shard, (ids, vectors, permutations) = Shard(rows, n_pivots, search), _arrays(block)
+        for own in np.split(np.arange(len(ids)), np.flatnonzero(changes(ids))[1:]):
+            best, scores = shard.nearest(ids[own[0]], vectors[own], permutations[own])
+            found.append((np.full(len(best), ids[own[0]]), best, scores))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
