@@ -10,14 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from servicebay.llm.packed import Packed, changes, leftmost_keys, overlapping_words
+from servicebay.llm.minimizers import gram_hashes, leftmost_keys, sliding_minimum
+from servicebay.llm.packed import Packed, changes, overlapping_words
 from servicebay.llm.repeats import STRETCHES_PER_SHARD, Units, removal, with_repeats
 from servicebay.llm.suffix_array import permuted_common_prefixes, suffix_array
 from servicebay.llm.tasks import Columns, map_rows
 
 # Minimizers are found for so many windows at a time, whose hashes stay in the processor's cache.
 _BLOCK = 1 << 15
-_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_bytes(
@@ -54,10 +54,12 @@ class SuffixSorting:
     def anchor(self, texts: Packed) -> tuple[Units, np.ndarray, np.ndarray]:
         """A window's anchor is its gram of the least hash. Grams are at most half as long as it."""
         gram = 1 << max(self.window.bit_length() - 2, 0)
-        found = [np.zeros((3, 0), np.int64)]
+        width, found = min(gram, 8), [np.zeros((3, 0), np.int64)]
         for start in range(0, len(texts.values) - self.window + 1, _BLOCK):
-            hashes = _gram_hashes(texts.values[start : start + _BLOCK + self.window - 1], gram)
-            least = _sliding_minimum(leftmost_keys(hashes), self.window - gram + 1)
+            block = texts.values[start : start + _BLOCK + self.window - 1]
+            words = overlapping_words(block)[:-width] & np.uint64(256**width - 1)
+            hashes = gram_hashes(words, gram, width)
+            least = sliding_minimum(leftmost_keys(hashes), self.window - gram + 1)
             moves = np.flatnonzero(changes(least))
             places = least[moves].view(np.int64) & 0xFFFFFFFF
             found.append([start + moves, start + places, hashes[places].view(np.int64)])
@@ -71,24 +73,5 @@ class SuffixSorting:
         classes[order] = np.cumsum(is_new[order])
         return Units(texts.offsets), classes
 
-    def normalize(self, window: bytes) -> bytes:
-        return window
-
-
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of every `gram` consecutive bytes, a power of two, by doubling from eight."""
-    width = min(gram, 8)
-    hashes = overlapping_words(data)[: len(data) - width + 1] & np.uint64(256**width - 1)
-    hashes *= _ODD_FACTOR
-    while width < gram:
-        hashes = ((hashes ^ (hashes >> 29))[:-width] * np.uint64(3) + hashes[width:]) * _ODD_FACTOR
-        width *= 2
-    return hashes
-
-
-def _sliding_minimum(keys: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-    return keys
+    def symbols(self, texts: Packed) -> np.ndarray:
+        return texts.values

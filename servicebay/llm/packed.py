@@ -150,11 +150,6 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
 
-def leftmost_keys(hashes: np.ndarray) -> np.ndarray:
-    """The upper half of each hash over its position, so that a minimum tells where it lies."""
-    return hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-
-
 def overlapping_words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position, and from the end, as a little-endian number."""
     padded = np.append(data, np.zeros(8, np.uint8))

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from servicebay.llm.packed import changes, leftmost_keys, scramble
+from servicebay.llm.minimizers import leftmost_keys
+from servicebay.llm.packed import changes, scramble
 
 _UNKNOWN = 1 << 30
 

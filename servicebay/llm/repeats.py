@@ -6,8 +6,9 @@ have equal anchors. Neighboring windows mostly share theirs, and form a *stretch
 1. Anchors are counted over the corpus. The windows of an anchor that occurs once are unique.
 2. The other stretches, the *suspects*, are cut out and sharded by anchor. Within a shard the method
    tells exactly which windows are equal, and those that are alone are cleared.
-3. A crowded anchor is split over several shards. Each of them reports its different windows once,
-   with a digest and a count, and those are added up.
+3. A crowded anchor is split over several shards, where a lone window may have a twin next door. So
+   those shards report each different window once, in runs under a much longer anchor. Only runs
+   whose longer anchor is shared too are compared window by window, by digest.
 
 What is suspected and not cleared is repeated. Since only lone windows are reported, no step has to
 list or join back the occurrences of a frequent passage.
@@ -24,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.llm.corpus import ROW_KEY, keyed_texts
-from servicebay.llm.packed import Packed, changes, span_mask, true_runs
+from servicebay.llm.minimizers import gram_hashes, sliding_minimum
+from servicebay.llm.packed import Packed, changes, ranges, span_mask
 from servicebay.llm.tasks import Columns, expand_rows, map_groups
-from servicebay.operators.joins import look_up, look_up_salted
+from servicebay.operators.joins import look_up, look_up_salted, union_all
 from servicebay.sources.scratch import materialize, materialize_only
 
 # An anchor with more stretches than this is split over several shards.
@@ -35,6 +37,9 @@ STRETCHES_PER_SHARD = 2_000
 # Periodic text keeps one anchor indefinitely; its stretches are cut about this often.
 _WINDOWS_PER_STRETCH = 512
 
+_DIGEST = 16
+_PLACE = [*ROW_KEY, "first", "end"]
+
 
 @dataclass(frozen=True)
 class Units:
@@ -62,8 +67,8 @@ class Method(Protocol):
     def classify(self, texts: Packed) -> tuple[Units, np.ndarray]:
         """A small number for each unit, equal exactly where equal windows start."""
 
-    def normalize(self, window: bytes) -> bytes:
-        """The same bytes for all windows that count as equal."""
+    def symbols(self, texts: Packed) -> np.ndarray:
+        """An unsigned number for each unit that is the same in every task."""
 
 
 def with_repeats(
@@ -76,7 +81,7 @@ def with_repeats(
 
     def find_toggles() -> DataFrame:
         suspects = materialize_only(spark, lambda: _suspects(texts, method, stretches_per_shard))
-        suspected = suspects.select(*ROW_KEY, F.inline("stretches")).select(*ROW_KEY, "first", "end")
+        suspected = suspects.select(*ROW_KEY, F.inline("stretches")).select(_PLACE)
         runs = suspected.unionByName(_cleared(texts, suspects, method)).groupBy(*ROW_KEY)
         return runs.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("toggles"))
 
@@ -150,7 +155,7 @@ def _cut_stretches(method: Method, data: pa.Array) -> Columns:
 
 
 def _cleared(texts: DataFrame, suspects: DataFrame, method: Method) -> DataFrame:
-    """The runs of suspected windows, from `first` to before `end`, that occur only once."""
+    """Runs of windows, from `first` to before `end`: the lone suspects are in an odd number."""
 
     def cut_out(stretch: Column) -> Column:
         part = F.pmod(F.hash(*ROW_KEY, stretch["first"]), stretch.shards)
@@ -163,39 +168,65 @@ def _cleared(texts: DataFrame, suspects: DataFrame, method: Method) -> DataFrame
 
     stretches = look_up(texts, suspects, ROW_KEY)
     stretches = stretches.select(*ROW_KEY, F.inline(F.transform("stretches", cut_out)))
-    columns = "key_id long, key_hash long, first int, end int, digest binary, copies long"
-    reports = materialize(map_groups(stretches, partial(_examine, method), "shard", columns))
-    place = [*ROW_KEY, "first", "end"]
-    added_up = (
-        reports.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in place))
+    columns = "key_id long, key_hash long, first int, end int, is_alone boolean"
+    columns += ", anchor long, digests binary"
+    runs = materialize(map_groups(stretches, partial(_examine, method), "shard", columns))
+
+    of_split = runs.where(F.isnotnull("anchor"))
+    shared = of_split.groupBy("anchor").count().where("count > 1")
+    disputed = materialize(look_up_salted(of_split, shared.select("anchor"), "anchor"))
+    # A disputed run is listed twice, which cancels it, and its lone windows once more.
+    alone = [rows.where("is_alone").select(_PLACE) for rows in (runs, disputed, _by_window(disputed))]
+    return union_all(alone)
+
+
+def _by_window(runs: DataFrame) -> DataFrame:
+    """Each different window of some runs, as a run of its own."""
+    windows = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.expr("end - first - 1"))))
+    first = F.col("first") + F.col("step")
+    return windows.groupBy(F.substring("digests", F.col("step") * _DIGEST + 1, _DIGEST)).agg(
+        *(F.min(name).alias(name) for name in ROW_KEY),
+        F.min(first).alias("first"),
+        F.min(first + 1).alias("end"),
+        ((F.count("*") == 1) & F.bool_and("is_alone")).alias("is_alone"),
     )
-    return reports.where(F.isnull("digest")).unionByName(added_up).where("copies = 1").select(place)
 
 
 def _examine(method: Method, shards: pa.RecordBatch) -> Columns:
-    """Report the runs of lone windows, and for split anchors every different window."""
+    """Report the runs of lone windows, and for split anchors one of every other window too."""
     stretches, numbers = Packed.of_bytes(shards["data"]).distinct()
     _, rows, copies = np.unique(numbers, return_index=True, return_counts=True)
     units, classes = method.classify(stretches)
-    lengths = np.diff(units.offsets)
-    is_window = span_mask(units.offsets[:-1], units.offsets[1:] - method.window + 1, len(classes))
-    is_split = np.repeat(shards["is_split"].to_numpy(zero_copy_only=False)[rows], lengths)
-    copies = np.bincount(classes, np.repeat(copies, lengths) * is_window).astype(np.int64)
-
-    is_alone = (copies == 1)[classes] & is_window & ~is_split
-    first, end = true_runs(Packed(is_alone, units.offsets))
-    unsettled = np.flatnonzero(is_window & is_split)
-    unsettled = unsettled[np.unique(classes[unsettled], return_index=True)[1]]
-    spans = zip(*(each.tolist() for each in units.in_bytes(unsettled, unsettled + method.window)))
-    data = stretches.values.tobytes()
-    digests = [hashlib.sha256(method.normalize(data[a:b])).digest()[:16] for a, b in spans]
-
-    counts = np.r_[np.ones_like(first), copies[classes[unsettled]]]
-    digests = [None] * len(first) + digests
-    first, end = np.r_[first, unsettled], np.r_[end, unsettled + 1]
-    owners = np.searchsorted(units.offsets, first, "right") - 1
-    shifts = shards["first"].to_numpy()[rows[owners]] - units.offsets[owners]
-    keys = [shards[name].take(rows[owners]) for name in ROW_KEY]
-    return *keys, first + shifts, end + shifts, digests, counts
+    windows = ranges(units.offsets[:-1], np.diff(units.offsets) - method.window + 1)
+    owners, classes = np.repeat(np.arange(len(windows)), windows.lengths), classes[windows.values]
+    is_alone = np.bincount(classes, copies[owners])[classes] == 1
+    is_split = shards["is_split"].to_numpy(zero_copy_only=False)[rows][owners]
+
+    is_reported = is_alone.copy()
+    is_reported[np.flatnonzero(is_split)[np.unique(classes[is_split], return_index=True)[1]]] = True
+    at, owners, is_alone, is_split = (
+        column[is_reported] for column in (windows.values, owners, is_alone, is_split)
+    )
+    anchors, digests = np.zeros(len(at), np.int64), b""
+    if is_split.any():
+        anchors[is_split], digests = _identify(method.symbols(stretches), at[is_split], method.window)
+
+    leading = np.flatnonzero(changes(at - np.arange(len(at)), owners, is_alone, anchors))
+    lengths, owners, is_split = np.diff(leading, append=len(at)), owners[leading], is_split[leading]
+    first = shards["first"].to_numpy()[rows[owners]] + at[leading] - units.offsets[owners]
+    return (
+        *(shards[name].take(rows[owners]) for name in ROW_KEY),
+        first,
+        first + lengths,
+        is_alone[leading],
+        pa.array(anchors[leading], mask=~is_split),
+        Packed.of_lengths(np.frombuffer(digests, np.uint8), lengths * is_split * _DIGEST).to_binary(),
+    )
+
+
+def _identify(symbols: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, bytes]:
+    """For some windows, the least hash of a gram nearly as long as they are, and their digests."""
+    slack = window // 12
+    anchors = sliding_minimum(gram_hashes(symbols.astype(np.uint64), window - slack), slack + 1)
+    digests = (hashlib.sha256(symbols[at : at + window]).digest()[:_DIGEST] for at in starts.tolist())
+    return anchors[starts].view(np.int64), b"".join(digests)

@@ -72,8 +72,8 @@ class Recompression:
             names, length = pairs.dictionary_encode().indices.to_numpy(), length + step
         return _units(words), names
 
-    def normalize(self, window: bytes) -> bytes:
-        return b" ".join(window.split())
+    def symbols(self, texts: Packed) -> np.ndarray:
+        return Words.of(texts).hashes().values
 
 
 def _units(words: Words) -> Units:
