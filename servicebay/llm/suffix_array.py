@@ -10,6 +10,9 @@ import numpy as np
 from servicebay.llm.packed import changes, overlapping_words, ranges, running_total
 
 _EMPTY = -1
+
+# Where buckets hold so many suffixes on average, waves are long enough for numpy to pay off.
+_LARGE_BUCKET = 32
 _LONGEST_WAVE = 1 << 16
 
 
@@ -84,10 +87,18 @@ def _induce(
 
 
 def _scan(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> None:
-    """For each suffix in `slots`, put the one before it in the next `free` slot of its bucket.
-
-    All suffixes up to the first empty slot are final, so they induce at once, as one wave.
-    """
+    """For each suffix in `slots`, put the one before it in the next `free` slot of its bucket."""
+    if len(slots) >= _LARGE_BUCKET * len(free):
+        return _scan_in_waves(slots, free, bucket_before)
+    slots, free, bucket_before = map(memoryview, (slots, free, bucket_before))
+    for suffix in slots:
+        if (bucket := bucket_before[suffix]) != _EMPTY:
+            place = free[bucket]
+            slots[place], free[bucket] = suffix - 1, place + 1
+
+
+def _scan_in_waves(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> None:
+    """All suffixes up to the first empty slot are final, so they can induce at once."""
     done, reach = 0, 1
     while done < len(slots):
         wave = slots[done : done + reach]

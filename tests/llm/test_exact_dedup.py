@@ -61,6 +61,13 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(symbols, times):
     assert permuted_common_prefixes(data, order)[order].tolist() == expected
 
 
+@pytest.mark.parametrize("alphabet", [1, 2, 4])
+def test_large_buckets_are_induced_in_waves_to_the_same_order(alphabet):
+    text = bytes(random.Random(0).choices(range(alphabet), k=1_000)) * 3
+    order = suffix_array(np.frombuffer(text, np.uint8))
+    assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.data(), st.sampled_from([1, 3, 100]), st.integers(1, 40))
 def test_a_window_gets_the_same_symbol_in_any_surroundings(data, alphabet, window):
