@@ -151,7 +151,8 @@ def with_memberships(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataF
     if large:
         asked = rows.select(F.explode(F.array(*map(key, large))).alias("_key"))
         held = [large[flag].select(key(flag), F.lit(True).alias("_held")) for flag in large]
-        keys = union_all([asked, *held]).groupBy("_key").agg(F.max("_held").isNull().alias("_lacks"))
+        is_lacking = F.max("_held").isNull().alias("_lacks")
+        keys = union_all([asked, *held]).groupBy("_key").agg(is_lacking)
         missing = broadcast_if_small(keys.where("_lacks"))
         for flag in large:
             joined = look_up_salted(

@@ -70,7 +70,7 @@ def first_faults(conditions: DataFrame, effects: DataFrame, state: DataFrame) ->
 def _revised(
     terms: DataFrame, effects: DataFrame, certain: DataFrame, failures: DataFrame
 ) -> DataFrame:
-    """The requests of the terms whose `fault` isn't the `assumed` one, if just the `failures` fail."""
+    """Supposing that just the `failures` fail: the requests whose `fault` isn't as `assumed`."""
     passed = effects.join(failures, "request_id", "left_anti")
     found = _failed(_with_changes(terms, passed), F.col("count") + F.col("change"))
     judged = terms.select("request_id", F.lit(True).alias("is_judged"))

@@ -41,7 +41,7 @@ def merge_duplicate_customers(
 
     accounts = db["customers"].withColumnRenamed("id", "customer_id")
     groups = accounts.join(members, "customer_id").groupBy(F.col("group_id").alias("id"))
-    survivors = accounts.join(moves, "customer_id", "left_anti").withColumnRenamed("customer_id", "id")
+    survivors = db["customers"].join(moves, F.col("id") == F.col("customer_id"), "left_anti")
     store.commit(
         rewrite("customers", assign(survivors, groups.agg(*map(first_known, DETAILS)), ["id"])),
         *(rewrite(table, moved(table)) for table in HOLDINGS),

@@ -99,7 +99,9 @@ def refresh_daily_visits(spark: SparkSession, source: Source, store: Location =
     )
 
 
-def _uncounted_bookings(db: Tables, verdicts: DataFrame | None, counted: Journal) -> list[DataFrame]:
+def _uncounted_bookings(
+    db: Tables, verdicts: DataFrame | None, counted: Journal
+) -> list[DataFrame]:
     """The bookings that the summary lacks, with their `verdicts` or else judged now."""
     requests, decided = new_rows(db["write_requests"], "book_visit"), None
     if verdicts is not None:

@@ -11,10 +11,10 @@ KEY = ["item", "name", "maker", "model"]
 
 
 def check_catalog_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each labor type has one rate, each model one plan per type, and each plan no task twice.
+    """Whether a labor type has one rate, a model one plan per type, and a plan each task once.
 
-    Returns every key, sound or not. `version_count` counts its different rates or thresholds, a null
-    among them, and `repeated_tasks` the names that its entries together list more than once.
+    Returns every key, sound or not. `version_count` counts its different rates or thresholds, a
+    null among them, and `repeated_tasks` the names that its entries together list more than once.
     """
     db = open_tables(spark, source)
     types = db["service_types"].withColumnRenamed("derived_type", "name")

@@ -59,7 +59,8 @@ def _settle_claims(judged: DataFrame, customers: DataFrame) -> DataFrame:
         condition(2, "duplicate_email", email_claim),
         F.when(F.isnotnull("rule"), condition(own_rank, F.col("rule"), None)),
     )
-    slot, claims = F.col("request_id").cast("string"), F.array_compact(F.array(id_claim, email_claim))
+    slot = F.col("request_id").cast("string")
+    claims = F.array_compact(F.array(id_claim, email_claim))
     faults = first_faults(
         judged.select("request_id", F.inline(F.array_compact(conditions))),
         judged.select("request_id", slot.alias("slot"), claims.alias("facts")),

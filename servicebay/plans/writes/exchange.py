@@ -139,7 +139,7 @@ def import_flat_tables(
     }
 
     def cells(table: Table) -> DataFrame:
-        sizes = {name: F.array_size(task_lists[name]) for name in task_lists if name in table.columns}
+        sizes = {name: F.array_size(task_lists[name]) for name in task_lists.keys() & table.columns}
         rows = store.read(table.name).withColumns(sizes)
         return _cells(rows).withColumn("table_name", F.lit(table.name))
 

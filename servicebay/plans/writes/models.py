@@ -33,7 +33,8 @@ def delete_models(spark: SparkSession, source: Source, store: Location = None) -
     if requests is not None:
         kind = F.col("kind")
         models = materialize(_judge_models(db, requests.where(kind == DELETE_MODEL)))
-        makers = materialize(_judge_makers(db, requests.where(kind == DELETE_MAKER), passed(models)))
+        makers = _judge_makers(db, requests.where(kind == DELETE_MAKER), passed(models))
+        makers = materialize(makers)
         others = requests.where(~kind.isin(DELETE_MODEL, DELETE_MAKER))
         judged = union_all([models, makers, others.withColumn("rule", F.lit("unknown_kind"))])
         store.commit(*_survivors(db, passed(models), passed(makers)), *journal.record(judged))
@@ -91,11 +92,12 @@ def _with_counts(requests: DataFrame, key: list[str], **counted: DataFrame) -> D
     """Add, under each name, how many of its rows have the request's key."""
     marked = union_all(rows.select(*key, F.lit(1).alias(name)) for name, rows in counted.items())
     counts = marked.groupBy(key).agg(*(F.count(name).alias(name) for name in counted))
-    return look_up_salted(requests, broadcast_if_small(counts), key, "left").fillna(0, list(counted))
+    requests = look_up_salted(requests, broadcast_if_small(counts), key, "left")
+    return requests.fillna(0, list(counted))
 
 
 def _in_turn(requests: DataFrame, key: list[str], existed: Column) -> DataFrame:
-    """Add `rule`. The first request for a key that nothing blocks passes, and the key is then gone."""
+    """Add `rule`. A key's first request that nothing blocks passes, and the key is then gone."""
     is_free = F.col("blocking_rows") == 0
     in_order = with_earlier(requests, key, ["request_id"], deleted=total(is_free.cast("int")))
     rule = F.when(~existed | (F.col("deleted") > 0), "unknown_key").when(~is_free, "blocked")

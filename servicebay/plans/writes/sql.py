@@ -183,7 +183,7 @@ moves AS (
            maker, (SELECT min(p.id) FROM part_catalog p
                    WHERE p.maker = o.maker AND p.name = o.part_name) AS part_id
     FROM awaited o
-    WHERE quantity > 0 AND id IN (SELECT id FROM {RECEIPTS} WHERE actual_delivery_date IS NOT NULL)),
+    WHERE quantity > 0 AND id IN (SELECT id FROM {RECEIPTS} WHERE actual_delivery_date NOTNULL)),
 net AS (
     SELECT site_id, part_id, maker, sum(units)::BIGINT AS net_units
     FROM moves WHERE part_id IS NOT NULL AND site_id IN {CENTER_IDS} GROUP BY ALL),

@@ -116,7 +116,8 @@ def denormalize(flat: Mapping[str, DataFrame]) -> Tables:
     and the plans of one maker, model and type become one, with the smallest threshold.
     """
     flat = {name: rows.withColumnsRenamed(ALIASES) for name, rows in flat.items()}
-    rates = flat["labor_charges"].groupBy("type").min("rate").toDF("labor_charge_type", "labor_rate")
+    rates = flat["labor_charges"].groupBy("type").min("rate")
+    rates = rates.toDF("labor_charge_type", "labor_rate")
     tables = {
         "vehicles": flat["cars"],
         "part_catalog": flat["parts"],
@@ -195,7 +196,7 @@ def _split_plans(types: DataFrame) -> dict[str, DataFrame]:
 
 def _nested_plans(flat: Mapping[str, DataFrame]) -> DataFrame:
     """Service types with their plans. The lists are bounded by the catalog of tasks and models."""
-    # In a struct, a null task is collected too. Grouping, unlike a join, keeps plans with null keys.
+    # In a struct, a null task is collected too. Unlike a join, grouping keeps plans with null keys.
     tasks = F.sort_array(F.collect_list("entry"))["basic_service"]
 
     def with_entries(plans: str, entries: str) -> DataFrame:

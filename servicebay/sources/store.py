@@ -152,7 +152,7 @@ class Store:
         return reduce(DataFrame.unionByName, numbered).groupBy(entry.key).agg(last).select("row.*")
 
     def _merging(self, write: Write) -> tuple[Write, list[str]]:
-        """A write that also holds the rows of some of the table's newest folders, and those folders.
+        """A write that also holds the rows of some of the table's newest folders, and their names.
 
         Merging starts at the oldest folder that the later ones outweigh together. So folders stay
         few, and a row is rewritten only when what has come after it has doubled.
@@ -210,7 +210,8 @@ def _partition_columns(write: Write) -> list[str]:
 
 
 def _check_fit(entry: Entry, write: Write) -> None:
-    stored, given = StructType.fromJson(entry.schema).simpleString(), write.rows.schema.simpleString()
+    stored = StructType.fromJson(entry.schema).simpleString()
+    given = write.rows.schema.simpleString()
     if stored != given:
         raise ValueError(f"{write.table} holds {stored}, not {given}")
     if isinstance(write, Upsert) and entry.key != list(write.key):
@@ -218,11 +219,14 @@ def _check_fit(entry: Entry, write: Write) -> None:
 
 
 def _entry_after(entry: Entry | None, write: Write, folder: str, merged: list[str]) -> Entry:
+    def replaced(folders: list[str]) -> list[str]:
+        return [*(old for old in folders if old not in merged), folder]
+
     if entry is None or isinstance(write, Replace):
         entry = Entry(write.rows.schema.toNullable().jsonValue(), list(write.key), [folder])
         return replace(entry, is_checked=write.is_checked, partition_by=_partition_columns(write))
     _check_fit(entry, write)
     entry = replace(entry, is_checked=entry.is_checked and write.is_checked)
     if isinstance(write, Append):
-        return replace(entry, folders=[*(old for old in entry.folders if old not in merged), folder])
-    return replace(entry, upserts=[*(old for old in entry.upserts if old not in merged), folder])
+        return replace(entry, folders=replaced(entry.folders))
+    return replace(entry, upserts=replaced(entry.upserts))

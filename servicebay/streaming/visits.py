@@ -36,7 +36,7 @@ def start_daily_visits(
         )
         add_to_totals(store, DAILY_ACTIVITY, DAY, counts, batch_id)
 
-    # Each row is a sighting of a visit, and of a vehicle on that day. The state holds no more than a
+    # Each row is a sighting of a visit, and of a vehicle on that day. The state holds only a
     # 16-byte digest of each different sighting, and forgets none, since rows may come however late.
     is_visit = F.col("is_visit")
     as_visit, as_vehicle = (F.struct(is_visit, *seen) for seen in (visits.columns, [*DAY, PLATE]))

@@ -110,7 +110,7 @@ def test_revenue_adds_up_at_every_level_but_customers_do_not(spark, tmp_path):
 
 def test_payroll_and_timesheets_agree_on_repeated_visits(spark, tmp_path):
     staff = [
-        g.employee("100000003", "Kit", starting_date=date(2016, 4, 30), payroll_frequency="monthly"),
+        g.employee("100000003", "Kit", starting_date=date(2016, 4, 9), payroll_frequency="monthly"),
         g.employee("100000004", "Ash", starting_date=APRIL, payroll_frequency="weekly"),
     ]
     visits = [*[g.visit("H0001")] * 2, g.visit("H0002", APRIL, **REPAIR)]
@@ -132,7 +132,7 @@ def test_payroll_and_timesheets_agree_on_repeated_visits(spark, tmp_path):
 
 def test_back_to_back_visits_do_not_clash(spark, tmp_path):
     starts = {MARCH: ["09:00", "09:00", "10:00", "10:15"], APRIL: ["09:00", "10:15"]}
-    visits = [g.visit("H0001", day, starting_time=f"{at}:00") for day in starts for at in starts[day]]
+    visits = [g.visit("H0001", on, starting_time=f"{at}:00") for on in starts for at in starts[on]]
     clashes = mechanic_double_bookings(spark, g.garage(tmp_path, service_history=visits))
     assert_same_rows(clashes, [("S0001", "Ash", MARCH, 3, 2, 2)])
 

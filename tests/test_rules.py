@@ -164,7 +164,7 @@ def test_each_row_breaks_the_expected_rule(spark, tmp_path, table, strict):
     assert_same_rows(judge(book.db[table], book.for_table(table)).drop("message"), expected)
 
 
-@pytest.mark.parametrize("table", [name for name in CASES if hasattr(validation, f"validate_{name}")])
+@pytest.mark.parametrize("table", CASES)
 def test_each_fault_report_names_the_expected_rules(spark, tmp_path, table):
     rows = {"service_history": [g.visit("H0001", JANUARY_31)], table: [c[0] for c in CASES[table]]}
     faults = getattr(validation, f"validate_{table}")(spark, g.garage(tmp_path, **rows))
@@ -175,7 +175,7 @@ def test_each_fault_report_names_the_expected_rules(spark, tmp_path, table):
 
 @pytest.mark.parametrize("history_is_large", [False, True])
 def test_a_date_beyond_pythons_calendar_is_reported(spark, small, tmp_path, history_is_large):
-    few = open_tables(spark, g.garage(tmp_path, warranty_history=[g.warranty(JANUARY_31, LEAP_DAY)]))
+    few = open_tables(spark, g.garage(tmp_path, warranty_history=[g.warranty(LEAP_DAY, LEAP_DAY)]))
     warranties = few["warranty_history"].withColumn("service_date", F.expr("DATE '20160-01-31'"))
     history = open_tables(spark, small)["service_history"]
     db = few.replacing(warranty_history=warranties, service_history=history)

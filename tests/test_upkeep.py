@@ -17,6 +17,7 @@ from servicebay.plans.writes.period import STAGES, close_period
 from servicebay.plans.writes.prices import apply_price_list
 from servicebay.plans.writes.receipts import post_stock_receipts
 from servicebay.sources.normalized import ALIASES, normalize
+from servicebay.sources.schema import MODEL_DELETES
 from tests import garage as g
 from tests.support import assert_same_rows, bag, stopping_at
 
@@ -60,7 +61,7 @@ def test_deliveries_are_posted_at_both_ends_unless_a_rule_forbids_it(spark, tmp_
             ("S0001", "P0003", 2**31 - 1, 2**31 + 19, "bad_value"),
         ],
     )
-    posted = [g.stock("S0001", current_quantity=46), ("S0001", "P0002", "Maker", None, 5, None, None)]
+    posted = [stock[0] | {"current_quantity": 46}, ("S0001", "P0002", "Maker", None, 5, None, None)]
     assert_same_rows(store.read("stock_levels"), [*posted, *stock[1:]])
     refused = store.read("quarantine/deliveries").select("id", "rule")
     assert_same_rows(refused, [("O0005", "unknown_part")])
@@ -126,10 +127,10 @@ def test_makers_and_models_go_in_request_order_with_what_depends_on_them(spark,
     source = g.garage(
         tmp_path,
         basic_services=[g.task("Change oil", 60, 1.0, "P0001", 4, model="Retired")],
-        retired_services=[g.task("Crank", 60, 1.0, None, 1, maker=name) for name in ("Old", "Idle")],
+        retired_services=[g.task("Crank", 6, 1.0, None, 1, maker=name) for name in ("Old", "Idle")],
         service_types=[{"derived_type": "B", "maintenance_plans": plans}],
         stock_levels=[g.stock("S0001"), *[g.stock("S0001", maker="Old")] * 2],
-        model_deletes=[dict(zip(("request_id", "kind", "maker", "model"), row)) for row in wishes] * 2,
+        model_deletes=[dict(zip(MODEL_DELETES.columns, row)) for row in wishes] * 2,
     )
     expected = [(*wish, *result) for wish, (_, result) in zip(wishes, cases)]
     assert_same_rows(delete_models(spark, source, store), expected)
@@ -158,7 +159,7 @@ def test_a_price_list_changes_what_is_charged_and_waived(spark, tmp_path, store)
     ]
     prices = spark.createDataFrame([row[:3:2] for row in expected], ["part_id", "listed_price"])
     assert_same_rows(apply_price_list(spark, source, store, prices=prices), expected)
-    assert bag(store.read("part_catalog").select("price")) == {(12,): 1, (20,): 1, (100,): 1, (1,): 2}
+    assert_same_rows(store.read("part_catalog").select("price"), zip([12, 20, 100, 1, 1]))
 
 
 def test_flat_files_come_back_with_one_rate_and_one_plan_per_key(spark, tmp_path, store):
