@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: its SentencePiece `ids`, their number and digest, and that of their decoding."""
+    """For every row: its SentencePiece `ids`, counted, and digests of them and their decoding."""
     return tokenized(docs)
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet table of the one before."""
+    """Apply the stages to the folder's documents. Each reads the Parquet that the last wrote."""
     docs, relay = read_table(spark, sf_dir, "documents"), Relay(spark)
     for _, stage in STAGES:
         docs = relay.advance(partial(stage, spark, docs, sf_dir))
