@@ -40,9 +40,9 @@ class ByteModel:
         trimming = ("single_word", "lstrip", "rstrip")
         requirements = {
             "be a plain BPE": model["type"] == "BPE" and not any(map(model.get, extras)),
-            "split by byte": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
+            "split by byte": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", 1),
             "keep texts as they are": not (spec["normalizer"] or splitter.get("add_prefix_space")),
-            "match added tokens literally": not any(each[key] for each in added for key in trimming),
+            "take added tokens as is": not any(each[key] for each in added for key in trimming),
         }
         if unmet := [name for name, is_met in requirements.items() if not is_met]:
             raise ValueError(f"the tokenizer {path} must {' and '.join(unmet)}")

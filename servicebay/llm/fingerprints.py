@@ -133,7 +133,7 @@ def common_extensions(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
 
 def _powers(step: int, count: int) -> np.ndarray:
     """For each prime, its base to the power of 0, `step`, 2 * `step` and so on."""
-    factors = [[pow(base, step, prime)] for (base,), (prime,) in zip(BASES.tolist(), PRIMES.tolist())]
+    factors = [[pow(int(base), step, int(prime))] for base, prime in zip(BASES.flat, PRIMES.flat)]
     powers, factors = np.ones_like(BASES), np.array(factors, np.uint64)
     while powers.shape[1] < count:
         powers, factors = np.hstack([powers, powers * factors % PRIMES]), factors**2 % PRIMES

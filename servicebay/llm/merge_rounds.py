@@ -49,7 +49,9 @@ class MergeRules:
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.rules[found], _NO_RULE)
 
-    def _merge_in_rounds(self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
+    def _merge_in_rounds(
+        self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray
+    ) -> None:
         """Merge in place the words of these `lengths`, whose symbols are at these `places`.
 
         `rules[i]` is for the symbol at `places[i]` and the next one of its word.

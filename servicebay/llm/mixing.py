@@ -26,9 +26,10 @@ _LEAST_QUALITY = 1e-9
 class Mix:
     """A recipe. The sources, in code point order with null last, take the `weights` in turn.
 
-    They share a `budget`, which is a multiple of all words. No source is read more than `max_epochs`
-    times; what it can't supply goes to the others by weight. `quality` weighs the documents of the
-    incomplete epoch, by default by their `lexical_variety`; null, NaN or less than 0 counts as 0.
+    They share a `budget`, which is a multiple of all words. No source is read more than
+    `max_epochs` times; what it can't supply goes to the others by weight. `quality` weighs the
+    documents of the incomplete epoch, by default by their `lexical_variety`; null, NaN or less than
+    0 counts as 0.
     """
 
     weights: Sequence[float] = (1,)
@@ -59,7 +60,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     drawn = materialize(_drawn(docs, mix, F.struct("doc_id")))
     return _with_copies(drawn, drawn, mix).select(
-        "row.doc_id", F.col("source.name").alias("source"), "size", "source_size", "target", "copies"
+        "row.doc_id", F.expr("source.name AS source"), "size", "source_size", "target", "copies"
     )
 
 
@@ -86,7 +87,8 @@ def _drawn(docs: DataFrame, mix: Mix, row: Column) -> DataFrame:
     )
     quality = lexical_variety(F.col("words")) if mix.quality is None else F.col("quality")
     key = F.col("exponential") / F.greatest(quality, F.lit(_LEAST_QUALITY))
-    return split.select("row", "source", F.size("words").cast("long").alias("size"), key.alias("key"))
+    size = F.size("words").cast("long")
+    return split.select("row", "source", size.alias("size"), key.alias("key"))
 
 
 def _with_copies(rows: DataFrame, drawn: DataFrame, mix: Mix) -> DataFrame:

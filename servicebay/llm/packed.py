@@ -1,4 +1,4 @@
-"""Many sequences in one flat array, so that a task treats a batch of texts with a few numpy calls."""
+"""Many sequences in one flat array, so that a few numpy calls treat a whole batch of texts."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

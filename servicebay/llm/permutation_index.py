@@ -1,9 +1,9 @@
 """Nearest neighbors by inner product, from a permutation index.
 
-After Amato and Savino, "Approximate similarity search in metric spaces using inverted files" (2008).
-A vector is represented by its nearest pivots in order, and posted under each with that position.
-Near vectors order the pivots alike, so a query reads the files of its own nearest pivots, ranks what
-it finds by Spearman's footrule, and computes exact products for the best part only.
+After Amato and Savino, "Approximate similarity search in metric spaces using inverted files"
+(2008). A vector is represented by its nearest pivots in order, and posted under each with that
+position. Near vectors order the pivots alike, so a query reads the files of its own nearest pivots,
+ranks what it finds by Spearman's footrule, and computes exact products for the best part only.
 
 The index is partitioned by vector: each shard has its own inverted files and answers the queries a
 block at a time. So neither a popular pivot nor a flood of equal vectors can overload a task.
@@ -43,7 +43,9 @@ class Search:
     block_queries: int = 512
 
 
-def nearest_neighbors(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbors(
+    queries: DataFrame, vectors: DataFrame, search: Search = Search()
+) -> DataFrame:
     """For each query, the `k` vectors found to have the largest inner product with it.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Returns `query_id`, `rank`
@@ -87,7 +89,8 @@ class InvertedFiles:
         vectors, positions = np.divmod(np.argsort(permutations, None, "stable"), n_posted)
         offsets = running_total(np.bincount(permutations.ravel(), minlength=n_pivots))
         self._earliness = np.arange(n_posted, 0, -1, dtype=np.float64)
-        self._files = list(zip(Packed(vectors, offsets), Packed(self._earliness[positions], offsets)))
+        posted = self._earliness[positions]
+        self._files = list(zip(Packed(vectors, offsets), Packed(posted, offsets)))
         self.chance_agreement = (self._earliness**2).sum() / n_pivots
 
     def agreements(self, permutation: np.ndarray) -> np.ndarray:

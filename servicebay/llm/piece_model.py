@@ -1,4 +1,4 @@
-"""A SentencePiece BPE model, read from its file into arrays that encode and decode whole batches."""
+"""A SentencePiece BPE model, read into arrays that encode and decode whole batches."""
 
 import io
 import re

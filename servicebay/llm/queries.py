@@ -30,7 +30,7 @@ TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 def piece_round_trips(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Per document: its SentencePiece ids, counted and digested, and the digest of their decoding."""
+    """Per document: its SentencePiece ids, counted, and digests of them and their decoding."""
     return tokenized(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids")
 
 
@@ -114,7 +114,9 @@ def near_duplicates(spark: SparkSession, folder: str, threshold: float = 0.85) -
     return group_near_duplicates(read_table(spark, folder, "documents"), Nearness(threshold))
 
 
-def embedding_neighbors(spark: SparkSession, folder: str, every: int = 20, k: int = 20) -> DataFrame:
+def embedding_neighbors(
+    spark: SparkSession, folder: str, every: int = 20, k: int = 20
+) -> DataFrame:
     """The `k` nearest of all embeddings, for each whose id is divisible by `every`."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbors(vectors.where(F.col("vec_id") % every == 0), vectors, Search(k))

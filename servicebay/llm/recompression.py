@@ -21,8 +21,9 @@ _UNKNOWN = 1 << 30
 class Level:
     """A sequence of symbols.
 
-    The *context* of a symbol, from `first` to before `end`, is the tokens that decide that it forms:
-    wherever they recur, it does too. Its `signature` names the symbol together with that context.
+    The *context* of a symbol, from `first` to before `end`, is the tokens that decide that it
+    forms: wherever they recur, it does too. Its `signature` names the symbol together with that
+    context.
     """
 
     names: np.ndarray
@@ -53,7 +54,7 @@ class Level:
         return self._above(names, first_deciding, first_deciding + 1)
 
     def interior(self, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """For windows of tokens, the first symbol and the end of those whose context lies inside."""
+        """For windows of tokens, the range of the symbols whose context lies inside."""
         return self.first.searchsorted(starts), self.end.searchsorted(starts + window, "right")
 
     def _above(self, names: np.ndarray, left: np.ndarray, right: np.ndarray) -> "Level":

@@ -92,7 +92,7 @@ def with_repeats(
 def removal(
     toggles: pa.Array, window: int, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Whether each unit of a batch is kept; and per text, how many are removed, and in which spans."""
+    """Whether each unit of a batch is kept; and per text, how many go, and in which spans."""
     starts, ends = _covered_spans(toggles, window)
     shifts = np.repeat(offsets[:-1], starts.lengths)
     is_removed = span_mask(starts.values + shifts, ends.values + shifts, offsets[-1])
@@ -176,8 +176,8 @@ def _cleared(texts: DataFrame, suspects: DataFrame, method: Method) -> DataFrame
     shared = of_split.groupBy("anchor").count().where("count > 1")
     disputed = materialize(look_up_salted(of_split, shared.select("anchor"), "anchor"))
     # A disputed run is listed twice, which cancels it, and its lone windows once more.
-    alone = [rows.where("is_alone").select(_PLACE) for rows in (runs, disputed, _by_window(disputed))]
-    return union_all(alone)
+    listed = (runs, disputed, _by_window(disputed))
+    return union_all(rows.where("is_alone").select(_PLACE) for rows in listed)
 
 
 def _by_window(runs: DataFrame) -> DataFrame:
@@ -209,7 +209,8 @@ def _examine(method: Method, shards: pa.RecordBatch) -> Columns:
     )
     anchors, digests = np.zeros(len(at), np.int64), b""
     if is_split.any():
-        anchors[is_split], digests = _identify(method.symbols(stretches), at[is_split], method.window)
+        symbols = method.symbols(stretches)
+        anchors[is_split], digests = _identify(symbols, at[is_split], method.window)
 
     leading = np.flatnonzero(changes(at - np.arange(len(at)), owners, is_alone, anchors))
     lengths, owners, is_split = np.diff(leading, append=len(at)), owners[leading], is_split[leading]
@@ -220,7 +221,7 @@ def _examine(method: Method, shards: pa.RecordBatch) -> Columns:
         first + lengths,
         is_alone[leading],
         pa.array(anchors[leading], mask=~is_split),
-        Packed.of_lengths(np.frombuffer(digests, np.uint8), lengths * is_split * _DIGEST).to_binary(),
+        Packed.of_lengths(np.frombuffer(digests, "u1"), lengths * is_split * _DIGEST).to_binary(),
     )
 
 
@@ -228,5 +229,5 @@ def _identify(symbols: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.
     """For some windows, the least hash of a gram nearly as long as they are, and their digests."""
     slack = window // 12
     anchors = sliding_minimum(gram_hashes(symbols.astype(np.uint64), window - slack), slack + 1)
-    digests = (hashlib.sha256(symbols[at : at + window]).digest()[:_DIGEST] for at in starts.tolist())
+    digests = (hashlib.sha256(symbols[at : at + window]).digest()[:_DIGEST] for at in starts)
     return anchors[starts].view(np.int64), b"".join(digests)

@@ -1,4 +1,4 @@
-"""Find and redact credentials: by their known shapes, and by the entropy of strings of no such shape.
+"""Find and redact credentials: by their known shapes, and otherwise by their entropy.
 
 Every function returns one row per input row, repeats too, and shuffles nothing. Texts are scanned
 whole, and a null or empty text has no secrets. Other columns than those to `keep` are ignored, and
@@ -47,7 +47,8 @@ class Secret(NamedTuple):
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         8,
     ),
     Shape("access", r"(AKIA[A-Z0-9]+)", 16),
@@ -106,7 +107,7 @@ class Scanner:
                         yield row, Secret(shape.kind, start, end)
 
     def _random(self, texts: Packed) -> Iterator[tuple[int, Secret]]:
-        """Candidates are the maximal runs of characters of any class; each is of the first that fits."""
+        """A candidate is a maximal run of characters of any class, judged by the first it fits."""
         is_candidate = _members("".join(each.alphabet for each in self.classes))[texts.values]
         starts, ends = true_runs(Packed(is_candidate, texts.offsets))
         continuations = np.flatnonzero(is_continuation(texts.values))
@@ -151,7 +152,7 @@ def highest_entropies(strings: Packed, window: int) -> np.ndarray:
 def find_secrets(
     docs: DataFrame, scanner: Scanner = Scanner(), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The `secrets` of every `text`: kind, start and exclusive end in code points, never a value."""
+    """The `secrets` of every `text`: kind, start and exclusive end in code points; no value."""
 
     def compute(texts: pa.Array) -> Columns:
         return [scanner.scan(texts)]

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus, without a shuffle.
 
-A task cuts a portion of texts into words, merges each different word once in vectorized rounds
-(see `merge_rounds`), and spells the texts out again. The ids are those of the sentencepiece library.
+A task cuts a portion of texts into words, merges each different word once in vectorized rounds (see
+`merge_rounds`), and spells the texts out again. The ids are those of the sentencepiece library.
 
 Every function returns one row per input row, repeats too, with the columns to `keep` and its
 results. Other columns are ignored, and a result replaces a kept column of the same name.

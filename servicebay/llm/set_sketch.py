@@ -55,7 +55,7 @@ class JointLikelihood:
         return (self._n_higher * np.log(p_higher)).sum(axis=0) + self._n_equal * np.log(p_equal)
 
     def estimate(self) -> np.ndarray:
-        """The likeliest similarities, to a thousandth. The likelihood is concave: follow its slope."""
+        """The likeliest similarities, to a thousandth, by the slope of the concave likelihood."""
         best = step = self.highest_possible / 2
         for _ in range(_SEARCH_STEPS):
             step = step / 2

@@ -1,8 +1,9 @@
 """Suffix arrays by induced sorting, and their permuted longest common prefixes.
 
-After Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting" (2009),
-and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009). A suffix is small
-if it sorts before the next one, and large otherwise; a leftmost-small one follows a large one.
+After Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting"
+(2009), and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (2009). A suffix
+is small if it sorts before the next one, and large otherwise; a leftmost-small one follows a large
+one.
 """
 
 import numpy as np
@@ -80,7 +81,8 @@ def _induce(
 
     # Right to left, which is left to right in the mirrored array.
     backward = np.full(size, _EMPTY, np.int32)
-    backward[::-1][ranges(bounds[:-1], n_large).values] = forward[ranges(heads[:-1], n_large).values]
+    large = forward[ranges(heads[:-1], n_large).values]
+    backward[::-1][ranges(bounds[:-1], n_large).values] = large
     backward[-1] = size - 1
     _scan(backward, size - bounds[1:], np.roll(np.where(is_small & (text > 0), text, _EMPTY), 1))
     return backward[::-1]

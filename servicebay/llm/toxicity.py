@@ -29,7 +29,9 @@ def is_held_out(doc_id: str, folds: int = 5) -> Column:
     return (F.crc32(F.col(doc_id).cast("string")) % folds).eqNullSafe(0)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the `text` of the `docs` that have a `toxic` label of 0 or 1, matched by `doc_id`.
 
     Beyond `training.max_examples`, the ids with the least hashes are taken. Null ids and labels are
@@ -56,8 +58,8 @@ def score_toxicity(
     """For every row, repeats too: the columns to `keep`, `score` from 0 to 1, and `predicted`.
 
     The score depends on the whole `text` and on nothing else; from 0.5 the prediction is 1. A null
-    or empty text scores as one without any sign of toxicity. Other columns are ignored, and a result
-    replaces a kept column of the same name.
+    or empty text scores as one without any sign of toxicity. Other columns are ignored, and a
+    result replaces a kept column of the same name.
     """
 
     def compute(texts: pa.Array) -> Columns:

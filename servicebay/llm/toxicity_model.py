@@ -49,8 +49,8 @@ class Training:
     """How a model is fitted.
 
     It learns from at most `max_examples` labelled texts and as many swapped sentences. It uses at
-    most `max_features` features, each of which is `min_lift` times as frequent in toxic texts with a
-    G statistic of `min_evidence`. `fairness` weighs the squared changes of logits under swaps.
+    most `max_features` features, each of which is `min_lift` times as frequent in toxic texts with
+    a G statistic of `min_evidence`. `fairness` weighs the squared changes of logits under swaps.
     """
 
     max_examples: int = 20_000
@@ -114,8 +114,9 @@ class Features(NamedTuple):
         ends = np.repeat(columns.offsets[1:], 2)
         added_columns = np.tile(len(self.vocabulary) + np.arange(2), len(columns))
         added = np.column_stack([np.ones(len(columns)), np.log1p(n_words / PASSAGE_WORDS)]).ravel()
-        widened = Packed.of_lengths(np.insert(columns.values, ends, added_columns), columns.lengths + 2)
-        return Counts(widened, np.insert(values, ends, added))
+        widened = np.insert(columns.values, ends, added_columns)
+        values = np.insert(values, ends, added)
+        return Counts(Packed.of_lengths(widened, columns.lengths + 2), values)
 
 
 @dataclass(frozen=True)

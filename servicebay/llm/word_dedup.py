@@ -53,7 +53,7 @@ class Recompression:
 
     @property
     def rounds(self) -> int:
-        """As many as keep a context, of about 1 + 10 * ((4 / 3) ** rounds - 1), at half a window."""
+        """As many as keep a context, about 1 + 10 * ((4 / 3) ** rounds - 1), to half a window."""
         return max(int(math.log(0.9 + self.window / 20, 4 / 3)), 0)
 
     def anchor(self, texts: Packed) -> tuple[Units, np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ class Recompression:
         return _units(words), *highest_symbols(levels, self.window)
 
     def classify(self, texts: Packed) -> tuple[Units, np.ndarray]:
-        """Name ever longer sequences by the pair of their halves' names, this time without hashing."""
+        """Name ever longer sequences by the names of their halves, this time without hashing."""
         words = Words.of(texts)
         names, length = words.spellings.distinct()[1], 1
         while length < self.window:

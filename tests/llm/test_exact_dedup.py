@@ -27,7 +27,7 @@ def bytes_by_brute_force(rows, window):
 def words_by_brute_force(rows, window):
     texts = [tuple(words_of(text)) for _, text in rows]
     results = zip(rows, texts, without_repeats(texts, window))
-    return [(row[0], len(text), n, spans, " ".join(kept)) for row, text, (n, spans, kept) in results]
+    return [(row[0], len(text), n, runs, " ".join(kept)) for row, text, (n, runs, kept) in results]
 
 
 def planted_rows():

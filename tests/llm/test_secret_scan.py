@@ -18,7 +18,7 @@ from servicebay.llm.secret_scan import Scanner, find_secrets, highest_entropies,
 from tests.llm.texts import documents, odd_rows, prose, sample
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" :=\"'é😀-\n", "Token", "api_KEY", "ſecret", "passwd", "AKIA", "Q7Z2X9", "0a1b2c3d" * 2]
+FRAGMENTS = [*" :=\"'é😀-\n", "Token", "api_KEY", "ſecret", "passwd", "AKIA", "Q7Z2X9", "0a1b" * 4]
 
 
 def shaped_secrets(text):
@@ -52,7 +52,8 @@ def test_sliding_entropy_equals_a_recount_of_each_window(texts, window):
         return -sum(count / window * math.log2(count / window) for count in Counter(part).values())
 
     expected = [
-        max(entropy(text[at : at + window]) for at in range(len(text) - window + 1)) for text in texts
+        max(entropy(text[at : at + window]) for at in range(len(text) - window + 1))
+        for text in texts
     ]
     assert highest_entropies(Packed.of_bytes(texts), window) == pytest.approx(expected, abs=1e-5)
 

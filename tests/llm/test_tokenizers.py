@@ -21,6 +21,7 @@ from tests.support import assert_same_rows
 AWKWARD = [*" \n\r\t▁a'S1.\x00\x1c\x85\xa0　é😀中�", "  ", "the", "'s", "ll", "'re"]
 SPECIAL = ["<s>", "<0x20>", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD + SPECIAL) | st.characters(codec="utf-8")).map("".join)
+IDS = st.sampled_from([0, 1, 2, 35, 172, 198, 28705]) | st.integers(0, 31_999)
 LONG_WORDS = [" " * 3_000, "a" * 100_000, "ha" * 255, "ha" * 257, "=-" * 5_000]
 
 
@@ -55,7 +56,7 @@ def test_any_texts_get_the_libraries_ids_and_counts(model, pieces, counter, n_to
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 2, 35, 172, 198, 28705]) | st.integers(0, 31_999), min_size=1))
+@given(st.lists(IDS, min_size=1))
 def test_any_ids_decode_as_in_the_library(model, pieces, ids):
     assert model.decode(Packed.of_lists(pa.array([ids]))) == [pieces.decode(ids)]
 

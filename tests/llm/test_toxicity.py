@@ -83,8 +83,8 @@ def test_held_out_accuracy_on_the_sample(spark, large):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, small, tmp_path):
     flipped = F.when(is_held_out("doc_id"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    changes = {"labels": {"toxic": flipped}, "documents": {"lang": F.lit("x"), "source": F.lit("y")}}
+    changes = {"labels": {"toxic": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
     for name, columns in changes.items():
         table = read_table(spark, small, name).withColumns(columns).repartition(3)
         table.write.parquet(f"{tmp_path}/{name}.parquet")
-    assert_same_rows(queries.toxicity_scores(spark, tmp_path), queries.toxicity_scores(spark, small))
+    assert_same_rows(*(queries.toxicity_scores(spark, folder) for folder in (tmp_path, small)))

@@ -41,4 +41,5 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
 
 
 def sample(folder: Path, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(folder / f"{table}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(folder / f"{table}.parquet").to_pydict()
+    return list(zip(*(values[name] for name in columns)))
