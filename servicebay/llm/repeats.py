@@ -28,7 +28,7 @@ from servicebay.llm.corpus import ROW_KEY, keyed_texts
 from servicebay.llm.minimizers import gram_hashes, sliding_minimum
 from servicebay.llm.packed import Packed, changes, ranges, span_mask
 from servicebay.llm.tasks import Columns, expand_rows, map_groups
-from servicebay.operators.joins import look_up, look_up_salted, union_all
+from servicebay.operators.joins import look_up, look_up_spread, union_all
 from servicebay.sources.scratch import materialize, materialize_only
 
 # An anchor with more stretches than this is split over several shards.
@@ -128,7 +128,7 @@ def _suspects(texts: DataFrame, method: Method, stretches_per_shard: int) -> Dat
     shared = anchors.where(F.col("places") > 1).drop("places")
     stretch = F.struct("anchor", "shards", "first", "end", "start", "length")
     return (
-        look_up_salted(stretches.drop("places"), shared, "anchor")
+        look_up_spread(stretches.drop("places"), shared, "anchor")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(stretch).alias("stretches"))
     )
@@ -157,24 +157,28 @@ def _cut_stretches(method: Method, data: pa.Array) -> Columns:
 def _cleared(texts: DataFrame, suspects: DataFrame, method: Method) -> DataFrame:
     """Runs of windows, from `first` to before `end`: the lone suspects are in an odd number."""
 
-    def cut_out(stretch: Column) -> Column:
+    def cut_out(data: Column, stretch: Column) -> Column:
         part = F.pmod(F.hash(*ROW_KEY, stretch["first"]), stretch.shards)
         return F.struct(
             F.xxhash64(stretch.anchor, part).alias("shard"),
             (stretch.shards > 1).alias("is_split"),
             stretch["first"].alias("first"),
-            F.substring("data", stretch.start + 1, stretch.length).alias("data"),
+            F.substring(data, stretch.start + 1, stretch.length).alias("data"),
         )
 
-    stretches = look_up(texts, suspects, ROW_KEY)
-    stretches = stretches.select(*ROW_KEY, F.inline(F.transform("stretches", cut_out)))
+    def cut_all(data: Column) -> Column:
+        return F.transform("stretches", lambda stretch: cut_out(data, stretch))
+
+    # Bound to a variable first: each read of the column itself would copy the whole text.
+    pieces = F.inline(F.transform(F.array("data"), cut_all)[0])
+    stretches = look_up(texts, suspects, ROW_KEY).select(*ROW_KEY, pieces)
     columns = "key_id long, key_hash long, first int, end int, is_alone boolean"
     columns += ", anchor long, digests binary"
     runs = materialize(map_groups(stretches, partial(_examine, method), "shard", columns))
 
     of_split = runs.where(F.isnotnull("anchor"))
     shared = of_split.groupBy("anchor").count().where("count > 1")
-    disputed = materialize(look_up_salted(of_split, shared.select("anchor"), "anchor"))
+    disputed = materialize(look_up_spread(of_split, shared.select("anchor"), "anchor"))
     # A disputed run is listed twice, which cancels it, and its lone windows once more.
     listed = (runs, disputed, _by_window(disputed))
     return union_all(rows.where("is_alone").select(_PLACE) for rows in listed)
