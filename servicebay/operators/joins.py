@@ -68,12 +68,14 @@ def look_up_salted(
     how: str = "inner",
     *,
     keys: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """`look_up` for fact tables: find the hot keys first, and spread each over all partitions.
 
     Adaptive execution goes by compressed bytes, so it can miss a flood of equal rows. Finding hot
     keys takes one pass over the key columns of `keys`, by default of `rows`, and is skipped if the
-    rows are few or the side will be broadcast.
+    rows are few or the side will be broadcast. A hot key's rows of one input partition stay
+    together unless they differ in `spread_by`, which should name only columns that are read anyway.
     """
     on = [on] if isinstance(on, str) else list(on)
     keys = rows if keys is None else keys
@@ -84,25 +86,30 @@ def look_up_salted(
     if not hot:
         # With very many partitions, a key that is too rare for the sketch can still overfill one.
         return look_up(rows, side, on, how) if salts > MAX_HOT_KEYS else rows.join(side, on, how)
-    return _salted(rows, side, on, how, hot)
+    return _salted(rows, side, on, how, hot, spread_by)
 
 
 def look_up_spread(rows: DataFrame, side: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """`look_up_salted` for keys that are skewed by nature, with one plan for tables of any size.
 
-    The most frequent key is salted even if it isn't hot.
+    The most frequent key is salted even if it isn't hot, and all columns spread the rows.
     """
     hot, most_frequent = _hot_hashes(rows, [on], shuffle_partitions(rows))
-    return _salted(rows, side, [on], how, hot or most_frequent)
+    return _salted(rows, side, [on], how, hot or most_frequent, rows.columns)
 
 
-def _salted(rows: DataFrame, side: DataFrame, on: list[str], how: str, hot: list[int]) -> DataFrame:
-    salts = shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(hot)
-    # The content spreads the rows of one input partition, and the partition spreads copies of one
-    # row. Both are the same when a task is retried.
-    content = [name for name, kind in rows.dtypes if "map<" not in kind]
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *content), salts)).otherwise(0)
+def _salted(
+    rows: DataFrame,
+    side: DataFrame,
+    on: list[str],
+    how: str,
+    hot: list[int],
+    spread_by: Sequence[str],
+) -> DataFrame:
+    salts, is_hot = shuffle_partitions(rows), F.xxhash64(*on).isin(hot)
+    # The input partition tells even copies apart, and like the content is the same on a retry.
+    content = F.hash(*spread_by).cast("bigint") if spread_by else F.lit(0)
+    salt = F.when(is_hot, F.pmod(F.spark_partition_id() + content, salts).cast("int")).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     rows, side = rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(all_salts))
     return look_up(rows, side, [*on, "_salt"], how).drop("_salt")

@@ -132,7 +132,7 @@ def _spelled_out(field: str) -> Column:
 
 def _with_totals(db: Tables, totals: DataFrame, pool: list[str]) -> DataFrame:
     types = db["service_types"].select(F.col("derived_type").alias("service_type"), "base_type")
-    visits = look_up_salted(db["service_history"], totals, pool, "left")
+    visits = look_up_salted(db["service_history"], totals, pool, "left", spread_by=["id"])
     return visits.join(types, "service_type", "left")
 
 
