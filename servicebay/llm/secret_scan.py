@@ -30,7 +30,7 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A string of this `alphabet` is random if some `window` characters have so many `bits` each."""
+    """A string of this `alphabet` is random if some `window` has so many `bits` a character."""
 
     kind: str
     alphabet: str
