@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -58,9 +59,9 @@ SHAPES = (
 # From the narrowest alphabet to the widest. About 99 in 100 random windows reach their threshold.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 2.85),
-    CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.3),
-    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.3),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
+    CharacterClass("entropy_alnum", string.ascii_uppercase + string.digits, 20, 3.3),
+    CharacterClass("entropy_alnum", string.ascii_lowercase + string.digits, 20, 3.3),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 
 # Strings that look random and are harmless: numbers, UUIDs, placeholders, alphabets, single words
@@ -79,7 +80,10 @@ _UNITS_PER_BIT = 1 << 20
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The allow list silences entropy findings only, never a shape."""
+    """What counts as a secret. One string may be found under several kinds.
+
+    The allow list silences entropy findings only, never a shape.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
@@ -88,12 +92,8 @@ class Scanner:
     def scan(self, texts: pa.Array) -> list[list[Secret]]:
         """The secrets of each text, by start and then in the order of the kinds."""
         found = [[] for _ in range(len(texts))]
-        for row, secret in self._shaped(texts):
+        for row, secret in chain(self._shaped(texts), self._random(Packed.of_bytes(texts))):
             found[row].append(secret)
-        known = {(row, *secret[1:]) for row, secrets in enumerate(found) for secret in secrets}
-        for row, secret in self._random(Packed.of_bytes(texts)):
-            if (row, *secret[1:]) not in known:
-                found[row].append(secret)
         return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
     def _shaped(self, texts: pa.Array) -> Iterator[tuple[int, Secret]]:

@@ -16,7 +16,7 @@ from servicebay.llm import queries
 from servicebay.llm.packed import Packed
 from servicebay.llm.secret_scan import Scanner, find_secrets, highest_entropies, redact_secrets
 from tests.llm.texts import documents, odd_rows, prose, sample
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 FRAGMENTS = [*" :=\"'é😀-\n", "Token", "api_KEY", "ſecret", "passwd", "AKIA", "Q7Z2X9", "0a1b" * 4]
 
@@ -62,8 +62,8 @@ def test_sliding_entropy_equals_a_recount_of_each_window(texts, window):
     ("kind", "alphabet"),
     [
         ("entropy_hex", "0123456789ABCDEF"),
-        ("entropy_base36", string.ascii_lowercase + string.digits),
-        ("entropy_base64", string.ascii_letters + string.digits + "+/"),
+        ("entropy_alnum", string.ascii_lowercase + string.digits),
+        ("entropy_mixed", string.ascii_letters + string.digits + "+/"),
     ],
 )
 def test_random_keys_of_no_known_shape_are_found(kind, alphabet):
@@ -88,14 +88,11 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     long, key = prose(0, 60_000), "0f9e8d7c6b5a4321" * 2
     clean = odd_rows(long_words=10)
     docs = documents(spark, [*clean, (99, f'{long} TOKEN = "{key}" password=short')])
-    span = (len(long) + 10, len(long) + 42)
-    assert_same_rows(
-        find_secrets(docs),
-        [*((doc_id, []) for doc_id, _ in clean), (99, [("assign", *span), ("hex", *span)])],
-    )
+    found = [(kind, len(long) + 10, len(long) + 42) for kind in ("assign", "hex", "entropy_hex")]
+    assert_same_rows(find_secrets(docs), [*((doc_id, []) for doc_id, _ in clean), (99, found)])
     assert_same_rows(
         redact_secrets(docs),
-        [*((*row, 0) for row in clean), (99, f'{long} TOKEN = "[REDACTED]" password=short', 2)],
+        [*((*row, 0) for row in clean), (99, f'{long} TOKEN = "[REDACTED]" password=short', 3)],
     )
 
 
@@ -110,8 +107,18 @@ def test_the_report_on_the_sample_flags_no_prose(spark, large):
         kinds = [kind for kind, _, _ in secrets]
         spans = ",".join(":".join(map(str, secret)) for secret in secrets)
         digest = hashlib.sha256(spans.encode()).hexdigest()
-        return *map(kinds.count, ("assign", "access", "hex")), digest, spans
-
-    rows = sample(large, "documents", "doc_id", "text")
-    expected = [(doc_id, *report(text)) for doc_id, text in rows]
-    assert_same_rows(queries.secret_findings(spark, large), expected)
+        return *map(kinds.count, ("assign", "access", "hex")), digest
+
+    texts = dict(sample(large, "documents", "doc_id", "text"))
+    findings = queries.secret_findings(spark, large).toArrow()
+    assert_same_rows(findings.drop("spans"), [(doc_id, *report(texts[doc_id])) for doc_id in texts])
+
+    added = Counter()
+    for row in records(findings):
+        spans = [span.split(":") for span in row["spans"].split(",") if span]
+        spans = [(kind, int(start), int(end)) for kind, start, end in spans]
+        shaped = shaped_secrets(texts[row["doc_id"]])
+        assert [span for span in spans if span in shaped] == shaped
+        assert {span[1] for span in spans} == {span[1] for span in shaped}
+        added.update(span[0] for span in spans if span not in shaped)
+    assert added.keys() == {"entropy_hex"}
