@@ -14,16 +14,15 @@ Pairs exist only inside a task; the rows that move are documents and spanning li
 import hashlib
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.llm.corpus import ROW_KEY, keyed_texts, with_row_key
-from servicebay.llm.near_links import Nearness, link_tiles
+from servicebay.llm.near_links import Nearness, link_tiles, list_holders
 from servicebay.llm.tasks import Columns, expand_rows, map_groups, map_rows, utf8
 from servicebay.operators.graph import connected_components
-from servicebay.operators.joins import look_up, look_up_salted
+from servicebay.operators.joins import look_up, look_up_spread
 from servicebay.sources.scratch import materialize, materialize_only
 
 TILE_DOCUMENTS = 128
@@ -55,8 +54,8 @@ def group_near_duplicates(
     that is its own. Texts are taken whole, and every link is confirmed on the full sets.
 
     A null text or one without words has no shingles and no links. Rows that share an id are one
-    document, with the links of all their texts, and each gets a result. A row without an id takes no
-    part: it is kept, and its component is null. Other columns are ignored.
+    document, with the links of all their texts, and each gets a result. A row without an id takes
+    no part: it is kept, and its component is null. Other columns are ignored.
     """
 
     def group() -> DataFrame:
@@ -67,7 +66,7 @@ def group_near_duplicates(
         sets = materialize(sets.select("shingle_set", "copies", "first.*"))
         originals = sets.where("copies > 1").select("shingle_set", F.col("key_id").alias("b"))
         copies = linkable.select("shingle_set", F.col("key_id").alias("a"))
-        links = look_up_salted(copies, originals, "shingle_set").select("a", "b")
+        links = look_up_spread(copies, originals, "shingle_set").select("a", "b")
 
         texts, members = keyed_texts(docs), materialize(_members(sets, nearness, tile_documents))
         tile = F.xxhash64("bucket", _block(F.col("n_blocks"))).alias("tile")
@@ -101,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 
 def _members(sets: DataFrame, nearness: Nearness, tile_documents: int) -> DataFrame:
-    """The sets of every `bucket` that has several, the `room` of each, and the bucket's `n_blocks`."""
+    """The sets of every `bucket` that has several, with their `room` and its `n_blocks`."""
     width = 2 * nearness.band_registers
     bands = [
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
@@ -121,23 +120,24 @@ def _members(sets: DataFrame, nearness: Nearness, tile_documents: int) -> DataFr
         .groupBy("first", "roster", "n_blocks", F.when(F.col("n_blocks") > 1, F.col("bucket")))
         .agg(F.min("bucket").alias("bucket"))
     )
-    return look_up_salted(members, different.select("bucket", "n_blocks"), "bucket")
+    return look_up_spread(members, different.select("bucket", "n_blocks"), "bucket")
 
 
 def _links(texts: DataFrame, seats: DataFrame, nearness: Nearness) -> DataFrame:
     """Bring each text to the tiles where it has a seat, and link within those."""
     seated = look_up(texts.drop("doc_id"), seats, ROW_KEY).withColumnRenamed("key_id", "doc_id")
-    return map_groups(seated.drop("key_hash"), partial(link_tiles, nearness), "tile", "a long, b long")
+    link = partial(link_tiles, nearness)
+    return map_groups(seated.drop("key_hash"), link, "tile", "a long, b long")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, each with its component as `party`."""
     members = look_up(members, roots.toDF("key_id", "root"), "key_id", "left")
-    members = members.select(*ROW_KEY, "room", "bucket", F.coalesce("root", "key_id").alias("party"))
+    members = members.withColumn("party", F.coalesce("root", "key_id")).drop("root", "n_blocks")
     members = materialize(members)
     is_mixed = (F.min("party") < F.max("party")).alias("is_mixed")
     mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed").select("bucket")
-    return materialize(look_up_salted(members, mixed, "bucket"))
+    return materialize(look_up_spread(members, mixed, "bucket"))
 
 
 def _open_to_others(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -145,21 +145,23 @@ def _open_to_others(members: DataFrame, texts: DataFrame, nearness: Nearness) ->
 
     This empties the buckets of unrelated documents that share boilerplate.
     """
-
-    def compute(data: pa.Array) -> Columns:
-        sets = nearness.shingle_sets(data)
-        return np.repeat(np.arange(len(sets)), sets.lengths), sets.values.view(np.int64)
-
     parties = look_up(texts, members.select(*ROW_KEY, "party").distinct(), ROW_KEY)
-    shingles = expand_rows(parties, compute, ["data"], "shingle long", [*ROW_KEY, "party"])
+    holders = "holders array<struct<key_id long, key_hash long, n_shingles long>>"
+    inputs, outputs = ["data", "party", *ROW_KEY], f"shingle long, party long, {holders}"
+    shingles = expand_rows(parties, partial(list_holders, nearness), inputs, outputs, keep=[])
     shingles = materialize(shingles)
-    is_shared = (F.min("party") < F.max("party")).alias("is_shared")
-    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared")
-    least = nearness.exact_threshold
-    is_open = F.count("is_shared") * least.denominator >= F.count("*") * least.numerator
-    counted = look_up_salted(shingles.drop("party"), shared, "shingle", "left").groupBy(*ROW_KEY)
-    still_open = counted.agg(is_open.alias("is_open")).where("is_open").drop("is_open")
-    return materialize(look_up(members, still_open, ROW_KEY))
+    is_private = (F.min("party") == F.max("party")) & (F.count("party") == F.count("*"))
+    private = shingles.groupBy("shingle").agg(is_private.alias("is_private")).where("is_private")
+
+    least, size = nearness.exact_threshold, F.col("n_shingles")
+    closed = (
+        look_up_spread(shingles.where(F.isnotnull("party")), private, "shingle")
+        .select(F.inline("holders"))
+        .groupBy(*ROW_KEY, size)
+        .count()
+        .where((size - F.col("count")) * least.denominator < size * least.numerator)
+    )
+    return materialize(look_up(members, closed, ROW_KEY, "left_anti"))
 
 
 def _cross_seats(members: DataFrame, tile_documents: int) -> DataFrame:
@@ -176,7 +178,7 @@ def _cross_seats(members: DataFrame, tile_documents: int) -> DataFrame:
     n_major, n_minor, is_major = F.col("n_major"), F.col("n_minor"), F.expr("party = largest")
     own = F.when(is_major, n_minor + _block(n_major)).otherwise(_block(n_minor))
     others = F.sequence(F.lit(0), F.when(is_major, n_minor).otherwise(n_minor + n_major) - 1)
-    seats = look_up_salted(members, buckets.where(n_minor > 0), "bucket")
+    seats = look_up_spread(members, buckets.where(n_minor > 0), "bucket")
     seats = seats.select("*", own.alias("own"), F.explode(others).alias("other"))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return seats.select(*ROW_KEY, tile.alias("tile"), "party")

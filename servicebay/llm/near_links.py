@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
+from servicebay.llm.corpus import ROW_KEY
 from servicebay.llm.packed import Packed, changes, ranges, running_total, scramble
 from servicebay.llm.set_sketch import JointLikelihood, sketch
 from servicebay.llm.tasks import Columns
@@ -31,7 +32,7 @@ class Nearness:
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.shingle_words > 0 and 0 < self.miss_rate < 1):
-            raise ValueError("threshold and miss_rate must be shares above 0, and shingles not empty")
+            raise ValueError("threshold and miss_rate must be shares, and a shingle needs a word")
 
     @property
     def exact_threshold(self) -> Fraction:
@@ -100,6 +101,21 @@ def link_tiles(nearness: Nearness, seats: pa.RecordBatch) -> Columns:
     return np.array([star for star in stars if star[0] != star[1]], np.int64).reshape(-1, 2).T
 
 
+def list_holders(nearness: Nearness, data: pa.Array, parties: pa.Array, *keys: pa.Array) -> Columns:
+    """Each different shingle of some texts; if just one party has it, that and its holders."""
+    sets = nearness.shingle_sets(data)
+    order = np.argsort(sets.values)
+    shingles, rows = sets.values[order], sets.owners(order)
+    firsts, parties = np.flatnonzero(changes(shingles)), parties.to_numpy()[rows]
+    is_shared = np.minimum.reduceat(parties, firsts) < np.maximum.reduceat(parties, firsts)
+    holders = Packed(rows, np.append(firsts, len(rows)))
+    holders = holders.where(np.repeat(~is_shared, holders.lengths))
+    texts = pa.StructArray.from_arrays([*keys, sets.lengths], [*ROW_KEY, "n_shingles"])
+    lists = pa.ListArray.from_arrays(holders.offsets.astype(np.int32), texts.take(holders.values))
+    owning_parties = pa.array(parties[firsts], mask=is_shared)
+    return rows[firsts], shingles[firsts].view(np.int64), owning_parties, lists
+
+
 def _pairs(tiles: np.ndarray, parties: np.ndarray) -> Iterator[np.ndarray]:
     """The pairs of rows of one tile and of different parties, a bounded number at a time."""
     rows = np.arange(len(tiles))
@@ -111,7 +127,7 @@ def _pairs(tiles: np.ndarray, parties: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _plausible(nearness: Nearness, likelihood: JointLikelihood) -> np.ndarray:
-    """The pairs that a likelihood-ratio test can't place below the threshold, the likeliest first."""
+    """The pairs that a likelihood-ratio test can't place below the threshold, likeliest first."""
     estimates = likelihood.estimate()
     at_threshold = likelihood.log_at(np.maximum(estimates, nearness.threshold))
     is_plausible = at_threshold - likelihood.log_at(estimates) >= math.log(nearness.miss_rate)
