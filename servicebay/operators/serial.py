@@ -44,7 +44,8 @@ def first_faults(conditions: DataFrame, effects: DataFrame, state: DataFrame) ->
     terms = materialize(_terms(conditions, effects, state))
 
     # Most conditions are about facts that no earlier request touches. They are decided once.
-    certain = materialize(_failed(terms.where(~F.col("in_doubt")), F.col("count")))
+    certain = _failed(terms.where(~F.col("in_doubt")), F.col("count"))
+    certain = materialize(certain.groupBy("request_id").agg(F.min("fault").alias("fault")))
     terms = shared(terms.where("in_doubt"))
     effects = materialize(_bearing_on(terms, effects.join(certain, "request_id", "left_anti")))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,10 @@ def in_parallel(
 ) -> list[Result]:
     """Apply `action` to each item and return the results in order.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
+    The threads inherit the caller's scratch scope, and its job group, so that cancelling the caller
+    cancels them too.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
         return [future.result() for future in futures]
