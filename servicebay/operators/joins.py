@@ -82,7 +82,7 @@ def look_up_salted(
     if is_small(keys) or _will_be_broadcast(side):
         return rows.join(side, on, how)
     salts = shuffle_partitions(rows)
-    hot, _ = _hot_hashes(keys, on, salts)
+    hot = _hot_hashes(keys, on, salts)
     if not hot:
         # With very many partitions, a key that is too rare for the sketch can still overfill one.
         return look_up(rows, side, on, how) if salts > MAX_HOT_KEYS else rows.join(side, on, how)
@@ -92,10 +92,11 @@ def look_up_salted(
 def look_up_spread(rows: DataFrame, side: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """`look_up_salted` for keys that are skewed by nature, with one plan for tables of any size.
 
-    The most frequent key is salted even if it isn't hot, and all columns spread the rows.
+    All columns spread the rows. If no key is hot an arbitrary hash stands in, since Spark would
+    fold an empty list away, and the salt with it.
     """
-    hot, most_frequent = _hot_hashes(rows, [on], shuffle_partitions(rows))
-    return _salted(rows, side, [on], how, hot or most_frequent, rows.columns)
+    hot = _hot_hashes(rows, [on], shuffle_partitions(rows))
+    return _salted(rows, side, [on], how, hot or [0], rows.columns)
 
 
 def _salted(
@@ -209,12 +210,11 @@ def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
-def _hot_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> tuple[list[int], list[int]]:
-    """From a one-row sketch: the keys that would overfill a partition, and the most frequent."""
+def _hot_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
+    """The hashes of the keys that would fill more than a partition each, from a one-row sketch."""
     frequent = F.expr(f"approx_top_k(key, {min(partitions, MAX_HOT_KEYS)}, {4 * MAX_HOT_KEYS})")
     counts, total = rows.select(F.xxhash64(*on).alias("key")).agg(frequent, F.count("*")).first()
-    hot = [key for key, count in counts if count * partitions > total]
-    return hot, [key for key, _ in counts[:1]]
+    return [key for key, count in counts if count * partitions > total]
 
 
 def _will_be_broadcast(side: DataFrame) -> bool:
