@@ -18,10 +18,14 @@ def merge_spans(
     reduced to one per calendar day before anything is sorted. `cluster_by`, some of the keys, lets
     a following aggregation reuse the partitioning.
     """
+    # Periods that touch one day merge by their extremes alone, and so before the shuffle. Most
+    # reach the end of the 32 days in which they start.
+    start = F.unix_date("after")
+    touched = F.when(F.unix_date("until") >= start.bitwiseOR(31), start.bitwiseOR(31))
     longest = (
         periods.where(none_null(keys) & (F.col("until") > F.col("after")))
-        .groupBy(*keys, "after")
-        .agg(F.max("until").alias("until"))
+        .groupBy(*keys, touched.otherwise(start))
+        .agg(F.min("after").alias("after"), F.max("until").alias("until"))
     )
     if cluster_by:
         longest = longest.repartition(*cluster_by)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.clock import add_hours
 from servicebay.operators.joins import (
     broadcast_if_small,
+    look_up,
     look_up_salted,
     shared,
     shuffle_partitions,
@@ -15,7 +16,7 @@ from servicebay.operators.joins import (
 from servicebay.operators.ranking import latest_as_of
 from servicebay.plans.billing.pricing import price_lines, price_list, with_line_cost
 from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
-from servicebay.plans.workshop.lines import lines_of, with_recipe
+from servicebay.plans.workshop.lines import with_recipe
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -104,12 +105,17 @@ def _invoiced_part(
     db = db.replacing(service_history=visits)
     warranties = db["warranty_history"].where(F.col("service_date") < as_of)
     if customer_id is not None:
-        in_play = visits.select(PLATE) if own_warranties else lines_of(db, visits).select("part_id")
+        in_play = visits.select(PLATE) if own_warranties else _parts_of_models(db, visits)
         in_play = broadcast_if_small(in_play.distinct())
         warranties = warranties.join(in_play, in_play.columns, "left_semi")
     return db.replacing(warranty_history=warranties)
 
 
+def _parts_of_models(db: Tables, visits: DataFrame) -> DataFrame:
+    vehicles = db["vehicles"].join(visits, PLATE, "left_semi")
+    return look_up(vehicles, db["basic_services"], ["maker", "model"]).select("part_id")
+
+
 def _pooled_lines(db: Tables, own_warranties: bool, per_visit: bool) -> tuple[list[str], DataFrame]:
     """The columns by which lines are pooled into one total, and the priced lines."""
     pool, visits = ["customer_id"], db["service_history"]
