@@ -56,7 +56,7 @@ class Training:
     max_examples: int = 20_000
     max_features: int = 2_048
     min_lift: float = 4.0
-    min_evidence: float = 8.0
+    min_evidence: float = 5.0
     toxic_weight: float = 3.0
     shrinkage: float = 0.1
     fairness: float = 1.0
