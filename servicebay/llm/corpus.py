@@ -1,12 +1,14 @@
 """The tables of a corpus, and the files of its tokenizers."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.tasks import utf8
+from servicebay.operators.joins import look_up
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ROW_KEY = ("key_id", "key_hash")
@@ -38,3 +40,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`with_row_key`, with the text as the bytes `data`."""
     return with_row_key(docs).withColumn("data", utf8("text")).drop("text")
+
+
+def join_texts(
+    texts: DataFrame, findings: DataFrame, how: str = "inner", on: Sequence[str] = ROW_KEY
+) -> DataFrame:
+    """Join texts to a row of findings each. Those grow with the corpus, and are never broadcast."""
+    return look_up(texts, findings.hint("merge"), on, how)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.llm.corpus import ROW_KEY, keyed_texts, with_row_key
+from servicebay.llm.corpus import ROW_KEY, join_texts, keyed_texts, with_row_key
 from servicebay.llm.near_links import Nearness, link_tiles, list_holders
 from servicebay.llm.tasks import Columns, expand_rows, map_groups, map_rows, utf8
 from servicebay.operators.graph import connected_components
@@ -60,23 +60,20 @@ def group_near_duplicates(
 
     def group() -> DataFrame:
         sketches = materialize(sketch_documents(with_row_key(docs), nearness, ("doc_id", *ROW_KEY)))
-        linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-        first = F.min(F.struct(*ROW_KEY, "n_shingles", "registers")).alias("first")
-        sets = linkable.groupBy("shingle_set").agg(first, F.count("*").alias("copies"))
-        sets = materialize(sets.select("shingle_set", "copies", "first.*"))
-        originals = sets.where("copies > 1").select("shingle_set", F.col("key_id").alias("b"))
-        copies = linkable.select("shingle_set", F.col("key_id").alias("a"))
-        links = look_up_spread(copies, originals, "shingle_set").select("a", "b")
-
-        texts, members = keyed_texts(docs), materialize(_members(sets, nearness, tile_documents))
+        sets, copy_links = _collapse_copies(sketches)
+        members = materialize(_members(sets, nearness, tile_documents))
         tile = F.xxhash64("bucket", _block(F.col("n_blocks"))).alias("tile")
         seats = members.select(*ROW_KEY, tile, F.col("key_id").alias("party"))
-        roots = connected_components(links.union(_links(texts, seats, nearness)))
+        # The only shuffle of all texts. Later steps read those of the candidates from here.
+        candidates = materialize(_seated(keyed_texts(docs), seats))
+        roots = connected_components(copy_links.union(_links(candidates, nearness)))
 
         unsettled = _unsettled(members.where("n_blocks > 1"), roots)
         if not unsettled.isEmpty():
+            parties = unsettled.select(*ROW_KEY, "party").distinct()
+            texts = materialize(look_up(candidates.select(*ROW_KEY, "data"), parties, ROW_KEY))
             seats = _cross_seats(_open_to_others(unsettled, texts, nearness), tile_documents)
-            roots = connected_components(roots.toDF("a", "b").union(_links(texts, seats, nearness)))
+            roots = connected_components(_links(_seated(texts, seats), nearness).union(roots))
 
         nodes = sketches.select("doc_id", "n_shingles", F.col("doc_id").cast("long").alias("node"))
         component = F.coalesce("root", "node").alias("component_id")
@@ -94,9 +91,23 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     """
     groups = group_near_duplicates(docs, nearness)
     dropped = groups.where(~F.col("kept")).select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id", "version").agg(F.any_value("row").alias("row"))
-    return look_up(once, dropped, "doc_id", "left_anti").select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = join_texts(rows, dropped, "left_anti", on=["doc_id"])
+    # Texts are shuffled for the sake of repeats only if some id does occur twice.
+    if not groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = rows.groupBy("doc_id", F.xxhash64("row.text")).agg(F.any_value("row").alias("row"))
+    return rows.select("row.*")
+
+
+def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document with each shingle set, and links from the others to it."""
+    linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
+    first = F.min(F.struct(*ROW_KEY, "n_shingles", "registers")).alias("first")
+    sets = linkable.groupBy("shingle_set").agg(first, F.count("*").alias("copies"))
+    sets = materialize(sets.select("shingle_set", "copies", "first.*"))
+    originals = sets.where("copies > 1").select("shingle_set", F.col("key_id").alias("b"))
+    copies = linkable.select("shingle_set", F.col("key_id").alias("a"))
+    return sets, look_up_spread(copies, originals, "shingle_set").select("a", "b")
 
 
 def _members(sets: DataFrame, nearness: Nearness, tile_documents: int) -> DataFrame:
@@ -123,11 +134,17 @@ def _members(sets: DataFrame, nearness: Nearness, tile_documents: int) -> DataFr
     return look_up_spread(members, different.select("bucket", "n_blocks"), "bucket")
 
 
-def _links(texts: DataFrame, seats: DataFrame, nearness: Nearness) -> DataFrame:
-    """Bring each text to the tiles where it has a seat, and link within those."""
-    seated = look_up(texts.drop("doc_id"), seats, ROW_KEY).withColumnRenamed("key_id", "doc_id")
-    link = partial(link_tiles, nearness)
-    return map_groups(seated.drop("key_hash"), link, "tile", "a long, b long")
+def _seated(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts that have seats, each with its `party` and its `tiles`."""
+    tiles = seats.groupBy(*ROW_KEY, "party").agg(F.collect_set("tile").alias("tiles"))
+    return join_texts(texts.select(*ROW_KEY, "data"), tiles)
+
+
+def _links(seated: DataFrame, nearness: Nearness) -> DataFrame:
+    """Send each text to its tiles, and link within those."""
+    tile = F.explode("tiles").alias("tile")
+    seats = seated.select(F.col("key_id").alias("doc_id"), "data", "party", tile)
+    return map_groups(seats, partial(link_tiles, nearness), "tile", "a long, b long")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -145,10 +162,9 @@ def _open_to_others(members: DataFrame, texts: DataFrame, nearness: Nearness) ->
 
     This empties the buckets of unrelated documents that share boilerplate.
     """
-    parties = look_up(texts, members.select(*ROW_KEY, "party").distinct(), ROW_KEY)
     holders = "holders array<struct<key_id long, key_hash long, n_shingles long>>"
     inputs, outputs = ["data", "party", *ROW_KEY], f"shingle long, party long, {holders}"
-    shingles = expand_rows(parties, partial(list_holders, nearness), inputs, outputs, keep=[])
+    shingles = expand_rows(texts, partial(list_holders, nearness), inputs, outputs, keep=[])
     shingles = materialize(shingles)
     is_private = (F.min("party") == F.max("party")) & (F.count("party") == F.count("*"))
     private = shingles.groupBy("shingle").agg(is_private.alias("is_private")).where("is_private")

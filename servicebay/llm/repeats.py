@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.llm.corpus import ROW_KEY, keyed_texts
+from servicebay.llm.corpus import ROW_KEY, join_texts, keyed_texts
 from servicebay.llm.minimizers import gram_hashes, sliding_minimum
 from servicebay.llm.packed import Packed, changes, ranges, span_mask
 from servicebay.llm.tasks import Columns, expand_rows, map_groups
-from servicebay.operators.joins import look_up, look_up_spread, union_all
+from servicebay.operators.joins import look_up_spread, union_all
 from servicebay.sources.scratch import materialize, materialize_only
 
 # An anchor with more stretches than this is split over several shards.
@@ -86,7 +86,7 @@ def with_repeats(
         return runs.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("toggles"))
 
     toggles = materialize_only(spark, find_toggles)
-    return look_up(texts, toggles, ROW_KEY, "left").select("doc_id", "data", "toggles")
+    return join_texts(texts, toggles, "left").select("doc_id", "data", "toggles")
 
 
 def removal(
@@ -171,7 +171,7 @@ def _cleared(texts: DataFrame, suspects: DataFrame, method: Method) -> DataFrame
 
     # Bound to a variable first: each read of the column itself would copy the whole text.
     pieces = F.inline(F.transform(F.array("data"), cut_all)[0])
-    stretches = look_up(texts, suspects, ROW_KEY).select(*ROW_KEY, pieces)
+    stretches = join_texts(texts, suspects).select(*ROW_KEY, pieces)
     columns = "key_id long, key_hash long, first int, end int, is_alone boolean"
     columns += ", anchor long, digests binary"
     runs = materialize(map_groups(stretches, partial(_examine, method), "shard", columns))
