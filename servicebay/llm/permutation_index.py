@@ -40,7 +40,7 @@ class Search:
     rerank_factor: int = 10
     reach: float = 0.35
     shard_vectors: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 16_384
 
 
 def nearest_neighbors(
@@ -65,7 +65,9 @@ def nearest_neighbors(
     queries = materialize(queries)
 
     n_shards = max(math.ceil(n_vectors / search.shard_vectors), 1)
-    n_blocks = max(math.ceil(queries.count() / search.block_queries), 1)
+    # Every block is sent a copy of all shards, so blocks are as large as keeps all cores busy.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(queries.count() / search.block_queries, cores / n_shards))
     shards = _dealt(vectors, shard=_one_of(n_shards), block=_each_of(n_blocks))
     blocks = _dealt(queries, shard=_each_of(n_shards), block=_one_of(n_blocks))
     found = blocks.cogroup(shards).applyInArrow(
