@@ -1,6 +1,5 @@
 """Apply write requests of all kinds strictly in order, yet without a sequential loop."""
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

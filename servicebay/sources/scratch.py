@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.sources.files import TemporaryFolder
+from servicebay.sources.sealing import sealed, unsealed
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -51,7 +52,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and continue from the written result, in `spark` if that is given.
 
     This cuts lineage, and the planner learns the result's real size. Unlike a row checkpoint,
-    the Parquet copy can be read again by column and with filters pushed down.
+    the Parquet copy can be read again by column and with filters pushed down. Passwords are
+    encrypted in it (see `sealing`).
     """
     spark = spark or rows.sparkSession
     return _written(spark, rows, scratch_path(spark))
@@ -90,8 +92,7 @@ class Pile:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write some more rows, and return all so far."""
-        rows.hint("rebalance").write.mode("append").parquet(self._path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+        return _written(rows.sparkSession, rows.hint("rebalance"), self._path, "append")
 
 
 def _built(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
@@ -118,9 +119,10 @@ def _current_folder(spark: SparkSession) -> TemporaryFolder:
     return _scope.get() or _run_folder(shared_folder(spark))
 
 
-def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _written(spark: SparkSession, rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    stored = sealed(rows)
+    stored.write.mode(mode).parquet(path)
+    return unsealed(spark.read.schema(stored.schema).parquet(path), rows.schema)
 
 
 @cache
