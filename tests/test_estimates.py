@@ -153,9 +153,11 @@ def test_predictions_exist_with_nothing_to_learn_from(spark, tmp_path):
         service_history=[g.visit("H0001", date(2001, 1, 1), service_type="Dead battery")],
     )
     assert models.predict_late_delivery(spark, source).first().late_probability == 0.5
+    # All that is known is one battery, fitted on one of the five Mondays of its month.
+    mondays = {10: 5, 11: 4, 12: 4}
     assert_same_rows(
         forecast_part_demand(spark, source),
-        [("P0003", date(2017, month, 1), 0, 0.0) for month in (10, 11, 12)],
+        [("P0003", date(2017, month, 1), 0, count / 5) for month, count in mondays.items()],
     )
 
 
