@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.byte_dedup import remove_repeated_bytes
+from servicebay.llm.collocations import mine_collocations
 from servicebay.llm.corpus import read_table, tokenizer_file
+from servicebay.llm.line_dedup import remove_shared_lines
 from servicebay.llm.mixing import Mix, plan_mix
 from servicebay.llm.near_dedup import group_near_duplicates
 from servicebay.llm.near_links import Nearness
@@ -122,5 +124,17 @@ def embedding_neighbors(
     return nearest_neighbors(vectors.where(F.col("vec_id") % every == 0), vectors, Search(k))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that hold together best."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the lines that an earlier document has too, and the digest of the rest."""
+    return remove_shared_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
