@@ -1,16 +1,20 @@
-"""Byte-pair encoding of many words at once, in rounds over one flat array of symbols."""
+"""Byte-pair encoding of many words at once, in rounds over one flat array of symbols.
+
+A word needs about as many rounds as it has symbols, so a long one is merged in parts. That is exact
+because tokens are the encoding of their text if every two neighbors are the encoding of theirs: the
+first merge across any of their borders would happen in that pair alone too. So each seam is tested
+by merging its two tokens afresh, and ever more tokens around a seam that fails are merged again.
+"""
 
-import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from servicebay.llm.packed import Packed, running_total
+from servicebay.llm.packed import Packed, changes, ranges, running_total
 
-# A word takes a round per merge, so the time for one word is quadratic in its length. Longer words
-# than this take their merges from a heap instead, with the same result.
-LONGEST_IN_ROUNDS = 512
+# A multiple of the usual token lengths in runs of one character, so that their seams hold at once.
+PART_SYMBOLS = 48
 
 _LOW = (1 << 32) - 1
 _NO_RULE = 1 << 62
@@ -31,75 +35,101 @@ class MergeRules:
         pairs, rules = np.array([*rows, (_NO_RULE, _NO_RULE)], np.int64).T.copy()
         return cls(pairs, rules)
 
-    def apply(self, words: Packed) -> Packed:
+    def apply(self, words: Packed, part_symbols: int = PART_SYMBOLS) -> Packed:
         """In every word, merge the leftmost pair of the lowest rank until no pair has a rule."""
-        merged = words.values.astype(np.int64)
-        is_long = words.lengths > LONGEST_IN_ROUNDS
-        is_short = ~is_long & (words.lengths > 1)
-        places = np.flatnonzero(np.repeat(is_short, words.lengths))
-        self._merge_in_rounds(merged, places, words.lengths[is_short])
-        if is_long.any():
-            rule_of = dict(zip(self.pairs.tolist(), self.rules.tolist()))
-            for start, end in zip(words.starts[is_long], words.offsets[1:][is_long]):
-                merged[start:end] = _merge_from_heap(merged[start:end].tolist(), rule_of)
+        parts = ranges(np.zeros_like(words.starts), -(-words.lengths // part_symbols))
+        starts = np.repeat(words.starts, parts.lengths) + part_symbols * parts.values
+        lengths = np.diff(starts, append=len(words.values))
+        merged = self._merge_in_rounds(Packed.of_lengths(words.values, lengths))
+        seams, reach = starts[parts.values > 0], 2
+        while len(seams):
+            seams, reach = self._mend(words, merged, seams, reach), 4 * reach
         return Packed(merged.astype(np.int32), words.offsets).where(merged != _GONE)
 
+    def _mend(self, words: Packed, merged: np.ndarray, seams: np.ndarray, reach: int) -> np.ndarray:
+        """Merge `reach` tokens on either side of each failing seam again; return the new seams."""
+
+        def merge_again(starts: np.ndarray, ends: np.ndarray) -> tuple[Packed, np.ndarray]:
+            places = ranges(starts, ends - starts)
+            spans = Packed(words.values[places.values], places.offsets)
+            return places, self._merge_in_rounds(spans)
+
+        borders = np.append(np.flatnonzero(merged != _GONE), len(merged))
+        at = borders.searchsorted(seams)
+        places, pairs = merge_again(borders[at - 1], borders[at + 1])
+        at = at[pairs[places.starts + seams - borders[at - 1]] == _GONE]
+
+        owners = words.owners(borders[at])
+        starts = np.maximum(borders.take(at - reach, mode="clip"), words.offsets[owners])
+        ends = np.minimum(borders.take(at + reach, mode="clip"), words.offsets[owners + 1])
+        overlaps = np.flatnonzero(starts[1:] < ends[:-1])
+        starts, ends = np.delete(starts, overlaps + 1), np.delete(ends, overlaps)
+        places, mended = merge_again(starts, ends)
+        merged[places.values] = mended
+        seams = np.union1d(starts, ends)
+        return seams[words.offsets[words.owners(seams)] != seams]
+
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.rules[found], _NO_RULE)
 
-    def _merge_in_rounds(
-        self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray
-    ) -> None:
-        """Merge in place the words of these `lengths`, whose symbols are at these `places`.
+    def _merge_in_rounds(self, words: Packed) -> np.ndarray:
+        """The symbols, with each token in the place of its first one and the others marked as gone.
 
         `rules[i]` is for the symbol at `places[i]` and the next one of its word.
         """
+        symbols, lengths = words.values.astype(np.int64), words.lengths[words.lengths > 1]
+        places = np.flatnonzero(np.repeat(words.lengths > 1, words.lengths))
         rules = self._look_up(symbols[places], np.roll(symbols[places], -1))
         rules[np.cumsum(lengths) - 1] = _NO_RULE
         while len(places):
             bounds = running_total(lengths)
-            # With its position in place of the result, the least rule is also the leftmost.
-            best = np.minimum.reduceat(rules & ~_LOW | np.arange(len(rules)), bounds[:-1])
-            is_merging = best < _NO_RULE
-            at = best[is_merging] & _LOW
+            least = np.minimum.reduceat(rules, bounds[:-1])
+            limits = np.repeat(np.where(least < _NO_RULE, least | _LOW, -1), lengths)
+            at = np.flatnonzero(rules <= limits)
+            owners = bounds.searchsorted(at, "right") - 1
+            at, owners = self._simultaneous(at, owners, rules, symbols, places, bounds)
             symbols[places[at]] = rules[at] & _LOW
             symbols[places[at + 1]] = _GONE
 
-            before = at[at > bounds[:-1][is_merging]] - 1
-            inner = at[at + 2 < bounds[1:][is_merging]]
+            before = at[at > bounds[owners]] - 1
+            inner = at[at + 2 < bounds[owners + 1]]
             rules[at] = _NO_RULE
             rules[before] = self._look_up(symbols[places[before]], symbols[places[before + 1]])
             rules[inner] = self._look_up(symbols[places[inner]], symbols[places[inner + 2]])
 
-            stays = np.repeat(is_merging, lengths)
+            stays = limits >= 0
             stays[at + 1] = False
-            places, rules, lengths = places[stays], rules[stays], lengths[is_merging] - 1
-
-
-def _merge_from_heap(symbols: list[int], rule_of: Mapping[int, int]) -> list[int]:
-    """Merge one word in place, marking the right symbol of each merge as gone."""
-    size = len(symbols)
-    previous, following, heap = list(range(-1, size)), list(range(1, size + 1)), []
-
-    def rule_at(place: int) -> int | None:
-        if place < 0 or following[place] == size:
-            return None
-        return rule_of.get(symbols[place] << 32 | symbols[following[place]])
-
-    def offer(place: int) -> None:
-        if (rule := rule_at(place)) is not None:
-            heapq.heappush(heap, (rule >> 32, place, rule))
-
-    for place in range(size):
-        offer(place)
-    while heap:
-        _, place, rule = heapq.heappop(heap)
-        if rule == rule_at(place):
-            symbols[place], symbols[following[place]] = rule & _LOW, _GONE
-            following[place] = following[following[place]]
-            previous[following[place]] = place
-            offer(previous[place])
-            offer(place)
-    return symbols
+            lengths = (lengths - np.bincount(owners, minlength=len(lengths)))[least < _NO_RULE]
+            places, rules = places[stays], rules[stays]
+        return symbols
+
+    def _simultaneous(
+        self,
+        at: np.ndarray,
+        owners: np.ndarray,
+        rules: np.ndarray,
+        symbols: np.ndarray,
+        places: np.ndarray,
+        bounds: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the pairs `at` their word's least rank, those that would merge one after the other.
+
+        Of overlapping pairs that is every second. A word stops at the first merge that makes a pair
+        of no higher rank, since that pair comes before the others.
+        """
+        numbers = np.arange(len(at))
+        is_apart = (numbers - np.maximum.accumulate(numbers * changes(at - numbers))) % 2 == 0
+        at, owners = at[is_apart], owners[is_apart]
+
+        followed = np.flatnonzero(owners[1:] == owners[:-1])
+        here, previous = at[followed], at[followed - 1]
+        made, limits = rules[here] & _LOW, rules[here] | _LOW
+        left = np.where(previous == here - 2, rules[previous] & _LOW, symbols[places[here - 1]])
+        stops = np.zeros(len(at), bool)
+        stops[followed] = (self._look_up(left, made) <= limits) & (here > bounds[owners[followed]])
+        stops[followed] |= self._look_up(made, symbols[places[here + 2]]) <= limits
+        earlier_stops = running_total(stops)[:-1]
+        is_due = earlier_stops == np.maximum.accumulate(earlier_stops * changes(owners))
+        return at[is_due], owners[is_due]

@@ -1,7 +1,10 @@
+import base64
 import hashlib
 import json
+import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 
 from servicebay.llm import queries
 from servicebay.llm.corpus import tokenizer_file
+from servicebay.llm.merge_rounds import MergeRules
 from servicebay.llm.packed import Packed
 from servicebay.llm.piece_model import PieceModel
 from servicebay.llm.sentence_pieces import decode, encode, round_trip
@@ -61,6 +65,37 @@ def test_any_ids_decode_as_in_the_library(model, pieces, ids):
     assert model.decode(Packed.of_lists(pa.array([ids]))) == [pieces.decode(ids)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.randoms(use_true_random=True), st.integers(1, 9))
+def test_any_rules_merge_in_parts_as_they_do_one_pair_at_a_time(generator, part_symbols):
+    """Ranks tie, and a merge may make a pair that ranks before itself."""
+    merges = {}
+    for made in range(2, 16):
+        pair = generator.randrange(made), generator.randrange(made)
+        merges.setdefault(pair, (generator.randrange(4), made))
+    words = [generator.choices([0, 1], k=size) * generator.randint(1, 8) for size in (0, 1, 2, 3, 20)]
+    packed = Packed.of_lengths(np.array(sum(words, [])), list(map(len, words)))
+    merged = MergeRules.of(merges).apply(packed, part_symbols)
+    for word in words:
+        while due := [(merges[p][0], at, p) for at, p in enumerate(zip(word, word[1:])) if p in merges]:
+            _, at, pair = min(due)
+            word[at : at + 2] = [merges[pair][1]]
+    assert [each.tolist() for each in merged] == words
+
+
+def test_unspaced_texts_of_any_length_get_the_libraries_ids(model, pieces, counter, n_tokens):
+    generator = random.Random(0)
+    texts = [
+        "".join(generator.choices("的一是不了人我在有他这中大来上国个到说们龘", k=20_000)),
+        base64.b64encode(generator.randbytes(30_000)).decode(),
+        "".join(generator.choices(["the", "inter", "nation", "al", "s", "_"], k=10_000)),
+        *("x" + unit * 7_001 + "y" for unit in ("a", "abc", " ", "-", "\n", "00")),
+    ]
+    batch = pa.array(texts, pa.binary())
+    assert [ids.tolist() for ids in model.encode(batch)] == [pieces.encode(text) for text in texts]
+    assert counter.count(batch).tolist() == [n_tokens(text) for text in texts]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, model, pieces):
     rows = [*odd_rows(), *enumerate(LONG_WORDS, 100)]
     expected = [(doc_id, pieces.encode(text or "")) for doc_id, text in rows]
