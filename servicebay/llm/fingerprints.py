@@ -5,12 +5,17 @@ With that sum known for every prefix, any span is hashed in constant time, and t
 extension of two positions is a binary search. The hashes aren't cryptographic: unequal texts agree
 by chance about once in 2 ** 96, but somebody who knows the bases can make them agree.
 
+A fingerprint is the length, the hash of the whole text, and 24 bits of the hashes of its prefix and
+its suffix at each length of a `LADDER`. It grows with the logarithm of the text, and the same
+binary search compares two of them without their texts.
+
 Every function returns one row per input row, repeats too, with the columns to `keep` and its
 results, and shuffles nothing. Texts are taken whole, and a null text is empty. Other columns are
 ignored, and a result replaces a kept column of the same name.
 """
 
-from collections.abc import Mapping, Sequence
+import base64
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.llm.packed import Packed, running_total
+from servicebay.llm.packed import Packed, ranges, running_total
 from servicebay.llm.tasks import Columns, map_rows, utf8
 
 # The three largest primes below 2 ** 32, and an arbitrary base for each.
 PRIMES = np.array([[4_294_967_291], [4_294_967_279], [4_294_967_231]], np.uint64)
 BASES = np.array([[2_718_281_829], [3_141_592_653], [1_618_033_989]], np.uint64)
 
+# 0, 1, ..., 8, 10, 12, 14, 16, 20, ...: four rungs to each doubling.
+LADDER = np.unique(np.arange(8) << np.arange(32)[:, None])
+
 # So many terms can be added up in 64 bits before the sum has to be reduced.
 _BLOCK = 2048
 
@@ -49,36 +57,35 @@ class PrefixHashes:
 
     def span(self, start: np.ndarray | int, length: np.ndarray) -> np.ndarray:
         """The three hashes of a span of each text, which don't depend on where the span lies."""
-        first = self._starts + start
+        return self._hash(self._starts + start, length)
+
+    def _hash(self, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         total = (self._prefix(first + length) + PRIMES - self._prefix(first)) % PRIMES
         for inverses, exponent in zip(self._inverses, np.divmod(first + 1, _BLOCK)):
             total = total * inverses[:, exponent] % PRIMES
         return total
 
     def fingerprints(self) -> list[str]:
-        hashes = zip(self.lengths.tolist(), *self.span(0, self.lengths).tolist())
-        return ["{:x}-{:08x}{:08x}{:08x}".format(*each) for each in hashes]
+        rungs = ranges(np.ones(len(self.lengths), np.int64), _top_rung(self.lengths))
+        texts, lengths = np.repeat(np.arange(len(rungs)), rungs.lengths), LADDER[rungs.values]
+        offsets = 0, self.lengths[texts] - lengths
+        ends = [self._hash(self._starts[texts] + offset, lengths)[0] for offset in offsets]
+        short = np.column_stack(ends).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].ravel()
+        ladders = [base64.b64encode(each).decode() for each in Packed(short, 6 * rungs.offsets)]
+        parts = zip(self.lengths.tolist(), *self.span(0, self.lengths).tolist(), ladders)
+        return ["{:x}-{:08x}{:08x}{:08x}-{}".format(*each) for each in parts]
 
     def extension(
         self, at: np.ndarray, other: "PrefixHashes", other_at: np.ndarray, *, backward: bool = False
     ) -> np.ndarray:
         """How many code points agree in each pair of texts from, or else before, two positions."""
         room = (at, other_at) if backward else (self.lengths - at, other.lengths - other_at)
-        at_least, at_most = np.zeros_like(at), np.minimum(*room)
-        while (at_least < at_most).any():
-            length = (at_least + at_most + 1) // 2
+
+        def agree(length: np.ndarray) -> np.ndarray:
             shift = length * backward
-            agree = (self.span(at - shift, length) == other.span(other_at - shift, length)).all(0)
-            at_least, at_most = np.where(agree, (length, at_most), (at_least, length - 1))
-        return at_least
-
-    def likeness(self, other: "PrefixHashes") -> np.ndarray:
-        """The share of the longer text that the common prefix and the common suffix make up."""
-        zero = np.zeros_like(self.lengths)
-        prefix = self.extension(zero, other, zero)
-        suffix = self.extension(self.lengths, other, other.lengths, backward=True)
-        shorter, longer = np.sort([self.lengths, other.lengths], axis=0)
-        return np.where(longer, np.minimum(prefix + suffix, shorter) / np.maximum(longer, 1), 1.0)
+            return (self.span(at - shift, length) == other.span(other_at - shift, length)).all(0)
+
+        return _greatest(agree, np.minimum(*room))
 
     def _prefix(self, position: np.ndarray) -> np.ndarray:
         block, inside = np.divmod(position, _BLOCK)
@@ -86,6 +93,25 @@ class PrefixHashes:
         return (within + self._before_block[:, block]) % PRIMES
 
 
+def likeness(fingerprints: Sequence[str], others: Sequence[str]) -> np.ndarray:
+    """For pairs of fingerprints, the share of the longer text in their common prefix and suffix.
+
+    Both are measured to the rung below, so the share is at least four fifths of the true one. It is
+    1 only for equal texts.
+    """
+    (lengths, own), (other_lengths, other) = _read(fingerprints), _read(others)
+    shorter, longer = np.sort([lengths, other_lengths], axis=0)
+
+    def common(end: int) -> np.ndarray:
+        def agree(rung: np.ndarray) -> np.ndarray:
+            return own.values[own.starts + rung, end] == other.values[other.starts + rung, end]
+
+        return LADDER[_greatest(agree, _top_rung(shorter))]
+
+    share = np.minimum(common(0) + common(1), shorter) / np.maximum(longer, 1)
+    return np.where([left == right for left, right in zip(fingerprints, others)], 1.0, share)
+
+
 def fingerprint_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """`n_chars` and the `fingerprint` of every `text`. Equal texts have equal fingerprints."""
     return compare_texts(docs, {}, keep)
@@ -97,14 +123,15 @@ def compare_texts(
     """Fingerprint `text` and some `others` of the same row, such as its earlier versions.
 
     Returns `n_chars`, `fingerprint` and, for each name, `<name>_fingerprint` and `near_<name>`: the
-    share of the longer text that lies in the common prefix or suffix. It is 1 only for equal texts.
+    `likeness` of the two fingerprints.
     """
 
     def compute(texts: pa.Array, *other_texts: pa.Array) -> Columns:
         own = PrefixHashes(texts)
         results = [own.lengths, own.fingerprints()]
-        for other in map(PrefixHashes, other_texts):
-            results += [other.fingerprints(), own.likeness(other)]
+        for other in other_texts:
+            fingerprints = PrefixHashes(other).fingerprints()
+            results += [fingerprints, likeness(results[1], fingerprints)]
         return results
 
     outputs = ["n_chars long, fingerprint string"]
@@ -113,6 +140,17 @@ def compare_texts(
     return map_rows(rows, compute, inputs, ", ".join(outputs), keep)
 
 
+def compare_fingerprints(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `likeness` of a stored `fingerprint` and `other_fingerprint`; null is that of no text."""
+    (empty,) = PrefixHashes(pa.array([""])).fingerprints()
+
+    def compute(own: pa.Array, other: pa.Array) -> Columns:
+        return [likeness(own.to_pylist(), other.to_pylist())]
+
+    inputs = [F.coalesce(name, F.lit(empty)) for name in ("fingerprint", "other_fingerprint")]
+    return map_rows(rows, compute, inputs, "likeness double", keep)
+
+
 def common_extensions(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Grow a match between `text` at `position` and `other_text` at `other_position`.
 
@@ -131,6 +169,28 @@ def common_extensions(rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
     return map_rows(rows, compute, inputs, "n_before long, n_after long", keep)
 
 
+def _greatest(holds: Callable[[np.ndarray], np.ndarray], at_most: np.ndarray) -> np.ndarray:
+    """Many binary searches at once, each for the last number from 0 on for which a test holds."""
+    at_least = np.zeros_like(at_most)
+    while (at_least < at_most).any():
+        middle = (at_least + at_most + 1) // 2
+        at_least, at_most = np.where(holds(middle), (middle, at_most), (at_least, middle - 1))
+    return at_least
+
+
+def _top_rung(lengths: np.ndarray) -> np.ndarray:
+    return LADDER.searchsorted(lengths, "right") - 1
+
+
+def _read(fingerprints: Sequence[str]) -> tuple[np.ndarray, Packed]:
+    """The lengths, and per text a row for each rung from 0: its two hashes, as they are spelled."""
+    parts = [fingerprint.split("-") for fingerprint in fingerprints]
+    lengths = np.array([int(length, 16) for length, _, _ in parts], np.int64)
+    spelled = "".join(8 * "A" + ladder for _, _, ladder in parts).encode()
+    rungs = np.frombuffer(spelled, np.uint32).reshape(-1, 2)
+    return lengths, Packed.of_lengths(rungs, _top_rung(lengths) + 1)
+
+
 def _powers(step: int, count: int) -> np.ndarray:
     """For each prime, its base to the power of 0, `step`, 2 * `step` and so on."""
     factors = [[pow(int(base), step, int(prime))] for base, prime in zip(BASES.flat, PRIMES.flat)]

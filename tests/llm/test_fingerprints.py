@@ -1,3 +1,4 @@
+import base64
 from os.path import commonprefix
 
 import numpy as np
@@ -11,8 +12,10 @@ from servicebay.llm.fingerprints import (
     PRIMES,
     PrefixHashes,
     common_extensions,
+    compare_fingerprints,
     compare_texts,
     fingerprint_texts,
+    likeness,
 )
 from tests.llm.texts import documents, odd_rows
 from tests.support import assert_same_rows
@@ -29,12 +32,23 @@ def hashes_of(text):
     return hashes
 
 
+def rungs_up_to(length):
+    """The numbers with no more than three significant bits."""
+    return sorted(rung for rung in {m << bits for m in range(8) for bits in range(32)} if rung <= length)
+
+
 def fingerprint_of(text):
-    return f"{len(text):x}-" + "".join(f"{each:08x}" for each in hashes_of(text))
+    ends = [end for rung in rungs_up_to(len(text))[1:] for end in (text[:rung], text[-rung:])]
+    ladder = base64.b64encode(b"".join(hashes_of(end)[0].to_bytes(4, "little")[:3] for end in ends))
+    return f"{len(text):x}-{''.join(f'{each:08x}' for each in hashes_of(text))}-{ladder.decode()}"
+
+
+def common_ends(one, other):
+    return len(commonprefix([one, other])), len(commonprefix([one[::-1], other[::-1]]))
 
 
 def likeness_of(one, other):
-    common = len(commonprefix([one, other])) + len(commonprefix([one[::-1], other[::-1]]))
+    common = sum(rungs_up_to(length)[-1] for length in common_ends(one, other))
     return 1.0 if one == other else min(common, len(one), len(other)) / max(len(one), len(other))
 
 
@@ -51,7 +65,20 @@ def test_any_span_hashes_like_a_text_of_its_own(parts):
 def test_likeness_is_that_of_a_direct_comparison(parts):
     pairs = [(start + one + end, start + other + end) for start, one, other, end in parts]
     ones, others = (PrefixHashes(pa.array(side)) for side in zip(*pairs))
-    assert ones.likeness(others).tolist() == [likeness_of(*pair) for pair in pairs]
+    found = likeness(ones.fingerprints(), others.fingerprints())
+    assert found.tolist() == [likeness_of(*pair) for pair in pairs]
+
+    prefixes = ones.extension(0 * ones.lengths, others, 0 * others.lengths)
+    suffixes = ones.extension(ones.lengths, others, others.lengths, backward=True)
+    assert list(zip(prefixes, suffixes)) == [common_ends(*pair) for pair in pairs]
+
+
+def test_stored_fingerprints_give_the_likeness_without_their_texts(spark):
+    docs = documents(spark, odd_rows())
+    stored = compare_texts(docs, {"other": F.concat(F.left("text", F.lit(300)), F.lit("!"))})
+    stored = spark.createDataFrame([*stored.collect(), (0, 0, None, None, 1.0)], stored.schema)
+    compared = compare_fingerprints(stored, keep=["near_other"]).collect()
+    assert all(before == now for before, now in compared) and len(set(compared)) > 5
 
 
 def test_odd_rows(spark):
