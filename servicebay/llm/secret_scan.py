@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -107,23 +108,31 @@ class Scanner:
                         yield row, Secret(shape.kind, start, end)
 
     def _random(self, texts: Packed) -> Iterator[tuple[int, Secret]]:
-        """A candidate is a maximal run of characters of any class, judged by the first it fits."""
-        is_candidate = _members("".join(each.alphabet for each in self.classes))[texts.values]
-        starts, ends = true_runs(Packed(is_candidate, texts.offsets))
-        continuations = np.flatnonzero(is_continuation(texts.values))
+        """A candidate is a maximal run of characters of any class.
+
+        Each class slides over its own maximal runs within it, so no prefix hides a key. A run is
+        reported under the first class that finds it, unless it or its candidate is allowed.
+        """
+        alphabet = "".join(each.alphabet for each in self.classes)
+        shortest = min((each.window for each in self.classes), default=1)
+        candidates, origins = _runs_of(texts, alphabet, shortest)
+        continuations, seen = np.flatnonzero(is_continuation(texts.values)), set()
+        is_allowed = cache(lambda number: self._allows(candidates[number]))
         for each in self.classes:
-            numbers = np.flatnonzero(ends - starts >= each.window)
-            places = ranges(starts[numbers], (ends - starts)[numbers])
-            strings = Packed(texts.values[places.values], places.offsets)
-            fits = Packed(~_members(each.alphabet)[strings.values], strings.offsets).sums() == 0
-            for number in numbers[fits & (highest_entropies(strings, each.window) >= each.bits)]:
-                candidate = texts.values[starts[number] : ends[number]].tobytes().decode()
-                if not any(re.fullmatch(pattern, candidate) for pattern in self.allowed):
-                    row = texts.owners(starts[number])
-                    in_bytes = np.array([texts.starts[row], starts[number]])
-                    (start,) = np.diff(in_bytes - continuations.searchsorted(in_bytes)).tolist()
-                    yield row, Secret(each.kind, start, start + len(candidate))
-            starts, ends = np.delete([starts, ends], numbers[fits], axis=1)
+            runs, starts = _runs_of(candidates, each.alphabet, each.window)
+            for number in np.flatnonzero(highest_entropies(runs, each.window) >= each.bits):
+                run, around = runs[number], candidates.owners(starts[number])
+                place = origins[around] + starts[number] - candidates.offsets[around]
+                if (place, len(run)) in seen or self._allows(run) or is_allowed(around):
+                    continue
+                seen.add((place, len(run)))
+                row = texts.owners(place)
+                in_bytes = np.array([texts.offsets[row], place])
+                (start,) = np.diff(in_bytes - continuations.searchsorted(in_bytes)).tolist()
+                yield row, Secret(each.kind, start, start + len(run))
+
+    def _allows(self, data: np.ndarray) -> bool:
+        return any(re.fullmatch(pattern, data.tobytes().decode()) for pattern in self.allowed)
 
 
 def highest_entropies(strings: Packed, window: int) -> np.ndarray:
@@ -190,5 +199,13 @@ def _masked(text: str, secrets: Sequence[Secret], mask: str) -> str:
     return mask.join([*kept, text[done:]])
 
 
+def _runs_of(texts: Packed, alphabet: str, shortest: int) -> tuple[Packed, np.ndarray]:
+    """The maximal runs of an alphabet that are long enough, and where each starts."""
+    starts, ends = true_runs(Packed(_members(alphabet)[texts.values], texts.offsets))
+    is_long = ends - starts >= shortest
+    places = ranges(starts[is_long], (ends - starts)[is_long])
+    return Packed(texts.values[places.values], places.offsets), starts[is_long]
+
+
 def _members(alphabet: str) -> np.ndarray:
     return np.isin(np.arange(256), list(alphabet.encode("ascii")))

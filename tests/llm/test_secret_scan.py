@@ -122,3 +122,12 @@ def test_the_report_on_the_sample_flags_no_prose(spark, large):
         assert {span[1] for span in spans} == {span[1] for span in shaped}
         added.update(span[0] for span in spans if span not in shaped)
     assert added.keys() == {"entropy_hex"}
+
+
+@pytest.mark.parametrize("prefix", ["key ", "key_", "live-", "v1/keys/"])
+def test_no_prefix_hides_a_key_from_its_own_class(prefix):
+    # The keys are random digits, made up for the test.
+    generator = random.Random(0)
+    texts = pa.array([f"é {prefix}{generator.randbytes(14).hex()}." for _ in range(500)])
+    key = ("entropy_hex", len(prefix) + 2, len(prefix) + 30)
+    assert sum(key in found for found in Scanner().scan(texts)) >= 490
