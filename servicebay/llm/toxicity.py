@@ -16,6 +16,7 @@ from servicebay.llm.tasks import Columns, expand_rows, map_rows, utf8
 from servicebay.llm.toxicity_model import (
     Counts,
     Features,
+    Objective,
     ToxicityModel,
     Training,
     fit_weights,
@@ -48,8 +49,8 @@ def fit_toxicity(
         table, (inputs,) = _collect_inputs(examples, ["data"], vocabulary, training)
         swaps = _swaps(examples, training)
         _, swaps = _collect_inputs(swaps, swaps.columns, vocabulary, training)
-    is_toxic = table["is_toxic"].to_numpy()
-    return ToxicityModel(vocabulary, fit_weights(inputs, is_toxic, swaps, lifts, training))
+    objective = Objective(inputs, table["is_toxic"].to_numpy(), swaps, lifts, training)
+    return ToxicityModel(vocabulary, fit_weights(objective))
 
 
 def score_toxicity(

@@ -38,6 +38,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A text is as toxic as its worst passage of so many words, if that is worse than the whole.
 PASSAGE_WORDS = 256
 
+# A sentence, or 256 characters of it at most, ending with a whole word if it can.
+_SENTENCE = re.compile(r"[^.!?\n]{1,256}(?!\w)|[^.!?\n]{1,256}")
+
 # The logit of any text when there is nothing to learn from.
 _PRIOR_LOGIT = -2.0
 
@@ -136,56 +139,77 @@ class ToxicityModel:
         return _logistic(np.maximum(whole, np.maximum.reduceat(passages, numbers.starts)))
 
 
-def fit_weights(
-    examples: Counts,
-    is_toxic: np.ndarray,
-    swaps: tuple[Counts, Counts],
-    lifts: np.ndarray,
-    training: Training,
-) -> np.ndarray:
-    """Minimize log loss, an elastic net and the changes of logits under `swaps`, by Adam.
+@dataclass(frozen=True)
+class Objective:
+    """Log loss, an elastic net, and half the squared changes of logits under `swaps`.
 
-    Features can only raise a score, so harmless words don't cancel an insult. The higher the lift
-    of a feature, the less it is shrunk.
+    The higher the lift of a feature, the less it is shrunk.
     """
-    width, scales = len(lifts) + 2, np.log(lifts) / 3
-    prior = np.r_[np.zeros_like(lifts), _PRIOR_LOGIT, 0]
-    linear, square = np.r_[1 / scales, 0, 0], np.r_[1 / scales**2, 1, 10]
-    floor = np.r_[np.zeros_like(lifts), -np.inf, -np.inf]
-    ceiling = np.r_[np.full(width - 1, np.inf), 0]
-    importance = np.where(is_toxic, training.toxic_weight, 1)
-    original, swapped = swaps
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = importance * (_logistic(examples.times(weights)) - is_toxic)
+
+    examples: Counts
+    is_toxic: np.ndarray
+    swaps: tuple[Counts, Counts]
+    lifts: np.ndarray
+    training: Training
+
+    @property
+    def prior(self) -> np.ndarray:
+        return np.r_[np.zeros_like(self.lifts), _PRIOR_LOGIT, 0]
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        training, (original, swapped), scales = self.training, self.swaps, np.log(self.lifts) / 3
+        linear, square = np.r_[1 / scales, 0, 0], np.r_[1 / scales**2, 1, 10]
+        importance = np.where(self.is_toxic, training.toxic_weight, 1)
+        errors = importance * (_logistic(self.examples.times(weights)) - self.is_toxic)
         shifts = training.fairness * (original.times(weights) - swapped.times(weights))
         return (
-            examples.transposed_times(errors, width)
-            + original.transposed_times(shifts, width)
-            - swapped.transposed_times(shifts, width)
-            + training.shrinkage * (linear + square * (weights - prior))
+            self.examples.transposed_times(errors, len(weights))
+            + original.transposed_times(shifts, len(weights))
+            - swapped.transposed_times(shifts, len(weights))
+            + training.shrinkage * (linear + square * (weights - self.prior))
         )
 
-    weights, mean, variance = prior, np.zeros(width), np.zeros(width)
-    for step in range(1, training.steps + 1):
-        slope = gradient(weights)
+
+def fit_weights(objective: Objective) -> np.ndarray:
+    """Minimize by Adam. Features can only raise a score, so harmless words cancel no insult."""
+    weights, steps = objective.prior, objective.training.steps
+    floor = np.r_[np.zeros_like(objective.lifts), -np.inf, -np.inf]
+    ceiling = np.r_[np.full(len(weights) - 1, np.inf), 0]
+    mean, variance = np.zeros((2, len(weights)))
+    for step in range(1, steps + 1):
+        slope = objective.gradient(weights)
         mean, variance = 0.9 * mean + 0.1 * slope, 0.99 * variance + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
-        weights = np.clip(weights - 0.3 * (1 - step / training.steps) * direction, floor, ceiling)
+        weights = np.clip(weights - 0.3 * (1 - step / steps) * direction, floor, ceiling)
     return weights
 
 
 def swapped_sentences(texts: pa.Array, identity_terms: Sequence[str]) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, beside itself naming none, and naming another."""
+    """Each sentence that names groups, beside itself naming none, and naming others.
+
+    A text that names no group has one put before its first sentence, so that every labelled text
+    gives a pair. Long sentences are cut, and all terms of a sentence are swapped at once, so the
+    pairs of a text are a few times its size at most.
+    """
     peers = {term: line.split() for line in identity_terms for term in line.split()}
-    pattern = rf"\b(?:{'|'.join(map(re.escape, peers)) or '(?!)'})\b"
+    groups = [term for term in peers if term != peers[term][0]]
+    pattern = re.compile(rf"\b(?:{'|'.join(map(re.escape, peers))})\b")
+
+    def pairs(sentence: str) -> list[tuple[str, str]]:
+        def naming(choice: int) -> str:
+            return pattern.sub(lambda term: peers[term[0]][choice % len(peers[term[0]])], sentence)
+
+        swaps = {naming(0), naming(zlib.crc32(sentence.encode()))} - {sentence}
+        return [(sentence, swap) for swap in sorted(swaps)]
+
     texts = pc.utf8_lower(texts.cast(pa.large_string()))
-    for text in texts.filter(pc.match_substring_regex(texts, "|".join(peers))).to_pylist():
-        for sentence in re.split(r"[.!?\n]+", text):
-            for term in sorted(set(re.findall(pattern, sentence))):
-                other = peers[term][zlib.crc32(sentence.encode()) % len(peers[term])]
-                for swap in sorted({peers[term][0], other} - {term}):
-                    yield sentence, re.sub(rf"\b{re.escape(term)}\b", swap, sentence)
+    may_name = pc.match_substring_regex(texts, "|".join(peers)).to_pylist()
+    for text, is_searched in zip(texts.to_pylist() if groups else [], may_name):
+        sentences = _SENTENCE.findall(text) if is_searched else []
+        found = [pair for sentence in sentences for pair in pairs(sentence)]
+        if not found and (first := _SENTENCE.search(text)):
+            found = pairs(f"{groups[zlib.crc32(first[0].encode()) % len(groups)]} {first[0]}")
+        yield from found
 
 
 def _word_and_stems(spellings: Packed) -> Packed:

@@ -1,17 +1,22 @@
 """The labelled sentences here, the rude ones too, are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from servicebay.llm import queries
 from servicebay.llm.corpus import read_table
 from servicebay.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
-from servicebay.llm.toxicity_model import Training, swapped_sentences
+from servicebay.llm.toxicity_model import Features, Objective, Training, swapped_sentences
 from tests.llm.texts import documents, odd_rows, sample, with_clashes
 from tests.support import assert_same_rows, records
 
@@ -54,6 +59,73 @@ def test_only_whole_identity_terms_are_swapped():
     assert swaps == [(" two women sang", " two people sang")]
 
 
+def test_a_text_that_names_no_group_is_given_one():
+    swaps = list(swapped_sentences(pa.array(["Sang well. Twice.", "?!"]), ["people women"]))
+    assert swaps == [("women sang well", "people sang well")]
+
+
+def test_the_pairs_of_a_long_unpunctuated_text_stay_a_few_times_its_size(spark):
+    text = " ".join(random.Random(0).choices([*FILLER, *GROUPS, "jewish", "x" * 300], k=20_000))
+    pairs = list(swapped_sentences(pa.array([text]), Training().identity_terms))
+    assert len(pairs) > 100 and sum(len(a) + len(b) for a, b in pairs) < 5 * len(text)
+    docs = documents(spark, [(1, text), (2, "lunch")])
+    assert np.isfinite(fit_toxicity(docs, labelled(spark, [(1, 1), (2, 0)])).weights).all()
+
+
+def plain_logit(words, vocabulary, weights):
+    counts = Counter()
+    for word in map(str.encode, words):
+        stems = [int.from_bytes(word[:size], "little") for size in range(4, 9) if size < len(word)]
+        counts.update([xxhash.xxh3_64_intdigest(word), *stems])
+    inputs = [math.log1p(counts[feature % 2**64]) for feature in vocabulary.tolist()]
+    return math.sumprod([*inputs, 1, math.log1p(len(words) / 256)], weights)
+
+
+def letters_of(text):
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def test_scores_are_those_of_a_plain_computation(model):
+    texts = ["", "Née IDIOTS, idiotic trash4women", "lunch " * 600 + "morons trash"]
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        words = letters_of(text)
+        starts = range(0, max(len(words) - 255, 1), 256)
+        passages = [words[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        logit = max(plain_logit(each, model.vocabulary, model.weights) for each in [words, *passages])
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_the_gradient_is_that_of_the_plain_loss():
+    texts, labels = ["women are trash", "lunch with women", "trash talk", "lunch"], [1, 0, 1, 0]
+    training, vocabulary = Training(fairness=2.0), Features.of(pa.array(texts)).vocabulary
+    pairs = list(swapped_sentences(pa.array(texts), training.identity_terms))
+    generator = np.random.default_rng(0)
+    lifts, weights = generator.uniform(4, 40, len(vocabulary)), generator.random(len(vocabulary) + 2)
+
+    def loss(weights):
+        def logit(text):
+            return plain_logit(letters_of(text), vocabulary, weights)
+
+        fit = sum(
+            training.toxic_weight**label * math.log1p(math.exp((1 - 2 * label) * logit(text)))
+            for text, label in zip(texts, labels)
+        )
+        scaled, (bias, slope) = weights[:-2] * 3 / np.log(lifts), weights[-2:]
+        net = (scaled + scaled**2 / 2).sum() + (bias + 2) ** 2 / 2 + 5 * slope**2
+        shifts = sum((logit(one) - logit(other)) ** 2 / 2 for one, other in pairs)
+        return fit + training.shrinkage * net + training.fairness * shifts
+
+    def inputs(some):
+        features = Features.of(pa.array(some), vocabulary)
+        return features.inputs(features.offsets)
+
+    swaps = tuple(map(inputs, zip(*pairs)))
+    objective = Objective(inputs(texts), np.array(labels, bool), swaps, lifts, training)
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
+    assert objective.gradient(weights) == pytest.approx(slopes, abs=1e-5)
+
+
 def test_odd_rows_are_scored_to_their_end(spark, model):
     rows = [*odd_rows(), (99, "lunch " * 100_000 + "idiots, morons, trash")]
     scores = score_toxicity(documents(spark, rows), model)
