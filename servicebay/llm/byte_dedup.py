@@ -4,6 +4,7 @@ Windows are sharded by their minimizer, so that equal ones meet (see `repeats`).
 by induction, and neighbors in its suffix array that share a window's length are equal windows.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from servicebay.llm.minimizers import gram_hashes, leftmost_keys, sliding_minimum
 from servicebay.llm.packed import Packed, changes, overlapping_words
-from servicebay.llm.repeats import STRETCHES_PER_SHARD, Units, removal, with_repeats
+from servicebay.llm.repeats import DIGEST_BYTES, STRETCHES_PER_SHARD, Units, removal, with_repeats
 from servicebay.llm.suffix_array import permuted_common_prefixes, suffix_array
 from servicebay.llm.tasks import Columns, map_rows
 
@@ -75,3 +76,7 @@ class SuffixSorting:
 
     def symbols(self, texts: Packed) -> np.ndarray:
         return texts.values
+
+    def digests(self, symbols: np.ndarray, starts: np.ndarray) -> bytes:
+        windows = (symbols[start : start + self.window] for start in starts)
+        return b"".join(hashlib.sha256(window).digest()[:DIGEST_BYTES] for window in windows)

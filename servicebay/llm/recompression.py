@@ -38,19 +38,13 @@ class Level:
 
     def with_runs_named(self) -> "Level":
         """A run is maximal because of both its neighbors."""
-        starts = np.flatnonzero(changes(self.names))
-        ends = np.append(starts[1:], len(self.names))
-        names = _name(self.names[starts], (ends - starts).view(np.uint64))
-        return self._above(names, starts - 1, ends)
+        bounds, names = _runs(self.names)
+        return self._above(names, bounds[:-1] - 1, bounds[1:])
 
     def with_pairs_named(self) -> "Level":
         """A pair forms whatever is around it. A symbol stays single because of one neighbor."""
-        is_left = (self.names & 1).astype(bool)
-        is_paired = np.append(is_left[:-1] & ~is_left[1:], False)
-        starts = np.flatnonzero(~np.roll(is_paired, 1))
-        lasts = starts + is_paired[starts]
-        names = _name(self.names[starts], self.names[lasts])
-        first_deciding = starts - ~is_left[starts]
+        bounds, names = _pairs(self.names)
+        first_deciding = bounds[:-1] - ~_is_left(self.names[bounds[:-1]])
         return self._above(names, first_deciding, first_deciding + 1)
 
     def interior(self, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,5 +90,56 @@ def highest_symbols(levels: list[Level], window: int) -> tuple[np.ndarray, np.nd
     return moves, signatures[chosen[moves]]
 
 
+def window_symbols(tokens: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For some windows of tokens, two 64-bit names that together stand for the whole window.
+
+    At each level, the symbols at a window's ends that could merge with something outside are taken
+    off it, and named together with those taken off that end before. What remains is parsed alike
+    wherever the window occurs, and goes on to the next level until nothing is left. So a window is
+    spelled by a logarithmic number of ever higher symbols, and by the same ones everywhere.
+    """
+    symbols, names = np.zeros((2, len(starts)), np.uint64), tokens
+    rows, first, end = np.arange(len(starts)), starts, starts + window
+
+    def take_off(left: np.ndarray, right: np.ndarray) -> None:
+        for side, taken in zip(symbols, (left, right)):
+            side[rows] = _name(side[rows], taken)
+
+    while len(rows):
+        bounds, above = _runs(names)
+        number = np.repeat(np.arange(len(above)), np.diff(bounds))
+        head, tail = number[first], number[end - 1]
+        head_length = (np.minimum(bounds[head + 1], end) - first).view(np.uint64)
+        tail_length = ((end - bounds[tail]) * (head < tail)).view(np.uint64)
+        take_off(_name(names[first], head_length), _name(names[end - 1], tail_length))
+        rows, first, end = (column[head + 1 < tail] for column in (rows, head + 1, tail))
+
+        is_head_loose, is_tail_loose = ~_is_left(above[first]), _is_left(above[end - 1])
+        take_off(above[first] * is_head_loose, above[end - 1] * is_tail_loose)
+        first, end = first + is_head_loose, end - is_tail_loose
+        rows, first, end = [column[first < end] for column in (rows, first, end)]
+        bounds, names = _pairs(above)
+        number = np.repeat(np.arange(len(names)), np.diff(bounds))
+        first, end = number[first], number[end - 1] + 1
+    return symbols.T
+
+
+def _runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the names of the maximal runs."""
+    bounds = np.append(np.flatnonzero(changes(names)), len(names))
+    return bounds, _name(names[bounds[:-1]], np.diff(bounds).view(np.uint64))
+
+
+def _pairs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the names of the pairs, and of the symbols that stay single."""
+    is_left = _is_left(names)
+    bounds = np.flatnonzero(np.r_[True, ~is_left[:-1] | is_left[1:], True])
+    return bounds, _name(names[bounds[:-1]], names[bounds[1:] - 1])
+
+
+def _is_left(names: np.ndarray) -> np.ndarray:
+    return (names & 1).astype(bool)
+
+
 def _name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * np.uint64(0x9E3779B97F4A7C15) + right)

@@ -3,7 +3,8 @@
 A method gives each window an *anchor* that depends on the window's content alone, so equal windows
 have equal anchors. Neighboring windows mostly share theirs, and form a *stretch* of text.
 
-1. Anchors are counted over the corpus. The windows of an anchor that occurs once are unique.
+1. Anchors are counted over the corpus. The windows of an anchor that occurs once are unique. A
+   method may have several such rounds, each on just the passages that the one before it left.
 2. The other stretches, the *suspects*, are cut out and sharded by anchor. Within a shard the method
    tells exactly which windows are equal, and those that are alone are cleared.
 3. A crowded anchor is split over several shards, where a lone window may have a twin next door. So
@@ -14,7 +15,7 @@ What is suspected and not cleared is repeated. Since only lone windows are repor
 list or join back the occurrences of a frequent passage.
 """
 
-import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -29,7 +30,7 @@ from servicebay.llm.minimizers import gram_hashes, sliding_minimum
 from servicebay.llm.packed import Packed, changes, ranges, span_mask
 from servicebay.llm.tasks import Columns, expand_rows, map_groups
 from servicebay.operators.joins import look_up_spread, union_all
-from servicebay.sources.scratch import materialize, materialize_only
+from servicebay.sources.scratch import Relay, materialize, materialize_only
 
 # An anchor with more stretches than this is split over several shards.
 STRETCHES_PER_SHARD = 2_000
@@ -37,7 +38,8 @@ STRETCHES_PER_SHARD = 2_000
 # Periodic text keeps one anchor indefinitely; its stretches are cut about this often.
 _WINDOWS_PER_STRETCH = 512
 
-_DIGEST = 16
+DIGEST_BYTES = 16
+
 _PLACE = [*ROW_KEY, "first", "end"]
 
 
@@ -70,9 +72,15 @@ class Method(Protocol):
     def symbols(self, texts: Packed) -> np.ndarray:
         """An unsigned number for each unit that is the same in every task."""
 
+    def digests(self, symbols: np.ndarray, starts: np.ndarray) -> bytes:
+        """`DIGEST_BYTES` for each of some windows of `symbols`, equal where the windows are."""
+
 
 def with_repeats(
-    docs: DataFrame, method: Method, stretches_per_shard: int = STRETCHES_PER_SHARD
+    docs: DataFrame,
+    method: Method,
+    stretches_per_shard: int = STRETCHES_PER_SHARD,
+    earlier_rounds: Sequence[Method] = (),
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, its text as `data`, and the `toggles` for `removal`."""
     if method.window < 1:
@@ -80,9 +88,13 @@ def with_repeats(
     spark, texts = docs.sparkSession, keyed_texts(docs)
 
     def find_toggles() -> DataFrame:
-        suspects = materialize_only(spark, lambda: _suspects(texts, method, stretches_per_shard))
+        passages, rounds = texts.withColumn("base", F.lit(0)), Relay(spark)
+        for earlier in earlier_rounds:
+            passages = rounds.advance(partial(_shared_passages, passages, earlier))
+        suspects = materialize_only(spark, lambda: _suspects(passages, method, stretches_per_shard))
         suspected = suspects.select(*ROW_KEY, F.inline("stretches")).select(_PLACE)
-        runs = suspected.unionByName(_cleared(texts, suspects, method)).groupBy(*ROW_KEY)
+        runs = suspected.unionByName(_cleared(passages, suspects, method))
+        runs = (_in_documents(runs, passages) if earlier_rounds else runs).groupBy(*ROW_KEY)
         return runs.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("toggles"))
 
     toggles = materialize_only(spark, find_toggles)
@@ -118,7 +130,9 @@ def _covered_spans(toggles: pa.Array, window: int) -> tuple[Packed, Packed]:
     return Packed(starts & 0xFFFFFFFF, offsets), Packed(ends & 0xFFFFFFFF, offsets)
 
 
-def _suspects(texts: DataFrame, method: Method, stretches_per_shard: int) -> DataFrame:
+def _suspects(
+    texts: DataFrame, method: Method, stretches_per_shard: int = STRETCHES_PER_SHARD
+) -> DataFrame:
     """For each text that has any, the `stretches` whose anchor occurs in more than one place."""
     columns = "anchor long, places int, first int, end int, start int, length int"
     stretches = expand_rows(texts, partial(_cut_stretches, method), ["data"], columns, ROW_KEY)
@@ -126,7 +140,7 @@ def _suspects(texts: DataFrame, method: Method, stretches_per_shard: int) -> Dat
     shards = F.ceil(F.count("*") / stretches_per_shard).cast("int").alias("shards")
     anchors = stretches.groupBy("anchor").agg(F.sum("places").alias("places"), shards)
     shared = anchors.where(F.col("places") > 1).drop("places")
-    stretch = F.struct("anchor", "shards", "first", "end", "start", "length")
+    stretch = F.struct("first", "end", "start", "length", "anchor", "shards")
     return (
         look_up_spread(stretches.drop("places"), shared, "anchor")
         .groupBy(*ROW_KEY)
@@ -134,6 +148,52 @@ def _suspects(texts: DataFrame, method: Method, stretches_per_shard: int) -> Dat
     )
 
 
+def _shared_passages(texts: DataFrame, method: Method) -> DataFrame:
+    """Each maximal run of suspected stretches, as a text of its own.
+
+    Its `base` is the number of its first window in the document, and is mixed into its key.
+    """
+    suspects = materialize_only(texts.sparkSession, lambda: _ends_of_runs(_suspects(texts, method)))
+
+    def cut_all(data: Column) -> Column:
+        def cut_out(head: Column, stop: Column) -> Column:
+            passage = F.substring(data, head.start + 1, stop - head.start)
+            return F.struct((F.col("base") + head["first"]).alias("at"), passage.alias("data"))
+
+        return F.zip_with("heads", "stops", cut_out)
+
+    pieces = F.inline(F.transform(F.array("data"), cut_all)[0])
+    cut = join_texts(texts, suspects).select("key_id", _document_hash(), pieces)
+    return cut.withColumnRenamed("at", "base").withColumn("key_hash", _document_hash())
+
+
+def _ends_of_runs(suspects: DataFrame) -> DataFrame:
+    """The stretches that no other precedes, and the bytes at which those stop that none follows."""
+
+    def is_head(stretch: Column, at: Column) -> Column:
+        return ~F.get("stretches", at - 1)["end"].eqNullSafe(stretch["first"])
+
+    def is_tail(stretch: Column, at: Column) -> Column:
+        return ~F.get("stretches", at + 1)["first"].eqNullSafe(stretch["end"])
+
+    stops = F.transform(F.filter("stretches", is_tail), lambda tail: tail.start + tail.length)
+    return suspects.withColumn("stretches", F.sort_array("stretches")).select(
+        *ROW_KEY, F.filter("stretches", is_head).alias("heads"), stops.alias("stops")
+    )
+
+
+def _in_documents(runs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Runs of windows in passages, as runs in the documents that those were cut from."""
+    based = join_texts(runs, passages.select(*ROW_KEY, "base").distinct())
+    bounds = ((F.col("base") + F.col(name)).alias(name) for name in ("first", "end"))
+    return based.select("key_id", _document_hash(), *bounds)
+
+
+def _document_hash() -> Column:
+    """Takes the `base` out of a passage's key, or puts it into a document's."""
+    return F.col("key_hash").bitwiseXOR(F.col("base")).alias("key_hash")
+
+
 def _cut_stretches(method: Method, data: pa.Array) -> Columns:
     texts = Packed.of_bytes(data)
     units, moves, anchors = method.anchor(texts)
@@ -188,7 +248,8 @@ def _by_window(runs: DataFrame) -> DataFrame:
     """Each different window of some runs, as a run of its own."""
     windows = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.expr("end - first - 1"))))
     first = F.col("first") + F.col("step")
-    return windows.groupBy(F.substring("digests", F.col("step") * _DIGEST + 1, _DIGEST)).agg(
+    digest = F.substring("digests", F.col("step") * DIGEST_BYTES + 1, DIGEST_BYTES)
+    return windows.groupBy(digest).agg(
         *(F.min(name).alias(name) for name in ROW_KEY),
         F.min(first).alias("first"),
         F.min(first + 1).alias("end"),
@@ -214,24 +275,24 @@ def _examine(method: Method, shards: pa.RecordBatch) -> Columns:
     anchors, digests = np.zeros(len(at), np.int64), b""
     if is_split.any():
         symbols = method.symbols(stretches)
-        anchors[is_split], digests = _identify(symbols, at[is_split], method.window)
+        anchors[is_split], digests = _identify(method, symbols, at[is_split])
 
     leading = np.flatnonzero(changes(at - np.arange(len(at)), owners, is_alone, anchors))
     lengths, owners, is_split = np.diff(leading, append=len(at)), owners[leading], is_split[leading]
     first = shards["first"].to_numpy()[rows[owners]] + at[leading] - units.offsets[owners]
+    of_runs = Packed.of_lengths(np.frombuffer(digests, "u1"), lengths * is_split * DIGEST_BYTES)
     return (
         *(shards[name].take(rows[owners]) for name in ROW_KEY),
         first,
         first + lengths,
         is_alone[leading],
         pa.array(anchors[leading], mask=~is_split),
-        Packed.of_lengths(np.frombuffer(digests, "u1"), lengths * is_split * _DIGEST).to_binary(),
+        of_runs.to_binary(),
     )
 
 
-def _identify(symbols: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, bytes]:
+def _identify(method: Method, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, bytes]:
     """For some windows, the least hash of a gram nearly as long as they are, and their digests."""
-    slack = window // 12
-    anchors = sliding_minimum(gram_hashes(symbols.astype(np.uint64), window - slack), slack + 1)
-    digests = (hashlib.sha256(symbols[at : at + window]).digest()[:_DIGEST] for at in starts)
-    return anchors[starts].view(np.int64), b"".join(digests)
+    slack = method.window // 12
+    grams = gram_hashes(symbols.astype(np.uint64), method.window - slack)
+    return sliding_minimum(grams, slack + 1)[starts].view(np.int64), method.digests(symbols, starts)

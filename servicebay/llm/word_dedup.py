@@ -1,23 +1,28 @@
 """Remove the word sequences that a corpus repeats, as revealed by recompression.
 
-Equal windows hold equal high-level symbols (see `recompression`). Those symbols are counted over
-the corpus, and the words around the shared ones are compared exactly (see `repeats`).
+Equal windows hold equal high-level symbols (see `recompression`). Each Spark round names runs and
+pairs a level higher, counts those symbols over the corpus, and carries on only the passages around
+shared ones (see `repeats`). The last round recompresses every remaining window to the top, and two
+windows are equal if their symbols are.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from servicebay.llm.packed import Packed, running_total
-from servicebay.llm.recompression import highest_symbols, recompress
-from servicebay.llm.repeats import STRETCHES_PER_SHARD, Units, removal, with_repeats
+from servicebay.llm.packed import Packed, ranges, running_total
+from servicebay.llm.recompression import highest_symbols, recompress, window_symbols
+from servicebay.llm.repeats import DIGEST_BYTES, STRETCHES_PER_SHARD, Units, removal, with_repeats
 from servicebay.llm.tasks import Columns, map_rows
 from servicebay.llm.words import Words
 
+# Lower symbols stand for so few words that nearly all of them are shared.
+_FIRST_COUNTED_LEVEL = 2
+
 
 def remove_repeated_words(
     docs: DataFrame, window: int = 35, stretches_per_shard: int = STRETCHES_PER_SHARD
@@ -41,40 +46,46 @@ def remove_repeated_words(
         return n_words, n_removed, spans, pc.binary_join(lists, pa.scalar(b" ", kept.type))
 
     outputs = "n_words long, n_removed long, spans array<struct<start long, end long>>, kept string"
-    marked = with_repeats(docs, Recompression(window), stretches_per_shard)
+    last = Recompression.for_window(window)
+    earlier = [replace(last, levels=levels) for levels in range(_FIRST_COUNTED_LEVEL, last.levels)]
+    marked = with_repeats(docs, last, stretches_per_shard, earlier)
     return map_rows(marked, compute, ["data", "toggles"], outputs, ["doc_id"])
 
 
 @dataclass(frozen=True)
 class Recompression:
-    """The `repeats.Method` for windows of words."""
+    """The `repeats.Method` for windows of words, with anchors from so many `levels`."""
 
     window: int
+    levels: int
 
-    @property
-    def rounds(self) -> int:
-        """As many as keep a context, about 1 + 10 * ((4 / 3) ** rounds - 1), to half a window."""
-        return max(int(math.log(0.9 + self.window / 20, 4 / 3)), 0)
+    @classmethod
+    def for_window(cls, window: int) -> "Recompression":
+        """As high as keeps a context, about 1 + 10 * ((4 / 3) ** levels - 1), to half a window."""
+        return cls(window, max(int(math.log(0.9 + window / 20, 4 / 3)), 0))
 
     def anchor(self, texts: Packed) -> tuple[Units, np.ndarray, np.ndarray]:
         words = Words.of(texts)
         tokens = words.hashes().values
-        levels = recompress(tokens, self.rounds if len(tokens) else 0)
+        levels = recompress(tokens, self.levels if len(tokens) else 0)
         return _units(words), *highest_symbols(levels, self.window)
 
     def classify(self, texts: Packed) -> tuple[Units, np.ndarray]:
-        """Name ever longer sequences by the names of their halves, this time without hashing."""
         words = Words.of(texts)
-        names, length = words.spellings.distinct()[1], 1
-        while length < self.window:
-            step = min(length, self.window - length)
-            pairs = pa.array(names.astype(np.int64) << 32 | np.roll(names, -step))
-            names, length = pairs.dictionary_encode().indices.to_numpy(), length + step
-        return _units(words), names
+        tokens = words.hashes()
+        starts = ranges(tokens.starts, np.maximum(tokens.lengths - self.window + 1, 0)).values
+        spelled = pa.py_buffer(self.digests(tokens.values, starts))
+        symbols = pa.Array.from_buffers(pa.binary(DIGEST_BYTES), len(starts), [None, spelled])
+        classes = np.zeros(len(tokens.values), np.int32)
+        classes[starts] = symbols.dictionary_encode().indices
+        return _units(words), classes
 
     def symbols(self, texts: Packed) -> np.ndarray:
         return Words.of(texts).hashes().values
 
+    def digests(self, symbols: np.ndarray, starts: np.ndarray) -> bytes:
+        return window_symbols(symbols, starts, self.window).tobytes()
+
 
 def _units(words: Words) -> Units:
     return Units(words.offsets, words.starts, words.ends)

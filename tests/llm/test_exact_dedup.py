@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from servicebay.llm import queries
 from servicebay.llm.byte_dedup import remove_repeated_bytes
 from servicebay.llm.packed import scramble
-from servicebay.llm.recompression import highest_symbols, recompress
+from servicebay.llm.recompression import highest_symbols, recompress, window_symbols
 from servicebay.llm.suffix_array import permuted_common_prefixes, suffix_array
 from servicebay.llm.word_dedup import remove_repeated_words
 from tests.llm.brute_force import without_repeats, words_of
@@ -83,6 +83,17 @@ def test_a_window_gets_the_same_symbol_in_any_surroundings(data, alphabet, windo
     assert symbol_at(len(before), before + content + after) == symbol_at(0, content)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=3), st.data())
+def test_windows_have_equal_symbols_exactly_if_they_are_equal(phrases, data):
+    tokens = sum(data.draw(st.lists(st.sampled_from(phrases), max_size=30)), [0])
+    window = data.draw(st.integers(1, len(tokens)))
+    starts = np.arange(len(tokens) - window + 1)
+    symbols = window_symbols(scramble(np.array(tokens, np.uint64) + 1), starts, window)
+    pairs = {(tuple(tokens[at : at + window]), symbols[at].tobytes()) for at in starts}
+    assert len(pairs) == len(dict(pairs)) == len({symbol for _, symbol in pairs})
+
+
 def test_overlapping_and_touching_repeats_by_hand(spark):
     docs = documents(spark, [(1, "abcXdefY"), (2, "-abcdef-"), (3, "zzzz"), (4, "qqq")])
     assert_same_rows(
@@ -101,6 +112,7 @@ def test_overlapping_and_touching_repeats_by_hand(spark):
     [
         (remove_repeated_bytes, bytes_by_brute_force, 200),
         (remove_repeated_words, words_by_brute_force, 35),
+        (remove_repeated_words, words_by_brute_force, 48),
         (remove_repeated_words, words_by_brute_force, 2),
     ],
 )
