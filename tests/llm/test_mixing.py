@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from itertools import cycle
 
@@ -74,3 +75,23 @@ def test_the_incomplete_epoch_prefers_quality(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_table_without_words(spark, rows):
     assert_same_rows(plan_mix(documents(spark, rows), Mix()), [(1, None, 0, 0, 0.0, 0)] * len(rows))
+
+
+def test_the_sampled_documents_are_those_that_a_plain_sort_and_sum_takes(spark):
+    rows = [(n, f"{prose(n, 5 + n % 40)} {'spam ' * (n % 7)}", "abc"[n % 3]) for n in range(150)]
+    docs, mix = documents(spark, rows), queries.TRAINING_MIX
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(mix.seed), "doc_id", "text")).collect())
+
+    def key_of(row):
+        words, uniform = words_of(row[1]), ((hashes[row[0]] % 2**64 >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / math.log(len(set(words)) + 2, len(words) + 2)
+
+    sizes, before, expected = Counter(), Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    for doc_id, text, source in sorted(rows, key=key_of):
+        epochs, remainder = divmod(targets_of(sizes)[source], sizes[source])
+        size = len(words_of(text))
+        expected.append((doc_id, epochs + (before[source] + size / 2 < remainder)))
+        before[source] += size
+    assert_same_rows(plan_mix(docs, mix).select("doc_id", "copies"), expected)
