@@ -5,193 +5,221 @@ After Amato and Savino, "Approximate similarity search in metric spaces using in
 position. Near vectors order the pivots alike, so a query reads the files of its own nearest pivots,
 ranks what it finds by Spearman's footrule, and computes exact products for the best part only.
 
-The index is partitioned by vector: each shard has its own inverted files and answers the queries a
-block at a time. So neither a popular pivot nor a flood of equal vectors can overload a task.
+The index is partitioned by vector (see `vectors`): each shard has its own inverted files and
+answers the queries a block at a time. So neither a popular pivot nor a flood of equal vectors can
+overload a task.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.llm.packed import Packed, changes, running_total
+from servicebay.llm.packed import Packed, changes
 from servicebay.llm.tasks import Columns, map_rows
-from servicebay.operators.joins import shuffle_partitions
+from servicebay.llm.vectors import as_matrix, best_per_query, is_bounded, search_in_blocks
 from servicebay.sources.scratch import materialize
 
+_VECTORS_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class Search:
     """How much a search returns, and how hard it looks.
 
-    At most `n_pivots` pivots are picked from a sample twice as large, and every vector is posted
-    under its `n_posted` nearest. A shard first reranks `rerank_factor` times `k` vectors. It then
-    goes on to all, however many, whose footrule is at least `reach` times as promising as is usual
-    among the best `k`. The defaults have a recall above 0.95 even on vectors without any cluster.
+    The `n_pivots` pivots are picked from a sample twice as large. Every vector is posted under its
+    `n_posted` nearest, and a query reads the files of its `n_read` nearest. A shard first reranks
+    `rerank_factor` times `k` vectors. It then goes on to all, however many, whose footrule is at
+    least `reach` times as promising as is usual among the best `k`. The defaults have a recall
+    above 0.95 even on vectors without any cluster.
     """
 
     k: int = 20
-    n_pivots: int = 1024
-    n_posted: int = 128
+    n_pivots: int = 4_096
+    n_posted: int = 64
+    n_read: int = 128
     rerank_factor: int = 10
-    reach: float = 0.35
+    reach: float = 0.4
     shard_vectors: int = 16_384
     block_queries: int = 16_384
 
+    def __post_init__(self):
+        if not 0 < self.n_posted <= self.n_read <= self.n_pivots <= 1 << 15:
+            raise ValueError("n_posted, n_read and n_pivots must ascend, up to 32,768")
+
 
 def nearest_neighbors(
     queries: DataFrame, vectors: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """For each query, the `k` vectors found to have the largest inner product with it.
+    """For each query, the `k` vectors of its length found to have the largest inner products.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Returns `query_id`, `rank`
     from 1, `vec_id` and `score`, the product in double precision. Ties go to the smaller id, and a
     query never finds its own id. If there are fewer than `k` candidates, all are returned.
 
-    A row takes no part if its id is null, if its vector is null, empty, zero or holds a null or
-    non-finite component, or if that has another length than most `vectors`. Rows that share an id
-    are one item, which scores as the best of them.
+    A row takes no part if its id is null, or if its vector is null, empty, zero or holds a null or
+    non-finite component. Rows of one id and length are one item, which scores as the best of them.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
-    pivots = _sample_pivots(vectors, length, search.n_pivots)
-    vectors, queries = (_with_pivots(rows, pivots, search) for rows in (vectors, queries))
-    queries = materialize(queries)
-
-    n_shards = max(math.ceil(n_vectors / search.shard_vectors), 1)
-    # Every block is sent a copy of all shards, so blocks are as large as keeps all cores busy.
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(queries.count() / search.block_queries, cores / n_shards))
-    shards = _dealt(vectors, shard=_one_of(n_shards), block=_each_of(n_blocks))
-    blocks = _dealt(queries, shard=_each_of(n_shards), block=_one_of(n_blocks))
-    found = blocks.cogroup(shards).applyInArrow(
-        lambda block, shard: _answer(block, shard, len(pivots), search),
-        "query_id long, vec_id long, score double",
+    pivots = Pivots.sampled(vectors, search.n_pivots)
+    vectors = materialize(pivots.with_permutations(vectors, search.n_posted))
+    queries = materialize(pivots.with_permutations(queries, search.n_read))
+    answer, outputs = partial(_answer, search), "query_id long, vec_id long, score double"
+    found = search_in_blocks(
+        queries, vectors, ["length"], answer, outputs, search.shard_vectors, search.block_queries
     )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
+    ranked = best_per_query(found, ["query_id"], search.k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """So many directions for every length of vector. Random ones make up for a short sample."""
+
+    by_length: Mapping[int, np.ndarray]
+    count: int
+
+    @classmethod
+    def sampled(cls, vectors: DataFrame, count: int) -> "Pivots":
+        draw, stride = F.xxhash64("vec_id", "embedding"), max(vectors.count() // (4 * count), 1)
+        sample = vectors.where(draw % stride == 0).orderBy(draw).limit(2 * count).toArrow()
+        lengths, embeddings = sample["length"].to_numpy(), sample["embedding"]
+        by_length = {
+            length: _spread_half(as_matrix(embeddings.filter(lengths == length)))
+            for length in set(lengths.tolist())
+        }
+        return cls(by_length, count)
+
+    def with_permutations(self, rows: DataFrame, n_nearest: int) -> DataFrame:
+        def compute(vectors: pa.Array) -> Columns:
+            lengths = pc.list_value_length(vectors).to_numpy()
+            nearest = np.empty((len(vectors), n_nearest), np.int16)
+            for length in np.unique(lengths):
+                alike = as_matrix(vectors.filter(lengths == length))
+                nearest[lengths == length] = self.permutations(alike, n_nearest)
+            return [Packed.of_lengths(nearest.ravel(), [n_nearest] * len(nearest)).to_lists()]
+
+        return map_rows(rows, compute, ["embedding"], "permutation array<short>", rows.columns)
+
+    def permutations(self, vectors: np.ndarray, n_nearest: int) -> np.ndarray:
+        """For each vector, the numbers of the pivots at the smallest angles, in order."""
+        pivots = self.by_length.get(vectors.shape[1], np.zeros((0, vectors.shape[1]), np.float32))
+        filling = np.random.default_rng(0).normal(size=(self.count - len(pivots), vectors.shape[1]))
+        pivots, found = np.vstack([pivots, _directions(filling)]), []
+        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+            cosines = (_directions(vectors[start : start + _VECTORS_AT_ONCE]) * -60_000) @ pivots.T
+            # With the pivot's number in its low bits, a plain selection also tells which it was.
+            keys = cosines.astype(np.int32) << 15 | np.arange(self.count, dtype=np.int32)
+            found.append(np.sort(np.partition(keys, n_nearest - 1)[:, :n_nearest]) & 0x7FFF)
+        return np.vstack(found)
 
 
 class InvertedFiles:
-    """For each pivot, the vectors that count it among their nearest, and how early they list it.
+    """For each pivot, the vectors that count it among their nearest, and at which position.
 
-    The footrule distance of two lists of n pivots, with a missing pivot put at position n, is
-    n * (n + 1) minus twice their *agreement*: the sum over shared pivots of n - the later position.
+    A query lists n pivots, and a pivot that a list lacks is put at position n. The footrule
+    distance is then a constant minus twice the *agreement*: the sum over shared pivots of n - the
+    later position.
     """
 
     def __init__(self, permutations: np.ndarray, n_pivots: int):
-        self._n_vectors, n_posted = permutations.shape
-        vectors, positions = np.divmod(np.argsort(permutations, None, "stable"), n_posted)
-        offsets = running_total(np.bincount(permutations.ravel(), minlength=n_pivots))
-        self._earliness = np.arange(n_posted, 0, -1, dtype=np.float64)
-        posted = self._earliness[positions]
-        self._files = list(zip(Packed(vectors, offsets), Packed(posted, offsets)))
-        self.chance_agreement = (self._earliness**2).sum() / n_pivots
+        self._n_vectors, self._n_posted = permutations.shape
+        by_pivot = np.argsort(permutations, None, "stable").astype(np.int32)
+        postings = np.column_stack(np.divmod(by_pivot, self._n_posted))
+        self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
+        self._files = list(Packed.of_lengths(postings, self._sizes))
 
     def agreements(self, permutation: np.ndarray) -> np.ndarray:
         files = [self._files[pivot] for pivot in permutation.tolist()]
-        gains = [np.minimum(posted, own) for (_, posted), own in zip(files, self._earliness)]
-        vectors = np.concatenate([vectors for vectors, _ in files])
-        return np.bincount(vectors, np.concatenate(gains), self._n_vectors)
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding")
-    least, greatest = F.array_min(vector), F.array_max(vector)
-    # NaN sorts above infinity, and a search that fails among nulls gives null.
-    is_finite = (least > -math.inf) & (greatest < math.inf) & ~F.array_contains(vector, math.inf)
-    is_usable = F.isnotnull("vec_id") & is_finite & ((least != 0) | (greatest != 0))
-    return rows.where(is_usable).select(F.col("vec_id").cast("long"), vector)
-
-
-def _sample_pivots(vectors: DataFrame, length: int, n_pivots: int) -> np.ndarray:
-    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots).toArrow()
-    return _spread_half(_matrix(sample["embedding"], length).astype(np.float64))
-
-
-def _spread_half(sample: np.ndarray) -> np.ndarray:
-    """Half the directions, farthest first. Near copies would crowd others out of permutations."""
-    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    chosen, closeness = [], np.full(len(sample), -np.inf)
-    while 2 * len(chosen) < len(sample):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, np.einsum("vd,d->v", directions, directions[chosen[-1]]))
-    return directions[chosen]
-
-
-def _with_pivots(rows: DataFrame, pivots: np.ndarray, search: Search) -> DataFrame:
-    """Add the `permutation`: the numbers of the pivots at the smallest angles, in order."""
-    n_posted = min(search.n_posted, len(pivots))
-
-    def compute(vectors: pa.Array) -> Columns:
-        distances = -np.einsum("vd,pd->vp", _matrix(vectors, pivots.shape[1]).astype(float), pivots)
-        nearest = np.argsort(distances, axis=1)[:, :n_posted]
-        return [Packed.of_lengths(nearest.ravel(), [n_posted] * len(nearest)).to_lists()]
+        vectors, positions = np.concatenate(files).T
+        own = np.repeat(np.arange(len(permutation), dtype=np.int32), self._sizes[permutation])
+        return np.bincount(vectors, len(permutation) - np.maximum(positions, own), self._n_vectors)
 
-    outputs = "permutation array<short>"
-    return map_rows(rows, compute, ["embedding"], outputs, rows.columns, portion_bytes=1 << 16)
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-    rows = rows.select("*", shard.alias("shard"), block.alias("block"))
-    return rows.repartition(shuffle_partitions(rows), "shard", "block").groupBy("shard", "block")
+    def chance_agreement(self, n_read: int) -> float:
+        later = np.maximum.outer(np.arange(n_read), np.arange(self._n_posted))
+        return (n_read - later).sum() / len(self._sizes)
 
 
 class Shard:
     """Some vectors, by id, with their inverted files."""
 
-    def __init__(self, rows: pa.Table, n_pivots: int, search: Search):
-        self._ids, self._vectors, permutations = _arrays(rows)
-        self._files, self._search = InvertedFiles(permutations, n_pivots), search
-        self._norms = np.linalg.norm(self._vectors, axis=1)
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, permutations: np.ndarray, search: Search
+    ):
+        self._ids, self._vectors, self._search = ids, vectors, search
+        self._files = InvertedFiles(permutations, search.n_pivots)
+        self._chance = self._files.chance_agreement(search.n_read)
+        self._norms = np.linalg.norm(vectors, axis=1)
+        # Copies of one vector take one place among those that are reranked first.
+        self._different = np.unique(permutations, axis=0, return_index=True)[1]
+        self._n_surplus = len(ids) - changes(ids).sum()
 
     def nearest(
         self, query_id: int, vectors: np.ndarray, permutations: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best ids and their scores for one query, which may have several vectors."""
-        others = np.flatnonzero(self._ids != query_id)
+        own = slice(self._ids.searchsorted(query_id), self._ids.searchsorted(query_id, "right"))
         depth = self._search.rerank_factor * self._search.k
-        if len(others) > depth:
-            # The footrule tells angles apart; a product also grows with the vector's length.
+        if len(self._different) - (own.stop - own.start) <= depth:
+            rows = np.flatnonzero(self._ids != query_id)
+        else:
+            # Agreement grows about exponentially with the cosine. Length counts in a product too.
             agreements = np.max([self._files.agreements(each) for each in permutations], axis=0)
-            promise = (agreements - self._files.chance_agreement) * self._norms
-            cutoff = np.partition(promise[others], -depth)[-depth]
-            best, _ = self._rerank(others[promise[others] >= cutoff], vectors)
-            usual = np.median(promise[best])
+            promise = np.log((agreements / self._chance + 1) / 2, dtype=np.float32) * self._norms
+            promise[own] = -np.inf
+            cutoff = np.partition(promise[self._different], -depth)[-depth]
+            best, _ = self._rerank(np.flatnonzero(promise >= cutoff), vectors)
+            usual = np.sort(promise[best])[len(best) // 2]
             cutoff = min(cutoff, usual - (1 - self._search.reach) * abs(usual))
-            others = others[promise[others] >= cutoff]
-        best, scores = self._rerank(others, vectors)
+            rows = np.flatnonzero(promise >= cutoff)
+        best, scores = self._rerank(rows, vectors)
         return self._ids[best], scores
 
     def _rerank(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a BLAS product, this gives equal vectors equal scores wherever they lie.
-        scores = np.einsum("vd,qd->vq", self._vectors[rows], vectors).max(axis=1)
+        scores = np.einsum("vd,qd->qv", self._vectors.take(rows, axis=0), vectors).max(axis=0)
+        if len(rows) > (enough := self._search.k + self._n_surplus):
+            is_contender = scores >= np.partition(scores, -enough)[-enough]
+            rows, scores = rows[is_contender], scores[is_contender]
         order = np.argsort(-scores, kind="stable")
         _, firsts = np.unique(self._ids[rows[order]], return_index=True)
         best = order[np.sort(firsts)[: self._search.k]]
         return rows[best], scores[best]
 
 
-def _answer(block: pa.Table, rows: pa.Table, n_pivots: int, search: Search) -> pa.Table:
+def _usable(rows: DataFrame) -> DataFrame:
+    vector = F.col("embedding")
+    is_nonzero = (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
+    usable = rows.where(F.isnotnull("vec_id") & is_bounded(vector, math.inf) & is_nonzero)
+    return usable.select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("length"))
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    return (vectors / lengths).astype(np.float32)
+
+
+def _spread_half(sample: np.ndarray) -> np.ndarray:
+    """Half the directions, farthest first. Near copies would crowd others out of permutations."""
+    directions = _directions(sample)
+    chosen, closeness = [], np.full(len(sample), -np.inf, np.float32)
+    while 2 * len(chosen) < len(sample) and closeness.min() < 0.999:
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, np.einsum("vd,d->v", directions, directions[chosen[-1]]))
+    return directions[chosen]
+
+
+def _answer(search: Search, block: pa.Table, rows: pa.Table) -> pa.Table:
     """The best `k` of one shard for each query of a block."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(block) and len(rows):
-        shard, (ids, vectors, permutations) = Shard(rows, n_pivots, search), _arrays(block)
+        shard, (ids, vectors, permutations) = Shard(*_arrays(rows), search), _arrays(block)
         for own in np.split(np.arange(len(ids)), np.flatnonzero(changes(ids))[1:]):
             best, scores = shard.nearest(ids[own[0]], vectors[own], permutations[own])
             found.append((np.full(len(best), ids[own[0]]), best, scores))
@@ -200,10 +228,6 @@ def _answer(block: pa.Table, rows: pa.Table, n_pivots: int, search: Search) -> p
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids, vectors and permutations of the different rows, by id."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], -1).astype(np.float64)
+    ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]).astype(np.float64)
     _, once = np.unique(np.column_stack([ids, vectors.view(np.int64)]), axis=0, return_index=True)
-    return ids[once], vectors[once], _matrix(rows["permutation"], -1)[once]
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+    return ids[once], vectors[once], as_matrix(rows["permutation"])[once]

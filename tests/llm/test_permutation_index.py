@@ -70,3 +70,13 @@ def test_odd_rows_and_ties(spark):
 def test_a_table_without_candidates(spark, rows):
     table = embeddings(spark, rows)
     assert nearest_neighbors(table, table).count() == 0
+
+
+def test_every_length_is_searched_among_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3.0, 1.0]), (20, [2.0]), (21, [-1.0])]
+    rows += [(vec_id, [1.0, 1.0, float(vec_id)]) for vec_id in (40, 41, 42)]
+    table = embeddings(spark, rows)
+    assert_same_rows(
+        nearest_neighbors(table.where("vec_id % 20 = 0"), table),
+        [(0, 1, 1, 3.0), (20, 1, 21, -2.0), (40, 1, 42, 1682.0), (40, 2, 41, 1642.0)],
+    )
