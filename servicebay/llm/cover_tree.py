@@ -121,7 +121,8 @@ class CoverTree:
             centers.append(rows[furthest])
         is_node = np.bincount(nearest) >= FEWEST_IN_NODE
         node.leaves = rows[~is_node[nearest]]
-        node.children = [self._node(centers[at], rows[nearest == at]) for at in is_node.nonzero()[0]]
+        for number in np.flatnonzero(is_node):
+            node.children.append(self._node(centers[number], rows[nearest == number]))
         return node.children
 
 
@@ -146,7 +147,8 @@ class Search:
         tree, windows = self._tree, self._windows
         cosines = self.directions[queries] @ tree.points[leaves, :-1].T
         self.n_compared += cosines.size
-        is_near = (cosines >= self.floors[queries, None]) & (cosines <= self.ceilings[queries, None])
+        is_near = cosines >= self.floors[queries, None]
+        is_near &= cosines <= self.ceilings[queries, None]
         at_query, at_leaf = np.divmod(np.flatnonzero(is_near), len(leaves))
         queries, rows = queries[at_query], leaves[at_leaf]
         fits = np.abs(cosines[at_query, at_leaf]) * self._scales[queries] < 1.5 * MAX_SCORE

@@ -45,7 +45,7 @@ class Triples:
 def mine_hard_negatives(
     rows: DataFrame, is_anchor: Column, triples: Triples = Triples()
 ) -> DataFrame:
-    """Triples for the anchors among `rows`, which have `vec_id`, `embedding` and an integer `label`.
+    """Triples for the anchors among `rows` of `vec_id`, `embedding` and an integer `label`.
 
     A row's score is its inner product with the anchor; higher scores come first, then smaller ids.
     The positives are the first other rows of the anchor's label, and the negatives of a positive

@@ -58,8 +58,9 @@ def remove_shared_lines(
 
     def find_drops() -> DataFrame:
         lines = materialize(_hashed_lines(texts, sharing))
-        probed = index or _index(lines, sharing)
-        shared = probed.probe(lines.drop("is_first"), sharing.min_documents, 2 * sharing.shard_lines)
+        shared = (index or _index(lines, sharing)).probe(
+            lines.drop("is_first"), sharing.min_documents, 2 * sharing.shard_lines
+        )
         dropped = shared.where(F.col("key_id") != F.col("first_id"))
         return dropped.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("dropped"))
 
@@ -73,7 +74,7 @@ def _index(lines: DataFrame, sharing: Sharing) -> LineIndex:
 
 
 def _hashed_lines(texts: DataFrame, sharing: Sharing) -> DataFrame:
-    """Each `line` that is long enough, by number, and whether it `is_first` of its key in a text."""
+    """Each long enough `line`, by number, and whether it `is_first` of its key in its text."""
     outputs = "line int, high long, low long, is_first boolean"
     compute = partial(_hash_keys, sharing.min_length)
     return expand_rows(texts.where(F.isnotnull("doc_id")), compute, ["data"], outputs, ROW_KEY)

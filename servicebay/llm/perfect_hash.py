@@ -53,4 +53,5 @@ class PerfectHash:
 
 
 def _places(high: np.ndarray, low: np.ndarray, row: int, n_words: int) -> np.ndarray:
-    return (scramble(scramble(high + np.uint64(row)) + low) % np.uint64(64 * n_words)).view(np.int64)
+    hashes = scramble(scramble(high + np.uint64(row)) + low)
+    return (hashes % np.uint64(64 * n_words)).view(np.int64)

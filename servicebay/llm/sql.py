@@ -8,7 +8,8 @@ COLLOCATIONS = rf"""
 WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
     FROM documents,
-         unnest(regexp_split_to_array({_LOWERED.format(text="text")}, '[.,;:!?\x0A-\x0D]')) p(piece)),
+         unnest(regexp_split_to_array({_LOWERED.format(text="text")},
+                                      '[.,;:!?\x0A-\x0D]')) p(piece)),
 counts AS MATERIALIZED (
     SELECT lang, phrase, size, count(*) AS f
     FROM (SELECT lang, size, unnest([array_to_string(words[i:i + size - 1], ' ')

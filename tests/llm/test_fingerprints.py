@@ -34,7 +34,8 @@ def hashes_of(text):
 
 def rungs_up_to(length):
     """The numbers with no more than three significant bits."""
-    return sorted(rung for rung in {m << bits for m in range(8) for bits in range(32)} if rung <= length)
+    rungs = {leading << zeros for leading in range(8) for zeros in range(32)}
+    return sorted(rung for rung in rungs if rung <= length)
 
 
 def fingerprint_of(text):

@@ -3,6 +3,7 @@ import hashlib
 import json
 import random
 import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +74,11 @@ def test_any_rules_merge_in_parts_as_they_do_one_pair_at_a_time(generator, part_
     for made in range(2, 16):
         pair = generator.randrange(made), generator.randrange(made)
         merges.setdefault(pair, (generator.randrange(4), made))
-    words = [generator.choices([0, 1], k=size) * generator.randint(1, 8) for size in (0, 1, 2, 3, 20)]
+    words = [generator.choices([0, 1], k=n) * generator.randint(1, 8) for n in (0, 1, 2, 3, 20)]
     packed = Packed.of_lengths(np.array(sum(words, [])), list(map(len, words)))
     merged = MergeRules.of(merges).apply(packed, part_symbols)
     for word in words:
-        while due := [(merges[p][0], at, p) for at, p in enumerate(zip(word, word[1:])) if p in merges]:
+        while due := [(merges[p][0], at, p) for at, p in enumerate(pairwise(word)) if p in merges]:
             _, at, pair = min(due)
             word[at : at + 2] = [merges[pair][1]]
     assert [each.tolist() for each in merged] == words

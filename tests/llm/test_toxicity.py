@@ -91,7 +91,8 @@ def test_scores_are_those_of_a_plain_computation(model):
         words = letters_of(text)
         starts = range(0, max(len(words) - 255, 1), 256)
         passages = [words[start:end] for start, end in zip(starts, [*starts[1:], None])]
-        logit = max(plain_logit(each, model.vocabulary, model.weights) for each in [words, *passages])
+        passages.append(words)
+        logit = max(plain_logit(each, model.vocabulary, model.weights) for each in passages)
         assert score == pytest.approx(1 / (1 + math.exp(-logit)))
 
 
@@ -99,8 +100,8 @@ def test_the_gradient_is_that_of_the_plain_loss():
     texts, labels = ["women are trash", "lunch with women", "trash talk", "lunch"], [1, 0, 1, 0]
     training, vocabulary = Training(fairness=2.0), Features.of(pa.array(texts)).vocabulary
     pairs = list(swapped_sentences(pa.array(texts), training.identity_terms))
-    generator = np.random.default_rng(0)
-    lifts, weights = generator.uniform(4, 40, len(vocabulary)), generator.random(len(vocabulary) + 2)
+    generator, width = np.random.default_rng(0), len(vocabulary)
+    lifts, weights = generator.uniform(4, 40, width), generator.random(width + 2)
 
     def loss(weights):
         def logit(text):

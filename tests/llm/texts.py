@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ ODD_TEXTS = [None, "", " ", " \t\r\n", "one", "a\x00b", "née\xa0中文 😀▁x
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """anchor bucket copies data first ids kept key key_hash key_id n_tokens party rank
-row score secrets size target tile toggles words _0""".split()
+row score secrets size target tile toggles words _0 a count group high length line phrase shard
+windows""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -43,3 +45,9 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
 def sample(folder: Path, table: str, *columns: str) -> list[tuple]:
     values = pq.read_table(folder / f"{table}.parquet").to_pydict()
     return list(zip(*(values[name] for name in columns)))
+
+
+def run_corpus_sql(folder: Path, query: str) -> pa.Table:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return pa.table(database.sql(query))
