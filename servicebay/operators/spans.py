@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import is_true, none_null
+from servicebay.operators.search import last_where
 
 
 def merge_spans(
@@ -40,8 +41,8 @@ def merge_spans(
 
 
 def collect_spans(*labels: str) -> Column:
-    """Aggregates merged periods, at most one per two calendar days and key, into an array."""
-    return F.collect_list(F.struct(*labels, "after", "until"))
+    """Aggregates merged periods, at most one per two calendar days and key, into a sorted array."""
+    return F.sort_array(F.collect_list(F.struct(*labels, "after", "until")))
 
 
 def is_within(span: Column, day: Column) -> Column:
@@ -49,5 +50,5 @@ def is_within(span: Column, day: Column) -> Column:
 
 
 def covers(spans: Column, day: Column) -> Column:
-    """Whether the day lies in one of the spans; false if either is null."""
-    return is_true(F.exists(spans, lambda span: is_within(span, day)))
+    """Whether the day lies in one of some disjoint, sorted spans; false if either is null."""
+    return is_true(day <= last_where(spans, lambda span: span["after"] < day)["until"])
