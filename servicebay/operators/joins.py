@@ -82,7 +82,7 @@ def look_up_salted(
     if is_small(keys) or _will_be_broadcast(side):
         return rows.join(side, on, how)
     salts = shuffle_partitions(rows)
-    hot = _hot_hashes(keys, on, salts)
+    hot = hot_hashes(keys, on, salts)
     if not hot:
         # With very many partitions, a key that is too rare for the sketch can still overfill one.
         return look_up(rows, side, on, how) if salts > MAX_HOT_KEYS else rows.join(side, on, how)
@@ -95,7 +95,7 @@ def look_up_spread(rows: DataFrame, side: DataFrame, on: str, how: str = "inner"
     All columns spread the rows. If no key is hot an arbitrary hash stands in, since Spark would
     fold an empty list away, and the salt with it.
     """
-    hot = _hot_hashes(rows, [on], shuffle_partitions(rows))
+    hot = hot_hashes(rows, [on], shuffle_partitions(rows))
     return _salted(rows, side, [on], how, hot or [0], rows.columns)
 
 
@@ -210,7 +210,7 @@ def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
-def _hot_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
+def hot_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
     """The hashes of the keys that would fill more than a partition each, from a one-row sketch."""
     frequent = F.expr(f"approx_top_k(key, {min(partitions, MAX_HOT_KEYS)}, {4 * MAX_HOT_KEYS})")
     counts, total = rows.select(F.xxhash64(*on).alias("key")).agg(frequent, F.count("*")).first()

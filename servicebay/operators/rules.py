@@ -3,10 +3,14 @@
 A rule whose condition is unknown because of a null is not broken.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,6 +163,32 @@ def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _decide(suspects, rules, [*rows.columns, "copies"])
 
 
+class RuleViolation(ValueError):
+    """An all-or-nothing write had a row that breaks a rule. Nothing was published."""
+
+
+def failing_on(rejected: DataFrame, table: str, is_fatal: Column | bool = True) -> DataFrame:
+    """Rejected rows, such that a task fails with a fatal row's message as soon as it reaches it.
+
+    Written in the place of a quarantine, this makes a commit strict without a pass of its own.
+    """
+    message = F.format_string("%s breaks %s: %s", F.lit(table), "rule", "message")
+    failure = F.when(F.isnotnull("rule") & is_fatal, F.raise_error(message))
+    return rejected.withColumn("message", failure.otherwise(F.col("message")))
+
+
+@contextmanager
+def raising_violations() -> Iterator[None]:
+    """Turn the failure of a job on rows of `failing_on` into a `RuleViolation`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        raised = re.search(r"(?s)USER_RAISED_EXCEPTION] (\S+ breaks .*?) SQLSTATE", str(failure))
+        if not raised:
+            raise
+        raise RuleViolation(raised[1]) from failure
+
+
 def _flag_names(rules: Sequence[Rule]) -> list[str]:
     return [f"_breaks_{position}" for position in range(len(rules))]
 

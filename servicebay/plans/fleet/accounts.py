@@ -7,7 +7,7 @@ from servicebay.functions.logic import or_zero
 from servicebay.operators.changes import assign
 from servicebay.operators.joins import look_up_salted, union_all
 from servicebay.plans.fleet.follow_ups import duplicate_customer_groups
-from servicebay.plans.writes.journal import rewrite
+from servicebay.plans.writes.journal import having, revise, rewrite
 from servicebay.sources.requests import PROFILE
 from servicebay.sources.schema import CENTER
 from servicebay.sources.scratch import materialize
@@ -35,8 +35,8 @@ def merge_duplicate_customers(
     def first_known(name: str) -> Column:
         return F.min_by(name, F.when(F.isnotnull(name), F.col("customer_id"))).alias(name)
 
-    def moved(table: str) -> DataFrame:
-        rows = look_up_salted(db[table], moves, "customer_id", "left")
+    def moved(rows: DataFrame) -> DataFrame:
+        rows = look_up_salted(rows, moves, "customer_id", "left")
         return rows.withColumn("customer_id", F.coalesce("group_id", "customer_id"))
 
     accounts = db["customers"].withColumnRenamed("id", "customer_id")
@@ -44,7 +44,7 @@ def merge_duplicate_customers(
     survivors = db["customers"].join(moves, F.col("id") == F.col("customer_id"), "left_anti")
     store.commit(
         rewrite("customers", assign(survivors, groups.agg(*map(first_known, DETAILS)), ["id"])),
-        *(rewrite(table, moved(table)) for table in HOLDINGS),
+        *(revise(db, store, table, having(moves.drop("group_id")), moved) for table in HOLDINGS),
     )
 
     held = {count: store.read(table).select("customer_id") for table, count in HOLDINGS.items()}

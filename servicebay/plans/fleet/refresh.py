@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import none_null, or_zero
-from servicebay.operators.changes import assign, increased
+from servicebay.operators.changes import increased
 from servicebay.operators.joins import look_up_salted, union_all
 from servicebay.operators.rules import judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.inserts import insert_rules, new_rows
-from servicebay.plans.writes.journal import Change, Journal, passed, rewrite, verdicts_in
+from servicebay.plans.writes.journal import Change, Journal, passed, reassign, verdicts_in
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Replace, Store, Upsert, open_store
@@ -60,7 +60,7 @@ def latest_service_change(db: Tables, store: Store) -> Change:
         .where(old_date.isNull() | (old_date < F.col("latest_service_date")))
         .select(PLATE, "old_service_type", old_date, "latest_service_type", "latest_service_date")
     )
-    return Change(changes, [rewrite("vehicles", assign(db["vehicles"], changes, [PLATE]))])
+    return Change(changes, [reassign(db, store, "vehicles", changes)])
 
 
 def refresh_daily_visits(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:

@@ -27,6 +27,8 @@ from servicebay.sources.tables import Tables
 
 EARLIEST_YEAR, LATEST_YEAR = 1886, 2022
 
+SECOND_MANAGER, SECOND_RECEPTIONIST = "second_manager", "second_receptionist"
+
 STOCK_NUMBERS = (
     "delivery_window",
     "current_quantity",
@@ -285,7 +287,7 @@ class Rulebook:
 
     def _one_per_post(self) -> Unique:
         return Unique(
-            F.when(F.col("role") == MANAGER, "second_manager").otherwise("second_receptionist"),
+            F.when(F.col("role") == MANAGER, SECOND_MANAGER).otherwise(SECOND_RECEPTIONIST),
             [CENTER, "role"],
             first_by=self.arrival or "id",
             taken=self._stored("employees"),
@@ -320,6 +322,13 @@ class Rulebook:
         return self.db[table] if self.arrival else None
 
 
+def fault_names(rules: Sequence[Rule]) -> list[str]:
+    """The names under which some rules can be reported. The one on posts goes by the row's role."""
+    posts = (SECOND_MANAGER, SECOND_RECEPTIONIST)
+    names = (posts if isinstance(rule.name, Column) else [rule.name] for rule in rules)
+    return sorted(set().union(*names))
+
+
 def _at_least(name: str, column: str, bound: int) -> Check:
     return Check(name, [column], F.col(column) < bound, f"below {bound}")
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from servicebay.functions.clock import add_hours
 from servicebay.functions.dates import week_of
 from servicebay.functions.parsing import parse_date
-from servicebay.operators.joins import look_up_salted, shared
+from servicebay.operators.joins import shared
 from servicebay.operators.ranking import highest, latest_as_of
 from servicebay.plans.billing.invoices import INVOICE_CUTOFF
-from servicebay.plans.workshop.lines import hours_of
+from servicebay.plans.workshop.lines import hours_of, with_vehicle
 from servicebay.sources.requests import requests_of
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.tables import Source, open_tables
@@ -26,7 +26,7 @@ def visits_with_vehicle(spark: SparkSession, source: Source) -> DataFrame:
     """Each visit of a known vehicle, with what was on the lift."""
     db = open_tables(spark, source)
     vehicles = db["vehicles"].select(PLATE, "maker", "model", "manufacture_year")
-    visits = look_up_salted(db["service_history"], vehicles, PLATE)
+    visits = with_vehicle(db, db["service_history"], vehicles, "inner")
     return visits.select("id", "service_date", *vehicles.columns)
 
 

@@ -17,6 +17,24 @@ from servicebay.sources.tables import Source, open_tables
 
 REPORT_INPUTS = (*BILLING_INPUTS, "customers", "stock_levels", "sites")
 
+# The reports, slowest first, and the options that each takes.
+REPORTS = {
+    invoice_itemized: ("as_of", "customer_id"),
+    invoice: ("as_of", "customer_id"),
+    owners.customers_missing_service: ("service_type",),
+    owners.customers_unserviced: (),
+    parts.most_used_parts: ("center_id",),
+    parts.best_stock_source: ("part_name",),
+    parts.inventory_levels: ("center_id",),
+    vehicles.most_repaired_models: ("base_type",),
+    vehicles.warrantied_repairs: ("end_date", "base_type"),
+    vehicles.avg_mileage_by_service: (),
+    vehicles.avg_mileage_by_center: (),
+    workload.top_mechanics: (),
+    workload.avg_weekly_hours: (),
+    workload.avg_daily_visits: (),
+}
+
 
 def publish_reports(
     spark: SparkSession,
@@ -37,26 +55,19 @@ def publish_reports(
     already published from the same input and parameters is skipped, so a stopped run resumes.
     """
     db, store = open_tables(spark, source), open_store(spark, store)
-    reports = {
-        invoice_itemized: {"as_of": as_of, "customer_id": customer_id},
-        invoice: {"as_of": as_of, "customer_id": customer_id},
-        owners.customers_missing_service: {"service_type": service_type},
-        owners.customers_unserviced: {},
-        parts.most_used_parts: {"center_id": center_id},
-        parts.best_stock_source: {"part_name": part_name},
-        parts.inventory_levels: {"center_id": center_id},
-        vehicles.most_repaired_models: {"base_type": base_type},
-        vehicles.warrantied_repairs: {"end_date": end_date, "base_type": base_type},
-        vehicles.avg_mileage_by_service: {},
-        vehicles.avg_mileage_by_center: {},
-        workload.top_mechanics: {},
-        workload.avg_weekly_hours: {},
-        workload.avg_daily_visits: {},
+    options = {
+        "service_type": service_type,
+        "base_type": base_type,
+        "as_of": as_of,
+        "end_date": end_date,
+        "center_id": center_id,
+        "customer_id": customer_id,
+        "part_name": part_name,
     }
     inputs = db.fingerprint(REPORT_INPUTS)
 
     def publish(report: Callable[..., DataFrame]) -> DataFrame:
-        name, parameters = report.__name__, reports[report]
+        name, parameters = report.__name__, {each: options[each] for each in REPORTS[report]}
         stamp = f"{inputs} {parameters}"
         if not store.is_stamped(name, stamp):
             store.commit(Replace(name, report(spark, db, **parameters)), stamp=stamp)
@@ -67,4 +78,4 @@ def publish_reports(
             F.lit(len(published.columns)).alias("column_count"),
         )
 
-    return union_all(in_parallel(spark, publish, reports))
+    return union_all(in_parallel(spark, publish, REPORTS))

@@ -58,7 +58,12 @@ def vehicle_models(db: Tables) -> DataFrame:
 
 
 def with_vehicle(db: Tables, visits: DataFrame, vehicles: DataFrame, how: str) -> DataFrame:
-    """Join some visits of `db` to one row per plate. This is the one large join of most jobs."""
+    """Join some visits of `db` to one row per plate. This is the one large join of most jobs.
+
+    In a named database both tables lie in buckets of plates, and nothing is shuffled.
+    """
+    if (history := db.bucketed("service_history")) and visits is history.rows:
+        return history.look_up(vehicles, how)
     return look_up_salted(visits, vehicles, PLATE, how, keys=db["service_history"])
 
 

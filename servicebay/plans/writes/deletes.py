@@ -1,15 +1,18 @@
 """Delete rows on request: refuse what is still referred to, and take dependent rows along."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import is_true, or_zero
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted, union_all
+from servicebay.parallel import in_parallel
 from servicebay.plans.quality import references as to
 from servicebay.plans.quality.references import CASCADE, FOREIGN_KEYS, RESTRICT, ForeignKey
-from servicebay.plans.writes.journal import Journal, passed, rewrite
+from servicebay.plans.writes.journal import Journal, having, lacking, passed, revise, rewrite
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Location
+from servicebay.sources.store import Location, Store, Transform, Write
 from servicebay.sources.tables import Source, Tables, open_for_writing, open_tables
 
 DELETES = {
@@ -46,9 +49,10 @@ def delete_cascade(spark: SparkSession, source: Source, store: Location = None)
     requests = journal.unseen(delete_requests(db["write_requests"]))
     if requests is not None:
         judged = judge_deletes(db, requests)
-        tables = {table: db[table] for table, _, _ in _removals() if table not in store}
-        tables |= after_deletes(db, passed(judged))
-        store.commit(*map(rewrite, tables, tables.values()), *journal.record(judged))
+        unstored = [table for table, _, _ in _removals() if table not in store]
+        writes = {table: rewrite(table, db[table]) for table in unstored}
+        writes |= {write.table: write for write in delete_writes(db, store, passed(judged))}
+        store.commit(*writes.values(), *journal.record(judged))
     after = _sizes(Tables.in_store(store), "rows_after")
     return (
         union_all([before, after])
@@ -97,21 +101,40 @@ def judge_deletes(db: Tables, requests: DataFrame) -> DataFrame:
 
 def after_deletes(db: Tables, deletes: DataFrame) -> dict[str, DataFrame]:
     """The tables that `deletes` affect, without the rows that they take out."""
+    return {table: remaining(db[table]) for table, _, remaining in _effects(deletes)}
+
+
+def delete_writes(db: Tables, store: Store, deletes: DataFrame) -> list[Write]:
+    """The writes that take out what `deletes` reach. Files without such a row stay as they are."""
+    return in_parallel(db.spark, lambda effect: revise(db, store, *effect), _effects(deletes))
+
+
+def _effects(deletes: DataFrame) -> list[tuple[str, Transform, Transform]]:
+    """Each affected table, with what keeps its touched rows and what leaves its remaining ones."""
     doomed = materialize(deletes.select(TARGET).distinct())
     (kinds,) = doomed.agg(F.collect_set("kind")).first()
 
     def ids(kind: str, column: str) -> DataFrame:
         return doomed.where(F.col("kind") == kind).select(F.col("row_id").alias(column))
 
-    tables = {}
+    gone: dict[str, list[DataFrame]] = {"service_types": []} if "delete_task" in kinds else {}
     for table, kind, column in _removals():
         if kind in kinds:
-            rows, gone = tables.get(table, db[table]), ids(kind, column)
-            tables[table] = look_up_salted(rows, gone, column, "left_anti", keys=db[table])
-    if "delete_task" in kinds:
-        types = tables.get("service_types", db["service_types"])
-        tables["service_types"] = _without_tasks(types, ids("delete_task", "task"))
-    return tables
+            gone.setdefault(table, []).append(ids(kind, column))
+
+    def effect_on(table: str) -> tuple[str, Transform, Transform]:
+        loses_tasks = table == "service_types" and "delete_task" in kinds
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows if loses_tasks else union_all(having(keys)(rows) for keys in gone[table])
+
+        def remaining(rows: DataFrame) -> DataFrame:
+            rows = reduce(DataFrame.transform, map(lacking, gone[table]), rows)
+            return _without_tasks(rows, ids("delete_task", "task")) if loses_tasks else rows
+
+        return table, touched, remaining
+
+    return list(map(effect_on, gone))
 
 
 def _removals() -> list[tuple[str, str, str]]:

@@ -1,4 +1,8 @@
-"""Insert, update and delete from a DataFrame instead of from requests, under the same rules."""
+"""Insert, update and delete from a DataFrame instead of from requests, under the same rules.
+
+Updates and deletes rewrite only the files that hold a touched row. With `all_or_nothing`, a bad row
+fails the write itself with a `RuleViolation`, and nothing is published.
+"""
 
 from dataclasses import replace
 
@@ -6,14 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.logic import any_null
-from servicebay.operators.changes import assign, one_per_key
-from servicebay.operators.joins import look_up_salted
-from servicebay.operators.rules import Check, Reference, Rule, Unique, judge
+from servicebay.operators.changes import one_per_key
+from servicebay.operators.rules import (
+    Check,
+    Reference,
+    Rule,
+    Unique,
+    failing_on,
+    judge,
+    raising_violations,
+)
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.quality.validation import faulty_plans
-from servicebay.plans.writes.deletes import DELETES, after_deletes, judge_deletes
+from servicebay.plans.writes.deletes import DELETES, delete_writes, judge_deletes
 from servicebay.plans.writes.inserts import readable
-from servicebay.plans.writes.journal import extend, passed, quarantine, rewrite, with_outcome
+from servicebay.plans.writes.journal import (
+    extend,
+    having,
+    lacking,
+    passed,
+    quarantine,
+    reassign,
+    revise,
+    with_outcome,
+)
 from servicebay.sources.requests import conform
 from servicebay.sources.schema import TABLES
 from servicebay.sources.scratch import materialize
@@ -21,10 +41,6 @@ from servicebay.sources.store import Store, Write
 from servicebay.sources.tables import Tables
 
 
-class RuleViolation(ValueError):
-    """An all-or-nothing write had a row that breaks a rule. Nothing was written."""
-
-
 def append_rows(
     db: Tables,
     store: Store,
@@ -37,16 +53,16 @@ def append_rows(
     """Append the rows that obey the table's rules, and return each row with its `outcome`.
 
     Text is converted to the declared types, and omitted columns are null. Repeated rows count
-    once; of rows that compete for a key, the one that sorts first wins. Bad rows are quarantined
-    unless `all_or_nothing` has the first one raise. `policy` goes to the `Rulebook`.
+    once; of rows that compete for a key, the one that sorts first wins. Bad rows are quarantined.
+    `policy` goes to the `Rulebook`.
     """
     db, columns = Tables.in_store(store, db), TABLES[table].columns
     book = Rulebook(db, arrival="_row", **policy)
     rows = conform(rows, TABLES[table]).distinct().withColumn("_row", F.struct(*columns))
     rules = [readable(), *_table_rules(book, table, rows), *_password_format(book, table)]
     judged = judge(rows, rules).drop("_row", "unreadable")
-    rejections = _rejections(store, f"append_{table}", judged, all_or_nothing)
-    store.commit(*extend(db, store, table, passed(judged)), *rejections)
+    writes = extend(db, store, table, passed(judged))
+    _commit(store, "append", table, judged, writes, all_or_nothing)
     return with_outcome(judged).drop("password")
 
 
@@ -70,7 +86,7 @@ def update_rows(
 
     asked = conform(changes, declared).select(*changes.columns, "unreadable")
     asked = materialize(one_per_key(asked, key, "_new"))
-    stored = look_up_salted(db[table], asked.select(key), key, "left_semi")
+    stored = having(asked.select(key))(db[table])
     matched = asked.join(one_per_key(stored, key, "_old"), key, "left")
     changed = matched.where(F.isnotnull("_old") | any_null(key)).select(
         "_new.*",
@@ -86,8 +102,8 @@ def update_rows(
         *(book.passwords(table) if "password" in changes.columns else []),
     ]
     judged = judge(changed, rules).select(*declared.columns, "rule", "message")
-    rejections = _rejections(store, f"update_{table}", judged, all_or_nothing)
-    store.commit(rewrite(table, assign(db[table], passed(judged), key)), *rejections)
+    writes = [reassign(db, store, table, passed(judged))]
+    _commit(store, "update", table, judged, writes, all_or_nothing)
     return with_outcome(judged).drop("password")
 
 
@@ -104,15 +120,16 @@ def delete_rows(
         (key,) = DELETES[kind].columns
         requests = keys.select(F.lit(kind).alias("kind"), F.col(key).alias("row_id")).distinct()
         judged = judge_deletes(db, requests)
-        tables = after_deletes(db, passed(judged))
+        writes = delete_writes(db, store, passed(judged))
         judged = judged.drop("kind").withColumnRenamed("row_id", key)
     else:
         key = list(TABLES[table].key)
-        exists = Reference("unknown_id", key, db[table].select(key), "row", required=True)
-        judged = materialize(judge(keys.select(key).distinct(), [exists]))
-        tables = {table: look_up_salted(db[table], passed(judged), key, "left_anti")}
-    rejections = _rejections(store, f"delete_{table}", judged, all_or_nothing)
-    store.commit(*map(rewrite, tables, tables.values()), *rejections)
+        asked = materialize(keys.select(key).distinct())
+        stored = having(asked)(db[table].select(key))
+        exists = Reference("unknown_id", key, stored, "row", required=True)
+        judged = materialize(judge(asked, [exists]))
+        writes = [revise(db, store, table, having(passed(judged)), lacking(passed(judged)))]
+    _commit(store, "delete", table, judged, writes, all_or_nothing)
     return with_outcome(judged)
 
 
@@ -141,9 +158,12 @@ def _password_format(book: Rulebook, table: str) -> list[Check]:
     return [rule for rule in book.passwords(table) if rule.name != "empty"]
 
 
-def _rejections(store: Store, name: str, judged: DataFrame, all_or_nothing: bool) -> list[Write]:
-    if not all_or_nothing:
-        return [quarantine(store, name, judged)]
-    if fault := judged.where(F.isnotnull("rule")).select("rule", "message").first():
-        raise RuleViolation(f"{fault.rule}: {fault.message}")
-    return []
+def _commit(
+    store: Store, action: str, table: str, judged: DataFrame, writes: list[Write], is_strict: bool
+) -> None:
+    rejections = quarantine(store, f"{action}_{table}", judged)
+    if is_strict:
+        rejected = judged.where(F.isnotnull("rule")).drop("password")
+        rejections = replace(rejections, rows=failing_on(rejected, table))
+    with raising_violations():
+        store.commit(*writes, rejections)

@@ -13,6 +13,7 @@ from servicebay.operators.joins import look_up_salted, with_membership
 from servicebay.operators.rules import Check, Rule, judge
 from servicebay.plans.quality.rulebook import Rulebook
 from servicebay.plans.writes.journal import Journal, extend, passed
+from servicebay.sources.key_filters import rows_with_keys
 from servicebay.sources.requests import requests_of
 from servicebay.sources.schema import CENTER, PENDING
 from servicebay.sources.scratch import materialize
@@ -87,7 +88,7 @@ def admit(db: Tables, store: Store, kind: str, write_requests: DataFrame, **poli
     requests = journal.unseen(new_rows(write_requests, kind))
     if requests is None:
         return
-    book = Rulebook(db, arrival="request_id", **policy)
+    book = Rulebook(_with_rivals_only(db, store, kind, requests), arrival="request_id", **policy)
     judged = judge(requests, insert_rules(book, kind))
     if kind == "add_employee":
         judged = without_faulty_passwords(judged, book.passwords("employees")).withColumn(
@@ -124,6 +125,14 @@ def without_faulty_passwords(people: DataFrame, rules: list[Check]) -> DataFrame
     return people.withColumn("password", F.when(~faulty, F.col("password")))
 
 
+def _with_rivals_only(db: Tables, store: Store, kind: str, requests: DataFrame) -> Tables:
+    """Narrow the target to the rows that hold a requested id. Hires compete for posts as well."""
+    target = TARGETS[kind]
+    if target not in store or kind == "add_employee":
+        return db
+    return db.replacing(**{target: rows_with_keys(store, target, requests.select("id"))})
+
+
 def _admit_all(
     spark: SparkSession, source: Source, store: Location, kind: str, **policy: object
 ) -> DataFrame:

@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.changes import last_per_key
-from servicebay.operators.joins import with_membership
+from servicebay.operators.changes import assign, last_per_key
+from servicebay.operators.joins import broadcast_if_small, is_small, look_up_salted, with_membership
+from servicebay.operators.search import having_values
+from servicebay.sources.key_filters import rows_with_keys
 from servicebay.sources.schema import TABLES
-from servicebay.sources.store import Append, Replace, Store, Write
+from servicebay.sources.store import Append, Replace, Store, Transform, Write
 from servicebay.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -46,7 +48,12 @@ class Journal:
         """The requests that aren't on record yet; None if a rerun finds nothing left to do."""
         if not self.exists:
             return requests
-        seen = self.outcomes.select("request_id")
+        asked = requests.select("request_id")
+        accepted, quarantined = (
+            rows_with_keys(self.store, f"{record}/{self.name}", asked).select("request_id")
+            for record in (ACCEPTED, QUARANTINE)
+        )
+        seen = accepted.union(quarantined)
         unseen = with_membership(requests, seen, "_seen", usually=False).where(~F.col("_seen"))
         return None if unseen.isEmpty() else unseen.drop("_seen")
 
@@ -110,3 +117,33 @@ def extend(db: Tables, store: Store, table: str, rows: DataFrame) -> list[Write]
     """The writes that add rows with new keys to a declared table, copying it first if need be."""
     copy = [] if table in store else [rewrite(table, db[table])]
     return [*copy, Append(table, rows.select(TABLES[table].columns), is_checked=True)]
+
+
+def revise(db: Tables, store: Store, table: str, touched: Transform, change: Transform) -> Write:
+    """`Store.patch` for a declared table. One that the store lacks is changed as it is copied."""
+    if table not in store:
+        return rewrite(table, change(db[table]))
+    return store.patch(table, touched, change)
+
+
+def reassign(db: Tables, store: Store, table: str, changes: DataFrame) -> Write:
+    """The write that `assign`s changes by a declared table's key."""
+    key = list(TABLES[table].key)
+    touched = having(changes.select(key))
+    return revise(db, store, table, touched, lambda rows: assign(rows, changes, key))
+
+
+def having(keys: DataFrame) -> Transform:
+    """Keeps the rows with one of some different `keys`, whose columns are named like theirs."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if len(keys.columns) == 1 and not is_small(rows):
+            return having_values(rows, keys)
+        return look_up_salted(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+
+    return keep
+
+
+def lacking(keys: DataFrame) -> Transform:
+    """Keeps the rows that `having` doesn't."""
+    return lambda rows: look_up_salted(rows, broadcast_if_small(keys), keys.columns, "left_anti")

@@ -1,6 +1,8 @@
 """Set up a store and fill it from raw tables."""
 
 from collections.abc import Iterable
+from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +12,10 @@ from servicebay.functions.dates import month_of
 from servicebay.functions.logic import is_true, none_null
 from servicebay.functions.patterns import STAFF_DOMAIN
 from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
-from servicebay.operators.rules import screen
+from servicebay.operators.rules import failing_on, raising_violations, screen
 from servicebay.parallel import in_parallel
 from servicebay.plans.billing.bills import BILLS, bill_all_visits
-from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook
+from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook, fault_names
 from servicebay.plans.quality.validation import REPAIR_PLAN_POSITION, faulty_plans
 from servicebay.plans.writes.inserts import admit, without_faulty_passwords
 from servicebay.plans.writes.journal import ACCEPTED, QUARANTINE, passed, rewrite
@@ -24,6 +26,10 @@ from servicebay.sources.tables import Source, Tables, empty_table, open_tables
 BUSINESS_TABLE_NAMES = [table.name for table in BUSINESS_TABLES]
 LOAD_REPORT = "load_report"
 MONTHLY_REVENUE = "monthly_revenue"
+REPEAT = "repeat"
+
+# Visits are asked for by customer and up to a date, so a load orders them by both.
+CLUSTERING = {"service_history": ("customer_id", "service_date")}
 
 # A table's rules look only at tables of earlier waves, so the tables of a wave load side by side.
 # The one exception is the catalog, whose makers are those of the raw tasks.
@@ -45,7 +51,7 @@ def reset_store(store: Store, stamp: str | None = None) -> None:
     records = [name for name in store.names() if name.split("/")[0] in (ACCEPTED, QUARANTINE)]
     tables = (*BUSINESS_TABLES, NOTIFICATIONS)
     empty = [rewrite(table.name, empty_table(store.spark, table)) for table in tables]
-    store.commit(*empty, drop=[*records, LOAD_REPORT], stamp=stamp)
+    store.commit(*empty, drop=[*BUSINESS_TABLE_NAMES, *records, LOAD_REPORT], stamp=stamp)
 
 
 def copy_tables(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
@@ -96,6 +102,8 @@ def bulk_load(
     store: Location = None,
     *,
     strict: bool = False,
+    all_or_nothing: bool = False,
+    afresh: bool = False,
     staff_domain: str = STAFF_DOMAIN,
     latest_year: int = LATEST_YEAR,
 ) -> DataFrame:
@@ -103,26 +111,31 @@ def bulk_load(
 
     Children see only the accepted rows of their parents, so rejections pass down. Rejected rows
     and surplus copies go to `quarantine/<table>`. A faulty password or plan is removed without
-    rejecting its row. A stopped load of the same input resumes at the first unfinished table.
+    rejecting its row. The counts are observed as the rows are written, and take no further scan.
+
+    A stopped load of the same input resumes at the first unfinished table, unless it is to start
+    `afresh`. With `all_or_nothing`, the first row that would be rejected raises a `RuleViolation`
+    with its message, and the store stays as it was before the reset.
     """
-    db, store = open_tables(spark, source), open_store(spark, store)
+    db, target = open_tables(spark, source), open_store(spark, store)
     policy = {"strict": strict, "staff_domain": staff_domain, "latest_year": latest_year}
     loaded = _load_stamp(db, policy)
     waiting = f"waiting for {loaded}"
 
     def belongs_to_this_load(name: str) -> bool:
-        return store.is_stamped(name, loaded) or store.is_stamped(name, waiting)
+        return target.is_stamped(name, loaded) or target.is_stamped(name, waiting)
 
-    if not all(map(belongs_to_this_load, BUSINESS_TABLE_NAMES)):
-        reset_store(store, waiting)
-    for wave in LOAD_WAVES:
-        book = Rulebook(db, **policy)
-        unfinished = [name for name in wave if not store.is_stamped(name, loaded)]
-        in_parallel(spark, partial(_load_table, book, store, loaded), unfinished)
-        db = db.replacing(**{name: store.read(name) for name in wave})
-    if not store.is_stamped(LOAD_REPORT, loaded):
-        store.commit(Replace(LOAD_REPORT, _load_report(store)), stamp=loaded)
-    return store.read(LOAD_REPORT)
+    publishing = target.all_at_once() if all_or_nothing else nullcontext(target)
+    with raising_violations(), publishing as store:
+        if afresh or all_or_nothing or not all(map(belongs_to_this_load, BUSINESS_TABLE_NAMES)):
+            reset_store(store, waiting)
+        for wave in LOAD_WAVES:
+            load = partial(_load_table, Rulebook(db, **policy), store, loaded, all_or_nothing)
+            in_parallel(spark, load, [name for name in wave if not store.is_stamped(name, loaded)])
+            db = db.replacing(**{name: store.read(name) for name in wave})
+        if not store.is_stamped(LOAD_REPORT, loaded):
+            store.commit(Replace(LOAD_REPORT, _load_report(store)), stamp=loaded)
+    return target.read(LOAD_REPORT)
 
 
 def load_and_bill(
@@ -160,9 +173,9 @@ def _load_stamp(db: Tables, policy: dict[str, object]) -> str:
     return db.fingerprint(BUSINESS_TABLE_NAMES, sorted(policy.items()))
 
 
-def _load_table(book: Rulebook, store: Store, stamp: str, name: str) -> None:
-    rows, key = book.db[name], TABLES[name].key
-    examined = screen(rows, book.for_table(name))
+def _load_table(book: Rulebook, store: Store, stamp: str, all_or_nothing: bool, name: str) -> None:
+    rows, key, rules = book.db[name], TABLES[name].key, book.for_table(name)
+    examined = screen(rows, rules)
     # Rows that share a key are examined together, so the key tells which rows were not.
     examined_keys = broadcast_if_small(examined.select(*key).distinct())
     clear = look_up_salted(rows.where(none_null(key)), examined_keys, key, "left_anti")
@@ -171,8 +184,20 @@ def _load_table(book: Rulebook, store: Store, stamp: str, name: str) -> None:
         accepted = without_faulty_passwords(accepted, book.passwords(name))
     if name == "service_types":
         accepted = _without_plans(accepted, faulty_plans(book))
-    quarantine = Replace(f"{QUARANTINE}/{name}", _turned_away(examined))
-    store.commit(rewrite(name, accepted, is_checked=True), quarantine, stamp=stamp)
+    turned_away, rule = _turned_away(examined), F.col("rule")
+    if all_or_nothing:
+        turned_away = failing_on(turned_away, name, rule != REPEAT)
+    outcomes = [REPEAT, *fault_names(rules)]
+    faults = {each: F.sum(F.when(rule == each, F.col("copies"))) for each in outcomes}
+    store.commit(
+        replace(
+            rewrite(name, accepted, is_checked=True),
+            cluster_by=CLUSTERING.get(name, ()),
+            metrics={ACCEPTED: F.count("*")},
+        ),
+        Replace(f"{QUARANTINE}/{name}", turned_away, metrics=faults),
+        stamp=stamp,
+    )
 
 
 def _turned_away(examined: DataFrame) -> DataFrame:
@@ -180,7 +205,7 @@ def _turned_away(examined: DataFrame) -> DataFrame:
     repeats = examined.where(F.col("copies") > 1).withColumns(
         {
             "copies": F.col("copies") - 1,
-            "rule": F.lit("repeat"),
+            "rule": F.lit(REPEAT),
             "message": F.lit("equal to another row"),
         }
     )
@@ -203,13 +228,10 @@ def _without_plans(service_types: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _load_report(store: Store) -> DataFrame:
-    def outcomes(name: str) -> DataFrame:
-        accepted = store.read(name).select(F.lit(ACCEPTED).alias("rule"), F.lit(1).alias("copies"))
-        turned_away = store.read(f"{QUARANTINE}/{name}").select("rule", "copies")
-        return accepted.unionByName(turned_away).withColumn("table_name", F.lit(name))
-
-    return (
-        union_all(map(outcomes, BUSINESS_TABLE_NAMES))
-        .groupBy("table_name", F.col("rule").alias("outcome"))
-        .agg(F.sum("copies").alias("row_count"))
-    )
+    counts = [
+        F.struct(F.lit(name), F.lit(outcome), F.lit(count).cast("bigint"))
+        for name in BUSINESS_TABLE_NAMES
+        for outcome, count in (store.metrics(name) | store.metrics(f"{QUARANTINE}/{name}")).items()
+    ]
+    report = store.spark.range(1, numPartitions=1).select(F.inline(F.array(counts)))
+    return report.toDF("table_name", "outcome", "row_count").where(F.col("row_count") > 0)

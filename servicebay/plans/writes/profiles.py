@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import is_true
 from servicebay.functions.patterns import STAFF_DOMAIN
-from servicebay.operators.changes import assign, last_per_key
+from servicebay.operators.changes import last_per_key
 from servicebay.operators.joins import look_up_salted, shared, union_all
 from servicebay.operators.ordered import greatest, total, with_earlier
 from servicebay.operators.rules import Check, Rule, judge
 from servicebay.plans.quality.rulebook import Rulebook
-from servicebay.plans.writes.journal import Journal, passed, rewrite
+from servicebay.plans.writes.journal import Journal, passed, reassign
 from servicebay.sources.requests import PROFILE, requests_of
 from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Location, Replace, open_store
@@ -98,8 +98,7 @@ def _update(
     requests = journal.unseen(requests_of(db["write_requests"], kind))
     if requests is not None:
         judged = judge_requests(db, requests)
-        updated = assign(db[table], journal.newest(judged), ["id"])
-        store.commit(rewrite(table, updated), *journal.record(judged))
+        store.commit(reassign(db, store, table, journal.newest(judged)), *journal.record(judged))
     applied = journal.accepted.select("id", "request_id", "password_changed")
     return (
         store.read(table)

@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def qualified(self, name: str = "") -> str:
+        """The full path of an entry, with its file system, as a catalog needs it."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,6 +18,10 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
+# Per session, the blocks for whose sake shuffle files are being freed.
+_freeing: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, in which each run makes and removes its own.
@@ -104,15 +110,22 @@ def _built(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> Da
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Delete shuffle files as their query ends. Spark's default is the next garbage collection.
 
-    The setting changes no result, so jobs that share the session aren't made to wait for it.
+    The setting changes no result, so jobs that share the session aren't made to wait for it. It is
+    switched off again by the last of them, unless it was the session's own choice.
     """
-    was_on = spark.conf.get(_FREE_SHUFFLE_FILES) == "true"
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    with _counting:
+        is_counted = spark in _freeing or spark.conf.get(_FREE_SHUFFLE_FILES) != "true"
+        if is_counted:
+            _freeing[spark] += 1
+            spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_FREE_SHUFFLE_FILES, False)
+        with _counting:
+            _freeing[spark] -= is_counted
+            if not _freeing[spark]:
+                del _freeing[spark]
+                spark.conf.set(_FREE_SHUFFLE_FILES, not is_counted)
 
 
 def _current_folder(spark: SparkSession) -> TemporaryFolder:

@@ -6,19 +6,23 @@ or deleted, so a DataFrame keeps reading the version that it was opened on. One
 to a store at a time.
 """
 
+import copy
 import json
 import os
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from servicebay.operators.clustering import z_ordered
 from servicebay.parallel import in_parallel
 from servicebay.sources.files import Folder
 from servicebay.sources.scratch import scratch_path
@@ -28,6 +32,9 @@ MANIFESTS = "_manifests"
 # From so many folders on, a write to a table takes the small ones among them in.
 MERGE_AT_FOLDERS = 8
 
+# A filter can skip no less than a page. Those of a clustered table have a tenth of the usual rows.
+CLUSTERED_PAGE_ROWS = 2_000
+
 
 @dataclass(frozen=True)
 class Write:
@@ -35,12 +42,18 @@ class Write:
 
     `key` names the columns that are meant to identify a row. `is_checked` vouches that they do: no
     two of the rows share a key, and none has that of a row that stays in the table.
+
+    `cluster_by` names a key and a date to order the rows by (see `clustering`). The table remembers
+    them, and orders whatever is rewritten later. `metrics` are whole-number aggregates, by name,
+    that are computed while the rows are written and kept with the table.
     """
 
     table: str
     rows: DataFrame
     key: Sequence[str] = ()
     is_checked: bool = False
+    cluster_by: Sequence[str] = field(default=(), kw_only=True)
+    metrics: Mapping[str, Column] = field(default_factory=dict, kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -58,9 +71,17 @@ class Upsert(Write):
     """Each row, one per non-null key, takes the place of the stored row with that key."""
 
 
+@dataclass(frozen=True)
+class Patch(Write):
+    """The rows take the place of some `files` of the table. `Store.patch` makes one."""
+
+    files: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Entry:
-    """What a manifest says about one table."""
+    """What a manifest says about one table. `retired` are the files that patches have replaced."""
 
     schema: dict
     key: list[str]
@@ -69,6 +90,16 @@ class Entry:
     stamp: str | None = None
     is_checked: bool = False
     partition_by: list[str] = field(default_factory=list)
+    cluster_by: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Store:
@@ -77,7 +108,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
         self.spark = spark
         self.folder = Folder(spark, os.fspath(root))
-        self._publishing = threading.Lock()
+        self._publishing, self._is_draft = threading.Lock(), False
         published = [name for name in self.folder.names(MANIFESTS) if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
         manifest = self.folder.read_text(_manifest_name(self._version)) if published else "{}"
@@ -92,10 +123,21 @@ class Store:
     def key(self, table: str) -> list[str]:
         return self._entries[table].key
 
+    def folders(self, table: str) -> list[str]:
+        """The `paths` of a table, relative to the root."""
+        return self._entries[table].folders + self._entries[table].upserts
+
     def paths(self, table: str) -> list[str]:
         """The folders that hold a table now. Its other folders belong to earlier versions."""
-        entry = self._entries[table]
-        return [self.folder / name for name in entry.folders + entry.upserts]
+        return [self.folder / name for name in self.folders(table)]
+
+    def has_upserts(self, table: str) -> bool:
+        """Whether rows of one folder may be overridden by those of another."""
+        return bool(self._entries[table].upserts)
+
+    def metrics(self, table: str) -> dict[str, int]:
+        """What the table's last write observed."""
+        return self._entries[table].metrics
 
     def is_checked(self, table: str) -> bool:
         """Whether every write to the table vouched for its keys, so that it has no repeats."""
@@ -110,32 +152,105 @@ class Store:
             raise KeyError(f"the store at {self.folder.path} has no table {table!r}")
         return self._merged(self._entries[table])
 
+    def read_folder(self, table: str, folder: str) -> DataFrame:
+        return self._scan(self._entries[table], folder)
+
     def commit(self, *writes: Write, drop: Iterable[str] = (), stamp: str | None = None) -> None:
         """Drop tables and apply the writes, in that order, as one change."""
         dropped = set(drop)
         changed = Counter([*dropped, *(write.table for write in writes)])
         plans = [self._merging(each) if changed[each.table] == 1 else (each, []) for each in writes]
-        folders = in_parallel(self.spark, self._write, [write for write, _ in plans])
+        written = in_parallel(self.spark, self._write, [write for write, _ in plans])
         with self._publishing:
             entries = {name: entry for name, entry in self._entries.items() if name not in dropped}
-            for (write, merged), folder in zip(plans, folders):
-                entry = _entry_after(entries.get(write.table), write, folder, merged)
-                entries[write.table] = replace(entry, stamp=stamp)
-            self._publish(entries)
+            for (write, merged), (folder, metrics) in zip(plans, written):
+                before = entries.get(write.table)
+                if stamp and before and before.stamp == stamp:
+                    metrics = metrics or before.metrics
+                entry = _entry_after(before, write, folder, merged)
+                entries[write.table] = replace(entry, stamp=stamp, metrics=metrics)
+            self._adopt(entries)
+
+    def restamp(self, table: str, stamp: str) -> None:
+        """Declare a table to be what a write with this stamp would leave."""
+        with self._publishing:
+            self._adopt(self._entries | {table: replace(self._entries[table], stamp=stamp)})
+
+    @contextmanager
+    def all_at_once(self) -> Iterator["Store"]:
+        """A draft of the store, whose commits are published together if the block ends well."""
+        draft, version = copy.copy(self), self._version
+        draft._is_draft = True
+        yield draft
+        with self._publishing:
+            if self._version != version:
+                raise RuntimeError(f"the store at {self.folder.path} changed beside its draft")
+            self._adopt(draft._entries)
+
+    def patch(self, table: str, touched: Transform, change: Transform) -> Write:
+        """The write that applies `change` to just the files with a row that `touched` keeps.
+
+        `touched` must pass further columns through. `change` gets all rows of those files, and must
+        return the untouched ones as they are. It may drop and add rows, but not make keys clash.
+        If most files are touched, the whole table is rewritten, which keeps the manifest small.
+        """
+        entry = self._entries[table]
+        files = self._files(entry, *entry.folders)
+        hits = files if entry.upserts or len(files) < 2 else self._files_with(entry, touched)
+        is_whole = len(hits) + len(entry.retired) > len(files) - len(hits)
+        rows = change(self.read(table) if is_whole else self._scan_paths(entry, hits))
+        rows = rows.select(entry.columns.names)
+        if entry.partition_by:
+            rows = rows.hint("rebalance", *entry.partition_by)
+        if is_whole:
+            return Replace(table, rows, entry.key, entry.is_checked, entry.partition_by)
+        return Patch(table, rows, entry.key, entry.is_checked, hits, entry.partition_by)
 
     def compact(self, table: str) -> None:
         """Rewrite a whole table into few files. Writes merge small folders by themselves."""
         entry = self._entries[table]
-        rows = self.read(table).hint("rebalance", *entry.partition_by)
+        rows = self.read(table)
+        rows = rows if entry.cluster_by else rows.hint("rebalance", *entry.partition_by)
         rewritten = Replace(table, rows, entry.key, entry.is_checked, entry.partition_by)
         self.commit(rewritten, stamp=entry.stamp)
 
-    def _scan(self, entry: Entry, *folders: str) -> DataFrame:
-        schema, paths = StructType.fromJson(entry.schema), [self.folder / name for name in folders]
+    def _files(self, entry: Entry, *folders: str) -> list[str]:
+        """The files of some folders that aren't retired, relative to the root."""
+        listed = self._scan_paths(entry, folders).inputFiles()
+        return sorted({_relative(uri, folders) for uri in listed} - set(entry.retired))
+
+    def _files_with(self, entry: Entry, touched: Transform) -> list[str]:
+        file = F.col("_metadata.file_path").alias("_file")
+        located = self._scan(entry, *entry.folders, also=[file])
+        uris = touched(located).select("_file").distinct().collect()
+        return sorted(_relative(uri, entry.folders) for (uri,) in uris)
+
+    def _scan(self, entry: Entry, *folders: str, also: Sequence[Column] = ()) -> DataFrame:
+        patched = [name for name in folders if any(old.startswith(name) for old in entry.retired)]
+        whole = [name for name in folders if name not in patched]
+        return self._scan_paths(entry, whole + (patched and self._files(entry, *patched)), also)
+
+    def _scan_paths(
+        self, entry: Entry, paths: Sequence[str], also: Sequence[Column] = ()
+    ) -> DataFrame:
+        """The rows in some folders and files of a table."""
+
+        def scan(names: Sequence[str], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(entry.columns).options(**options)
+            rows = reader.parquet(*(self.folder / name for name in names))
+            return rows.select(*entry.columns.names, *also)
+
+        if not paths:
+            return scan(entry.folders[:1]).limit(0)
+        if not entry.partition_by:
+            return scan(paths)
         # Spark discovers partitions below one root at a time.
-        groups = [[path] for path in paths] if entry.partition_by else [paths]
-        scans = (self.spark.read.schema(schema).parquet(*group) for group in groups)
-        return reduce(DataFrame.unionByName, scans).select(schema.names)
+        scans = [
+            scan(below, basePath=self.folder / root)
+            for root in entry.folders + entry.upserts
+            if (below := [path for path in paths if path.startswith(root)])
+        ]
+        return reduce(DataFrame.unionByName, scans)
 
     def _merged(self, entry: Entry, *unwritten: DataFrame) -> DataFrame:
         rows = self._scan(entry, *entry.folders)
@@ -152,13 +267,26 @@ class Store:
         return reduce(DataFrame.unionByName, numbered).groupBy(entry.key).agg(last).select("row.*")
 
     def _merging(self, write: Write) -> tuple[Write, list[str]]:
+        """The write as it is carried out, and the folders that it makes needless."""
+        if (entry := self._entries.get(write.table)) is None:
+            return write, []
+        if isinstance(write, Patch):
+            staying = set(self._files(entry, *entry.folders)) - set(write.files)
+            merged = [old for old in entry.folders if not any(f.startswith(old) for f in staying)]
+        else:
+            write, merged = self._with_small_folders(entry, write)
+        rewrites = merged or isinstance(write, Replace | Patch)
+        if rewrites and not write.cluster_by and set(entry.cluster_by) <= set(write.rows.columns):
+            write = replace(write, cluster_by=entry.cluster_by)
+        return write, merged
+
+    def _with_small_folders(self, entry: Entry, write: Write) -> tuple[Write, list[str]]:
         """A write that also holds the rows of some of the table's newest folders, and their names.
 
         Merging starts at the oldest folder that the later ones outweigh together. So folders stay
         few, and a row is rewritten only when what has come after it has doubled.
         """
-        entry = self._entries.get(write.table)
-        folders = entry.folders + entry.upserts if entry else []
+        folders = entry.folders + entry.upserts
         if isinstance(write, Replace) or len(folders) < MERGE_AT_FOLDERS:
             return write, []
         _check_fit(entry, write)
@@ -169,7 +297,8 @@ class Store:
         if not merged:
             return write, []
         if isinstance(write, Append):
-            rows = self._scan(entry, *merged).unionByName(write.rows).hint("rebalance")
+            rows = self._scan(entry, *merged).unionByName(write.rows)
+            rows = rows if entry.cluster_by else rows.hint("rebalance")
         elif merged[0] in entry.upserts:
             rows = self._latest(entry, merged, write.rows)
         else:
@@ -177,10 +306,24 @@ class Store:
             return Replace(write.table, rows, write.key, partition_by=entry.partition_by), merged
         return replace(write, rows=rows), merged
 
-    def _write(self, write: Write) -> str:
+    def _write(self, write: Write) -> tuple[str, dict[str, int]]:
         folder = f"{write.table}/{uuid.uuid4().hex}"
-        write.rows.write.partitionBy(_partition_columns(write)).parquet(self.folder / folder)
-        return folder
+        return folder, self._save(write, folder)
+
+    def _save(self, write: Write, folder: str) -> dict[str, int]:
+        arranged, options = write.rows, {}
+        if write.cluster_by:
+            arranged, options = z_ordered(arranged, *write.cluster_by), _look_up_options(write.key)
+        with observing(arranged, write) as (rows, metrics):
+            writer = rows.write.options(**options).partitionBy(_partition_columns(write))
+            writer.parquet(self.folder / folder)
+        return metrics
+
+    def _adopt(self, entries: dict[str, Entry]) -> None:
+        if self._is_draft:
+            self._entries = entries
+        else:
+            self._publish(entries)
 
     def _publish(self, entries: dict[str, Entry]) -> None:
         draft = f"{MANIFESTS}/{uuid.uuid4().hex}.draft"
@@ -201,17 +344,44 @@ def open_store(spark: SparkSession, location: Location) -> Store:
     return Store(spark, scratch_path(spark) if location is None else location)
 
 
+@contextmanager
+def observing(rows: DataFrame, write: Write) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """Rows to write in the block, and a mapping that holds the write's metrics after it.
+
+    Nothing may be shuffled in between: only in its last stage does Spark count a retried task once.
+    """
+    observation, metrics = Observation(), {}
+    aggregates = [F.zeroifnull(value).alias(name) for name, value in write.metrics.items()]
+    yield rows.observe(observation, *aggregates) if aggregates else rows, metrics
+    if aggregates:
+        metrics.update(observation.get)
+
+
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"
 
 
+def _relative(uri: str, folders: Sequence[str]) -> str:
+    path = unquote(uri)
+    return next(path[path.rindex(folder) :] for folder in folders if folder in path)
+
+
 def _partition_columns(write: Write) -> list[str]:
-    return list(write.partition_by) if isinstance(write, Replace) else []
+    return list(write.partition_by) if isinstance(write, Replace | Patch) else []
+
+
+def _look_up_options(key: Sequence[str]) -> dict[str, object]:
+    """Clustering scatters the table's own key, so each row group gets a Bloom filter of that."""
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in key}
+    return filters | {
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.candidates.number": 10,
+        "parquet.page.row.count.limit": CLUSTERED_PAGE_ROWS,
+    }
 
 
 def _check_fit(entry: Entry, write: Write) -> None:
-    stored = StructType.fromJson(entry.schema).simpleString()
-    given = write.rows.schema.simpleString()
+    stored, given = entry.columns.simpleString(), write.rows.schema.simpleString()
     if stored != given:
         raise ValueError(f"{write.table} holds {stored}, not {given}")
     if isinstance(write, Upsert) and entry.key != list(write.key):
@@ -223,10 +393,18 @@ def _entry_after(entry: Entry | None, write: Write, folder: str, merged: list[st
         return [*(old for old in folders if old not in merged), folder]
 
     if entry is None or isinstance(write, Replace):
-        entry = Entry(write.rows.schema.toNullable().jsonValue(), list(write.key), [folder])
-        return replace(entry, is_checked=write.is_checked, partition_by=_partition_columns(write))
+        return Entry(
+            write.rows.schema.toNullable().jsonValue(),
+            list(write.key),
+            [folder],
+            is_checked=write.is_checked,
+            partition_by=_partition_columns(write),
+            cluster_by=list(write.cluster_by),
+        )
     _check_fit(entry, write)
     entry = replace(entry, is_checked=entry.is_checked and write.is_checked)
-    if isinstance(write, Append):
-        return replace(entry, folders=replaced(entry.folders))
-    return replace(entry, upserts=replaced(entry.upserts))
+    if isinstance(write, Upsert):
+        return replace(entry, upserts=replaced(entry.upserts))
+    retired = [*entry.retired, *(write.files if isinstance(write, Patch) else ())]
+    retired = [file for file in retired if not file.startswith(tuple(merged))]
+    return replace(entry, folders=replaced(entry.folders), retired=retired)

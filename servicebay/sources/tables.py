@@ -10,10 +10,15 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.operators.buckets import Bucketed
+from servicebay.sources.database import Database, NamedTable, table_name
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import OPTIONAL_TABLES, TABLES, Table
 from servicebay.sources.store import MANIFESTS, Location, Store, open_store
 
+# A source that starts with this names a database of the catalog.
+CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Origin:
@@ -22,6 +27,7 @@ class Origin:
     rows: DataFrame
     version: Callable[[], object]
     is_checked: bool = False
+    bucketed: Bucketed | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Origin":
@@ -71,6 +77,18 @@ class Tables:
 
         return cls(store.spark, open_table)
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> "Tables":
+        """The tables of a database, by name. Those of a `Database` come with their buckets."""
+
+        def open_table(name: str) -> Origin:
+            if not spark.catalog.tableExists(table_name(database, name)):
+                return _missing(spark, name)
+            named = NamedTable(spark, database, name)
+            return Origin(named.rows, lambda: named.version, named.is_checked, named.bucketed)
+
+        return cls(spark, open_table)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._origin(name).rows
 
@@ -81,6 +99,10 @@ class Tables:
         except KeyError:
             return None
 
+    def bucketed(self, name: str) -> Bucketed | None:
+        """The table as it lies in buckets, if it does."""
+        return self._origin(name).bucketed
+
     def without_repeats(self, name: str) -> DataFrame:
         """Each different row of a table once. A loaded table has no repeats and is not shuffled."""
         return self[name] if self._origin(name).is_checked else self[name].distinct()
@@ -104,9 +126,13 @@ Source = Tables | Store | str | os.PathLike
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Resolve a job's source: a folder of Parquet tables, a store, or ready `Tables`."""
+    """Resolve a job's source: a folder of Parquet tables, a store, `catalog:<name>` or `Tables`."""
     if isinstance(source, Tables):
         return source
+    if isinstance(source, Database):
+        return Tables.in_catalog(spark, source.name)
+    if isinstance(source, str) and source.startswith(CATALOG):
+        return Tables.in_catalog(spark, source.removeprefix(CATALOG))
     if isinstance(source, Store):
         return Tables.in_store(source)
     folder = Folder(spark, os.fspath(source))

@@ -7,6 +7,10 @@ month. A 'Dead battery' takes 0.5 hours: 40 of labor and 100 for a battery with
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from servicebay.sources.schema import SERVICE_HISTORY
 from tests.support import write_tables
 
 PASSWORD = "made-up-secret"
@@ -195,3 +199,16 @@ def garage(folder: Path, **more_rows: list[dict]) -> Path:
     names = {*TABLES, *more_rows}
     rows = {name: TABLES.get(name, []) + more_rows.get(name, []) for name in names}
     return write_tables(folder / "landed", **rows)
+
+
+def history(spark: SparkSession, count: int) -> DataFrame:
+    """Visits with even numbers as ids, of 5,000 customers in no order; a tenth are a fleet's."""
+    number = F.col("id")
+    scattered = (1_000 + F.pmod(F.hash(number), 5_000)).cast("string")
+    values = {name: F.lit(value) for name, value in visit(None).items()} | {
+        "id": F.format_string("H%08d", 2 * number),
+        "customer_id": F.when(number % 10 == 0, "1500").otherwise(scattered),
+        "service_date": F.date_add(F.lit(date(2015, 1, 1)), F.pmod(F.hash(-number), 1_000)),
+    }
+    visits = spark.range(count, numPartitions=8).withColumns(values)
+    return visits.select(SERVICE_HISTORY.columns)

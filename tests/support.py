@@ -3,7 +3,7 @@
 import importlib
 import importlib.util
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -12,10 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from servicebay.jobs import Job
+from servicebay.session import settings
 from servicebay.sources.schema import ARCHIVES, BUSINESS_TABLES, REQUEST_TABLES, TABLES
 from servicebay.sources.store import Store
 
@@ -116,3 +117,27 @@ def contents(store: Store, *tables: str) -> dict[str, Counter]:
     """The rows of some or all tables of a store, as they are on disk now."""
     store = Store(store.spark, store.folder.path)
     return {name: bag(store.read(name)) for name in tables or store.names()}
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles, and return how many rows its scans could not skip."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).longMetric("numOutputRows").value() for at in range(scans.size()))
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What an action reads from files. Vectored reads would bypass the file system's counter."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return counters.get("file").getLong("bytesRead")
+
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": False}):
+        before = so_far()
+        action()
+        return so_far() - before
+
+
+def files_of(store: Store, table: str) -> set[str]:
+    return set(Store(store.spark, store.folder.path).read(table).inputFiles())

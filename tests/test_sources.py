@@ -1,6 +1,7 @@
 """The store, scratch space and text files."""
 
 import itertools
+import threading
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicebay import Store
+from servicebay.parallel import in_parallel
 from servicebay.session import settings
 from servicebay.sources.schema import CUSTOMERS, NOTIFICATIONS
 from servicebay.sources.scratch import (
     Relay,
     materialize,
+    materialize_only,
     scratch_path,
     scratch_scope,
     shared_folder,
@@ -107,6 +110,27 @@ def test_a_relay_keeps_only_its_last_result_on_disk(spark):
         assert rows.count() == 8 and len(tables) == 1
 
 
+def test_jobs_side_by_side_keep_freeing_shuffle_files_until_the_last_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first_runs, second_runs, first_ended = (threading.Event() for _ in range(3))
+
+    def build(started: threading.Event, awaited: threading.Event):
+        started.set()
+        awaited.wait(60)
+        return spark.range(1).select(F.lit(spark.conf.get(setting)).alias("setting"))
+
+    def first():
+        materialize_only(spark, lambda: build(first_runs, second_runs))
+        first_ended.set()
+
+    def second():
+        first_runs.wait(60)
+        return materialize_only(spark, lambda: build(second_runs, first_ended)).first().setting
+
+    assert in_parallel(spark, lambda job: job(), [first, second]) == [None, "true"]
+    assert spark.conf.get(setting) == "false"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     lenient = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, lenient), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from servicebay import Store, open_tables
+from servicebay.operators.rules import RuleViolation
 from servicebay.plans.fleet.accounts import merge_duplicate_customers
 from servicebay.plans.fleet.refresh import refresh_daily_visits, refresh_latest_service
 from servicebay.plans.fleet.warranties import issue_warranties
 from servicebay.plans.quality.checks import check_foreign_keys
 from servicebay.plans.supply.deliveries import late_delivery_notices
 from servicebay.plans.writes import accounts, deletes, inserts, models, orders, profiles
-from servicebay.plans.writes.edits import RuleViolation, append_rows, delete_rows, update_rows
+from servicebay.plans.writes.edits import append_rows, delete_rows, update_rows
 from servicebay.plans.writes.journal import rewrite
 from servicebay.sources.tables import Tables
 from tests import garage as g
