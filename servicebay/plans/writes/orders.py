@@ -16,7 +16,7 @@ from servicebay.plans.writes.journal import Journal, passed, rewrite
 from servicebay.sources.requests import requests_of
 from servicebay.sources.schema import COMPLETE, DELAYED, PART_ORDERS, PENDING
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Append, Location, Store
+from servicebay.sources.store import Append, Location, Store, Transform
 from servicebay.sources.tables import Source, Tables, open_for_writing
 
 DELIVERIES = "deliveries"
@@ -67,11 +67,15 @@ def merge_requests(db: Tables, store: Store) -> None:
         store.commit(rewrite("part_orders", orders), *records)
 
 
-def merged_orders(store: Store) -> DataFrame:
-    """The stored orders, with `is_new` and the `receipt_request_id` that completed them, if any."""
-    new_ids = Journal(store, "place_order").accepted.select("id")
+def merged_orders(store: Store, counted: Transform = lambda requests: requests) -> DataFrame:
+    """The stored orders, with `is_new` and the `receipt_request_id` that completed them, if any.
+
+    Both go by the requests that `counted` keeps.
+    """
+    new_ids = counted(Journal(store, "place_order").accepted).select("id")
     receipts = Journal(store, "receive_order").accepted
-    winners = receipts.groupBy("id").agg(F.max("request_id").alias("receipt_request_id"))
+    winners = counted(receipts.groupBy("id").agg(F.max("request_id").alias("request_id")))
+    winners = winners.withColumnRenamed("request_id", "receipt_request_id")
     merged = with_membership(store.read("part_orders"), new_ids, "is_new", usually=False)
     return look_up_salted(merged, broadcast_if_small(winners), "id", "left")
 

@@ -12,16 +12,19 @@ from servicebay.plans.fleet.warranties import warranty_change
 from servicebay.plans.supply.deliveries import notice_change
 from servicebay.plans.supply.stock import reorder_list
 from servicebay.plans.writes.inserts import admit
-from servicebay.plans.writes.journal import Change, Journal
+from servicebay.plans.writes.journal import Change, Journal, having, lacking
 from servicebay.plans.writes.orders import merge_requests, merged_orders
-from servicebay.plans.writes.receipts import post_stock_receipts
+from servicebay.plans.writes.receipts import posting_change
 from servicebay.sources.schema import CENTER
 from servicebay.sources.scratch import materialize, scratch_scope
-from servicebay.sources.store import Location, Replace, Store, open_store
+from servicebay.sources.store import Append, Location, Replace, Store, Write, open_store
 from servicebay.sources.tables import Source, Tables, open_tables
 
 REORDER_PROPOSALS = "reorder_proposals"
 
+# The ids of the requests of the latest period, and of all periods so far.
+OWN_REQUESTS, ALL_REQUESTS = "period/requests", "period/all_requests"
+
 
 class Stage(NamedTuple):
     """A step, and the column of its report that names a center, if any does."""
@@ -38,12 +41,14 @@ class Stage(NamedTuple):
 def close_period(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
     """Run all `STAGES` on one store, and return how many rows each dealt with at each center.
 
-    A period is the source's write requests as they stand. Each stage sees what the earlier ones
-    left. It either keeps a journal or commits its summary together with its changes, so a stopped
-    run goes on at the first stage without a summary and does nothing twice.
+    A period is those of the source's write requests that belong to no earlier period. Each stage
+    sees what the earlier ones left. It either keeps a journal or commits its summary together with
+    its changes, so a stopped run goes on at the first stage without one and does nothing twice.
     """
     given, store = open_tables(spark, source), open_store(spark, store)
     stamp = given.fingerprint(["write_requests"])
+    if not store.is_stamped(OWN_REQUESTS, stamp):
+        store.commit(*_opening(given, store), stamp=stamp)
     for stage in STAGES:
         if not store.is_stamped(stage.summary_table, stamp):
             with scratch_scope(spark):
@@ -55,19 +60,27 @@ def close_period(spark: SparkSession, source: Source, store: Location = None) ->
     return union_all(store.read(stage.summary_table) for stage in STAGES)
 
 
+def _opening(given: Tables, store: Store) -> list[Write]:
+    ids = given["write_requests"].select("request_id").distinct()
+    if ALL_REQUESTS in store:
+        ids = lacking(store.read(ALL_REQUESTS))(ids)
+    return [Replace(OWN_REQUESTS, ids), Append(ALL_REQUESTS, ids)]
+
+
 def _book(db: Tables, store: Store) -> Change:
     admit(db, store, "book_visit", db["write_requests"])
-    return Change(Journal(store, "book_visit").accepted)
+    return Change(having(store.read(OWN_REQUESTS))(Journal(store, "book_visit").accepted))
 
 
 def _merge_orders(db: Tables, store: Store) -> Change:
     merge_requests(db, store)
-    return Change(merged_orders(store).where(F.col("is_new") | F.isnotnull("receipt_request_id")))
+    orders = merged_orders(store, having(store.read(OWN_REQUESTS)))
+    return Change(orders.where(F.col("is_new") | F.isnotnull("receipt_request_id")))
 
 
 def _post_stock(db: Tables, store: Store) -> Change:
-    postings = post_stock_receipts(db.spark, db, store)
-    return Change(postings.where(F.col("outcome").isin("inserted", "updated")))
+    postings, writes = posting_change(db, store)
+    return Change(postings.where(F.col("outcome").isin("inserted", "updated")), writes)
 
 
 def _propose_orders(db: Tables, store: Store) -> Change:

@@ -8,11 +8,11 @@ from servicebay.operators.changes import assign, one_per_key
 from servicebay.operators.joins import broadcast_if_small, look_up, look_up_salted
 from servicebay.operators.rules import Check, Unique, judge
 from servicebay.plans.quality.rulebook import STOCK_NUMBERS, Rulebook
-from servicebay.plans.writes.journal import QUARANTINE, Journal, passed, rewrite
+from servicebay.plans.writes.journal import QUARANTINE, Change, Journal, having, passed, revise
 from servicebay.plans.writes.orders import DELIVERIES, merge_requests
 from servicebay.sources.schema import STOCK_LEVELS
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Append, Location, Replace
+from servicebay.sources.store import Append, Location, Replace, Store
 from servicebay.sources.tables import Source, Tables, open_for_writing
 
 POSTINGS = "stock_postings"
@@ -28,20 +28,30 @@ def post_stock_receipts(spark: SparkSession, source: Source, store: Location = N
     """
     db, store = open_for_writing(spark, source, store)
     merge_requests(db, store)
+    posting_change(db, store).commit(store)
+    return store.read(POSTINGS)
+
+
+def posting_change(db: Tables, store: Store) -> Change:
+    """Post the merged deliveries that aren't posted yet. Without any, the report is empty."""
     journal = Journal(store, DELIVERIES)
     deliveries = journal.unseen(store.read(DELIVERIES))
-    if deliveries is not None:
-        deliveries = _with_part_ids(db, deliveries)
-        judged = materialize(_judge_changes(db, _net_changes(db, passed(deliveries))))
-        posted, is_new = passed(judged), F.col("outcome") == "inserted"
-        stock = assign(db["stock_levels"], posted.select(*KEY, "current_quantity"), KEY)
-        store.commit(
-            rewrite("stock_levels", stock.unionByName(posted.where(is_new).select(stock.columns))),
-            Replace(POSTINGS, judged.select(*KEY, "net_units", "new_quantity", "outcome"), KEY),
-            Append(f"{QUARANTINE}/{POSTINGS}", judged.where(F.isnotnull("rule")).drop("outcome")),
-            *journal.record(deliveries),
-        )
-    return store.read(POSTINGS)
+    if deliveries is None:
+        return Change(store.read(POSTINGS).limit(0))
+    deliveries = _with_part_ids(db, deliveries)
+    judged = materialize(_judge_changes(db, _net_changes(db, passed(deliveries))))
+    posted, report = passed(judged), judged.select(*KEY, "net_units", "new_quantity", "outcome")
+
+    def restocked(stock: DataFrame) -> DataFrame:
+        inserted = posted.where(F.col("outcome") == "inserted").select(stock.columns)
+        return assign(stock, posted.select(*KEY, "current_quantity"), KEY).unionByName(inserted)
+
+    writes = [
+        revise(db, store, "stock_levels", having(posted.select(KEY)), restocked),
+        Replace(POSTINGS, report, KEY),
+        Append(f"{QUARANTINE}/{POSTINGS}", judged.where(F.isnotnull("rule")).drop("outcome")),
+    ]
+    return Change(report, writes + journal.record(deliveries))
 
 
 def _with_part_ids(db: Tables, deliveries: DataFrame) -> DataFrame:

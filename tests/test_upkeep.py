@@ -232,3 +232,34 @@ def test_a_period_closes_once_however_often_it_is_stopped(spark, tmp_path, store
     assert_same_rows(store.read("stock_levels"), [g.stock("S0001", current_quantity=12), stock[1]])
     for table in ("service_history", "warranty_history", "notifications", "reorder_proposals"):
         assert store.read(table).count() == 1
+
+
+def test_each_period_reports_only_its_own_requests(spark, tmp_path, store):
+    def period(name: str, *wishes: tuple, first_id: int = 1):
+        return g.garage(tmp_path / name, write_requests=g.requests(*wishes, first_id=first_id))
+
+    def close(source) -> list[tuple]:
+        intake = close_period(spark, source, store).where("stage RLIKE '^(book|merge|post)_'")
+        return sorted(map(tuple, intake.collect()))
+
+    early, late = g.order("O0001", **OPEN), g.order("O0002", destination_id="S0002", **OPEN)
+    first = [("book_visit", g.visit("H0001")), ("place_order", early), ("place_order", late)]
+    first += receipts([early])
+    assert close(period("first", *first)) == [
+        ("book_services", "S0001", 1),
+        ("merge_part_orders", "S0001", 1),
+        ("merge_part_orders", "S0002", 1),
+        ("post_stock_receipts", "S0001", 1),
+    ]
+
+    # The first period's requests are delivered again with the second's.
+    booking = ("book_visit", g.visit("H0002", APRIL, service_center_id="S0002"))
+    second = period("second", *first, booking, *receipts([late]))
+    with stopping_at("period/post_stock_receipts"):
+        close(second)
+    stages = ("book_services", "merge_part_orders", "post_stock_receipts")
+    assert close(second) == [(stage, "S0002", 1) for stage in stages]
+
+    assert close(period("third", ("add_notice", {"id": "N0009"}), first_id=100)) == []
+    stock = store.read("stock_levels").select("site_id", "current_quantity")
+    assert_same_rows(stock, [("S0001", 5), ("S0002", 5)])
