@@ -23,41 +23,47 @@ BILLING_INPUTS = (
     "warranty_history",
 )
 
+HEADER = ("service_id", "customer_id", CENTER, PLATE, "service_date")
+AMOUNTS = ("total_hours", "labor_cost", "parts_cost", "waived_cost", "total_cost")
+
 
 def bills(db: Tables) -> DataFrame:
     """One bill per different visit row, over the lines whose labor and parts have a price."""
+    return detailed_bills(db).select(*HEADER, "service_type", "line_count", *AMOUNTS)
+
+
+def detailed_bills(db: Tables) -> DataFrame:
+    """The `bills` with their visits' columns, their lines' `parts` and the `covered_parts`."""
     quotes = recipe_totals(
         billable_lines(db),
         F.sum("labor").alias("labor"),
         F.sum("list_price").alias("list_price"),
         F.collect_list(F.struct("part_id", "list_price")).alias("parts"),
     )
-
-    def waive(waived: Column, part: Column) -> Column:
-        return waived + F.when(under_own_warranty(part["part_id"]), part["list_price"]).otherwise(0)
-
-    has_cover = F.array_size("covered_parts") > 0
-    waived = F.when(has_cover, F.aggregate("parts", F.lit(0).cast("bigint"), waive))
+    covered = F.filter("parts", lambda part: under_own_warranty(part["part_id"]))
+    waived = F.when(F.array_size("covered_parts") > 0, price_of(covered))
     labor, parts = or_zero("labor"), or_zero("list_price") - F.col("waived_cost")
     visits = with_covered_parts(db, db.without_repeats("service_history"), "left")
-    return (
-        with_recipe(visits, quotes, "left")
-        .withColumn("waived_cost", or_zero(waived))
-        .select(
-            F.col("id").alias("service_id"),
-            "customer_id",
-            CENTER,
-            PLATE,
-            "service_date",
-            "service_type",
-            or_zero("line_count").alias("line_count"),
-            or_zero("hours").alias("total_hours"),
-            labor.alias("labor_cost"),
-            parts.alias("parts_cost"),
-            "waived_cost",
-            (labor + parts).alias("total_cost"),
-        )
-    )
+    totals = {
+        "service_id": F.col("id"),
+        "line_count": or_zero("line_count"),
+        "total_hours": or_zero("hours"),
+        "labor_cost": labor,
+        "parts_cost": parts,
+        "total_cost": labor + parts,
+    }
+    quoted = with_recipe(visits, quotes, "left")
+    return quoted.withColumn("waived_cost", or_zero(waived)).withColumns(totals)
+
+
+def price_of(parts: Column) -> Column:
+    """What some of a bill's `parts` cost together."""
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(parts, nothing, lambda total, part: total + part["list_price"])
+
+
+def as_published(some_bills: DataFrame) -> DataFrame:
+    return some_bills.select(*HEADER, *AMOUNTS, month_of("service_date").alias("service_month"))
 
 
 def bill_all_visits(spark: SparkSession, source: Source, store: Location = None) -> DataFrame:
@@ -68,13 +74,8 @@ def bill_all_visits(spark: SparkSession, source: Source, store: Location = None)
     db, store = open_tables(spark, source), open_store(spark, store)
     stamp = db.fingerprint(BILLING_INPUTS)
     if not store.is_stamped(BILLS, stamp):
-        by_month = (
-            bills(db)
-            .drop("service_type", "line_count")
-            .withColumn("service_month", month_of("service_date"))
-            # Gathers each month into few files, yet splits a large month over many tasks.
-            .hint("rebalance", "service_month")
-        )
+        # Gathers each month into few files, yet splits a large month over many tasks.
+        by_month = as_published(bills(db)).hint("rebalance", "service_month")
         store.commit(Replace(BILLS, by_month, partition_by=["service_month"]), stamp=stamp)
     return store.read(BILLS).drop("service_month")
 

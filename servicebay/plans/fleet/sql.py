@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from servicebay.plans.billing.sql import BILLED
 from servicebay.plans.workshop.sql import LINES, REPAIR_TYPES, TRADING_MONTHS
 from servicebay.plans.writes.sql import JUDGED_BOOKINGS
 
@@ -15,6 +16,41 @@ JOIN part_catalog p ON p.id = part_id
 WHERE warranty >= 0 AND service_date IS NOT NULL
 """
 
+CREDIT_MISSED_WARRANTIES = f"""
+WITH missed AS MATERIALIZED ({ISSUE_WARRANTIES}), {BILLED},
+credits AS (
+    SELECT visit, count(*) AS credited_lines, sum(parts)::BIGINT AS credit
+    FROM billed l
+    WHERE NOT covered AND EXISTS (
+        FROM missed w
+        WHERE w.part_id = l.part_id AND w.license_plate_number = l.license_plate_number
+          AND l.service_date > w.service_date AND l.service_date <= w.expiration_date)
+    GROUP BY visit)
+SELECT id AS service_id, customer_id, license_plate_number, service_date, credited_lines, credit,
+       total_cost AS old_total, total_cost - credit AS new_total
+FROM bills JOIN credits USING (visit)
+"""
+
+FETCH_CUSTOMER_RECORDS = """
+WITH entries AS (
+    SELECT id AS customer_id, 'profile' AS entry_kind, NULL::TEXT AS license_plate_number,
+           name AS detail, NULL::DATE AS entry_date, NULL::TEXT AS service_id,
+           NULL::DATE AS expiration_date
+    FROM customers
+    UNION ALL
+    SELECT customer_id, 'vehicle', license_plate_number, model, purchase_date, NULL, NULL
+    FROM vehicles
+    UNION ALL
+    SELECT customer_id, 'visit', license_plate_number, service_type, service_date, id, NULL
+    FROM (SELECT DISTINCT * FROM service_history)
+    UNION ALL
+    SELECT customer_id, 'warranty', license_plate_number, part_id, service_date, NULL,
+           expiration_date
+    FROM (SELECT DISTINCT * FROM warranty_history) JOIN vehicles USING (license_plate_number))
+FROM entries WHERE customer_id IN (
+    SELECT row_id FROM write_requests WHERE kind IN ('update_customer', 'delete_customer'))
+"""
+
 WARRANTY_EXPOSURE_MONTHLY = f"""
 WITH {TRADING_MONTHS}
 SELECT month, part_id, count(DISTINCT license_plate_number) AS vehicle_count,

@@ -3,6 +3,7 @@
 from servicebay.functions.sql import PARSED_DATE, PARSED_INT, PARSED_TIME
 from servicebay.plans.billing.sql import BILLED
 from servicebay.plans.quality import sql as rules
+from servicebay.plans.reports.sql import PUBLISH_REPORTS
 from servicebay.plans.workshop.sql import CENTER_IDS
 
 _TYPED_FIELDS = {
@@ -142,6 +143,27 @@ def _updated(table: str, valid_requests: str) -> str:
 UPDATE_EMPLOYEE_PROFILES = _updated("employees", VALID_EMPLOYEE_UPDATES)
 UPDATE_CUSTOMER_PROFILES = _updated("customers", VALID_CUSTOMER_UPDATES)
 
+PROPAGATE_STAFF_RENAMES = f"""
+WITH staff AS MATERIALIZED (
+    SELECT id, e.name AS old_name, u.name, service_center_id, e.name <> u.name AS is_renamed
+    FROM employees e JOIN ({UPDATE_EMPLOYEE_PROFILES}) u USING (id)),
+owned AS (
+    SELECT mechanic_name, coalesce(
+        (SELECT if(count(*) = 1, min(s.id), NULL) FROM staff s WHERE old_name = mechanic_name),
+        (SELECT if(count(*) = 1, min(s.id), NULL) FROM staff s
+         WHERE old_name = mechanic_name AND s.service_center_id = h.service_center_id)) AS owner
+    FROM service_history h),
+visits AS MATERIALIZED (
+    SELECT owned.*, if(is_renamed, name, mechanic_name) AS new_name
+    FROM owned LEFT JOIN staff ON id = owner)
+SELECT id, old_name, name,
+       (SELECT count(*) FROM visits WHERE owner = id AND is_renamed) AS visits_renamed,
+       (SELECT count(*) FROM visits WHERE owner IS NULL AND mechanic_name = old_name AND is_renamed)
+           AS visits_unresolved,
+       (SELECT count(*) FROM visits WHERE new_name = name) AS visit_count
+FROM staff
+"""
+
 CUSTOMER_PROFILE_HISTORY = f"""
 WITH versions AS (
     SELECT *, [name, address, email_address, phone_number] AS profile
@@ -299,6 +321,39 @@ _LOAD_OUTCOMES = " UNION ALL ".join(
 
 BULK_LOAD = f"WITH {_LOADED} FROM ({_LOAD_OUTCOMES}) WHERE row_count > 0"
 
+_LOADED_SIZES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS object_name, 'table' AS object_kind,
+           count(*) - count(rule) AS row_count,
+           (SELECT count(*) FROM (DESCRIBE FROM {table}))::INTEGER AS column_count,
+           count(rule) AS rejected_rows
+    FROM judged_{table}"""
+    for table in rules.JUDGED
+)
+
+_SOUND_PLANS = """
+known AS (
+    SELECT list(DISTINCT name) AS tasks, list(DISTINCT [maker, model]) AS models
+    FROM basic_services),
+service_types AS (
+    SELECT derived_type, base_type,
+           if(base_type LIKE '%Repair%' AND coalesce(diagnostic_fee >= 0, cause IS NOT NULL)
+              AND list_count(repair_tasks) = len(repair_tasks)
+              AND list_has_all(known.tasks, repair_tasks), repair_tasks, NULL) AS repair_tasks,
+           [p FOR p IN maintenance_plans IF base_type LIKE '%Maintenance%'
+              AND p.mileage_threshold >= 0 AND list_contains(models, [p.maker, p.model])
+              AND list_count(p.tasks) = len(p.tasks) AND list_has_all(known.tasks, p.tasks)
+           ] AS maintenance_plans
+    FROM service_types, known)"""
+
+BUILD_NAMED_DATABASE = f"""
+WITH {_LOADED}
+{_LOADED_SIZES}
+UNION ALL
+SELECT report, 'report', row_count, column_count, NULL
+FROM (WITH {_SOUND_PLANS} FROM ({PUBLISH_REPORTS}))
+"""
+
 LOAD_AND_BILL = f"""
 WITH {_LOADED}
 FROM (
@@ -307,19 +362,7 @@ FROM (
         FROM service_history
         UNION ALL SELECT id, license_plate_number, service_type, service_date, customer_id,
                          service_center_id, starting_time, mechanic_name FROM booked),
-    known AS (
-        SELECT list(DISTINCT name) AS tasks, list(DISTINCT [maker, model]) AS models
-        FROM basic_services),
-    service_types AS (
-        SELECT derived_type,
-               if(base_type LIKE '%Repair%' AND coalesce(diagnostic_fee >= 0, cause IS NOT NULL)
-                  AND list_count(repair_tasks) = len(repair_tasks)
-                  AND list_has_all(known.tasks, repair_tasks), repair_tasks, NULL) AS repair_tasks,
-               [p FOR p IN maintenance_plans IF base_type LIKE '%Maintenance%'
-                  AND p.mileage_threshold >= 0 AND list_contains(models, [p.maker, p.model])
-                  AND list_count(p.tasks) = len(p.tasks) AND list_has_all(known.tasks, p.tasks)
-               ] AS maintenance_plans
-        FROM service_types, known),
+    {_SOUND_PLANS},
     {BILLED}
     SELECT service_center_id, date_trunc('month', service_date)::DATE AS month,
            count(*) AS visit_count, sum(total_hours) AS total_hours, sum(total_cost) AS revenue
@@ -416,3 +459,36 @@ EXPORT_NORMALIZED = " UNION ALL ".join(
         "notifications": "SELECT id FROM notice_history",
     }.items()
 )
+
+# What is referred to, and the columns that refer to it.
+_REFERENCES = {
+    CENTER_IDS: "employees.service_center_id customers.service_center_id "
+    "service_history.service_center_id",
+    "SELECT id FROM sites": "stock_levels.site_id part_orders.source_id part_orders.destination_id",
+    "SELECT id FROM customers": "vehicles.customer_id service_history.customer_id",
+    "SELECT name FROM employees": "service_history.mechanic_name",
+    "SELECT license_plate_number FROM vehicles": "service_history.license_plate_number "
+    "warranty_history.license_plate_number",
+    "SELECT derived_type FROM service_types": "vehicles.latest_service_type "
+    "service_history.service_type",
+    "SELECT id FROM part_catalog": "basic_services.part_id stock_levels.part_id "
+    "warranty_history.part_id",
+    "SELECT name FROM part_catalog": "part_orders.part_name",
+    "SELECT maker FROM basic_services": "part_catalog.maker stock_levels.maker part_orders.maker "
+    "vehicles.maker",
+    "SELECT model FROM basic_services": "vehicles.model",
+}
+
+MEND_REFERENCES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, old_value,
+           if(count(known) = 1, min(known), NULL) AS new_value,
+           ['unmatched', 'mended', 'ambiguous'][least(count(known), 2) + 1] AS outcome, row_count
+    FROM (FROM (SELECT {column} AS old_value, count(*) AS row_count FROM {table} GROUP BY ALL)
+          ANTI JOIN ({parent}) p(known) ON known = old_value WHERE old_value IS NOT NULL)
+    LEFT JOIN (SELECT DISTINCT * FROM ({parent})) p(known)
+        ON nfc_normalize(lower(trim(known, ' '))) = nfc_normalize(lower(trim(old_value, ' ')))
+    GROUP BY old_value, row_count"""
+    for parent, children in _REFERENCES.items()
+    for table, column in (child.split(".") for child in children.split())
+)
