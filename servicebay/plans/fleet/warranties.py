@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import calendar_months_between, month_of, months_later
-from servicebay.operators.joins import look_up
+from servicebay.operators.joins import look_up, shared
 from servicebay.operators.spans import merge_spans
 from servicebay.plans.workshop.calendar import trading_months
 from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
@@ -45,17 +45,20 @@ def warranty_exposure_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Per trading month and part, the vehicles with a running warranty and the list price at stake.
 
     A vehicle's warranties on a part are merged, and add 1 when they begin and -1 when they end.
-    Months are spelled out only after that, per part and not per warranty.
+    Months are spelled out only after that, per part and not per warranty, and only between the
+    first and the last trading month.
     """
     db = open_tables(spark, source)
+    trading = shared(trading_months(db))
+    first_month, last_month = (trading.agg(end("month")).scalar() for end in (F.min, F.max))
     periods = (
         db["warranty_history"]
         .where(F.col("expiration_date") >= F.col("service_date"))
         .select(
             PLATE,
             "part_id",
-            F.add_months(month_of("service_date"), -1).alias("after"),
-            month_of("expiration_date").alias("until"),
+            F.add_months(F.greatest(month_of("service_date"), first_month), -1).alias("after"),
+            F.least(month_of("expiration_date"), last_month).alias("until"),
         )
     )
     steps = F.create_map(F.lit(1), F.col("after"), F.lit(-1), F.col("until"))
@@ -72,7 +75,7 @@ def warranty_exposure_monthly(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("vehicle_count") > 0)
         .withColumn("months_on", F.explode(months))
         .withColumn("month", F.add_months("after", "months_on"))
-        .join(trading_months(db), "month", "left_semi")
+        .join(trading, "month", "left_semi")
     )
     prices = db["part_catalog"].select(F.col("id").alias("part_id"), "price")
     exposure = F.col("vehicle_count") * F.col("price")
