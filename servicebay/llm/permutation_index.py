@@ -36,8 +36,8 @@ class Search:
     The `n_pivots` pivots are picked from a sample twice as large. Every vector is posted under its
     `n_posted` nearest, and a query reads the files of its `n_read` nearest. A shard first reranks
     `rerank_factor` times `k` vectors. It then goes on to all, however many, whose footrule is at
-    least `reach` times as promising as is usual among the best `k`. The defaults have a recall
-    above 0.95 even on vectors without any cluster.
+    least `reach` times as promising as is usual among the best `k`; longer vectors need less. The
+    defaults have a recall above 0.95 even on vectors without any cluster.
     """
 
     k: int = 20
@@ -171,13 +171,16 @@ class Shard:
         else:
             # Agreement grows about exponentially with the cosine. Length counts in a product too.
             agreements = np.max([self._files.agreements(each) for each in permutations], axis=0)
-            promise = np.log((agreements / self._chance + 1) / 2, dtype=np.float32) * self._norms
+            closeness = np.log((agreements / self._chance + 1) / 2, dtype=np.float32)
+            promise = closeness * self._norms
             promise[own] = -np.inf
-            cutoff = np.partition(promise[self._different], -depth)[-depth]
-            best, _ = self._rerank(np.flatnonzero(promise >= cutoff), vectors)
-            usual = np.sort(promise[best])[len(best) // 2]
-            cutoff = min(cutoff, usual - (1 - self._search.reach) * abs(usual))
-            rows = np.flatnonzero(promise >= cutoff)
+            is_likely = promise >= np.partition(promise[self._different], -depth)[-depth]
+            best, _ = self._rerank(np.flatnonzero(is_likely), vectors)
+            doubt = (1 - self._search.reach) * abs(np.sort(closeness[best])[len(best) // 2])
+            is_possible = promise + doubt * self._norms >= np.sort(promise[best])[len(best) // 2]
+            is_possible &= ~is_likely
+            is_possible[best] = True
+            rows = np.flatnonzero(is_possible)
         best, scores = self._rerank(rows, vectors)
         return self._ids[best], scores
 
