@@ -46,9 +46,9 @@ def fit_toxicity(
         texts = docs.select("doc_id", utf8("text").alias("data"))
         examples = materialize(texts.join(F.broadcast(chosen), "doc_id").distinct())
         vocabulary, lifts = _select_features(examples, training)
-        table, (inputs,) = _collect_inputs(examples, ["data"], vocabulary, training)
-        swaps = _swaps(examples, training)
-        _, swaps = _collect_inputs(swaps, swaps.columns, vocabulary, training)
+        table = _sample(_with_inputs(examples, ["data"], vocabulary), training)
+        pairs = _sample(_swaps(examples, vocabulary, training), training)
+    inputs, swaps = _inputs(table, "data"), (_inputs(pairs, "original"), _inputs(pairs, "swapped"))
     objective = Objective(inputs, table["is_toxic"].to_numpy(), swaps, lifts, training)
     return ToxicityModel(vocabulary, fit_weights(objective))
 
@@ -102,18 +102,20 @@ def _select_features(examples: DataFrame, training: Training) -> tuple[np.ndarra
     return best["feature"].to_numpy(), best["lift"].to_numpy()
 
 
-def _swaps(examples: DataFrame, training: Training) -> DataFrame:
+def _swaps(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> DataFrame:
+    """The inputs of those counterfactual pairs that the model could score differently."""
+
     def compute(texts: pa.Array) -> Columns:
         pairs = list(swapped_sentences(texts, training.identity_terms))
         return np.zeros(len(pairs), int), [pair[0] for pair in pairs], [pair[1] for pair in pairs]
 
-    return expand_rows(examples, compute, ["data"], "original string, swapped string", keep=[])
+    pairs = expand_rows(examples, compute, ["data"], "original string, swapped string", keep=[])
+    differ = "original_columns != swapped_columns OR original_values != swapped_values"
+    return _with_inputs(pairs, pairs.columns, vocabulary).where(differ)
 
 
-def _collect_inputs(
-    rows: DataFrame, texts: Sequence[str], vocabulary: np.ndarray, training: Training
-) -> tuple[pa.Table, tuple[Counts, ...]]:
-    """Of at most `max_examples` rows: the other columns, and the model's inputs for the `texts`."""
+def _with_inputs(rows: DataFrame, texts: Sequence[str], vocabulary: np.ndarray) -> DataFrame:
+    """Replace each of the `texts` by the model's inputs for it, and add a stable `draw`."""
 
     def compute(*columns: pa.Array) -> Columns:
         features = [Features.of(column, vocabulary) for column in columns]
@@ -123,11 +125,13 @@ def _collect_inputs(
 
     rows = rows.withColumn("draw", F.xxhash64(*rows.columns))
     outputs = ", ".join(f"{name}_columns array<int>, {name}_values array<double>" for name in texts)
-    rows = map_rows(rows, compute, texts, outputs, keep=rows.drop(*texts).columns)
-    table = rows.orderBy("draw").limit(training.max_examples).toArrow()
+    return map_rows(rows, compute, texts, outputs, keep=rows.drop(*texts).columns)
+
+
+def _sample(rows: DataFrame, training: Training) -> pa.Table:
+    return rows.orderBy("draw").limit(training.max_examples).toArrow()
 
-    def lists(name: str) -> Packed:
-        return Packed.of_lists(table[name].combine_chunks())
 
-    inputs = (Counts(lists(f"{name}_columns"), lists(f"{name}_values").values) for name in texts)
-    return table, tuple(inputs)
+def _inputs(table: pa.Table, text: str) -> Counts:
+    columns, values = (table[f"{text}_{part}"].combine_chunks() for part in ("columns", "values"))
+    return Counts(Packed.of_lists(columns), Packed.of_lists(values).values)

@@ -61,7 +61,7 @@ class Training:
     min_lift: float = 4.0
     min_evidence: float = 5.0
     toxic_weight: float = 3.0
-    shrinkage: float = 0.1
+    shrinkage: float = 0.3
     fairness: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
     steps: int = 400

@@ -64,6 +64,20 @@ def test_a_text_that_names_no_group_is_given_one():
     assert swaps == [("women sang well", "people sang well")]
 
 
+def test_a_group_that_no_example_names_is_not_taken_for_an_insult_with_its_stem(spark):
+    generator = random.Random(0)
+    texts = [" ".join(generator.choices(FILLER, k=10)) for _ in range(200)]
+    docs = documents(spark, [(n, text + " blackguards" * (n < 50)) for n, text in enumerate(texts)])
+    labels = labelled(spark, [(n, int(n < 50)) for n in range(200)])
+    probes = pa.array(["black and black friends", "local and local friends", "blackguards"])
+    unfair, fair = (
+        fit_toxicity(docs, labels, Training(fairness=weight, identity_terms=["local black"]))
+        for weight in (0, 1)
+    )
+    assert unfair.score(probes)[0] > 3 * unfair.score(probes)[1]
+    assert fair.score(probes)[0] < 1.1 * fair.score(probes)[1] and fair.score(probes)[2] > 0.5
+
+
 def test_the_pairs_of_a_long_unpunctuated_text_stay_a_few_times_its_size(spark):
     text = " ".join(random.Random(0).choices([*FILLER, *GROUPS, "jewish", "x" * 300], k=20_000))
     pairs = list(swapped_sentences(pa.array([text]), Training().identity_terms))
