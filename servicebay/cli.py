@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="a folder of <table>.parquet tables, or a store")
+        command.add_argument("source", help="a folder of Parquet tables, a store, or catalog:NAME")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="otherwise, the rows to print")
         _add_job_options(command, job)

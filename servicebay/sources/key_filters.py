@@ -1,9 +1,10 @@
-"""Find a batch's keys in a large stored table, at a cost that doesn't grow with the table.
+"""Find a batch's keys in a large stored table, at a cost that hardly grows with the table.
 
 Each large folder gets a Bloom filter of a key column the first time that it is searched. Folders
 never change, so neither does the filter. It is a Parquet table of blocks, sorted by number: a key
 has all its bits in one block, so testing it reads one small page. Keys that pass are then looked up
 exactly, and only in the folders where they did. A new key, the usual case, reads no data at all.
+A batch of more than `search.MAX_PUSHED_VALUES` keys reads the whole filters instead of their pages.
 """
 
 import math
