@@ -6,9 +6,10 @@
    buckets. As every band cuts a large group differently, it connects that too, in linear time.
 3. Where a cut bucket still holds several components, its tiles are compared with each other, so no
    link is lost. Left out are pairs within its largest component, and documents that share too few
-   shingles with other components to be near any of their members.
+   shingles with other components to be near any of their members. The rest meet as small bitmaps
+   (see `parity_screen`), and only those that these can't tell apart meet again as texts.
 
-Pairs exist only inside a task; the rows that move are documents and spanning links.
+All pairs exist only inside a task; what moves is a bounded number of rows per document and tile.
 """
 
 import hashlib
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from servicebay.llm.corpus import ROW_KEY, join_texts, keyed_texts, with_row_key
 from servicebay.llm.near_links import Nearness, link_tiles, list_holders
+from servicebay.llm.parity_screen import parity_bitmaps, screen_tiles
 from servicebay.llm.tasks import Columns, expand_rows, map_groups, map_rows, utf8
 from servicebay.operators.graph import connected_components
 from servicebay.operators.joins import look_up, look_up_spread
@@ -27,6 +29,9 @@ from servicebay.sources.scratch import materialize, materialize_only
 
 TILE_DOCUMENTS = 128
 
+# A tile has room for so many bitmaps in the place of one text.
+_BITMAPS_PER_SEAT = 16
+
 # A long document takes the room of one more in its tile for every so many shingles.
 _SHINGLES_PER_SEAT = 4_096
 
@@ -72,7 +77,9 @@ def group_near_duplicates(
         if not unsettled.isEmpty():
             parties = unsettled.select(*ROW_KEY, "party").distinct()
             texts = materialize(look_up(candidates.select(*ROW_KEY, "data"), parties, ROW_KEY))
-            seats = _cross_seats(_open_to_others(unsettled, texts, nearness), tile_documents)
+            doubtful = _open_to_others(unsettled, texts, nearness)
+            doubtful = _screened(doubtful, texts, nearness, _BITMAPS_PER_SEAT * tile_documents)
+            seats = _cross_seats(doubtful, tile_documents)
             roots = connected_components(_links(_seated(texts, seats), nearness).union(roots))
 
         nodes = sketches.select("doc_id", "n_shingles", F.col("doc_id").cast("long").alias("node"))
@@ -87,7 +94,7 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """The rows of `docs` that `group_near_duplicates` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, the one stays whose other columns come first as JSON.
     """
     groups = group_near_duplicates(docs, nearness)
     dropped = groups.where(~F.col("kept")).select("doc_id")
@@ -95,7 +102,8 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     rows = join_texts(rows, dropped, "left_anti", on=["doc_id"])
     # Texts are shuffled for the sake of repeats only if some id does occur twice.
     if not groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
-        rows = rows.groupBy("doc_id", F.xxhash64("row.text")).agg(F.any_value("row").alias("row"))
+        first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        rows = rows.groupBy("doc_id", F.xxhash64("row.text")).agg(first)
     return rows.select("row.*")
 
 
@@ -117,8 +125,7 @@ def _members(sets: DataFrame, nearness: Nearness, tile_documents: int) -> DataFr
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
         for band in range(nearness.n_bands)
     ]
-    room = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).cast("int").alias("room")
-    members = sets.select(*ROW_KEY, room, F.explode(F.array(bands)).alias("bucket"))
+    members = sets.select(*ROW_KEY, _room(), F.explode(F.array(bands)).alias("bucket"))
     # Near texts meet in many bands. One bucket stands for all small ones with the same members.
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
@@ -180,6 +187,24 @@ def _open_to_others(members: DataFrame, texts: DataFrame, nearness: Nearness) ->
     return materialize(look_up(members, closed, ROW_KEY, "left_anti"))
 
 
+def _screened(
+    members: DataFrame, texts: DataFrame, nearness: Nearness, tile_bitmaps: int
+) -> DataFrame:
+    """Far smaller buckets, in which any two members that may be near each other still meet."""
+
+    def summarize(data: pa.Array) -> Columns:
+        sets = nearness.shingle_sets(data)
+        return sets.lengths, parity_bitmaps(sets).to_binary()
+
+    seated = _seated(texts, _cross_seats(members, tile_bitmaps))
+    kept = [*ROW_KEY, "party", "tiles"]
+    bitmaps = map_rows(seated, summarize, ["data"], "n_shingles long, bitmap binary", kept)
+    seats = bitmaps.withColumn("tile", F.explode("tiles")).drop("tiles")
+    columns = "key_id long, key_hash long, party long, n_shingles long, bucket long"
+    found = map_groups(seats, partial(screen_tiles, nearness.threshold), "tile", columns)
+    return materialize(found.distinct().select(*ROW_KEY, "party", "bucket", _room()))
+
+
 def _cross_seats(members: DataFrame, tile_documents: int) -> DataFrame:
     """Seats such that any two members of a bucket meet, unless both are of its largest party.
 
@@ -200,6 +225,10 @@ def _cross_seats(members: DataFrame, tile_documents: int) -> DataFrame:
     return seats.select(*ROW_KEY, tile.alias("tile"), "party")
 
 
+def _room() -> Column:
+    return (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).cast("int").alias("room")
+
+
 def _n_blocks(room: Column, tile_documents: int) -> Column:
     return F.ceil(room / tile_documents).cast("int")
 

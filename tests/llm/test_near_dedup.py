@@ -1,12 +1,15 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from servicebay.llm import queries
+from servicebay.llm import near_dedup, queries
 from servicebay.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from servicebay.llm.near_links import Nearness
 from servicebay.llm.packed import Packed, scramble
+from servicebay.llm.parity_screen import parity_bitmaps, possible_pairs
 from servicebay.llm.set_sketch import JointLikelihood, merge, sketch
 from tests.llm.brute_force import components, shingles_of
 from tests.llm.texts import documents, odd_rows, prose, sample
@@ -67,6 +70,45 @@ def test_no_link_is_lost_when_every_bucket_is_cut_into_tiles(spark_at_scale):
     assert_same_rows(groups, by_brute_force(rows, 80))
 
 
+def test_bitmaps_dismiss_no_near_pair_and_most_others():
+    bounds = np.random.default_rng(0).integers([0, 1], [30, 300], (300, 2)).cumsum(axis=1)
+    sets = [scramble(np.arange(*each, dtype=np.uint64) + 1) for each in bounds]
+    packed = Packed.of_lengths(np.concatenate(sets), list(map(len, sets)))
+    is_possible = possible_pairs(list(parity_bitmaps(packed)), packed.lengths, 0.8)
+    shared = np.array([[max(min(b, d) - max(a, c), 0) for a, b in bounds] for c, d in bounds])
+    union = packed.lengths[:, None] + packed.lengths - shared
+    assert is_possible[5 * shared >= 4 * union].all()
+    assert is_possible[10 * shared < 7 * union].mean() < 0.01
+
+
+def test_filled_in_forms_meet_as_texts_only_if_they_are_close(spark):
+    generator, form = random.Random(0), prose(1, 400).split()
+
+    def filled(answers):
+        return " ".join(word if at % 10 != 5 else answers[at // 10] for at, word in enumerate(form))
+
+    answers = [generator.choices(["yes", "no"], k=40) for _ in range(300)]
+    answers += [[*["maybe"] * 6, *each[6:]] for each in answers[:20]]
+    docs = documents(spark, enumerate(map(filled, answers)))
+    sent, links = [], near_dedup._links
+
+    def counting(seated, nearness):
+        sent.append(seated.agg(F.sum(F.size("tiles"))).first()[0] or 0)
+        return links(seated, nearness)
+
+    with mock.patch.object(near_dedup, "_links", counting):
+        groups = group_near_duplicates(docs, Nearness(0.85), tile_documents=2)
+    assert_same_rows(groups.select("doc_id", "component_id"), [(n, n % 300) for n in range(320)])
+    assert 0 < sent[1] < 100
+
+
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(spark):
+    rows = [(1, prose(1, 20), source) for source in ("web", "books", "code")]
+    for ordered in (rows, rows[::-1]):
+        kept = drop_near_duplicates(documents(spark, ordered, partitions=1))
+        assert_same_rows(kept.select("source"), [("books",)])
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (4, ""), (5, "")])
