@@ -4,6 +4,7 @@ The counts come from suffix subtrees (see `phrase_counts`). Everything here work
 phrases alone, and never reads the texts again.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from servicebay.sources.scratch import materialize, materialize_only
 
 SCORE_SCALE = 1_000_000
 
+_SLICES_PER_MATCH = 4
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -86,14 +89,18 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     a, left, right = (F.col(name).cast("decimal(16, 0)") for name in ("a", "l", "r"))
     score = F.call_function("div", a * a * SCORE_SCALE, left * right).alias("score")
     weakest = F.min(F.struct(score, "cut", "l", "r")).alias("weakest")
-    return sides.groupBy("lang", "phrase", "a").agg(weakest).select("*", "weakest.*").drop("weakest")
+    candidate = ["lang", "phrase", "a"]
+    return sides.groupBy(candidate).agg(weakest).select(*candidate, "weakest.*")
 
 
 def _top(scored: DataFrame, count: int) -> DataFrame:
-    """Rank within slices first, so that only their winners meet in the task of a language."""
-    for slices in ([F.pmod(F.hash("phrase"), shuffle_partitions(scored))], []):
-        order = Window.partitionBy("lang", *slices).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    """A tournament of slices: only the winners of a few meet, until a language has one slice."""
+    n_rounds = math.ceil(math.log(shuffle_partitions(scored), _SLICES_PER_MATCH))
+    for rounds_left in range(n_rounds, -1, -1):
+        number = F.pmod(F.hash("phrase"), _SLICES_PER_MATCH**rounds_left)
+        in_slice = Window.partitionBy("lang", number)
+        rank = F.row_number().over(in_slice.orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        scored = scored.withColumn("rank", rank).where(F.col("rank") <= count)
     return scored
 
 
