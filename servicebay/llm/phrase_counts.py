@@ -31,13 +31,18 @@ UNKNOWN_LANGUAGE = "und"
 # No phrase reaches over one of the first. The second only part words.
 PHRASE_ENDS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
+# Replaces each of those by the first of its kind.
+_MARKS = bytes.maketrans(
+    PHRASE_ENDS + SPACES, PHRASE_ENDS[:1] * len(PHRASE_ENDS) + SPACES[:1] * len(SPACES)
+)
+
 # The memory budget of a subtree. A suffix takes about 200 bytes while that is built.
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 19
 
 # No more prefixes of one length are ever listed, which bounds what the plan ships to the tasks.
 MAX_LISTED_PREFIXES = 1 << 20
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _INPUTS = ["data", "lang"]
 
 
@@ -62,7 +67,8 @@ def count_phrases(
     deal = partial(_deal_suffixes, groups, max_words)
     parcels = expand_rows(texts, deal, _INPUTS, columns, [], _PORTION_BYTES)
     read = partial(_read_subtrees, groups, max_words, min_count)
-    nodes = map_groups(parcels, read, "group", "lang string, phrase string, n_words int, count long")
+    columns = "lang string, phrase string, n_words int, count long"
+    nodes = map_groups(parcels, read, "group", columns)
     counts = nodes.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("n_words") == 0))
 
@@ -111,7 +117,8 @@ class Suffixes:
         is_end = marked == PHRASE_ENDS[0]
         found = Words.where(Packed(marked, texts.offsets), ~is_end & (marked != SPACES[0]))
         spellings, numbers = found.spellings.distinct()
-        spaced = np.insert(spellings.values, [*spellings.offsets[1:], len(spellings.values)], 0x20)
+        ends = np.append(spellings.offsets[1:], len(spellings.values))
+        spaced = np.insert(spellings.values, ends, 0x20)
         vocabulary = Packed.of_lengths(spaced, np.append(spellings.lengths + 1, 1))
 
         is_first = np.zeros(len(numbers) + 1, bool)
@@ -124,7 +131,8 @@ class Suffixes:
 
     @classmethod
     def of_parcels(cls, parcels: pa.RecordBatch, depth: int) -> "Suffixes":
-        spelled, languages = Packed.of_bytes(parcels["suffixes"]), parcels["lang"].dictionary_encode()
+        spelled = Packed.of_bytes(parcels["suffixes"])
+        languages = parcels["lang"].dictionary_encode()
         vocabulary, numbers = spelled.cut(np.roll(spelled.values == 0x20, 1))
         roots = np.repeat(languages.indices.to_numpy(), numbers.lengths // depth)
         words = list(numbers.values.reshape(-1, depth).T)
@@ -142,11 +150,6 @@ class Suffixes:
         return self.vocabulary.spell(Packed(paths.ravel(), bounds * paths.shape[1])).to_binary()
 
 
-_MARKS = bytes.maketrans(
-    PHRASE_ENDS + SPACES, PHRASE_ENDS[:1] * len(PHRASE_ENDS) + SPACES[:1] * len(SPACES)
-)
-
-
 def _count_prefixes(
     groups: PrefixGroups, length: int, least_per_byte: float, data: pa.Array, lang: pa.Array
 ) -> Columns:

@@ -23,7 +23,7 @@ def _none() -> np.ndarray:
 
 @dataclass(frozen=True)
 class PrefixGroups:
-    """The `extended` prefixes, and the `listed` ones in ascending order with their `groups`.
+    """The `extended` prefixes, and the `listed` ones with their `groups`, both ascending.
 
     Groups below `n_hashed` take the prefixes that aren't listed.
     """
@@ -34,7 +34,7 @@ class PrefixGroups:
     n_hashed: int = 1
 
     def extending(self, prefixes: Iterable[int]) -> "PrefixGroups":
-        return PrefixGroups(np.append(self.extended, np.fromiter(prefixes, np.int64)))
+        return PrefixGroups(np.union1d(self.extended, np.fromiter(prefixes, np.int64)))
 
     def packing(self, sizes: Mapping[int, int], n_others: int, budget: int) -> "PrefixGroups":
         """Group prefixes with so many suffixes each, beside `n_others` suffixes of rare ones."""
@@ -47,14 +47,14 @@ class PrefixGroups:
         return PrefixGroups(self.extended, listed, numbers, n_hashed)
 
     def is_extended(self, prefixes: np.ndarray) -> np.ndarray:
-        return np.isin(prefixes, self.extended)
+        return _is_among(prefixes, self.extended)
 
     def group_of(self, prefixes_by_length: Iterator[np.ndarray]) -> np.ndarray:
         """The group of each suffix, which is that of its shortest prefix that isn't extended."""
         deciding = next(prefixes_by_length)
         for longer in prefixes_by_length:
             deciding = np.where(self.is_extended(deciding), longer, deciding)
-        groups, is_listed = deciding % self.n_hashed, np.isin(deciding, self.listed)
+        groups, is_listed = deciding % self.n_hashed, _is_among(deciding, self.listed)
         groups[is_listed] = self.groups[self.listed.searchsorted(deciding[is_listed])]
         return groups
 
@@ -65,3 +65,9 @@ def prefix_hashes(roots: np.ndarray, words: Iterable[np.ndarray]) -> Iterator[np
     for next_words in words:
         hashes = scramble(hashes) + next_words
         yield hashes.view(np.int64)
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
