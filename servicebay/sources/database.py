@@ -9,17 +9,18 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from servicebay.operators.buckets import Bucketed, gathered_by_bucket, hot_keys, read_buckets
+from servicebay.sources.files import Folder
 from servicebay.sources.schema import PLATE
 from servicebay.sources.store import Entry, Store, Write, observing
 
 BUCKET_KEYS = {"vehicles": PLATE, "service_history": PLATE, "warranty_history": PLATE}
 
-# The table property that says what Spark's own metadata doesn't, and the file in a bucketed folder
-# from which that can be restored.
-PROPERTY = "servicebay"
+# What Spark's own metadata doesn't say: a table property for whether rows can't repeat, and a file
+# in a bucketed folder for its hot keys. The file also lets a new session declare the buckets again.
+_IS_CHECKED = "servicebay.is_checked"
 _LAYOUT_FILE = "_buckets.json"
 
 _BUCKETING = "CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
@@ -100,16 +101,14 @@ class Database(Store):
     def _create_name(self, table: str, entry: Entry) -> None:
         name, (folder,) = table_name(self.name, table), entry.folders
         location = self.folder.qualified(folder)
-        notes, clauses = {"is_checked": entry.is_checked, "location": location}, []
-        if self.folder.has(f"{folder}/{_LAYOUT_FILE}"):
-            notes |= json.loads(self.folder.read_text(f"{folder}/{_LAYOUT_FILE}"))
-            clauses.append(_BUCKETING.format(**notes))
+        layout = _layout_in(Folder(self.spark, location))
+        clauses = [_BUCKETING.format(**layout)] if layout else []
         if entry.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, entry.partition_by))})")
         self.spark.sql(
             f"""CREATE TABLE {name} ({entry.columns.toDDL()}) USING parquet {" ".join(clauses)}
             LOCATION {_literal(location)}
-            TBLPROPERTIES ({PROPERTY} = {_literal(json.dumps(notes))})"""
+            TBLPROPERTIES ('{_IS_CHECKED}' = {entry.is_checked})"""
         )
         if entry.partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -122,11 +121,16 @@ class NamedTable:
     def __init__(self, spark: SparkSession, database: str, table: str):
         name = table_name(database, table)
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        notes, rows = json.loads(properties.get(PROPERTY, "{}")), spark.table(name)
-        self.bucketed = _bucketed(rows, notes) if "key" in notes else None
-        self.rows: DataFrame = self.bucketed.rows if self.bucketed else rows
-        self.is_checked: bool = notes.get("is_checked", False)
-        self.version: str = notes.get("location") or uuid.uuid4().hex
+        self.rows, self.bucketed, self.version = spark.table(name), None, uuid.uuid4().hex
+        self.is_checked = properties.get(_IS_CHECKED) == "true"
+        if _IS_CHECKED in properties:
+            details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            self.version = location = {row.col_name: row.data_type for row in details}["Location"]
+            if layout := _layout_in(Folder(spark, location)):
+                hot = dict(layout["hot"])
+                apart = read_buckets(self.rows, location, hot.values()) if hot else None
+                self.bucketed = Bucketed(self.rows, layout["key"], list(hot), apart)
+                self.rows = self.bucketed.rows
 
 
 def table_name(database: str, table: str) -> str:
@@ -134,10 +138,8 @@ def table_name(database: str, table: str) -> str:
     return f"{_identifier(database)}.{_identifier(table.replace('/', '_'))}"
 
 
-def _bucketed(table: DataFrame, notes: dict) -> Bucketed:
-    hot = dict(notes["hot"])
-    apart = read_buckets(table, notes["location"], hot.values()) if hot else None
-    return Bucketed(table, notes["key"], list(hot), apart)
+def _layout_in(folder: Folder) -> dict | None:
+    return json.loads(folder.read_text(_LAYOUT_FILE)) if folder.has(_LAYOUT_FILE) else None
 
 
 def _is_one_folder(entry: Entry) -> bool:

@@ -55,6 +55,8 @@ def test_reset_load_and_report_by_name_twice_in_a_row(spark, tmp_path, name):
     assert spark.table(f"{name}.unrelated").count() == 3 and read_tables(source) == landed
 
     assert all(spark.table(f"{name}.{each.name}").schema == each.schema for each in BUSINESS_TABLES)
+    db = open_tables(spark, f"catalog:{name}")
+    assert db.bucketed("vehicles") and db.without_repeats("vehicles") is db["vehicles"]
     invoices = spark.sql(f"SELECT service_id, total_service_cost FROM {name}.invoice")
     assert_same_rows(invoices, [("H0001", 140.0)])
     refused = spark.table(f"{name}.quarantine_customers")
