@@ -28,6 +28,9 @@ LOAD_REPORT = "load_report"
 MONTHLY_REVENUE = "monthly_revenue"
 REPEAT = "repeat"
 
+# The tables, and groups of tables, that record what has been done to the business tables.
+BOOKKEEPING = (ACCEPTED, QUARANTINE, "credit_notes", "deliveries", "period", "renames")
+
 # Visits are asked for by customer and up to a date, so a load orders them by both.
 CLUSTERING = {"service_history": ("customer_id", "service_date")}
 
@@ -46,9 +49,9 @@ LOAD_WAVES = (
 def reset_store(store: Store, stamp: str | None = None) -> None:
     """Drop the business tables, if present, and create them empty with their declared keys.
 
-    The record of accepted and quarantined rows goes with them; published reports stay.
+    The `BOOKKEEPING` goes with them; published reports stay.
     """
-    records = [name for name in store.names() if name.split("/")[0] in (ACCEPTED, QUARANTINE)]
+    records = [name for name in store.names() if name.split("/")[0] in BOOKKEEPING]
     tables = (*BUSINESS_TABLES, NOTIFICATIONS)
     empty = [rewrite(table.name, empty_table(store.spark, table)) for table in tables]
     store.commit(*empty, drop=[*BUSINESS_TABLE_NAMES, *records, LOAD_REPORT], stamp=stamp)

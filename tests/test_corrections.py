@@ -10,6 +10,7 @@ from servicebay.plans.billing.bills import bill_all_visits
 from servicebay.plans.fleet.credits import credit_missed_warranties
 from servicebay.plans.fleet.records import fetch_customer_records, fetch_records, store_records
 from servicebay.plans.writes.journal import rewrite
+from servicebay.plans.writes.loading import reset_store
 from servicebay.plans.writes.mending import mend_references
 from servicebay.plans.writes.profiles import update_employee_profiles
 from servicebay.plans.writes.renames import UNRESOLVED, propagate_staff_renames
@@ -95,6 +96,9 @@ def test_an_earlier_rename_is_carried_into_the_one_file_that_it_touches(spark, t
     assert_same_rows(report.select("name", "visit_count"), [("Robin", 1), ("Ash", 799)])
     assert len(original - files_of(store, "service_history")) == 1
 
+    reset_store(store)
+    assert not any(name.startswith("renames/") for name in store.names())
+
 
 def test_references_are_mended_only_if_one_parent_fits(spark, tmp_path, store):
     staff = [g.employee(f"10000001{at}", name) for at, name in enumerate(["Zoë", "Kim", "KIM"])]
