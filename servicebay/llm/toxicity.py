@@ -111,7 +111,8 @@ def _swaps(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> D
 
     pairs = expand_rows(examples, compute, ["data"], "original string, swapped string", keep=[])
     differ = "original_columns != swapped_columns OR original_values != swapped_values"
-    return _with_inputs(pairs, pairs.columns, vocabulary).where(differ)
+    # Two Python steps in one stage would leave twice the workers on every executor for good.
+    return _with_inputs(materialize(pairs), pairs.columns, vocabulary).where(differ)
 
 
 def _with_inputs(rows: DataFrame, texts: Sequence[str], vocabulary: np.ndarray) -> DataFrame:
