@@ -68,7 +68,7 @@ def count_phrases(
     parcels = expand_rows(texts, deal, _INPUTS, columns, [], _PORTION_BYTES)
     read = partial(_read_subtrees, groups, max_words, min_count)
     columns = "lang string, phrase string, n_words int, count long"
-    nodes = map_groups(parcels, read, "group", columns)
+    nodes = map_groups(parcels, read, "group", columns, in_turn=True)
     counts = nodes.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= min_count) | (F.col("n_words") == 0))
 

@@ -78,11 +78,14 @@ def map_groups(
     group: str,
     outputs: str,
     portion_bytes: int = PORTION_BYTES,
+    *,
+    in_turn: bool = False,
 ) -> DataFrame:
     """Shuffle rows by the integer column `group`, and pass portions of whole groups to `compute`.
 
     Unlike `applyInArrow`, this serves thousands of small groups with one call. The caller has to
-    split groups that are too large for a task.
+    split groups that are too large for a task. Large groups, numbered from 0, are best dealt to the
+    tasks `in_turn`, as a hash would give some of those several times their share.
     """
     schema = StructType.fromDDL(outputs)
     arrow_schema = to_arrow_schema(schema)
@@ -99,7 +102,9 @@ def map_groups(
         yield from (_batch(compute(portion), arrow_schema) for portion in unfinished)
 
     # An explicit count, since the work per byte is far more than adaptive execution assumes.
-    dealt = rows.repartition(shuffle_partitions(rows), group)
+    count = shuffle_partitions(rows)
+    turn = F.pmod(group, count).cast("int")
+    dealt = rows.repartitionById(count, turn) if in_turn else rows.repartition(count, group)
     return dealt.sortWithinPartitions(group).mapInArrow(run, schema)
 
 
