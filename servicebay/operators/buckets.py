@@ -5,8 +5,8 @@ when the table is written. Their rows are read apart from the buckets, by as man
 files, and get their few partners by broadcast.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,11 @@ class Bucketed:
             return self.table
         return self.table.where(self._is_ordinary).union(self._hot_rows)
 
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Bucketed":
+        """The rows that `keep` selects, each on its own merits, still in their buckets."""
+        hot_buckets = keep(self.hot_buckets) if self.hot else None
+        return replace(self, table=keep(self.table), hot_buckets=hot_buckets)
+
     def look_up(self, side: DataFrame, how: str = "inner") -> DataFrame:
         """Join all rows to a `side` with one row per key, which stays put if bucketed alike."""
         if not self.hot:

@@ -32,7 +32,8 @@ def forecast_part_demand(
     """
     db, first = open_tables(spark, source), F.lit(start.replace(day=1))
     end = F.add_months(first, months)
-    visits = db.without_repeats("service_history").where(F.col("service_date") < end)
+    db = db.where("service_history", F.col("service_date") < end)
+    visits = db.without_repeats("service_history")
     demand = materialize(
         apply_recipes(db, visits, with_parts(db, recipes(db)).where(F.col("quantity") > 0))
         .groupBy("part_id", F.col("service_date").alias("day"))

@@ -24,9 +24,9 @@ def issue_warranties(spark: SparkSession, source: Source, store: Location = None
 def warranty_change(db: Tables, store: Store) -> Change:
     key = list(WARRANTY_HISTORY.key)
     warrantied = with_parts(db, recipes(db)).where(F.col("warranty") >= 0)
-    dated_visits = db["service_history"].where(F.isnotnull("service_date"))
+    dated = db.where("service_history", F.isnotnull("service_date"))
     expiry = months_later(F.col("service_date"), F.col("warranty"))
-    earned = apply_recipes(db, dated_visits, warrantied).select(
+    earned = apply_recipes(dated, dated["service_history"], warrantied).select(
         *key, expiry.alias("expiration_date"), F.lit(False).alias("registered")
     )
     registered = db["warranty_history"].select(*key, F.lit(True).alias("registered"))

@@ -109,11 +109,11 @@ def mechanic_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     are running whenever others start. Visits with equal times are merged first, so the clock and
     the catalog bound a day's sweep.
     """
-    db = open_tables(spark, source)
     shift = [CENTER, "mechanic_name", "service_date"]
+    db = open_tables(spark, source).where("service_history", none_null(shift))
     start, duration = seconds_of_day(F.col("starting_time")), whole_seconds(F.col("hours"))
     bookings = (
-        hours_of(db, db.without_repeats("service_history").where(none_null(shift)))
+        hours_of(db, db.without_repeats("service_history"))
         .where(duration > 0)
         .groupBy(*shift, start.alias("start"), duration.alias("duration"))
         .agg(F.count("*").alias("visits"))

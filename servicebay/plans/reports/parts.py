@@ -32,11 +32,10 @@ def most_used_parts(
     spark: SparkSession, source: Source, *, center_id: str | None = None
 ) -> DataFrame:
     """The part that is on the most service lines at each center, or at one, with ties."""
-    db = open_tables(spark, source)
     wanted = F.isnotnull(CENTER) if center_id is None else F.col(CENTER) == center_id
-    visits = db["service_history"].where(wanted)
+    db = open_tables(spark, source).where("service_history", wanted)
     usage = (
-        apply_recipes(db.replacing(service_history=visits), visits, with_parts(db, recipes(db)))
+        apply_recipes(db, db["service_history"], with_parts(db, recipes(db)))
         .groupBy(CENTER, "part_name", F.col("part_maker").alias("maker"))
         .agg(F.count("part_name").alias("highest_car_count"))
     )

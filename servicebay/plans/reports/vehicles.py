@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
+from servicebay.functions.logic import is_true
 from servicebay.operators.joins import look_up_salted, shared
 from servicebay.operators.ranking import highest
 from servicebay.plans.workshop.coverage import with_covered_parts
@@ -13,12 +14,13 @@ from servicebay.plans.workshop.lines import (
     RECIPE_KEY,
     REPAIR,
     apply_recipes,
+    only_visits_of,
     recipes,
     repair_recipes,
-    types_of,
     vehicle_models,
     visits_of,
     with_recipe,
+    with_vehicle,
 )
 from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
@@ -30,9 +32,9 @@ def most_repaired_models(
     spark: SparkSession, source: Source, *, base_type: str = REPAIR
 ) -> DataFrame:
     """The maker and model with the most visits of a base type, with ties."""
-    db = open_tables(spark, source)
+    db = only_visits_of(open_tables(spark, source), base_type)
     counts = (
-        look_up_salted(visits_of(db, base_type), vehicle_models(db), PLATE)
+        with_vehicle(db, db["service_history"], vehicle_models(db), "inner")
         .groupBy("maker", "model")
         .agg(F.count("model").alias("highest_car_count"))
     )
@@ -80,9 +82,9 @@ def warrantied_repairs(
 
 def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Repair visits per center and month, and how many used a part under the vehicle's warranty."""
-    db = open_tables(spark, source)
-    dated = db.without_repeats("service_history").where(F.isnotnull("service_date"))
-    repairs = dated.join(types_of(db, REPAIR), "service_type", "left_semi")
+    dated = open_tables(spark, source).where("service_history", F.isnotnull("service_date"))
+    db = only_visits_of(dated, REPAIR)
+    repairs = db.without_repeats("service_history")
     parts = recipes(db).groupBy(RECIPE_KEY).agg(F.collect_set("part_id").alias("parts"))
     return (
         with_recipe(with_covered_parts(db, repairs, "left"), parts, "left")
@@ -96,10 +98,12 @@ def warrantied_repairs_monthly(spark: SparkSession, source: Source) -> DataFrame
 
 def _mean_mileage(db: Tables, *by: str) -> DataFrame:
     """Only a vehicle's last reading is kept; it counts once per visit of its latest type."""
-    visits = db["service_history"].withColumnRenamed("service_type", "latest_service_type")
     readings = db["vehicles"].select(PLATE, "latest_service_type", "last_recorded_mileage")
+    # A bare equality would become a second join key, for which Spark shuffles even buckets.
+    is_latest_type = is_true(F.col("service_type") == F.col("latest_service_type"))
     return (
-        look_up_salted(visits, readings, [PLATE, "latest_service_type"])
+        with_vehicle(db, db["service_history"], readings, "inner")
+        .where(is_latest_type)
         .groupBy(*by, "latest_service_type")
         .agg(F.avg("last_recorded_mileage").alias("average_recorded_mileage"))
     )

@@ -60,7 +60,8 @@ def vehicle_models(db: Tables) -> DataFrame:
 def with_vehicle(db: Tables, visits: DataFrame, vehicles: DataFrame, how: str) -> DataFrame:
     """Join some visits of `db` to one row per plate. This is the one large join of most jobs.
 
-    In a named database both tables lie in buckets of plates, and nothing is shuffled.
+    In a named database both tables lie in buckets of plates, and nothing is shuffled. That takes
+    all the visits of `db`, so a job that wants fewer starts from `Tables.narrowed`.
     """
     if (history := db.bucketed("service_history")) and visits is history.rows:
         return history.look_up(vehicles, how)
@@ -95,9 +96,17 @@ def types_of(db: Tables, base_type: str) -> DataFrame:
     return types.select(F.col("derived_type").alias("service_type"))
 
 
+def only_visits_of(db: Tables, base_type: str) -> Tables:
+    """The tables with only the visits whose service type has the base type."""
+    types = types_of(db, base_type)
+    return db.narrowed(
+        "service_history", lambda visits: visits.join(types, "service_type", "left_semi")
+    )
+
+
 def visits_of(db: Tables, base_type: str) -> DataFrame:
     """The visits whose service type has the base type."""
-    return db["service_history"].join(types_of(db, base_type), "service_type", "left_semi")
+    return only_visits_of(db, base_type)["service_history"]
 
 
 def service_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,18 +3,18 @@
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.buckets import Bucketed
 from servicebay.sources.database import Database, NamedTable, table_name
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import OPTIONAL_TABLES, TABLES, Table
-from servicebay.sources.store import MANIFESTS, Location, Store, open_store
+from servicebay.sources.store import MANIFESTS, Location, Store, Transform, open_store
 
 # A source that starts with this names a database of the catalog.
 CATALOG = "catalog:"
@@ -109,8 +109,21 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""
-        given = {name: Origin.of(rows) for name, rows in frames.items()}
-        return Tables(self.spark, lambda name: given.get(name) or self._origin(name))
+        return self._with({name: Origin.of(rows) for name, rows in frames.items()})
+
+    def narrowed(self, name: str, keep: Transform) -> "Tables":
+        """The same tables, one of them with only the rows that a filter or semi join `keep`s.
+
+        Unlike a replacement, it stays in its buckets and is still known to have no repeats.
+        """
+        whole = self._origin(name)
+        bucketed = whole.bucketed and whole.bucketed.narrowed(keep)
+        part = Origin.of(bucketed.rows if bucketed else keep(whole.rows))
+        return self._with({name: replace(part, is_checked=whole.is_checked, bucketed=bucketed)})
+
+    def where(self, name: str, condition: Column) -> "Tables":
+        """`narrowed` by a condition on the table's own columns."""
+        return self.narrowed(name, lambda rows: rows.where(condition))
 
     def fingerprint(self, names: Iterable[str], *parameters: object) -> str:
         """A stamp that changes when one of the named tables or of the parameters does."""
@@ -121,6 +134,9 @@ class Tables:
         """The ids of the sites of some kinds, as one column named `alias`."""
         return self["sites"].where(F.col("kind").isin(*kinds)).select(F.col("id").alias(alias))
 
+    def _with(self, given: Mapping[str, Origin]) -> "Tables":
+        return Tables(self.spark, lambda name: given.get(name) or self._origin(name))
+
 
 Source = Tables | Store | str | os.PathLike
 

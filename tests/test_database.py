@@ -3,23 +3,31 @@
 import re
 import uuid
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay import Database, Store, open_tables
 from servicebay.operators.rules import RuleViolation
 from servicebay.plans.billing.bills import bills
 from servicebay.plans.billing.pricing import visit_totals
+from servicebay.plans.quality.audits import mechanic_double_bookings
 from servicebay.plans.questions.visits import visits_with_vehicle
+from servicebay.plans.reports import vehicles
+from servicebay.plans.reports.parts import most_used_parts
 from servicebay.plans.workshop.lines import service_lines
 from servicebay.plans.writes.database import build_named_database
 from servicebay.plans.writes.inserts import book_services
 from servicebay.plans.writes.journal import rewrite
 from servicebay.plans.writes.loading import copy_tables
 from servicebay.session import settings
+from servicebay.sources import scratch
 from servicebay.sources.schema import BUSINESS_TABLES, PLATE
+from servicebay.sources.scratch import materialize
 from servicebay.sources.store import Replace
+from servicebay.sources.tables import Tables
 from tests import garage as g
 from tests.support import assert_same_rows, bag, plan_of, read_tables, stopping_at
 
@@ -113,6 +121,42 @@ def test_a_hot_plate_is_read_and_joined_by_many_tasks(spark, tmp_path, name, hot
             assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
 
+@pytest.fixture(scope="module")
+def with_a_hot_plate(spark, medium, tmp_path_factory) -> tuple[Tables, Database]:
+    """The sample with a third of its visits moved to one vehicle, as it landed and by name."""
+    landed = open_tables(spark, medium)
+    (hot,) = landed["warranty_history"].agg(F.mode(PLATE, deterministic=True)).first()
+    plate = F.when(F.hash("id") % 3 == 0, hot).otherwise(F.col(PLATE))
+    visits = materialize(landed["service_history"].withColumn(PLATE, plate).distinct())
+    named = Database(spark, tmp_path_factory.mktemp("named"), f"test_{uuid.uuid4().hex}")
+    copy_tables(spark, landed, named)
+    named.commit(rewrite("service_history", visits, is_checked=True))
+    assert open_tables(spark, named).bucketed("service_history").hot == [hot]
+    return landed.replacing(service_history=visits), named
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        mechanic_double_bookings,
+        most_used_parts,
+        vehicles.most_repaired_models,
+        vehicles.avg_mileage_by_center,
+        vehicles.warrantied_repairs_monthly,
+    ],
+)
+def test_selected_visits_stay_in_their_buckets_beside_a_hot_plate(spark, with_a_hot_plate, job):
+    def result_and_shuffles(source) -> tuple[DataFrame, list[str]]:
+        with mock.patch.object(scratch, "_written", wraps=scratch._written) as writes:
+            passes = [job(spark, source), *(call.args[1] for call in writes.call_args_list)]
+        return passes[0], [key for each in passes for key in shuffled_by(each)]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        (landed, before), (bucketed, after) = map(result_and_shuffles, with_a_hot_plate)
+        assert PLATE in before and PLATE not in after
+        assert bag(landed) and bag(bucketed) == bag(landed)
+
+
 def test_write_jobs_show_under_the_names_and_a_stopped_one_does_not(spark, tmp_path, name):
     booked = g.visit("H0002", date(2016, 4, 1))
     wishes = g.requests(("book_visit", booked))
