@@ -21,6 +21,11 @@ KEY_BITS = 2 * DATE_BITS
 SAMPLED_ROWS = 8 << KEY_BITS
 
 
+def clustered(rows: DataFrame, key: str, date: str | None = None) -> DataFrame:
+    """The rows `z_ordered` by a key and a date, or simply sorted by a key that doesn't repeat."""
+    return rows.orderBy(key) if date is None else z_ordered(rows, key, date)
+
+
 def z_ordered(rows: DataFrame, key: str, date: str) -> DataFrame:
     """The same rows, partitioned by ranges of the curve and sorted along it. Nulls come first.
 

@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.clock import add_hours
-from servicebay.operators.joins import (
-    broadcast_if_small,
-    look_up,
-    look_up_salted,
-    shared,
-    shuffle_partitions,
-)
+from servicebay.operators.joins import look_up, look_up_salted, shared, shuffle_partitions
 from servicebay.operators.ranking import latest_as_of
+from servicebay.operators.search import having_values
 from servicebay.plans.billing.pricing import price_lines, price_list, with_line_cost
 from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_parts
-from servicebay.plans.workshop.lines import with_recipe
+from servicebay.plans.workshop.lines import vehicle_models, with_recipe
 from servicebay.sources.schema import PLATE
 from servicebay.sources.tables import Source, Tables, open_tables
 
@@ -103,17 +98,24 @@ def _invoiced_part(
         visits = shared(visits.where(F.col("customer_id") == customer_id))
     visits = shared(latest_as_of(visits, "customer_id", "service_date", as_of))
     db = db.replacing(service_history=visits)
-    warranties = db["warranty_history"].where(F.col("service_date") < as_of)
-    if customer_id is not None:
-        in_play = visits.select(PLATE) if own_warranties else _parts_of_models(db, visits)
-        in_play = broadcast_if_small(in_play.distinct())
-        warranties = warranties.join(in_play, in_play.columns, "left_semi")
-    return db.replacing(warranty_history=warranties)
+    db = db.where("warranty_history", F.col("service_date") < as_of)
+    return db if customer_id is None else _around_one_day(db, own_warranties)
+
 
+def _around_one_day(db: Tables, own_warranties: bool) -> Tables:
+    """For visits of a single day: only their vehicles, and the warranties that run on that day.
 
-def _parts_of_models(db: Tables, visits: DataFrame) -> DataFrame:
-    vehicles = db["vehicles"].join(visits, PLATE, "left_semi")
-    return look_up(vehicles, db["basic_services"], ["maker", "model"]).select("part_id")
+    The day and the plates reach the scans, which skip most of a loaded or bucketed table.
+    """
+    visits = db["service_history"]
+    (day_number,) = visits.agg(F.max(F.unix_date("service_date"))).first()
+    day, plates = F.date_from_unix_date(F.lit(day_number).cast("int")), visits.select(PLATE)
+    vehicles = shared(having_values(vehicle_models(db), plates))
+    is_running = (F.col("service_date") < day) & (day <= F.col("expiration_date"))
+    parts = look_up(vehicles, db["basic_services"], ["maker", "model"]).select("part_id")
+    in_play = plates if own_warranties else parts
+    warranties = having_values(db["warranty_history"].where(is_running), in_play)
+    return db.replacing(vehicles=vehicles, warranty_history=warranties)
 
 
 def _pooled_lines(db: Tables, own_warranties: bool, per_visit: bool) -> tuple[list[str], DataFrame]:

@@ -19,7 +19,7 @@ from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook, fault_names
 from servicebay.plans.quality.validation import REPAIR_PLAN_POSITION, faulty_plans
 from servicebay.plans.writes.inserts import admit, without_faulty_passwords
 from servicebay.plans.writes.journal import ACCEPTED, QUARANTINE, passed, rewrite
-from servicebay.sources.schema import BUSINESS_TABLES, CENTER, NOTIFICATIONS, TABLES
+from servicebay.sources.schema import BUSINESS_TABLES, CENTER, NOTIFICATIONS, PLATE, TABLES
 from servicebay.sources.store import Location, Replace, Store, open_store
 from servicebay.sources.tables import Source, Tables, empty_table, open_tables
 
@@ -31,8 +31,13 @@ REPEAT = "repeat"
 # The tables, and groups of tables, that record what has been done to the business tables.
 BOOKKEEPING = (ACCEPTED, QUARANTINE, "credit_notes", "deliveries", "period", "renames")
 
-# Visits are asked for by customer and up to a date, so a load orders them by both.
-CLUSTERING = {"service_history": ("customer_id", "service_date")}
+# A load orders these tables by what an invoice asks them for: a customer's visits up to a date,
+# their vehicles, and the warranties of those vehicles or of that day.
+CLUSTERING = {
+    "service_history": ("customer_id", "service_date"),
+    "vehicles": (PLATE,),
+    "warranty_history": (PLATE, "service_date"),
+}
 
 # A table's rules look only at tables of earlier waves, so the tables of a wave load side by side.
 # The one exception is the catalog, whose makers are those of the raw tasks.

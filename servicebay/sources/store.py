@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from servicebay.operators.clustering import z_ordered
+from servicebay.operators.clustering import clustered
 from servicebay.parallel import in_parallel
 from servicebay.sources.files import Folder
 from servicebay.sources.scratch import scratch_path
@@ -43,9 +43,9 @@ class Write:
     `key` names the columns that are meant to identify a row. `is_checked` vouches that they do: no
     two of the rows share a key, and none has that of a row that stays in the table.
 
-    `cluster_by` names a key and a date to order the rows by (see `clustering`). The table remembers
-    them, and orders whatever is rewritten later. `metrics` are whole-number aggregates, by name,
-    that are computed while the rows are written and kept with the table.
+    `cluster_by` names a key, and maybe a date, to order the rows by (see `clustering`). The table
+    remembers them, and orders whatever is rewritten later. `metrics` are whole-number aggregates,
+    by name, that are computed while the rows are written and kept with the table.
     """
 
     table: str
@@ -313,7 +313,7 @@ class Store:
     def _save(self, write: Write, folder: str) -> dict[str, int]:
         arranged, options = write.rows, {}
         if write.cluster_by:
-            arranged, options = z_ordered(arranged, *write.cluster_by), _look_up_options(write.key)
+            arranged, options = clustered(arranged, *write.cluster_by), _look_up_options(write.key)
         with observing(arranged, write) as (rows, metrics):
             writer = rows.write.options(**options).partitionBy(_partition_columns(write))
             writer.parquet(self.folder / folder)

@@ -1,5 +1,6 @@
 """Reading and changing a few rows of a large table without going through all of it."""
 
+from dataclasses import replace
 from datetime import date
 from unittest import mock
 
@@ -11,20 +12,30 @@ from servicebay import Store, open_tables
 from servicebay.operators import search
 from servicebay.operators.clustering import z_ordered
 from servicebay.operators.rules import RuleViolation
+from servicebay.plans.billing import invoices
 from servicebay.plans.billing.invoices import invoice
 from servicebay.plans.writes.edits import delete_rows, update_rows
 from servicebay.plans.writes.inserts import admit, outcomes_of
 from servicebay.plans.writes.journal import rewrite
-from servicebay.plans.writes.loading import bulk_load
+from servicebay.plans.writes.loading import CLUSTERING, bulk_load
 from servicebay.session import settings
 from servicebay.sources.key_filters import FILTERS, KeyFilter, rows_with_keys
-from servicebay.sources.schema import WRITE_REQUESTS
+from servicebay.sources.schema import PLATE, WRITE_REQUESTS
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import MERGE_AT_FOLDERS, Append, Patch, Replace, Upsert
+from servicebay.sources.store import (
+    CLUSTERED_PAGE_ROWS,
+    MERGE_AT_FOLDERS,
+    Append,
+    Patch,
+    Replace,
+    Upsert,
+)
+from servicebay.sources.tables import Tables
 from tests import garage as g
 from tests.garage import history
 from tests.support import (
     assert_same_rows,
+    bag,
     bytes_read,
     contents,
     files_of,
@@ -85,6 +96,49 @@ def test_a_loaded_history_is_read_in_small_part_by_customer_or_by_date(spark, tm
     assert_same_rows(*(invoice(spark, source, customer_id="3333") for source in (store, landed)))
 
 
+def test_one_invoice_reads_a_small_part_of_the_vehicles_and_warranties(spark, tmp_path, store):
+    count, number = 1_000_000, F.col("id")
+    plate = F.format_string("CAR-%06d", F.pmod(number * 7_919, count // 2))
+    start = F.date_add(F.lit(date(2015, 1, 1)), F.pmod(F.hash(number), 1_000))
+    alike = {name: F.lit(value) for name, value in g.vehicle(g.CAR).items()}
+    terms = {"service_date": start, "expiration_date": F.add_months(start, 1)}
+    source = g.garage(tmp_path, service_history=[g.visit("H0001", plate="CAR-123456")])
+    landed = open_tables(spark, source).replacing(
+        vehicles=spark.range(count // 2).withColumns(alike | {PLATE: plate}),
+        warranty_history=spark.range(count).withColumns(
+            terms | {PLATE: plate, "part_id": F.lit("P0002")}
+        ),
+    )
+    for name in ("vehicles", "warranty_history"):
+        store.commit(replace(rewrite(name, landed[name]), cluster_by=CLUSTERING[name]))
+    stored = Tables.in_store(store, landed)
+
+    with mock.patch.object(invoices, "shared", lambda rows: rows):
+        of_any, of_own = (invoices._around_one_day(stored, own) for own in (False, True))
+    assert rows_scanned(of_any["vehicles"]) <= CLUSTERED_PAGE_ROWS
+    assert rows_scanned(of_any["warranty_history"]) < count * 0.4
+    assert rows_scanned(of_own["warranty_history"]) < count * 0.02
+    waived_filter = invoice(spark, stored, customer_id="1001").select("total_service_cost")
+    assert_same_rows(waived_filter, [(115.0,)])
+
+
+@pytest.mark.parametrize("own_warranties", [False, True])
+def test_one_customers_invoice_is_theirs_among_those_of_all(spark, tmp_path, own_warranties):
+    day, before, after = date(2016, 3, 1), date(2016, 2, 1), date(2016, 4, 1)
+    battery = {"service_type": "Dead battery"}
+    visits = [g.visit("H0001", day), g.visit("H0002", day, g.VAN), g.visit("H0003", before)]
+    visits += [g.visit("H0004", day, **battery), g.visit("H0005", day, None, customer_id="1002")]
+    ends_that_day, starts_that_day = g.warranty(before, day), g.warranty(day, after, g.CAR, "P0003")
+    warranties = [ends_that_day, starts_that_day, g.warranty(before, None, g.VAN)]
+    source = g.garage(tmp_path, service_history=visits, warranty_history=warranties)
+    of_all = bag(invoice(spark, source, own_warranties=own_warranties))
+    assert {row[-1] for row in of_all} == {395.0 if own_warranties else 370.0, None}
+    for customer_id, limit in [("1001", 1), ("1001", 100), ("1002", 100), ("unknown", 100)]:
+        with mock.patch.object(search, "MAX_PUSHED_VALUES", limit):
+            alone = invoice(spark, source, customer_id=customer_id, own_warranties=own_warranties)
+        assert_same_rows(alone, [row for row in of_all if row[0] == customer_id])
+
+
 def test_a_key_filter_loses_no_key_and_passes_few_strangers(spark):
     def ids(*bounds: int) -> DataFrame:
         return spark.range(*bounds).select(F.format_string("H%d", "id").alias("id"))
