@@ -13,7 +13,7 @@ overload a task.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -130,20 +130,27 @@ class InvertedFiles:
 
     def __init__(self, permutations: np.ndarray, n_pivots: int):
         self._n_vectors, self._n_posted = permutations.shape
-        by_pivot = np.argsort(permutations, None, "stable").astype(np.int32)
-        postings = np.column_stack(np.divmod(by_pivot, self._n_posted))
+        vectors, positions = np.divmod(np.argsort(permutations, None, "stable"), self._n_posted)
         self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
-        self._files = list(Packed.of_lengths(postings, self._sizes))
+        # As byte strings, a query's files are laid end to end by a single call.
+        self._vectors, self._positions = (
+            Packed.of_lengths(column.view(np.uint8), self._sizes * column.itemsize).to_binary()
+            for column in (vectors.astype(np.int32), positions.astype(np.uint16))
+        )
 
     def agreements(self, permutation: np.ndarray) -> np.ndarray:
-        files = [self._files[pivot] for pivot in permutation.tolist()]
-        vectors, positions = np.concatenate(files).T
-        own = np.repeat(np.arange(len(permutation), dtype=np.int32), self._sizes[permutation])
-        return np.bincount(vectors, len(permutation) - np.maximum(positions, own), self._n_vectors)
+        pivots, sizes = pa.array(permutation), self._sizes[permutation]
+
+        def read(files: pa.Array, kind: type) -> np.ndarray:
+            return np.frombuffer(files.take(pivots).buffers()[2], kind)
+
+        own = np.repeat(np.arange(len(pivots), dtype=np.uint16), sizes)
+        later = np.maximum(read(self._positions, np.uint16), own)
+        return np.bincount(read(self._vectors, np.int32), len(pivots) - later, self._n_vectors)
 
     def chance_agreement(self, n_read: int) -> float:
         later = np.maximum.outer(np.arange(n_read), np.arange(self._n_posted))
-        return (n_read - later).sum() / len(self._sizes)
+        return int((n_read - later).sum()) / len(self._sizes)
 
 
 class Shard:
@@ -155,7 +162,7 @@ class Shard:
         self._ids, self._vectors, self._search = ids, vectors, search
         self._files = InvertedFiles(permutations, search.n_pivots)
         self._chance = self._files.chance_agreement(search.n_read)
-        self._norms = np.linalg.norm(vectors, axis=1)
+        self._norms, self._directions = np.linalg.norm(vectors, axis=1), _directions(vectors)
         # Copies of one vector take one place among those that are reranked first.
         self._different = np.unique(permutations, axis=0, return_index=True)[1]
         self._n_surplus = len(ids) - changes(ids).sum()
@@ -170,8 +177,8 @@ class Shard:
             rows = np.flatnonzero(self._ids != query_id)
         else:
             # Agreement grows about exponentially with the cosine. Length counts in a product too.
-            agreements = np.max([self._files.agreements(each) for each in permutations], axis=0)
-            closeness = np.log((agreements / self._chance + 1) / 2, dtype=np.float32)
+            agreements = reduce(np.maximum, map(self._files.agreements, permutations))
+            closeness = np.log(agreements.astype(np.float32) * (0.5 / self._chance) + 0.5)
             promise = closeness * self._norms
             promise[own] = -np.inf
             is_likely = promise >= np.partition(promise[self._different], -depth)[-depth]
@@ -185,16 +192,27 @@ class Shard:
         return self._ids[best], scores
 
     def _rerank(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(rows) > (enough := self._search.k + self._n_surplus):
+            rows = self._contenders(rows, vectors, enough)
         # Unlike a BLAS product, this gives equal vectors equal scores wherever they lie.
         scores = np.einsum("vd,qd->qv", self._vectors.take(rows, axis=0), vectors).max(axis=0)
-        if len(rows) > (enough := self._search.k + self._n_surplus):
-            is_contender = scores >= np.partition(scores, -enough)[-enough]
-            rows, scores = rows[is_contender], scores[is_contender]
         order = np.argsort(-scores, kind="stable")
-        _, firsts = np.unique(self._ids[rows[order]], return_index=True)
-        best = order[np.sort(firsts)[: self._search.k]]
+        if self._n_surplus:
+            order = order[np.sort(np.unique(self._ids[rows[order]], return_index=True)[1])]
+        best = order[: self._search.k]
         return rows[best], scores[best]
 
+    def _contenders(self, rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The rows that may be among the best `count`, by single precision and its worst error."""
+        directions, is_contender = self._directions.take(rows, axis=0), np.zeros(len(rows), bool)
+        norms = self._norms[rows]
+        error = norms * ((vectors.shape[1] + 2) * np.finfo(np.float32).eps)
+        for vector in vectors:
+            query = (vector / math.sqrt(vector @ vector)).astype(np.float32)
+            rough = np.einsum("vd,d->v", directions, query) * norms
+            is_contender |= ~(rough + error < np.partition(rough - error, -count)[-count])
+        return rows[is_contender]
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")

@@ -57,6 +57,14 @@ def test_recall_over_several_shards_with_unequal_lengths_and_a_flood_of_copies(s
     assert recall_of(found, vectors, range(0, 6_000, 100)) >= 0.95
 
 
+def test_products_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark):
+    generator = np.random.default_rng(0)
+    matrix = generator.normal(size=64) * (1 + 2e-7 * generator.normal(size=(150, 64)))
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    table = embeddings(spark, vectors.items())
+    assert recall_of(nearest_neighbors(table.where("vec_id < 5"), table), vectors, range(5)) == 1
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0]]
     rows = [*enumerate(unusable, 10), (17, [1.0, -math.inf]), (None, [5.0, 5.0])]
