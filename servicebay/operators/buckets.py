@@ -5,14 +5,16 @@ when the table is written. Their rows are read apart from the buckets, by as man
 files, and get their few partners by broadcast.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import hot_hashes
+from servicebay.operators.joins import MAX_HOT_KEYS, hot_hashes
 
 
 @dataclass(frozen=True)
@@ -66,19 +68,48 @@ class Bucketed:
         return is_unlisted | (F.isnull(self.key) & (None not in self.hot))
 
 
-def hot_keys(rows: DataFrame, key: str, buckets: int) -> list[tuple[str | None, int]]:
-    """The keys that would fill more than a bucket, `MAX_HOT_KEYS` at most, and their bucket."""
+@dataclass(frozen=True)
+class Layout:
+    """How the `rows` of one folder are bucketed. Each `hot` key comes with its bucket and count."""
+
+    key: str
+    buckets: int
+    rows: int
+    hot: Sequence[tuple[str | None, int, int]]
+
+    @classmethod
+    def from_json(cls, text: str) -> "Layout":
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+
+def hot_keys(rows: DataFrame, key: str, buckets: int) -> list[tuple[str | None, int, int]]:
+    """For a `Layout`, the keys that would fill more than a bucket, `MAX_HOT_KEYS` at most."""
     if not (hashes := hot_hashes(rows, [key], buckets)):
         return []
     counts = rows.where(F.xxhash64(key).isin(hashes)).groupBy(key, _bucket_of(key, buckets)).count()
-    return [(value, bucket) for value, bucket, count in counts.collect() if count > 1]
+    return [tuple(row) for row in counts.where(F.col("count") > 1).collect()]
+
+
+def hot_in_all(layouts: Sequence[Layout]) -> dict[str | None, int]:
+    """The keys that are hot in some folders together, not just in a small one, and their buckets.
+
+    Where a key wasn't noted it had less than a bucket's share, so any other fills two at most.
+    """
+    counts, total = Counter(), sum(layout.rows for layout in layouts)
+    for layout in layouts:
+        counts.update({(value, bucket): count for value, bucket, count in layout.hot})
+    hottest = counts.most_common(MAX_HOT_KEYS)
+    return dict(key for key, count in hottest if count * layouts[0].buckets > total)
 
 
-def read_buckets(table: DataFrame, location: str, numbers: Iterable[int]) -> DataFrame:
+def read_buckets(table: DataFrame, locations: Sequence[str], numbers: Iterable[int]) -> DataFrame:
     """Some buckets of a table as plain files, which Spark names after their bucket."""
     names = ",".join(f"*_{number:05d}.*" for number in set(numbers))
     reader = table.sparkSession.read.schema(table.schema)
-    return reader.parquet(location, pathGlobFilter=f"{{{names}}}")
+    return reader.parquet(*locations, pathGlobFilter=f"{{{names}}}")
 
 
 def gathered_by_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:

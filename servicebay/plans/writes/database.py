@@ -9,7 +9,8 @@ from servicebay.operators.joins import union_all
 from servicebay.plans.reports.publish import REPORTS, publish_reports
 from servicebay.plans.writes.journal import QUARANTINE
 from servicebay.plans.writes.loading import BUSINESS_TABLE_NAMES, REPEAT, bulk_load
-from servicebay.sources.database import Database, table_name
+from servicebay.sources.catalog import table_name
+from servicebay.sources.database import Database
 from servicebay.sources.store import Location, open_store
 from servicebay.sources.tables import Source, open_tables
 

@@ -1,29 +1,28 @@
 """A store whose tables also have names in Spark's catalog, so that plain SQL can query them.
 
 The catalog is also what lets Spark know about buckets. Vehicles, visits and warranties are bucketed
-and sorted by plate, which pays the library's one large shuffle once, when they are loaded.
+and sorted by plate, which pays the library's one large shuffle once, when they are written.
 """
 
-import json
 import os
 import uuid
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from servicebay.operators.buckets import Bucketed, gathered_by_bucket, hot_keys, read_buckets
+from servicebay.operators.buckets import Layout, gathered_by_bucket, hot_keys
+from servicebay.operators.joins import is_small
+from servicebay.sources.catalog import LAYOUT_FILE, Name, identifier, layout_in, literal, table_name
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import PLATE
-from servicebay.sources.store import Entry, Store, Write, observing
+from servicebay.sources.store import Entry, Replace, Store, Write, observing
 
 BUCKET_KEYS = {"vehicles": PLATE, "service_history": PLATE, "warranty_history": PLATE}
 
-# What Spark's own metadata doesn't say: a table property for whether rows can't repeat, and a file
-# in a bucketed folder for its hot keys. The file also lets a new session declare the buckets again.
-_IS_CHECKED = "servicebay.is_checked"
-_LAYOUT_FILE = "_buckets.json"
-
-_BUCKETING = "CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+# A view spells out the files that it leaves out. With more than these, its table is rewritten.
+MAX_RETIRED_FILES = 10_000
 
 
 class Database(Store):
@@ -33,9 +32,10 @@ class Database(Store):
     name deletes no file, and opening the database in a new session brings all names back. Other
     tables of the database are left alone.
 
-    A catalog table is a single folder, so a change of any size rewrites its table. Keep frequent
-    small writes on a plain store, and load the database from there. `buckets` defaults to the
-    number of shuffle partitions.
+    An append to a large table writes only the new rows, and a patch only the touched files, both in
+    the table's buckets. The name is then a view (see `catalog`) until the table is compacted. Small
+    tables, and those that take upserts, are rewritten instead. `buckets` applies to whole tables as
+    they are written, and defaults to the number of shuffle partitions.
     """
 
     def __init__(
@@ -45,34 +45,56 @@ class Database(Store):
         self.name = name
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._named: dict[str, list[str]] = {}
-        location = _literal(self.folder.qualified())
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {location}")
+        location = literal(self.folder.qualified())
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {location}")
         self._update_names()
         self._compact_scattered()
 
     def commit(self, *writes: Write, drop: Iterable[str] = (), stamp: str | None = None) -> None:
         for table in {write.table for write in writes} - self._named.keys():
-            self._check_is_external(table)
+            self._name_of(table).kind()
         super().commit(*writes, drop=drop, stamp=stamp)
         self._compact_scattered()
 
+    def _name_of(self, table: str) -> Name:
+        return Name(self.spark, self.folder, self.name, table)
+
+    def _outdated(self) -> list[str]:
+        return [table for table in self.names() if self._named.get(table) != self.folders(table)]
+
     def _compact_scattered(self) -> None:
-        for table in self.names():
-            if not _is_one_folder(self._entries[table]):
-                self.compact(table)
+        for table in filter(self._awaits_compaction, self._outdated()):
+            self.compact(table)
+
+    def _awaits_compaction(self, table: str) -> bool:
+        entry = self._entries[table]
+        return not entry.is_one_folder and (
+            bool(entry.upserts)
+            or len(entry.retired) > MAX_RETIRED_FILES
+            or len(self._bucket_counts(table)) > 1
+            or is_small(self.read(table))
+        )
+
+    def _bucket_counts(self, table: str) -> set[int]:
+        """Of the table's folders. One that a plain store has written has 0."""
+        layouts = (layout_in(Folder(self.spark, path)) for path in self.paths(table))
+        return {layout.buckets if layout else 0 for layout in layouts}
 
     def _save(self, write: Write, folder: str) -> dict[str, int]:
         if (key := BUCKET_KEYS.get(write.table)) is None:
             return super()._save(write, folder)
-        hot = hot_keys(write.rows, key, self.buckets)
+        is_whole = isinstance(write, Replace) or write.table not in self
+        buckets = (0 if is_whole else max(self._bucket_counts(write.table))) or self.buckets
+        hot = hot_keys(write.rows, key, buckets)
+        counted = replace(write, metrics={**write.metrics, "_rows": F.count("*")})
         # Spark writes buckets only for a table with a name. This one is nobody else's.
         draft = table_name(self.name, f"draft_{uuid.uuid4().hex}")
-        with observing(gathered_by_bucket(write.rows, key, self.buckets), write) as (rows, metrics):
-            writer = rows.write.bucketBy(self.buckets, key).sortBy(key)
+        with observing(gathered_by_bucket(write.rows, key, buckets), counted) as (rows, metrics):
+            writer = rows.write.bucketBy(buckets, key).sortBy(key)
             writer.saveAsTable(draft, "parquet", path=self.folder.qualified(folder))
         self.spark.sql(f"DROP TABLE {draft}")
-        layout = {"key": key, "buckets": self.buckets, "hot": hot}
-        self.folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        layout = Layout(key, buckets, metrics.pop("_rows"), hot)
+        self.folder.write_text(f"{folder}/{LAYOUT_FILE}", layout.to_json())
         return metrics
 
     def _publish(self, entries: dict[str, Entry]) -> None:
@@ -80,76 +102,11 @@ class Database(Store):
         self._update_names()
 
     def _update_names(self) -> None:
-        """Point each name at its table's folder. One that awaits compaction keeps its old rows."""
+        """Point each name at its table's files. One that awaits compaction keeps its old rows."""
         for table in self._named.keys() - self._entries.keys():
-            self._drop_name(table)
-        for table, entry in self._entries.items():
-            if _is_one_folder(entry) and self._named.get(table) != entry.folders:
-                self._drop_name(table)
-                self._create_name(table, entry)
-
-    def _drop_name(self, table: str) -> None:
-        self._check_is_external(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table_name(self.name, table)}")
-        self._named.pop(table, None)
-
-    def _check_is_external(self, table: str) -> None:
-        name, catalog = table_name(self.name, table), self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it would destroy it")
-
-    def _create_name(self, table: str, entry: Entry) -> None:
-        name, (folder,) = table_name(self.name, table), entry.folders
-        location = self.folder.qualified(folder)
-        layout = _layout_in(Folder(self.spark, location))
-        clauses = [_BUCKETING.format(**layout)] if layout else []
-        if entry.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, entry.partition_by))})")
-        self.spark.sql(
-            f"""CREATE TABLE {name} ({entry.columns.toDDL()}) USING parquet {" ".join(clauses)}
-            LOCATION {_literal(location)}
-            TBLPROPERTIES ('{_IS_CHECKED}' = {entry.is_checked})"""
-        )
-        if entry.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        self._named[table] = entry.folders
-
-
-class NamedTable:
-    """A table of the catalog, with what a `Database` noted about it, if one made it."""
-
-    def __init__(self, spark: SparkSession, database: str, table: str):
-        name = table_name(database, table)
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        self.rows, self.bucketed, self.version = spark.table(name), None, uuid.uuid4().hex
-        self.is_checked = properties.get(_IS_CHECKED) == "true"
-        if _IS_CHECKED in properties:
-            details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            self.version = location = {row.col_name: row.data_type for row in details}["Location"]
-            if layout := _layout_in(Folder(spark, location)):
-                hot = dict(layout["hot"])
-                apart = read_buckets(self.rows, location, hot.values()) if hot else None
-                self.bucketed = Bucketed(self.rows, layout["key"], list(hot), apart)
-                self.rows = self.bucketed.rows
-
-
-def table_name(database: str, table: str) -> str:
-    """What SQL calls a table of a `Database`."""
-    return f"{_identifier(database)}.{_identifier(table.replace('/', '_'))}"
-
-
-def _layout_in(folder: Folder) -> dict | None:
-    return json.loads(folder.read_text(_LAYOUT_FILE)) if folder.has(_LAYOUT_FILE) else None
-
-
-def _is_one_folder(entry: Entry) -> bool:
-    return len(entry.folders) == 1 and not entry.upserts and not entry.retired
-
-
-def _identifier(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
-def _literal(text: str) -> str:
-    """A dollar sign is spelled as its code, so that Spark sees no variable to substitute."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+            self._name_of(table).drop()
+            del self._named[table]
+        for table in self._outdated():
+            if not self._awaits_compaction(table):
+                self._name_of(table).point_at(self._entries[table])
+                self._named[table] = self.folders(table)

@@ -98,6 +98,10 @@ class Entry:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def is_one_folder(self) -> bool:
+        return len(self.folders) == 1 and not self.upserts and not self.retired
+
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.buckets import Bucketed
-from servicebay.sources.database import Database, NamedTable, table_name
+from servicebay.sources.catalog import NamedTable, table_name
+from servicebay.sources.database import Database
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import OPTIONAL_TABLES, TABLES, Table
 from servicebay.sources.store import MANIFESTS, Location, Store, Transform, open_store
