@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from servicebay.llm.packed import changes
+from servicebay.llm.packed import changes, ranges
 
 # The covering radius of level i is BASE ** i. A base of 2 leaves few levels in many dimensions.
 BASE = 1.3
@@ -30,7 +30,7 @@ MAX_SCORE = 1 << 62
 # Rounding moves a cosine by far less, even at angles near zero. Every bound is widened by it.
 _SLACK = 1e-6
 
-_LEAVES_AT_ONCE = 256
+_LEAVES_AT_ONCE, _PAIRS_AT_ONCE = 256, 1_024
 
 
 class Windows(NamedTuple):
@@ -140,28 +140,42 @@ class Search:
         self.floors = windows.lowest / self._scales - _SLACK
         self.ceilings = windows.highest / self._scales + _SLACK
         self.rows, self.scores = np.full((2, len(lengths), k), -1)
-        self.n_compared = 0
+        self.n_compared, self._least = 0, windows.lowest.copy()
+        self._runs = np.cumsum((windows.vectors != np.roll(windows.vectors, 1, 0)).any(axis=1))
 
     def verify(self, queries: np.ndarray, leaves: np.ndarray) -> None:
-        """Screen all pairs by their cosines, and decide the remaining ones in integers."""
+        """Screen all pairs by their cosines, and decide the remaining ones in integers.
+
+        Consecutive windows of one vector, such as an anchor's, share both kinds of product.
+        """
         tree, windows = self._tree, self._windows
-        cosines = self.directions[queries] @ tree.points[leaves, :-1].T
-        self.n_compared += cosines.size
-        is_near = cosines >= self.floors[queries, None]
-        is_near &= cosines <= self.ceilings[queries, None]
-        at_query, at_leaf = np.divmod(np.flatnonzero(is_near), len(leaves))
-        queries, rows = queries[at_query], leaves[at_leaf]
-        fits = np.abs(cosines[at_query, at_leaf]) * self._scales[queries] < 1.5 * MAX_SCORE
-        is_allowed = fits & (tree.tags[rows] != windows.tags[queries])
-        queries, rows = queries[is_allowed], rows[is_allowed]
-        scores = np.zeros(len(rows), np.int64)
-        for left, right in zip(windows.vectors.T, tree.vectors.T):
-            scores += left[queries] * right[rows]
-        is_inside = (windows.lowest[queries] <= scores) & (scores <= windows.highest[queries])
+        firsts = np.flatnonzero(changes(self._runs[queries]))
+        leaders, sizes = queries[firsts], np.diff(firsts, append=len(queries))
+        cosines = self.directions[leaders] @ tree.points[leaves, :-1].T
+        self.n_compared += len(queries) * len(leaves)
+        is_near = cosines >= np.minimum.reduceat(self.floors[queries], firsts)[:, None]
+        is_near &= cosines <= np.maximum.reduceat(self.ceilings[queries], firsts)[:, None]
+        runs, at_leaf = np.divmod(np.flatnonzero(is_near), len(leaves))
+        fits = np.abs(cosines[runs, at_leaf]) * self._scales[leaders[runs]] < 1.5 * MAX_SCORE
+        runs, rows = runs[fits], leaves[at_leaf[fits]]
+        scores = self._products(leaders[runs], rows)
+
+        queries = queries[ranges(firsts[runs], sizes[runs]).values]
+        rows, scores = np.repeat(rows, sizes[runs]), np.repeat(scores, sizes[runs])
+        is_inside = (self._least[queries] <= scores) & (scores <= windows.highest[queries])
+        is_inside &= tree.tags[rows] != windows.tags[queries]
         self._admit(queries[is_inside], rows[is_inside], scores[is_inside])
 
+    def _products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(rows), np.int64)
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            factors = self._windows.vectors[queries[some]], self._tree.vectors[rows[some]]
+            scores[some] = np.einsum("pd,pd->p", *factors)
+        return scores
+
     def _admit(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
-        affected = queries[changes(queries)]
+        affected = np.flatnonzero(np.bincount(queries))
         held, ranks = np.nonzero(self.rows[affected] >= 0)
         held = affected[held]
         queries = np.append(queries, held)
@@ -173,4 +187,5 @@ class Search:
         self.rows[queries[order], ranks] = rows[order]
         self.scores[queries[order], ranks] = scores[order]
         full = affected[self.rows[affected, -1] >= 0]
-        self.floors[full] = self.scores[full, -1] / self._scales[full] - _SLACK
+        self._least[full] = self.scores[full, -1]
+        self.floors[full] = self._least[full] / self._scales[full] - _SLACK

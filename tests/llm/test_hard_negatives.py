@@ -72,6 +72,19 @@ def test_windows_are_answered_exactly_and_clusters_are_skipped(width, noise, sha
     assert found.n_compared <= share * scores.size
 
 
+def test_windows_of_one_vector_keep_their_own_bounds_and_tags():
+    vectors, tags = clustered(3_000, 16, 40), np.arange(3_000) % 3
+    asking = np.repeat(vectors[:12], np.arange(12) % 5 + 1, axis=0)
+    scores, generator = asking @ vectors.T, np.random.default_rng(0)
+    lowest, highest = np.array([generator.choice(own, 2) for own in scores]).T
+    windows = Windows(asking, lowest, highest, tags[: len(asking)])
+    found = CoverTree(vectors, tags).search(windows, 4)
+    for query, own in enumerate(scores):
+        is_inside = (lowest[query] <= own) & (own <= highest[query]) & (tags != tags[query])
+        best = sorted(np.flatnonzero(is_inside), key=lambda row: -own[row])
+        assert found.rows[query].tolist() == [*best, -1, -1, -1, -1][:4]
+
+
 def test_scores_are_exact_beyond_doubles_and_skipped_beyond_longs():
     vectors = np.array([[2**30, 1], [2**30, 2], [2**34, 5]])
     window = Windows(np.array([[2**30, 1]]), *np.array([[-MAX_SCORE], [MAX_SCORE]]), np.ones(1))
