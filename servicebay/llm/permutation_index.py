@@ -116,10 +116,24 @@ class Pivots:
             cosines = (_directions(vectors[start : start + _VECTORS_AT_ONCE]) * -60_000) @ pivots.T
             # With the pivot's number in its low bits, a plain selection also tells which it was.
             keys = cosines.astype(np.int32) << 15 | np.arange(self.count, dtype=np.int32)
-            found.append(np.sort(np.partition(keys, n_nearest - 1)[:, :n_nearest]) & 0x7FFF)
+            keys.partition(n_nearest - 1)
+            found.append(np.sort(keys[:, :n_nearest]) & 0x7FFF)
         return np.vstack(found)
 
 
+class Files:
+    """A list of numbers per pivot, in as few bytes as they need, so that they stay in the cache."""
+
+    def __init__(self, numbers: np.ndarray, sizes: np.ndarray):
+        self._kind = np.min_scalar_type(numbers.max())
+        files = np.split(numbers.astype(self._kind), np.cumsum(sizes[:-1]))
+        self._files = [file.tobytes() for file in files]
+
+    def read(self, pivots: list[int]) -> np.ndarray:
+        """The lists of some pivots, end to end."""
+        return np.frombuffer(b"".join(map(self._files.__getitem__, pivots)), self._kind)
+
+
 class InvertedFiles:
     """For each pivot, the vectors that count it among their nearest, and at which position.
 
@@ -132,21 +146,15 @@ class InvertedFiles:
         self._n_vectors, self._n_posted = permutations.shape
         vectors, positions = np.divmod(np.argsort(permutations, None, "stable"), self._n_posted)
         self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
-        # As byte strings, a query's files are laid end to end by a single call.
-        self._vectors, self._positions = (
-            Packed.of_lengths(column.view(np.uint8), self._sizes * column.itemsize).to_binary()
-            for column in (vectors.astype(np.int32), positions.astype(np.uint16))
-        )
+        self._vectors, self._positions = Files(vectors, self._sizes), Files(positions, self._sizes)
 
     def agreements(self, permutation: np.ndarray) -> np.ndarray:
-        pivots, sizes = pa.array(permutation), self._sizes[permutation]
-
-        def read(files: pa.Array, kind: type) -> np.ndarray:
-            return np.frombuffer(files.take(pivots).buffers()[2], kind)
-
-        own = np.repeat(np.arange(len(pivots), dtype=np.uint16), sizes)
-        later = np.maximum(read(self._positions, np.uint16), own)
-        return np.bincount(read(self._vectors, np.int32), len(pivots) - later, self._n_vectors)
+        pivots, n = permutation.tolist(), len(permutation)
+        own = np.repeat(np.arange(n, dtype=np.min_scalar_type(n)), self._sizes[permutation])
+        gains = n - np.maximum(self._positions.read(pivots), own)
+        sums = np.zeros(self._n_vectors, np.float32)
+        np.add.at(sums, self._vectors.read(pivots).astype(np.intp), gains.astype(np.float32))
+        return sums
 
     def chance_agreement(self, n_read: int) -> float:
         later = np.maximum.outer(np.arange(n_read), np.arange(self._n_posted))
@@ -164,7 +172,8 @@ class Shard:
         self._chance = self._files.chance_agreement(search.n_read)
         self._norms, self._directions = np.linalg.norm(vectors, axis=1), _directions(vectors)
         # Copies of one vector take one place among those that are reranked first.
-        self._different = np.unique(permutations, axis=0, return_index=True)[1]
+        different = np.unique(permutations, axis=0, return_index=True)[1]
+        self._copies, self._n_different = np.delete(np.arange(len(ids)), different), len(different)
         self._n_surplus = len(ids) - changes(ids).sum()
 
     def nearest(
@@ -173,15 +182,15 @@ class Shard:
         """The best ids and their scores for one query, which may have several vectors."""
         own = slice(self._ids.searchsorted(query_id), self._ids.searchsorted(query_id, "right"))
         depth = self._search.rerank_factor * self._search.k
-        if len(self._different) - (own.stop - own.start) <= depth:
+        if self._n_different - (own.stop - own.start) <= depth:
             rows = np.flatnonzero(self._ids != query_id)
         else:
             # Agreement grows about exponentially with the cosine. Length counts in a product too.
             agreements = reduce(np.maximum, map(self._files.agreements, permutations))
-            closeness = np.log(agreements.astype(np.float32) * (0.5 / self._chance) + 0.5)
+            closeness = np.log(agreements * (0.5 / self._chance) + 0.5)
             promise = closeness * self._norms
             promise[own] = -np.inf
-            is_likely = promise >= np.partition(promise[self._different], -depth)[-depth]
+            is_likely = promise >= self._at_depth(promise, depth)
             best, _ = self._rerank(np.flatnonzero(is_likely), vectors)
             doubt = (1 - self._search.reach) * abs(np.sort(closeness[best])[len(best) // 2])
             is_possible = promise + doubt * self._norms >= np.sort(promise[best])[len(best) // 2]
@@ -191,6 +200,12 @@ class Shard:
         best, scores = self._rerank(rows, vectors)
         return self._ids[best], scores
 
+    def _at_depth(self, promise: np.ndarray, depth: int) -> float:
+        ranked = promise.copy()
+        ranked[self._copies] = -np.inf
+        ranked.partition(-depth)
+        return ranked[-depth]
+
     def _rerank(self, rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(rows) > (enough := self._search.k + self._n_surplus):
             rows = self._contenders(rows, vectors, enough)
@@ -209,7 +224,7 @@ class Shard:
         error = norms * ((vectors.shape[1] + 2) * np.finfo(np.float32).eps)
         for vector in vectors:
             query = (vector / math.sqrt(vector @ vector)).astype(np.float32)
-            rough = np.einsum("vd,d->v", directions, query) * norms
+            rough = (directions @ query) * norms
             is_contender |= ~(rough + error < np.partition(rough - error, -count)[-count])
         return rows[is_contender]
 

@@ -29,13 +29,15 @@ def recall_of(result, vectors, query_ids, k=20):
     return hits / len(found)
 
 
-def test_agreement_orders_as_the_footrule_does():
+@pytest.mark.parametrize(("count", "n_pivots", "n"), [(50, 12, 5), (70_000, 6, 2), (300, 400, 256)])
+def test_agreement_orders_as_the_footrule_does(count, n_pivots, n):
     generator = np.random.default_rng(0)
-    lists = np.array([generator.permutation(12)[:5] for _ in range(50)])
-    positions = np.full((50, 12), 5)
-    np.put_along_axis(positions, lists, np.arange(5), axis=1)
+    lists = np.array([generator.permutation(n_pivots)[:n] for _ in range(count)])
+    positions = np.full((count, n_pivots), n)
+    np.put_along_axis(positions, lists, np.arange(n), axis=1)
     footrules = np.abs(positions - positions[0]).sum(axis=1)
-    assert (30 - 2 * InvertedFiles(lists, 12).agreements(lists[0]) == footrules).all()
+    agreements = InvertedFiles(lists, n_pivots).agreements(lists[0])
+    assert (n * (n + 1) - 2 * agreements == footrules).all()
 
 
 @pytest.mark.parametrize("size", ["medium", "large"])
