@@ -16,11 +16,15 @@ from servicebay.parallel import in_parallel
 from servicebay.plans.quality.references import TASK
 from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook
 from servicebay.sources.schema import BUSINESS_TABLES, PLATE, WARRANTY_HISTORY
+from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import Source, open_tables
 
 # Stands for a type's repair plan where maintenance plans are told apart by their position.
 REPAIR_PLAN_POSITION = -1
 
+# These stay small, so they are checked last, while the large tables are still being read.
+_CATALOG_TABLES = ("basic_services", "part_catalog", "service_types")
+
 
 def validate_sites(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
     """Centers and distributors with a malformed id or phone number, or without any details."""
@@ -145,18 +149,17 @@ def rule_violations(
     def of_plans() -> DataFrame:
         return faulty_plans(book).withColumn("table_name", F.concat("item", F.lit("s")))
 
-    def verdicts(check: Callable[[], DataFrame]) -> DataFrame:
-        return check().select("table_name", F.col("rule").alias("first_rule"), "broken_rules")
+    def counts(check: Callable[[], DataFrame]) -> DataFrame:
+        """Run at once: one plan for all checks would be optimized anew after each of its stages."""
+        faults = check().selectExpr("table_name", "rule AS first", "explode(broken_rules) AS rule")
+        return materialize(faults.groupBy("table_name", "rule").agg(broken, broken_first))
 
-    checks = [of_plans, *(partial(of_table, table.name) for table in reversed(BUSINESS_TABLES))]
+    broken = F.count("*").alias("broken_rows")
+    broken_first = F.count_if(F.col("rule") == F.col("first")).alias("first_fault_rows")
+    growing = [table.name for table in BUSINESS_TABLES if table.name not in _CATALOG_TABLES]
+    checks = [*(partial(of_table, name) for name in (*growing[::-1], *_CATALOG_TABLES)), of_plans]
     checks += [partial(of_passwords, person) for person in ("employee", "customer")]
-    is_first = F.col("rule") == F.col("first_rule")
-    return (
-        union_all(in_parallel(spark, verdicts, checks))
-        .withColumn("rule", F.explode("broken_rules"))
-        .groupBy("table_name", "rule")
-        .agg(F.count("*").alias("broken_rows"), F.count_if(is_first).alias("first_fault_rows"))
-    )
+    return union_all(in_parallel(spark, counts, checks))
 
 
 def faulty_plans(book: Rulebook) -> DataFrame:
