@@ -1,11 +1,12 @@
 """Find a place in a sorted array, or a few keys in a large table, without reading it all."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import broadcast_if_small, look_up_salted
+from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
 
 # So many values are at most written into a filter. Longer lists cost more to plan than they save.
 MAX_PUSHED_VALUES = 1_000
@@ -46,10 +47,28 @@ def is_one_of(column: str, values: Sequence[object]) -> Column:
     return is_listed & in_short_lists(values) if is_worthwhile else is_listed
 
 
-def few_values(values: DataFrame) -> list | None:
-    """The different non-null values of a single column, or None if there are too many to push."""
-    found = values.dropna().distinct().limit(MAX_PUSHED_VALUES + 1).collect()
-    return [value for (value,) in found] if len(found) <= MAX_PUSHED_VALUES else None
+def few_values(values: DataFrame, scans: int = 1) -> list | None:
+    """The different non-null values of a single column; None if too many to push into the scans."""
+    limit = scans * MAX_PUSHED_VALUES
+    found = values.dropna().distinct().limit(limit + 1).collect()
+    return [value for (value,) in found] if len(found) <= limit else None
+
+
+def at_numbers(rows: DataFrame, column: str, numbers: Iterable[int]) -> DataFrame:
+    """The rows with some whole numbers in the column that their table is stored in the order of.
+
+    Any count of numbers is pushed down: each run of `MAX_PUSHED_VALUES` gets a scan of its own,
+    which skips all but its stretch of the table. The filters are text, since a list of Columns
+    takes several calls to the JVM per value.
+    """
+
+    def halved(some: Sequence[int]) -> str:
+        if len(some) <= _SHORT_LIST:
+            return f"`{column}` IN ({', '.join(f'{number:d}' for number in some)})"
+        return f"({halved(some[: len(some) // 2])} OR {halved(some[len(some) // 2 :])})"
+
+    scans = [rows.where(halved(run)) for run in batched(sorted(set(numbers)), MAX_PUSHED_VALUES)]
+    return union_all(scans) if scans else rows.limit(0)
 
 
 def having_values(rows: DataFrame, values: DataFrame) -> DataFrame:

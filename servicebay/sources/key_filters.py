@@ -4,7 +4,7 @@ Each large folder gets a Bloom filter of a key column the first time that it is
 never change, so neither does the filter. It is a Parquet table of blocks, sorted by number: a key
 has all its bits in one block, so testing it reads one small page. Keys that pass are then looked up
 exactly, and only in the folders where they did. A new key, the usual case, reads no data at all.
-A batch of more than `search.MAX_PUSHED_VALUES` keys reads the whole filters instead of their pages.
+A batch that would seek to a good part of a filter's pages reads that filter whole instead.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import all_of
 from servicebay.operators.joins import is_small, union_all
-from servicebay.operators.search import having_values
+from servicebay.operators.search import at_numbers, few_values, having_values
 from servicebay.parallel import in_parallel
 from servicebay.sources.store import Store
 
@@ -27,6 +27,11 @@ FILTERS = "_filters"
 BLOCK_WORDS = 8
 KEYS_PER_BLOCK = 16
 
+# Seeking to the pages of one scan costs about as much as reading so many blocks in a row. A batch
+# takes no more scans than pay off, and than are quick to plan.
+BLOCKS_PER_SCAN = 2_000_000
+MAX_SCANS = 64
+
 # Small pages, in row groups whose page index is small too.
 _FILE_OPTIONS = {"parquet.page.row.count.limit": 100, "parquet.block.size": 4 << 20}
 
@@ -50,7 +55,9 @@ class KeyFilter:
         """Those of a batch of keys, small enough to broadcast, that may be among the filter's."""
         (key,) = keys.columns
         asked = keys.select(key, _block(key, self.n_blocks))
-        blocks = having_values(self.blocks, asked.select("block"))
+        scans = min(math.ceil(self.n_blocks / BLOCKS_PER_SCAN), MAX_SCANS)
+        numbers = few_values(asked.select("block"), scans)
+        blocks = self.blocks if numbers is None else at_numbers(self.blocks, "block", numbers)
         are_set = (bit.bitwiseAND(F.get("words", at)) != 0 for at, bit in enumerate(_bits(key)))
         return blocks.join(F.broadcast(asked), "block").where(all_of(are_set)).select(key)
 

@@ -19,6 +19,7 @@ from servicebay.plans.writes.inserts import admit, outcomes_of
 from servicebay.plans.writes.journal import rewrite
 from servicebay.plans.writes.loading import CLUSTERING, bulk_load
 from servicebay.session import settings
+from servicebay.sources import key_filters
 from servicebay.sources.key_filters import FILTERS, KeyFilter, rows_with_keys
 from servicebay.sources.schema import PLATE, WRITE_REQUESTS
 from servicebay.sources.scratch import materialize
@@ -162,6 +163,24 @@ def test_a_batch_of_scattered_ids_reads_no_more_of_a_larger_table(spark, store):
     assert reads[8_000_000] < 2 * reads[1_000_000] and reads[8_000_000] < unfiltered / 20
 
 
+def test_a_batch_too_large_for_one_scan_still_reads_only_its_pages(spark, store):
+    store.commit(Replace("numbers", spark.range(0, 8_000_000, 2), ["id"]))
+    ids = materialize(spark.range(0, 8_000_000, 666_667, numPartitions=1))
+    stored = key_filters.stored_filter(store, *store.folders("numbers"), "id")
+    with mock.patch.object(search, "MAX_PUSHED_VALUES", 4):
+        whole = bytes_read(spark, lambda: stored.passing(ids).collect())
+        with mock.patch.object(key_filters, "BLOCKS_PER_SCAN", 100_000):
+            paged = bytes_read(spark, lambda: stored.passing(ids).collect())
+            assert_same_rows(stored.passing(ids), ids.where("id % 2 = 0"))
+    assert paged < whole / 5
+
+
+@pytest.mark.parametrize("numbers", [[], [7, -3, 7, 2**40], range(0, 5_000, 2)])
+def test_any_count_of_numbers_is_found_once_each(spark, numbers):
+    found = search.at_numbers(spark.range(-5, 4_500), "id", numbers)
+    assert_same_rows(found, [(number,) for number in set(numbers) if number < 4_500])
+
+
 def test_filtered_batches_get_the_outcomes_of_unfiltered_ones(spark, tmp_path, store):
     db = open_tables(spark, g.garage(tmp_path))
     store.commit(rewrite("service_history", history(spark, 100_000)))
