@@ -8,12 +8,18 @@ from datetime import date
 
 from servicebay.jobs import Job, all_jobs
 from servicebay.session import build_session
+from servicebay.sources.database import Database
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it to a new Parquet folder."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("show")
+    if name := options.pop("as_database", None):
+        if not options["store"]:
+            parser.error("--as-database needs a --store")
+        options["store"] = Database(build_session(), options["store"], name)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
@@ -44,6 +50,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if parameter.name == "store":
             command.add_argument(flag, help="the store to change; without it, a dry run")
+            about = "open the store as this named database, so that its tables stay in buckets"
+            command.add_argument("--as-database", metavar="NAME", help=about)
         elif default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         elif kind is bool:

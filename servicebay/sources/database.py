@@ -13,11 +13,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.buckets import Layout, gathered_by_bucket, hot_keys
-from servicebay.operators.joins import is_small
+from servicebay.operators.joins import is_small, shuffle_partitions
 from servicebay.sources.catalog import LAYOUT_FILE, Name, identifier, layout_in, literal, table_name
 from servicebay.sources.files import Folder
 from servicebay.sources.schema import PLATE
-from servicebay.sources.store import Entry, Replace, Store, Write, observing
+from servicebay.sources.store import Entry, Replace, Store, Write, look_up_options, observing
 
 BUCKET_KEYS = {"vehicles": PLATE, "service_history": PLATE, "warranty_history": PLATE}
 
@@ -35,15 +35,14 @@ class Database(Store):
     An append to a large table writes only the new rows, and a patch only the touched files, both in
     the table's buckets. The name is then a view (see `catalog`) until the table is compacted. Small
     tables, and those that take upserts, are rewritten instead. `buckets` applies to whole tables as
-    they are written, and defaults to the number of shuffle partitions.
+    they are written. Without it a table keeps its number, and a new one has that of a shuffle.
     """
 
     def __init__(
         self, spark: SparkSession, root: str | os.PathLike, name: str, buckets: int | None = None
     ):
         super().__init__(spark, root)
-        self.name = name
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name, self.buckets = name, buckets
         self._named: dict[str, list[str]] = {}
         location = literal(self.folder.qualified())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {location}")
@@ -80,17 +79,23 @@ class Database(Store):
         layouts = (layout_in(Folder(self.spark, path)) for path in self.paths(table))
         return {layout.buckets if layout else 0 for layout in layouts}
 
+    def _buckets_for(self, write: Write) -> int:
+        stored = max(self._bucket_counts(write.table)) if write.table in self else 0
+        count = self.buckets or stored if isinstance(write, Replace) else stored or self.buckets
+        return count or shuffle_partitions(write.rows)
+
     def _save(self, write: Write, folder: str) -> dict[str, int]:
         if (key := BUCKET_KEYS.get(write.table)) is None:
             return super()._save(write, folder)
-        is_whole = isinstance(write, Replace) or write.table not in self
-        buckets = (0 if is_whole else max(self._bucket_counts(write.table))) or self.buckets
+        buckets = self._buckets_for(write)
         hot = hot_keys(write.rows, key, buckets)
         counted = replace(write, metrics={**write.metrics, "_rows": F.count("*")})
+        # Buckets take the place of clustering, so its key is found by Bloom filters instead.
+        options = look_up_options({*write.key, *write.cluster_by[:1]} - {key})
         # Spark writes buckets only for a table with a name. This one is nobody else's.
         draft = table_name(self.name, f"draft_{uuid.uuid4().hex}")
         with observing(gathered_by_bucket(write.rows, key, buckets), counted) as (rows, metrics):
-            writer = rows.write.bucketBy(buckets, key).sortBy(key)
+            writer = rows.write.options(**options).bucketBy(buckets, key).sortBy(key)
             writer.saveAsTable(draft, "parquet", path=self.folder.qualified(folder))
         self.spark.sql(f"DROP TABLE {draft}")
         layout = Layout(key, buckets, metrics.pop("_rows"), hot)

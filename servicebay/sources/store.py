@@ -317,7 +317,7 @@ class Store:
     def _save(self, write: Write, folder: str) -> dict[str, int]:
         arranged, options = write.rows, {}
         if write.cluster_by:
-            arranged, options = clustered(arranged, *write.cluster_by), _look_up_options(write.key)
+            arranged, options = clustered(arranged, *write.cluster_by), look_up_options(write.key)
         with observing(arranged, write) as (rows, metrics):
             writer = rows.write.options(**options).partitionBy(_partition_columns(write))
             writer.parquet(self.folder / folder)
@@ -374,9 +374,9 @@ def _partition_columns(write: Write) -> list[str]:
     return list(write.partition_by) if isinstance(write, Replace | Patch) else []
 
 
-def _look_up_options(key: Sequence[str]) -> dict[str, object]:
-    """Clustering scatters the table's own key, so each row group gets a Bloom filter of that."""
-    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in key}
+def look_up_options(scattered: Iterable[str]) -> dict[str, object]:
+    """For ordered files: small pages, and per row group a Bloom filter of each scattered column."""
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for column in scattered}
     return filters | {
         "parquet.bloom.filter.adaptive.enabled": True,
         "parquet.bloom.filter.candidates.number": 10,

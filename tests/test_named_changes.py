@@ -1,6 +1,9 @@
 """Changes to the large tables of a named database: they write little, and keep the buckets."""
 
+import re
 import uuid
+from dataclasses import replace
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -8,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay import Database, Store, open_tables
+from servicebay.cli import main
 from servicebay.operators.buckets import Layout, hot_in_all
 from servicebay.plans.questions.visits import visits_with_vehicle
 from servicebay.plans.writes.edits import update_rows
 from servicebay.plans.writes.inserts import book_services
 from servicebay.plans.writes.journal import rewrite
+from servicebay.plans.writes.loading import CLUSTERING
 from servicebay.session import settings
 from servicebay.sources import database
 from servicebay.sources.schema import PLATE
@@ -97,11 +102,33 @@ def test_a_hot_plate_stays_spread_and_its_deleted_rows_stay_gone(spark, named):
 
     db = open_tables(spark, named)
     joined = db.bucketed(VISITS).look_up(db["vehicles"])
-    assert db.bucketed(VISITS).hot == [g.VAN] and "Exchange" not in plan_of(joined)
+    assert db.bucketed(VISITS).hot == [g.VAN] and not re.search(r"\bExchange", plan_of(joined))
     assert_same_rows(joined.select(visits.columns), visits.where(F.col("id") != gone))
     assert max(dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()) < 5_000
 
 
+def test_one_customer_or_visit_is_found_without_reading_other_buckets(spark, named):
+    owner = F.pmod(F.xxhash64("id"), 50_000).cast("string")
+    visits = g.history(spark, 100_000).withColumns({"customer_id": owner, PLATE: owner})
+    named.commit(replace(rewrite(VISITS, visits), cluster_by=CLUSTERING[VISITS]))
+    for condition in ("customer_id = '33333'", "id = 'H00123456'"):
+        assert 0 < rows_scanned(by_name(named, VISITS).where(condition)) < 100_000 / 7
+
+
+def test_the_command_line_changes_a_store_as_a_database_and_keeps_its_buckets(spark, tmp_path):
+    name, root = f"test_{uuid.uuid4().hex}", tmp_path / "store"
+    source = g.garage(tmp_path, service_history=[g.visit("H0001", date(2017, 1, 1))])
+    vehicles = rewrite("vehicles", open_tables(spark, source)["vehicles"])
+    Database(spark, root, name, buckets=3).commit(vehicles)
+    arguments = ["refresh_latest_service", str(source), "--as-database", name]
+    with pytest.raises(SystemExit):
+        main(arguments)
+    main([*arguments, "--store", str(root)])
+    stored = spark.table(f"{name}.vehicles").groupBy(PLATE).agg(F.max("latest_service_date"))
+    assert "SelectedBucketsCount: 3 out of 3" in plan_of(stored)
+    assert_same_rows(stored, [(g.CAR, date(2017, 1, 1)), (g.VAN, date(2016, 3, 1))])
+
+
 def test_a_key_is_hot_by_its_share_of_all_folders():
     base = Layout(PLATE, 8, 1_000, [("A", 1, 300), (None, 2, 130), ("B", 3, 126)])
     batch = Layout(PLATE, 8, 100, [("C", 4, 60), (None, 2, 40)])
