@@ -58,6 +58,8 @@ class KeyFilter:
         scans = min(math.ceil(self.n_blocks / BLOCKS_PER_SCAN), MAX_SCANS)
         numbers = few_values(asked.select("block"), scans)
         blocks = self.blocks if numbers is None else at_numbers(self.blocks, "block", numbers)
+        # Joined on the column itself, Spark would copy the filters of all scans onto the keys.
+        blocks = blocks.withColumn("block", F.abs("block"))
         are_set = (bit.bitwiseAND(F.get("words", at)) != 0 for at, bit in enumerate(_bits(key)))
         return blocks.join(F.broadcast(asked), "block").where(all_of(are_set)).select(key)
 

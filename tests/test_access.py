@@ -1,5 +1,6 @@
 """Reading and changing a few rows of a large table without going through all of it."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from unittest import mock
@@ -40,6 +41,7 @@ from tests.support import (
     bytes_read,
     contents,
     files_of,
+    plan_of,
     rows_scanned,
     stopping_at,
 )
@@ -172,6 +174,7 @@ def test_a_batch_too_large_for_one_scan_still_reads_only_its_pages(spark, store)
         with mock.patch.object(key_filters, "BLOCKS_PER_SCAN", 100_000):
             paged = bytes_read(spark, lambda: stored.passing(ids).collect())
             assert_same_rows(stored.passing(ids), ids.where("id % 2 = 0"))
+            assert not re.search(r"xxhash64.* IN \(", plan_of(stored.passing(ids)))
     assert paged < whole / 5
 
 
