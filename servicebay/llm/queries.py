@@ -16,7 +16,7 @@ from servicebay.llm.near_dedup import group_near_duplicates
 from servicebay.llm.near_links import Nearness
 from servicebay.llm.permutation_index import Search, nearest_neighbors
 from servicebay.llm.piece_model import PieceModel
-from servicebay.llm.secret_scan import SHAPES, find_secrets
+from servicebay.llm.secret_scan import SHAPES, Scanner, find_secrets
 from servicebay.llm.sentence_pieces import round_trip
 from servicebay.llm.token_counts import TokenCounter, count_tokens
 from servicebay.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
@@ -73,7 +73,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     shapes = [shape.kind for shape in SHAPES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_table(spark, folder, "documents"), Scanner(whole_matches=True)).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),

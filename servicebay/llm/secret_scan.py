@@ -83,12 +83,14 @@ _UNITS_PER_BIT = 1 << 20
 class Scanner:
     """What counts as a secret. One string may be found under several kinds.
 
-    The allow list silences entropy findings only, never a shape.
+    The allow list silences entropy findings only, never a shape. With `whole_matches` the span of a
+    shape is all that it matched, such as `token = "` and the value, instead of the value alone.
     """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allowed: Sequence[str] = ALLOWED
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[Secret]]:
         """The secrets of each text, by start and then in the order of the kinds."""
@@ -103,9 +105,9 @@ class Scanner:
             # Arrow's automaton rules most texts out far sooner, but gives no positions.
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).tolist():
                 for match in pattern.finditer(texts[row].as_py()):
-                    start, end = match.span(pattern.groups)
-                    if end - start >= shape.shortest:
-                        yield row, Secret(shape.kind, start, end)
+                    if len(match[pattern.groups] or "") >= shape.shortest:
+                        span = match.span(0 if self.whole_matches else pattern.groups)
+                        yield row, Secret(shape.kind, *span)
 
     def _random(self, texts: Packed) -> Iterator[tuple[int, Secret]]:
         """A candidate is a maximal run of characters of any class.

@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, records
 FRAGMENTS = [*" :=\"'é😀-\n", "Token", "api_KEY", "ſecret", "passwd", "AKIA", "Q7Z2X9", "0a1b" * 4]
 
 
-def shaped_secrets(text):
+def shaped_secrets(text, whole_matches=False):
     assign = r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
     kinds = [
         ("assign", re.finditer(assign, text, re.ASCII | re.IGNORECASE), 2, 8),
@@ -29,7 +29,7 @@ def shaped_secrets(text):
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, matches, group, shortest in kinds
         for match in matches
         if len(match[group]) >= shortest
@@ -103,7 +103,7 @@ def test_an_empty_table(spark):
 
 def test_the_report_on_the_sample_flags_no_prose(spark, large):
     def report(text):
-        secrets = shaped_secrets(text)
+        secrets = shaped_secrets(text, whole_matches=True)
         kinds = [kind for kind, _, _ in secrets]
         spans = ",".join(":".join(map(str, secret)) for secret in secrets)
         digest = hashlib.sha256(spans.encode()).hexdigest()
@@ -117,9 +117,11 @@ def test_the_report_on_the_sample_flags_no_prose(spark, large):
     for row in records(findings):
         spans = [span.split(":") for span in row["spans"].split(",") if span]
         spans = [(kind, int(start), int(end)) for kind, start, end in spans]
-        shaped = shaped_secrets(texts[row["doc_id"]])
+        shaped = shaped_secrets(texts[row["doc_id"]], whole_matches=True)
         assert [span for span in spans if span in shaped] == shaped
-        assert {span[1] for span in spans} == {span[1] for span in shaped}
+        values = shaped_secrets(texts[row["doc_id"]])
+        by_value = [*values, *(span for span in spans if span not in shaped)]
+        assert {span[1] for span in by_value} == {span[1] for span in values}
         added.update(span[0] for span in spans if span not in shaped)
     assert added.keys() == {"entropy_hex"}
 
@@ -131,3 +133,17 @@ def test_no_prefix_hides_a_key_from_its_own_class(prefix):
     texts = pa.array([f"é {prefix}{generator.randbytes(14).hex()}." for _ in range(500)])
     key = ("entropy_hex", len(prefix) + 2, len(prefix) + 30)
     assert sum(key in found for found in Scanner().scan(texts)) >= 490
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f'😀 Token = "{"0" * 32}" passwd:1234567 apikey:AKIA{"A" * 12}'), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43,assign:60:83,access:67:83"
+    assert_same_rows(
+        queries.secret_findings(spark, tmp_path),
+        [
+            (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+            (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+        ],
+    )
