@@ -89,15 +89,20 @@ def invoice_per_visit(
     )
 
 
-def _invoiced_part(
-    db: Tables, as_of: date, customer_id: str | None, own_warranties: bool
-) -> Tables:
-    """The tables with only the visits to invoice, and the warranties that could bear on those."""
+def only_invoiced_visits(db: Tables, as_of: date, customer_id: str | None) -> Tables:
+    """The tables with only the visits to invoice. They give the same invoices as the whole ones."""
     visits = db["service_history"].drop("service_center_id")
     if customer_id is not None:
         visits = shared(visits.where(F.col("customer_id") == customer_id))
     visits = shared(latest_as_of(visits, "customer_id", "service_date", as_of))
-    db = db.replacing(service_history=visits)
+    return db.replacing(service_history=visits)
+
+
+def _invoiced_part(
+    db: Tables, as_of: date, customer_id: str | None, own_warranties: bool
+) -> Tables:
+    """The tables with only the visits to invoice, and the warranties that could bear on those."""
+    db = only_invoiced_visits(db, as_of, customer_id)
     db = db.where("warranty_history", F.col("service_date") < as_of)
     return db if customer_id is None else _around_one_day(db, own_warranties)
 

@@ -2,18 +2,25 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicebay.operators.joins import union_all
+from servicebay.operators.joins import is_small, union_all
 from servicebay.parallel import in_parallel
 from servicebay.plans.billing.bills import BILLING_INPUTS
-from servicebay.plans.billing.invoices import INVOICE_CUTOFF, invoice, invoice_itemized
+from servicebay.plans.billing.invoices import (
+    INVOICE_CUTOFF,
+    invoice,
+    invoice_itemized,
+    only_invoiced_visits,
+)
 from servicebay.plans.reports import owners, parts, vehicles, workload
-from servicebay.plans.workshop.lines import REPAIR
+from servicebay.plans.workshop.lines import REPAIR, joined_once
+from servicebay.sources.schema import CENTER
 from servicebay.sources.store import Location, Replace, open_store
-from servicebay.sources.tables import Source, open_tables
+from servicebay.sources.tables import Source, Tables, open_tables
 
 REPORT_INPUTS = (*BILLING_INPUTS, "customers", "stock_levels", "sites")
 
@@ -35,6 +42,20 @@ REPORTS = {
     workload.avg_daily_visits: (),
 }
 
+Report = Callable[..., DataFrame]
+
+# The reports that join the whole history to its vehicles, and the columns that they read of both.
+_BY_VEHICLE = (
+    parts.most_used_parts,
+    vehicles.most_repaired_models,
+    vehicles.avg_mileage_by_service,
+    vehicles.avg_mileage_by_center,
+    workload.top_mechanics,
+    workload.avg_weekly_hours,
+)
+_OF_VISITS = ("service_type", "service_date", CENTER, "mechanic_name")
+_OF_VEHICLES = ("maker", "model", "latest_service_type", "last_recorded_mileage")
+
 
 def publish_reports(
     spark: SparkSession,
@@ -65,12 +86,16 @@ def publish_reports(
         "part_name": part_name,
     }
     inputs = db.fingerprint(REPORT_INPUTS)
+    parameters = {report: {each: options[each] for each in REPORTS[report]} for report in REPORTS}
+    stamps = {report: f"{inputs} {parameters[report]}" for report in REPORTS}
+    due = {report for report in REPORTS if not store.is_stamped(report.__name__, stamps[report])}
+    sources = _sources(db, due, as_of, customer_id)
 
-    def publish(report: Callable[..., DataFrame]) -> DataFrame:
-        name, parameters = report.__name__, {each: options[each] for each in REPORTS[report]}
-        stamp = f"{inputs} {parameters}"
-        if not store.is_stamped(name, stamp):
-            store.commit(Replace(name, report(spark, db, **parameters)), stamp=stamp)
+    def publish(report: Report) -> DataFrame:
+        name = report.__name__
+        if report in due:
+            rows = report(spark, sources[report], **parameters[report])
+            store.commit(Replace(name, rows), stamp=stamps[report])
         published = store.read(name)
         return published.agg(
             F.lit(name).alias("report"),
@@ -79,3 +104,22 @@ def publish_reports(
         )
 
     return union_all(in_parallel(spark, publish, REPORTS))
+
+
+def _sources(
+    db: Tables, due: set[Report], as_of: date, customer_id: str | None
+) -> dict[Report, Tables]:
+    """The tables for each report, with the large shuffles that several have in common done once."""
+    common = {
+        _BY_VEHICLE: partial(joined_once, db, _OF_VISITS, _OF_VEHICLES),
+        (invoice, invoice_itemized): partial(only_invoiced_visits, db, as_of, customer_id),
+    }
+    groups = [
+        group
+        for group in common
+        if len(due.intersection(group)) > 1 and not is_small(db["service_history"])
+    ]
+    sources = dict.fromkeys(due, db)
+    for group, tables in zip(groups, in_parallel(db.spark, lambda each: common[each](), groups)):
+        sources |= dict.fromkeys(group, tables)
+    return sources
