@@ -43,7 +43,7 @@ def detailed_bills(db: Tables) -> DataFrame:
     covered = F.filter("parts", lambda part: under_own_warranty(part["part_id"]))
     waived = F.when(F.array_size("covered_parts") > 0, price_of(covered))
     labor, parts = or_zero("labor"), or_zero("list_price") - F.col("waived_cost")
-    visits = with_covered_parts(db, db.without_repeats("service_history"), "left")
+    visits = with_covered_parts(db, db.without_repeats("service_history", PLATE), "left")
     totals = {
         "service_id": F.col("id"),
         "line_count": or_zero("line_count"),

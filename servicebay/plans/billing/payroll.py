@@ -8,7 +8,7 @@ from servicebay.functions.logic import is_true, or_zero
 from servicebay.operators.joins import look_up
 from servicebay.plans.workshop.calendar import trading_months
 from servicebay.plans.workshop.lines import hours_of
-from servicebay.sources.schema import CENTER
+from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.tables import Source, open_tables
 
 
@@ -19,7 +19,7 @@ def monthly_payroll(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     worked = (
-        hours_of(db, db.without_repeats("service_history"))
+        hours_of(db, db.without_repeats("service_history", PLATE))
         .groupBy(
             F.col("mechanic_name").alias("name"), CENTER, month_of("service_date").alias("month")
         )

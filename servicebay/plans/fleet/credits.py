@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.operators.joins import is_small
+from servicebay.operators.sieves import Sieve
 from servicebay.plans.billing.bills import (
     BILLING_INPUTS,
     BILLS,
@@ -16,11 +18,15 @@ from servicebay.plans.workshop.coverage import under_own_warranty, with_covered_
 from servicebay.plans.writes.journal import having, lacking
 from servicebay.sources.schema import PLATE, SERVICE_HISTORY
 from servicebay.sources.scratch import materialize
-from servicebay.sources.store import Append, Location
+from servicebay.sources.store import Append, Location, Store, Write
 from servicebay.sources.tables import Source, Tables, open_for_writing
 
 CREDIT_NOTES = "credit_notes"
 
+# Days fall into stretches that are numbered in a cycle, so even an endless warranty has few.
+_STRETCH_BITS = 7
+_STRETCHES = 16
+
 
 def credit_missed_warranties(
     spark: SparkSession, source: Source, store: Location = None
@@ -43,22 +49,51 @@ def credit_missed_warranties(
         days = materialize(notes.select(PLATE, "service_date").distinct())
         after = before.replacing(warranty_history=before["warranty_history"].unionByName(missed))
         corrected = having(days)(as_published(detailed_bills(after)))
-
-        def replaced(bills: DataFrame) -> DataFrame:
-            return lacking(days)(bills).unionByName(corrected)
-
-        writes.append(store.patch(BILLS, having(days), replaced))
+        writes.append(_replacing_bills(store, days, corrected))
     store.commit(*writes)
     store.restamp(BILLS, Tables.in_store(store, db).fingerprint(BILLING_INPUTS))
     return store.read(CREDIT_NOTES)
 
 
+def _replacing_bills(store: Store, days: DataFrame, corrected: DataFrame) -> Write:
+    """Swap the bills of some vehicles' `days`. Nearly all others are copied without a shuffle."""
+    sieve = Sieve(days)
+
+    def touched(bills: DataFrame) -> DataFrame:
+        return having(days)(sieve.candidates(bills))
+
+    def replaced(bills: DataFrame) -> DataFrame:
+        moved = lacking(days)(sieve.candidates(bills)).unionByName(corrected)
+        return sieve.others(bills).unionByName(moved.hint("rebalance", "service_month"))
+
+    return store.patch(BILLS, touched, replaced, regroup=is_small(store.read(BILLS)))
+
+
+def _near(db: Tables, warranties: DataFrame) -> Tables:
+    """The tables without most of the visits that none of some `warranties` can cover."""
+    if is_small(db["service_history"]):
+        return db
+    first, last = (
+        F.shiftright(F.unix_date(day), _STRETCH_BITS) for day in ("service_date", "expiration_date")
+    )
+    stretches = F.sequence(first, F.greatest(first, F.least(last, first + _STRETCHES - 1)))
+    running = warranties.select(PLATE, F.explode(stretches).alias("_stretch"))
+    sieve = Sieve(running.withColumn("_stretch", F.pmod("_stretch", _STRETCHES)))
+
+    def keep(visits: DataFrame) -> DataFrame:
+        dated = visits.withColumn("_stretch", F.pmod(first, _STRETCHES))
+        return sieve.candidates(dated).drop("_stretch")
+
+    return db.narrowed("service_history", keep)
+
+
 def _within_reach(db: Tables, missed: DataFrame) -> Tables:
     """The tables with just the visits that a `missed` warranty covers, and their old warranties.
 
     Each of those visits has the parts in question as `gained_parts`.
     """
-    covered = with_covered_parts(db.replacing(warranty_history=missed), db["service_history"])
+    near = _near(db, missed).replacing(warranty_history=missed)
+    covered = with_covered_parts(near, near["service_history"])
     gained = F.sort_array("covered_parts").alias("gained_parts")
     visits = covered.select(*SERVICE_HISTORY.columns, gained)
     visits = materialize(visits.where(F.array_size("gained_parts") > 0).distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from servicebay.functions import patterns
 from servicebay.functions.logic import all_null
 from servicebay.plans.workshop.lines import hours_of
-from servicebay.sources.schema import CENTER
+from servicebay.sources.schema import CENTER, PLATE
 from servicebay.sources.tables import Source, open_tables
 
 
@@ -67,7 +67,7 @@ def timesheets(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     whole_hours = F.sum("hours").cast("bigint")
     return (
-        hours_of(db, db.without_repeats("service_history"))
+        hours_of(db, db.without_repeats("service_history", PLATE))
         .groupBy(CENTER, "mechanic_name", "service_date")
         .agg(whole_hours.alias("hours"), ((F.sum("hours") - whole_hours) * 60).alias("minutes"))
     )
