@@ -149,18 +149,17 @@ def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     comes once, with its number of `copies`, all its `broken_rules`, and the first of them as `rule`
     and `message`, which are null if it passed after all.
     """
-    flagged, flags = _flag(rows, rules), _flag_names(rules)
-    doubts = list(flags)
-    for flag, rule in zip(flags, rules):
-        if isinstance(rule, Unique):
-            doubts.append(f"{flag}_contested")
-            contested = shared(rule.contested(rows))
-            flagged = with_membership(flagged, contested, doubts[-1], usually=False, keys=rows)
-    in_doubt = any_of(F.col(doubt) for doubt in doubts)
-    suspects = (
-        flagged.where(in_doubt).groupBy(*rows.columns, *flags).agg(F.count("*").alias("copies"))
-    )
-    return _decide(suspects, rules, [*rows.columns, "copies"])
+    return _examined(_with_doubts(rows, rules), rules, rows.columns)
+
+
+def sift(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `screen` lets pass, and those that it returns.
+
+    All rows are flagged once and written, so every reading of the first is a plain scan.
+    """
+    flagged = materialize(_with_doubts(rows, rules))
+    clear = flagged.where(~F.col("_in_doubt")).select(rows.columns)
+    return clear, _examined(flagged, rules, rows.columns)
 
 
 class RuleViolation(ValueError):
@@ -213,6 +212,24 @@ def _flag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return joined.select(*rows.columns, *flags)
 
 
+def _with_doubts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the rules' flags, and `_in_doubt`: whether one is set or the row shares a unique key."""
+    flagged, flags = _flag(rows, rules), _flag_names(rules)
+    doubts = list(flags)
+    for flag, rule in zip(flags, rules):
+        if isinstance(rule, Unique):
+            doubts.append(f"{flag}_contested")
+            contested = shared(rule.contested(rows))
+            flagged = with_membership(flagged, contested, doubts[-1], usually=False, keys=rows)
+    in_doubt = is_true(any_of(F.col(doubt) for doubt in doubts))
+    return flagged.select(*rows.columns, *flags, in_doubt.alias("_in_doubt"))
+
+
+def _examined(flagged: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
+    alike = flagged.where("_in_doubt").groupBy(*columns, *_flag_names(rules))
+    return _decide(alike.agg(F.count("*").alias("copies")), rules, [*columns, "copies"])
+
+
 def _decide(flagged: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
     """Settle the uniqueness rules in order, then name each row's first broken rule."""
     by_flag = dict(zip(_flag_names(rules), rules))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from servicebay.functions.dates import month_of
 from servicebay.functions.logic import is_true, none_null
 from servicebay.functions.patterns import STAFF_DOMAIN
-from servicebay.operators.joins import broadcast_if_small, look_up_salted, union_all
-from servicebay.operators.rules import failing_on, raising_violations, screen
+from servicebay.operators.joins import union_all
+from servicebay.operators.rules import failing_on, raising_violations, sift
 from servicebay.parallel import in_parallel
 from servicebay.plans.billing.bills import BILLS, bill_all_visits
 from servicebay.plans.quality.rulebook import LATEST_YEAR, Rulebook, fault_names
@@ -183,11 +183,8 @@ def _load_stamp(db: Tables, policy: dict[str, object]) -> str:
 
 def _load_table(book: Rulebook, store: Store, stamp: str, all_or_nothing: bool, name: str) -> None:
     rows, key, rules = book.db[name], TABLES[name].key, book.for_table(name)
-    examined = screen(rows, rules)
-    # Rows that share a key are examined together, so the key tells which rows were not.
-    examined_keys = broadcast_if_small(examined.select(*key).distinct())
-    clear = look_up_salted(rows.where(none_null(key)), examined_keys, key, "left_anti")
-    accepted = clear.unionByName(passed(examined).select(rows.columns))
+    clear, examined = sift(rows, rules)
+    accepted = clear.where(none_null(key)).unionByName(passed(examined).select(rows.columns))
     if "password" in TABLES[name].columns:
         accepted = without_faulty_passwords(accepted, book.passwords(name))
     if name == "service_types":
