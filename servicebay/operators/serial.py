@@ -25,6 +25,7 @@ from servicebay.operators.joins import (
     union_all,
 )
 from servicebay.operators.ordered import greatest, total, with_earlier
+from servicebay.operators.sieves import Sieve
 from servicebay.sources.scratch import Pile, materialize, scratch_scope
 
 CONDITION = ["request_id", "rank"]
@@ -111,6 +112,8 @@ def _with_initial_contents(effects: DataFrame, state: DataFrame) -> DataFrame:
     `since` is the first request that could change the count of a row's facts.
     """
     written = effects.groupBy("slot").agg(F.min("request_id").alias("since"))
+    if not is_small(effects):
+        state = Sieve(effects.select("slot")).candidates(state.where(F.isnotnull("slot")))
     initial = (
         look_up(state, broadcast_if_small(written), "slot")
         .groupBy("slot", "since")
@@ -123,6 +126,8 @@ def _with_counts(conditions: DataFrame, state: DataFrame) -> DataFrame:
     facts = state.select(F.explode("facts").alias("fact"))
     if is_small(conditions):
         facts = facts.join(F.broadcast(conditions.select("fact").distinct()), "fact", "left_semi")
+    else:
+        facts = Sieve(conditions.select("fact")).candidates(facts)
     counted = look_up_salted(conditions, facts.groupBy("fact").count(), "fact", "left")
     return counted.withColumn("count", or_zero("count"))
 
