@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.logic import all_null, none_null, or_zero
 from servicebay.functions.parsing import parse_date, parse_int, parse_time
-from servicebay.operators.joins import union_all
+from servicebay.operators.joins import shuffle_partitions, tasks_for, union_all
 from servicebay.parallel import in_parallel
 from servicebay.plans.writes.journal import QUARANTINE, rewrite
+from servicebay.session import settings
 from servicebay.sources.normalized import KEYS, NORMALIZED, denormalize, normalize, read_flat_tables
 from servicebay.sources.requests import PARSERS, Parser
 from servicebay.sources.schema import (
@@ -21,7 +22,7 @@ from servicebay.sources.schema import (
     VEHICLES,
     Table,
 )
-from servicebay.sources.scratch import scratch_path
+from servicebay.sources.scratch import materialize, scratch_path
 from servicebay.sources.store import Location, Replace, Store, open_store
 from servicebay.sources.tables import Source, Tables, open_tables
 from servicebay.sources.text_files import FILE_FORMATS, export_table, import_table
@@ -29,6 +30,9 @@ from servicebay.sources.text_files import FILE_FORMATS, export_table, import_tab
 EXCHANGED_TABLES = (CUSTOMERS, VEHICLES, PART_ORDERS)
 IMPORTED_TABLES = (*BUSINESS_TABLES, NOTICE_HISTORY)
 
+# Different values take about ten times more room in a task's hash table than they do compressed.
+PROFILE_TASK_BYTES = 8 << 20
+
 
 def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Every typed-in date, time and number of the requests, converted or marked unreadable."""
@@ -137,25 +141,41 @@ def import_flat_tables(
         "repair_tasks": F.col("repair_tasks"),
         "maintenance_plans": F.flatten(F.array_compact("maintenance_plans.tasks")),
     }
-
-    def cells(table: Table) -> DataFrame:
-        sizes = {name: F.array_size(task_lists[name]) for name in task_lists.keys() & table.columns}
-        rows = store.read(table.name).withColumns(sizes)
-        return _cells(rows).withColumn("table_name", F.lit(table.name))
-
+    stored = {table.name: store.read(table.name) for table in IMPORTED_TABLES}
+    columns = [(table, name) for table in stored for name in stored[table].columns]
+
+    def values(number: int) -> DataFrame:
+        """Each column is scanned on its own, so a task holds the values of only one."""
+        table, name = columns[number]
+        value = F.array_size(task_lists[name]) if name in task_lists else F.col(name)
+        cells = stored[table].select(F.lit(number), value.cast("string"), F.lit(1))
+        return cells.toDF("column", "value", "rows")
+
+    # Rows of no weight, so that the columns of an empty table are listed too.
+    listed = spark.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("column"), F.lit(0).alias("rows")
+    )
+    table_name, column_name = (F.get(F.lit(list(names)), "column") for names in zip(*columns))
     rows, value = F.col("rows"), F.col("value")
-    entries = F.when(F.col("column_name").isin(*task_lists), value.try_cast("bigint") * rows)
-    return (
-        union_all(map(cells, IMPORTED_TABLES))
-        .groupBy("table_name", "column_name", "value")
+    entries = F.when(column_name.isin(*task_lists), value.try_cast("bigint") * rows)
+    profile = (
+        union_all([*map(values, range(len(columns))), listed])
+        .groupBy("column", "value")
         .agg(F.sum(rows).alias("rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy(table_name.alias("table_name"), column_name.alias("column_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),
             F.coalesce(F.sum(entries), F.count(value)).alias("value_count"),
         )
     )
+    tasks = max(tasks_for(table, PROFILE_TASK_BYTES // 4) for table in stored.values())
+    small_tasks = {
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(profile)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": PROFILE_TASK_BYTES,
+    }
+    with settings(spark, small_tasks):
+        return materialize(profile)
 
 
 def _cells(table: DataFrame) -> DataFrame:
