@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from servicebay.operators.joins import (
     broadcast_if_small,
@@ -12,6 +13,7 @@ from servicebay.operators.joins import (
     shared,
     union_all,
 )
+from servicebay.sources.scratch import materialize
 
 
 def assign(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,10 +43,31 @@ def one_per_key(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
 
 
 def increased(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of just the keys in `additions`. The other columns are summed."""
-    additions = shared(additions)
+    """The new totals of just the keys in `additions`. The other columns are summed.
+
+    Both have one row per non-null key. Totals outside the dates of the additions aren't shuffled,
+    and if few lie within them, neither are the additions under new keys.
+    """
+    key, additions = list(key), shared(additions)
     if is_small(additions):
-        totals = totals.join(F.broadcast(additions), list(key), "left_semi")
+        return _summed(totals.join(F.broadcast(additions), key, "left_semi"), additions, key)
+    totals = materialize(_within_dates_of(additions.select(key), totals))
+    if not is_small(totals):
+        return _summed(totals, additions, key)
+    known, new = (additions.join(F.broadcast(totals), key, how) for how in ("semi", "anti"))
+    return _summed(totals, known, key).unionByName(new.select(totals.columns))
+
+
+def _within_dates_of(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The bounds are literals, so that they reach the scans below any merging of upserts."""
+    for name in (field.name for field in keys.schema if field.dataType == DateType()):
+        bounds = keys.agg(F.min(F.unix_date(name)), F.max(F.unix_date(name))).first()
+        first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
+        rows = rows.where(F.col(name).between(first, last))
+    return rows
+
+
+def _summed(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]
     return (
         union_all([totals, additions.withColumn("_added", F.lit(True))])
