@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.dates import month_of
 from servicebay.functions.logic import none_null, or_zero
-from servicebay.operators.joins import broadcast_if_small, look_up
+from servicebay.operators.joins import broadcast_if_small, look_up, tasks_for, union_all
 from servicebay.plans.reports.parts import center_stock, distributor_offers
-from servicebay.plans.workshop.lines import apply_recipes, recipes, with_parts
-from servicebay.sources.schema import CENTER, DELAYED, PENDING
+from servicebay.plans.workshop.lines import (
+    RECIPE_KEY,
+    recipes,
+    vehicle_models,
+    with_parts,
+    with_recipe,
+    with_vehicle,
+)
+from servicebay.sources.schema import CENTER, DELAYED, PENDING, PLATE
 from servicebay.sources.tables import Source, open_tables
 
 # Orders name a part by maker and name instead of by id.
 ITEM = [CENTER, "maker", "part_name"]
 
+# So much input makes about a million lines of the ledger, which one task sums and sorts in memory.
+LEDGER_TASK_BYTES = 6 << 20
+
 
 def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     """Propose an order, from the fastest distributor, for stock that stays under its threshold.
@@ -59,9 +69,13 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
-    """A monthly ledger of the units each center received, sent on and used, with a running net."""
+    """A monthly ledger of the units each center received, sent on and used, with a running net.
+
+    Orders and visits are first counted per month, which bounds a center's rows by the catalog and
+    the calendar. They become lines only in their center's task, so no line is ever shuffled.
+    """
     db = open_tables(spark, source)
-    quantity = F.col("quantity")
+    quantity, amount = F.col("quantity"), F.col("amount")
     ends = F.create_map(F.lit("received"), "destination_id", F.lit("shipped"), "source_id")
     transfers = (
         db.without_repeats("part_orders")
@@ -69,31 +83,38 @@ def stock_movements(spark: SparkSession, source: Source) -> DataFrame:
         .select(
             F.explode(ends).alias("movement", CENTER),
             "maker",
-            "part_name",
+            F.col("part_name").alias("ordered_part"),
             month_of("actual_delivery_date").alias("month"),
             quantity,
         )
+        .groupBy(CENTER, "month", "movement", "maker", "ordered_part")
+        .agg(F.sum(quantity).alias("amount"))
+    )
+    visits = (
+        with_vehicle(db, db.without_repeats("service_history", PLATE), vehicle_models(db), "inner")
+        .groupBy(CENTER, month_of("service_date").alias("month"), *RECIPE_KEY)
+        .agg(F.count("*").alias("amount"), F.lit("used").alias("movement"))
     )
-    fitted = with_parts(db, recipes(db)).where(quantity > 0)
-    uses = apply_recipes(db, db.without_repeats("service_history"), fitted).select(
-        F.lit("used").alias("movement"),
+    counts = union_all([transfers, visits]).where(none_null([CENTER, "month"]))
+    counts = counts.repartition(tasks_for(counts, LEDGER_TASK_BYTES), CENTER)
+    fitted, is_use = with_parts(db, recipes(db)).where(quantity > 0), F.col("movement") == "used"
+    movements = with_recipe(counts, fitted, "left").select(
+        "movement",
         CENTER,
-        F.col("part_maker").alias("maker"),
-        "part_name",
-        month_of("service_date").alias("month"),
-        quantity,
+        F.when(is_use, F.col("part_maker")).otherwise(F.col("maker")).alias("maker"),
+        F.when(is_use, F.col("part_name")).otherwise(F.col("ordered_part")).alias("part_name"),
+        "month",
+        F.when(is_use, amount * quantity).otherwise(amount).alias("quantity"),
     )
     units = [
         or_zero(F.sum(F.when(F.col("movement") == movement, quantity))).alias(movement)
         for movement in ("received", "shipped", "used")
     ]
-    monthly = (
-        transfers.unionByName(uses)
-        .where(none_null([*ITEM, "month"]))
+    net = F.col("received") - F.col("shipped") - F.col("used")
+    return (
+        movements.where(none_null(ITEM))
         .groupBy(*ITEM, "month")
         .agg(*units)
-    )
-    net = F.col("received") - F.col("shipped") - F.col("used")
-    return look_up(monthly, db.site_ids("center", alias=CENTER), CENTER).withColumn(
-        "running_net", F.sum(net).over(Window.partitionBy(ITEM).orderBy("month"))
+        .join(db.site_ids("center", alias=CENTER), CENTER)
+        .withColumn("running_net", F.sum(net).over(Window.partitionBy(ITEM).orderBy("month")))
     )
